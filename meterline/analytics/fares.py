@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.analytics.zones import with_zone_names
-from meterline.functions.trips import charged, payment_label, pickup_date
+from meterline.functions.trips import charged, is_finite, month_of, payment_label, pickup_date
 from meterline.schema import ROUTE
 
 # The day on which the congestion surcharge came in.
@@ -88,3 +88,25 @@ def price_rise_effect(trips: DataFrame, lookup: DataFrame, since: str = SURCHARG
         )
         .selectExpr("*", "try_divide(avg_total_after, avg_total_before) AS price_ratio")
     )
+
+
+def unitemised_charges(trips: DataFrame, min_share_pct: int = 1) -> DataFrame:
+    """The amounts by which a month's totals commonly exceed their listed parts.
+
+    Night, rush-hour and congestion charges have no column, so a new one shows up here as a new
+    ``charge``. Listed are those on at least ``min_share_pct`` of the month's fully billed trips.
+    """
+    parts = "fare_amount + extra + mta_tax + tip_amount + tolls_amount"
+    charges = (
+        trips.where("total_amount >= 0")
+        .withColumn("charge", F.expr(f"rint(100 * (total_amount - ({parts}))) / 100"))
+        .where(is_finite("charge"))
+        .groupBy(month_of("pickup_datetime").alias("month"), "charge")
+        .agg(F.expr("count(*) AS trip_count"))
+    )
+    months = charges.groupBy("month").agg(F.expr("sum(trip_count) AS billed"))
+    return (
+        charges.join(months, "month")
+        .where(f"100 * trip_count >= {min_share_pct:d} * billed")
+        .selectExpr("* EXCEPT (billed)", "100 * trip_count / billed AS share_pct")
+    )

@@ -1,7 +1,6 @@
 """A first look at any table: how its rows are spread, and what its columns hold."""
 
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +31,14 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     Columns are profiled a few at a time, so in a columnar table each is still read once.
     """
     by_type = sorted(rows.schema, key=lambda field: field.dataType == StringType())
-    scans = [_describe(rows, fields) for fields in batched(by_type, _COLUMNS_PER_SCAN)]
+    scans = [
+        _describe(rows, by_type[start : start + _COLUMNS_PER_SCAN])
+        for start in range(0, len(by_type), _COLUMNS_PER_SCAN)
+    ]
     return reduce(DataFrame.union, scans)
 
 
-def _describe(rows: DataFrame, fields: tuple[StructField, ...]) -> DataFrame:
+def _describe(rows: DataFrame, fields: list[StructField]) -> DataFrame:
     spelled = {
         f"{field.name} as number": parse_number(field.name)
         for field in fields

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from meterline.analytics.durations import IMPLAUSIBLE_PASSENGERS
 from meterline.analytics.zones import BOTH_ENDS, trip_zone_id
 from meterline.functions.trips import is_finite, month_of, on_route
-from meterline.operators.quantiles import exact_percentiles
+from meterline.operators.quantiles import lower_medians
 from meterline.schema import ROUTE, TRIP_COLUMNS
-from meterline.workspace import snapshot
 
 _FAULTS = {
     "missing_values": " OR ".join(f"{column} IS NULL" for column in TRIP_COLUMNS),
@@ -69,21 +68,16 @@ def route_fare_outliers(trips: DataFrame, factor: float = 3, min_trips: int = 20
     Routes with fewer than ``min_trips`` paid trips have no usual fare, and so no outliers.
     """
     paid = trips.where(on_route()).where(is_finite("fare_amount")).where("fare_amount > 0")
-    usual = snapshot(
-        exact_percentiles(paid, ROUTE, "fare_amount", {"route_median_fare": 50}, interpolate=False)
-        .where(f"count >= {min_trips:d}")
-        .withColumnRenamed("count", "route_trips")
-    )
     return (
-        paid.join(usual.as_lookup(), list(ROUTE))
-        .where(f"fare_amount > {factor}D * route_median_fare")
-        .select(
+        paid.join(lower_medians(paid, ROUTE, "fare_amount").as_lookup(), list(ROUTE))
+        .where(f"count >= {min_trips:d} AND fare_amount > {factor}D * median")
+        .selectExpr(
             "vendor_id",
             "pickup_datetime",
             *ROUTE,
             "trip_distance",
             "fare_amount",
-            "route_trips",
-            "route_median_fare",
+            "count AS route_trips",
+            "median AS route_median_fare",
         )
     )

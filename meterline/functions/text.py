@@ -17,17 +17,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _spells(column: str, pattern: str) -> str:
-    return rf"{quoted(column)} RLIKE r'\A *+{pattern} *+\z'"
-
-
 def _cast_if_spelled(column: str, pattern: str, sql_type: str) -> str:
-    return f"IF({_spells(column, pattern)}, try_cast({quoted(column)} AS {sql_type}), NULL)"
+    text = quoted(column)
+    return rf"IF({text} RLIKE r'\A *+{pattern} *+\z', try_cast({text} AS {sql_type}), NULL)"
 
 
 def parse_number(column: str) -> Column:
     """The double that the text spells: digits with optional sign, point and exponent."""
-    return F.expr(_cast_if_spelled(column, NUMBER_PATTERN, "DOUBLE"))
+    # On these characters the cast accepts exactly NUMBER_PATTERN, which costs more to match.
+    return F.expr(_cast_if_spelled(column, r"[\d.eE+-]++", "DOUBLE"))
 
 
 def parse_whole_number(column: str) -> Column:
@@ -36,11 +34,6 @@ def parse_whole_number(column: str) -> Column:
     return F.expr(f"IF({number} % 1 = 0, try_cast({number} AS BIGINT), NULL)")
 
 
-def is_unreadable_number(column: str) -> Column:
-    """Whether the text holds something other than a number; false for null and blank text."""
-    return F.expr(f"({_spells(column, f'(?:{NUMBER_PATTERN})?')}) IS FALSE")
-
-
 def parse_time(column: str) -> Column:
     """The real time that the text spells as ``yyyy-MM-dd HH:mm:ss``."""
     return F.expr(_cast_if_spelled(column, f"{_DATE_PATTERN} {_CLOCK_PATTERN}", "TIMESTAMP"))

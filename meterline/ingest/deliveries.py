@@ -12,9 +12,6 @@ from meterline.sources import files
 from meterline.sources.tables import read_paths
 from meterline.workspace import snapshot
 
-_LEDGER = StructType([schema.DELIVERIES[name] for name in schema.DELIVERY])
-_STORED_TRIPS = StructType([*_LEDGER, *schema.TRIPS])
-
 
 @dataclass(frozen=True)
 class DeliveryTable:
@@ -30,11 +27,11 @@ class DeliveryTable:
 
     def trips(self) -> DataFrame:
         """The stored trips, with the curated types and the delivery they came in."""
-        return self._read("trips", _STORED_TRIPS)
+        return self._read("trips", schema.DELIVERED_TRIPS)
 
     def ledger(self) -> DataFrame:
         """``file_month`` and ``delivered_at`` of every delivery that was applied."""
-        return self._read("ledger", _LEDGER)
+        return self._read("ledger", schema.DELIVERY_LEDGER)
 
     def apply(self, deliveries: DataFrame) -> int:
         """Replace the months for which ``deliveries`` has a newer file, and return how many.
@@ -47,7 +44,8 @@ class DeliveryTable:
         if due.rows:
             rows = deliveries.join(due.as_lookup(), list(schema.DELIVERY), "left_semi")
             # Text that is no month may not be a safe folder name either.
-            folder = F.when(names_a_month(), F.col("file_month")).otherwise(F.sha2("file_month", 256))
+            month = F.col("file_month")
+            folder = F.when(names_a_month(), month).otherwise(F.sha2(month, 256))
             (
                 with_curated_types(rows)
                 .withColumn("month_folder", folder)

@@ -1,10 +1,11 @@
 """From the raw trip feed to the curated table."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampType
 
 from meterline import schema
 from meterline.functions.text import parse_iso_time
@@ -20,9 +21,9 @@ PERIOD_START = "2018-01-01"
 PERIOD_END = "2019-12-31"
 
 
-def normalize(feed: DataFrame) -> DataFrame:
+def normalize(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Map a batch or stream of feed rows to the 16 curated columns, keeping every row."""
-    return conform(feed, schema.TRIPS, schema.FEED_NAMES, time_parser=parse_iso_time)
+    return conform(feed, schema.TRIPS, schema.FEED_NAMES, keep=keep, time_parser=parse_iso_time)
 
 
 def picked_up_between(trips: DataFrame, start: str, end: str) -> DataFrame:
@@ -39,6 +40,33 @@ def curate(feed: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) ->
     return picked_up_between(normalize(feed), start, end)
 
 
+def conversion_losses(feed: DataFrame) -> DataFrame:
+    """Per pickup year and curated column, the values that are ``missing`` or ``unreadable``.
+
+    :func:`normalize` turns unreadable text into null without a word. This shows how much it
+    drops, and when a supplier changed its format. Blank text counts as missing.
+    """
+    fields = find_columns(feed, schema.FEED_NAMES.values())
+
+    def is_given(source: str) -> str:
+        is_text = fields[source].dataType == StringType()
+        return f"(trim({source}) <> '') IS TRUE" if is_text else f"{source} IS NOT NULL"
+
+    given = [F.expr(is_given(source)).alias(name) for name, source in schema.FEED_NAMES.items()]
+    tallies = ", ".join(
+        f"""struct('{name}' AS column_name, count(*) AS row_count,
+                   count_if(NOT given.{name}) AS missing,
+                   count_if(given.{name} AND {name} IS NULL) AS unreadable)"""
+        for name in schema.TRIP_COLUMNS
+    )
+    return (
+        normalize(feed.withColumn("given", F.struct(*given)), keep=["given"])
+        .groupBy(F.expr("year(pickup_datetime) AS year"))
+        .agg(F.expr(f"array({tallies}) AS tallies"))
+        .selectExpr("year", "inline(tallies)")
+    )
+
+
 def ingest_feed(
     spark: SparkSession,
     source: str,

@@ -1,65 +1,80 @@
 """Checking delivered rows against the data dictionary before they are trusted."""
 
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from meterline import schema
-from meterline.functions.text import is_unreadable_number, parse_time
 from meterline.ingest.monthly import with_curated_types
 from meterline.operators.conform import find_columns
-from meterline.sources.tables import read_table, require_apart, write_table
-from meterline.workspace import run_together
+from meterline.sources.tables import read_table, write_table
 
-ACCEPTED = "accepted"
-
-_NUMBER_FIELDS = [
-    schema.MONTHLY_NAMES[column.name]
+_HAS_BAD_NUMBER = " OR ".join(
+    f"{column.name} IS NULL AND trim(original.{schema.MONTHLY_NAMES[column.name]}) <> ''"
     for column in schema.TRIPS
     if isinstance(column.dataType, NumericType)
-]
+)
 
+# The first check that a row fails, judged from its converted values and their original text.
+_VERDICT = f"""CASE
+    WHEN pickup_datetime IS NULL THEN 'bad_pickup_time'
+    WHEN dropoff_datetime IS NULL THEN 'bad_dropoff_time'
+    WHEN {_HAS_BAD_NUMBER} THEN 'bad_number'
+    WHEN left(trim(original.tpep_pickup_datetime), 7) <> file_month THEN 'outside_month'
+    ELSE 'accepted' END"""
 
-def with_verdict(deliveries: DataFrame) -> DataFrame:
-    """Add ``verdict``: the first check that a row fails, or ``accepted``.
+_STORED = StructType(
+    [
+        *schema.DELIVERED_TRIPS,
+        StructField("original", schema.MONTHLY_FILE),
+        StructField("verdict", StringType()),
+        StructField("outcome", StringType()),
+    ]
+)
 
-    Raises ``MissingColumnsError`` if the rows lack a column of the dictionary.
-    """
-    find_columns(deliveries, schema.DELIVERIES.fieldNames())
-    return deliveries.withColumn(
-        "verdict",
-        F.when(parse_time("tpep_pickup_datetime").isNull(), "bad_pickup_time")
-        .when(parse_time("tpep_dropoff_datetime").isNull(), "bad_dropoff_time")
-        .when(reduce(or_, map(is_unreadable_number, _NUMBER_FIELDS)), "bad_number")
-        .when(F.expr("left(trim(tpep_pickup_datetime), 7) <> file_month"), "outside_month")
-        .otherwise(ACCEPTED),
-    )
-
-
-def validate_deliveries(
-    deliveries: DataFrame, accepted_path: str, quarantine_path: str
-) -> DataFrame:
-    """Store good rows with the curated types, and the others unchanged with their verdict.
-
-    Returns the ``row_count`` of each delivery and verdict, counted from the two written tables.
+
+@dataclass(frozen=True)
+class ValidatedDeliveries:
+    """Checked rows, stored under ``{path}/outcome=accepted`` and ``{path}/outcome=quarantine``.
+
+    Both come from one write, so every field is parsed once and no row can end up in neither.
     """
-    spark = deliveries.sparkSession
-    require_apart(spark, accepted_path, quarantine_path)
-    checked = with_verdict(deliveries)
-    accepted = with_curated_types(checked.where(checked.verdict == ACCEPTED))
-    quarantined = checked.where(checked.verdict != ACCEPTED)
-    run_together(
-        spark,
-        [
-            lambda: write_table(accepted, accepted_path),
-            lambda: write_table(quarantined, quarantine_path),
-        ],
-    )
-    good = read_table(spark, accepted_path, accepted.schema).withColumn("verdict", F.lit(ACCEPTED))
-    bad = read_table(spark, quarantine_path, quarantined.schema)
-    keys = [*schema.DELIVERY, "verdict"]
-    stored = good.select(*keys).union(bad.select(*keys))
-    return stored.groupBy(*keys).agg(F.expr("count(*) AS row_count"))
+
+    spark: SparkSession
+    path: str
+
+    def write(self, deliveries: DataFrame) -> None:
+        """Check every row and replace both outputs.
+
+        Raises ``MissingColumnsError`` if the rows lack a column of the dictionary.
+        """
+        find_columns(deliveries, schema.DELIVERIES.fieldNames())
+        with_original = deliveries.withColumn("original", F.struct(*schema.MONTHLY_FIELDS))
+        checked = (
+            with_curated_types(with_original, keep=[*schema.DELIVERY, "original"])
+            .withColumn("verdict", F.expr(_VERDICT))
+            .selectExpr(
+                "* EXCEPT (original)",
+                "IF(verdict = 'accepted', NULL, original) AS original",
+                "IF(verdict = 'accepted', 'accepted', 'quarantine') AS outcome",
+            )
+        )
+        write_table(checked, self.path, partition_by="outcome")
+
+    def accepted(self) -> DataFrame:
+        """The good rows, with their delivery and the curated types."""
+        return self._read().where("outcome = 'accepted'").select(*schema.DELIVERED_TRIPS.names)
+
+    def quarantine(self) -> DataFrame:
+        """The other rows exactly as they were delivered, with their ``verdict``."""
+        rejected = self._read().where("outcome = 'quarantine'")
+        return rejected.select(*schema.DELIVERY, "original.*", "verdict")
+
+    def verdict_counts(self) -> DataFrame:
+        """The stored ``row_count`` of each delivery and verdict."""
+        return self._read().groupBy(*schema.DELIVERY, "verdict").agg(F.expr("count(*) AS row_count"))
+
+    def _read(self) -> DataFrame:
+        return read_table(self.spark, self.path, _STORED)

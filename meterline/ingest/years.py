@@ -18,11 +18,7 @@ PUBLISHED_YEARS = range(2012, 2023)
 
 def write_years(trips: DataFrame, root: str) -> set[int]:
     """Store trips in the tables of their pickup years, and return those years."""
-    by_year = (
-        trips.where("pickup_datetime IS NOT NULL")
-        .withColumn("year", F.year("pickup_datetime"))
-        .sortWithinPartitions("year", "pickup_datetime")
-    )
+    by_year = trips.selectExpr("*", "year(pickup_datetime) AS year").where("year IS NOT NULL")
     return {int(year) for year in write_split(by_year, "year", root, lambda year: year.zfill(4))}
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.trips import duration_seconds, finite, month_of, traffic_hour
+from meterline.functions.trips import duration_seconds, month_of, traffic_hour
 from meterline.operators.quantiles import exact_percentiles
 from meterline.workspace import Snapshot, snapshot
 
@@ -54,10 +54,14 @@ def _with_signals(trips: DataFrame) -> DataFrame:
         f"{name}_peers": F.xxhash64(F.lit(name), *map(F.xxhash64, signal.peers.split(", ")))
         for name, signal in _SIGNALS.items()
     }
+    # The lambda also keeps this step out of the generated code of the scan and the joins. All
+    # in one method, it would be too long for the JVM to compile, and run ten times slower.
+    values = f"""transform(array({", ".join(signal.value for signal in _SIGNALS.values())}),
+                           value -> IF(abs(value) < double('infinity'), value, NULL))"""
     return (
         trips.withColumns(context)
-        .withColumns({name: F.expr(signal.value) for name, signal in _SIGNALS.items()})
-        .withColumns({name: finite(name) for name in _SIGNALS} | peers)
+        .withColumns({"_values": F.expr(values), **peers})
+        .selectExpr("*", *(f"_values[{i}] AS {name}" for i, name in enumerate(_SIGNALS)))
     )
 
 

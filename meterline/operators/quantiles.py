@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.text import quoted
+from meterline.workspace import Snapshot, snapshot
+
+_BANDS = 2**14
 
 
 def histogram_percentiles(
@@ -54,7 +57,7 @@ def exact_percentiles(
     *,
     interpolate: bool = True,
 ) -> DataFrame:
-    """Exact percentiles per ``keys`` of a value on a grid, such as seconds or cents.
+    """Exact percentiles per ``keys`` of a value on a grid, such as whole seconds.
 
     Rows are first counted per group and value, which spreads a busy group over all tasks. What
     one task then sorts is the group's distinct values, however many rows share them. Nulls are
@@ -64,6 +67,47 @@ def exact_percentiles(
     return histogram_percentiles(histogram, keys, value, percents, interpolate=interpolate)
 
 
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Snapshot:
+    """The ``count`` and exact ``median`` per non-null ``keys`` of any finite doubles.
+
+    Of two middle values the median is the lower. A group's values may all differ, so they are
+    counted in narrow bands, and only the band that holds the median is counted again in narrower
+    ones, until it holds one value. Amounts in cents are usually settled by the first count.
+    """
+    number = quoted(value)
+    first_band = f"floor(signum({number}) * log1p(abs({number})) * {_BANDS})"
+    finer_band = f"floor(({number} - median) / (_high - median) * {_BANDS})"
+    in_order = Window.partitionBy(*keys).orderBy("_band")
+    unsettled = F.expr("count_if(median < _high)")
+
+    def count_bands(candidates: DataFrame, band: str, *carried: str) -> DataFrame:
+        return candidates.groupBy(*keys, *carried, F.expr(f"{band} AS _band")).agg(
+            F.expr("count(*) AS _rows"),
+            F.expr(f"min({number}) AS median"),
+            F.expr(f"max({number}) AS _high"),
+        )
+
+    def band_at_rank(bands: DataFrame) -> DataFrame:
+        below = F.sum("_rows").over(in_order) - F.col("_rows")
+        in_band = bands.withColumn("_rank", F.col("_rank") - below)
+        return in_band.where("_rank >= 0 AND _rank < _rows").drop("_band", "_rows")
+
+    bands = (
+        count_bands(rows, first_band)
+        .withColumn("count", F.sum("_rows").over(Window.partitionBy(*keys)))
+        .withColumn("_rank", F.expr("(count - 1) DIV 2"))
+    )
+    state = snapshot(band_at_rank(bands), unsettled=unsettled)
+    while state.metrics["unsettled"]:
+        candidates = rows.join(state.as_lookup(), list(keys)).where(
+            f"median < _high AND {number} BETWEEN median AND _high"
+        )
+        narrowed = band_at_rank(count_bands(candidates, finer_band, "count", "_rank"))
+        settled = state.frame.where("median = _high")
+        state = snapshot(settled.unionByName(narrowed), unsettled=unsettled)
+    return Snapshot(state.frame.select(*keys, "count", "median"), state.rows, {})
+
+
 def with_quantile_classes(rows: DataFrame, count: str, classes: int = 5) -> DataFrame:
     """Add the colour class of a map legend that gives each class about as many rows.
 

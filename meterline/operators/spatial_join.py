@@ -58,17 +58,16 @@ class OutlineIndex:
             )
             .where("label IS NOT NULL")
             .selectExpr("shape", "label", "polygon_no", "posexplode(polygon) AS (ring_no, ring)")
+            .selectExpr("*", "transform(ring, point -> point[0]) AS lons")
+            .selectExpr("* EXCEPT (lons)", "array_max(lons) - array_min(lons) AS ring_width")
             .selectExpr(
                 "* EXCEPT (ring)",
-                "size(ring) AS ring_size",
                 """explode(transform(sequence(1, size(ring) - 1), i -> array_sort(array(
                        named_struct('y', ring[i - 1][1], 'x', ring[i - 1][0]),
                        named_struct('y', ring[i][1], 'x', ring[i][0]))))) AS ends""",
-                """array_max(transform(ring, p -> p[0])) - array_min(transform(ring, p -> p[0]))
-                   AS ring_width""",
             )
             .selectExpr(
-                "* EXCEPT (ends, ring_size)",
+                "* EXCEPT (ends)",
                 "ends[0].x AS x1",
                 "ends[0].y AS y1",
                 "ends[1].x AS x2",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.analytics import fares
-from meterline.plans.sql_terms import NAME_BOTH_ENDS, PAYMENT_LABEL, PICKUP_DATE
+from meterline.plans.sql_terms import NAME_BOTH_ENDS, PAYMENT_LABEL, PICKUP_DATE, PICKUP_MONTH
 from meterline.sources.dataset import load, load_trips
 
 
@@ -94,3 +94,21 @@ FROM curated_trips {NAME_BOTH_ENDS}
 WHERE isfinite(total_amount) AND total_amount >= 0
 GROUP BY pickup_borough, dropoff_borough
 """
+
+
+def unitemised_charges_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the charges that totals include but no column shows, and the months they apply in."""
+    return fares.unitemised_charges(load_trips(spark, data_dir))
+
+
+UNITEMISED_CHARGES_BY_MONTH_SQL = f"""
+SELECT month, charge, count(*) AS trip_count,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY month) AS share_pct
+FROM (
+    SELECT {PICKUP_MONTH} AS month,
+           total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount) AS rest,
+           round_even(100 * rest, 0) / 100 AS charge
+    FROM curated_trips WHERE total_amount >= 0
+)
+WHERE isfinite(rest) GROUP BY month, charge QUALIFY share_pct >= 1
+"""

@@ -43,6 +43,26 @@ FROM raw_trips
 """
 
 
+def feed_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per year and column, the feed values that are missing or cannot be converted."""
+    return feed.conversion_losses(load(spark, data_dir, "raw_trips"))
+
+
+def _column_losses_sql(name: str, source: str) -> str:
+    is_parsed = schema.FEED[source].dataType != schema.TRIPS[name].dataType
+    return f"""
+    SELECT year(tpeppickupdatetime)::INTEGER AS year, '{name}' AS column_name,
+           count(*) AS row_count, count(*) - count(text) AS missing,
+           count(text) - count({number("text") if is_parsed else "text"}) AS unreadable
+    FROM (SELECT *, nullif(trim({source}::VARCHAR, ' '), '') AS text FROM raw_trips)
+    GROUP BY ALL"""
+
+
+FEED_CONVERSION_LOSSES_SQL = " UNION ALL ".join(
+    _column_losses_sql(name, source) for name, source in schema.FEED_NAMES.items()
+)
+
+
 def filter_pickup_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the curated trips that an ingest of 2018 and 2019 would store, without writing."""
     return feed.curate(load(spark, data_dir, "raw_trips"))

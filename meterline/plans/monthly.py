@@ -70,9 +70,9 @@ GROUP BY ALL
 
 def validate_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered rows that fit the data dictionary, quarantine the rest and count both."""
-    root = scratch_folder(spark, "validation")
-    rows = load(spark, data_dir, "monthly_trips")
-    return validation.validate_deliveries(rows, f"{root}/accepted", f"{root}/quarantine")
+    checked = validation.ValidatedDeliveries(spark, f"{scratch_folder(spark, 'validation')}/trips")
+    checked.write(load(spark, data_dir, "monthly_trips"))
+    return checked.verdict_counts()
 
 
 VALIDATE_MONTHLY_TRIPS_SQL = f"""

@@ -53,6 +53,20 @@ LEFT JOIN covering destination ON destination.lon = endlon AND destination.lat =
 """
 
 
+def zone_pickups_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each zone's share of pickups over all years, whether rows carry ids or positions."""
+    zones = positions.zone_index(load(spark, data_dir, "zone_shapes"))
+    return positions.zone_pickups_by_year(load(spark, data_dir, "raw_trips"), zones)
+
+
+ZONE_PICKUPS_BY_YEAR_SQL = f"""
+SELECT year(tpeppickupdatetime)::INTEGER AS year, pickup_location_id, count(*) AS pickups,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY year) AS share_pct
+FROM ({LOCATE_TRIP_ZONES_SQL})
+WHERE tpeppickupdatetime IS NOT NULL GROUP BY year, pickup_location_id
+"""
+
+
 def snap_stray_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest zone for pickup positions that fall in water or outside every outline."""
     zones = positions.zone_index(load(spark, data_dir, "zone_shapes"))

@@ -7,9 +7,11 @@ from meterline import schema
 from meterline.analytics import profiling
 from meterline.ingest import feed, years
 from meterline.plans.sql_terms import number
-from meterline.sources import tables, views
+from meterline.sources import files, tables, views
 from meterline.sources.dataset import load, load_trips
-from meterline.workspace import scratch_folder
+from meterline.workspace import scratch_folder, shared_root
+
+_ROWS_PER_FRAGMENT = 1_000_000
 
 
 def _store(rows: DataFrame) -> str:
@@ -18,10 +20,6 @@ def _store(rows: DataFrame) -> str:
     return path
 
 
-def _in_at_least(rows: DataFrame, parts: int) -> DataFrame:
-    return rows if rows.rdd.getNumPartitions() >= 2 * parts else rows.repartition(parts)
-
-
 def replace_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a stored raw feed by the curated trips, and count the values of the new columns."""
     path = _store(load(spark, data_dir, "raw_trips"))
@@ -39,15 +37,22 @@ REPLACE_TRIP_TABLE_SQL = " UNION ALL ".join(
 def cluster_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a fragmented trip table into 8 files by pickup time, and give each file's range."""
     trips = load_trips(spark, data_dir)
-    fragmented = _store(trips.repartition(max(32, trips.rdd.getNumPartitions())))
+    fragments = max(32, trips.count() // _ROWS_PER_FRAGMENT)
+    fragmented = _store(trips.repartition(fragments, "_metadata.row_index"))
     compacted = f"{fragmented}-compacted"
     feed.compact_table(spark, fragmented, compacted, max_files=8)
     return profiling.file_pickup_ranges(tables.read_table(spark, compacted, schema.TRIPS))
 
 
 def trip_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips as several files and describe what is stored."""
-    return tables.table_detail(spark, _store(_in_at_least(load_trips(spark, data_dir), 4)))
+    """Store the trips as several files and describe what is stored.
+
+    The result names the table's location, so unlike a scratch table it outlasts the application.
+    """
+    trips = load_trips(spark, data_dir)
+    path = f"{files.new_folder(spark, shared_root(spark), 'meterline-table')}/trips"
+    tables.write_table(trips, path, rows_per_file=trips.count() // 4 + 1)
+    return tables.table_detail(spark, path)
 
 
 def read_year_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,8 +110,10 @@ MONTHLY_FIELDS = (
 MONTHLY_FILE = _table(**dict.fromkeys(MONTHLY_FIELDS, _TEXT))
 
 # A delivery is one monthly file as it arrived. A month may be delivered again, in full.
-DELIVERY = ("file_month", "delivered_at")
-DELIVERIES = StructType([*_table(file_month=_TEXT, delivered_at=_TIME), *MONTHLY_FILE])
+DELIVERY_LEDGER = _table(file_month=_TEXT, delivered_at=_TIME)
+DELIVERY = tuple(DELIVERY_LEDGER.fieldNames())
+DELIVERIES = StructType([*DELIVERY_LEDGER, *MONTHLY_FILE])
+DELIVERED_TRIPS = StructType([*DELIVERY_LEDGER, *TRIPS])
 
 ZONE_LOOKUP = _table(locationid=_LONG, borough=_TEXT, zone=_TEXT, service_zone=_TEXT)
 ZONE_SHAPES = _table(objectid=_LONG, the_geom=_TEXT, zone=_TEXT, locationid=_LONG, borough=_TEXT)

@@ -51,7 +51,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
 
 
-def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder under ``parent`` whose name no other job has used."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     make_folder(spark, path)
     return path
@@ -59,7 +60,7 @@ def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder under ``parent``. That folder alone is removed when the JVM exits."""
-    path = _make_unique_folder(spark, parent, prefix)
+    path = new_folder(spark, parent, prefix)
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
     return path
@@ -68,7 +69,7 @@ def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new hidden folder under ``parent``. That folder alone is removed after the block."""
-    path = _make_unique_folder(spark, parent, "_staging")
+    path = new_folder(spark, parent, "_staging")
     try:
         yield path
     finally:

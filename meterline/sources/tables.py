@@ -1,7 +1,7 @@
 """Tables that are addressed by path, with no catalog entry."""
 
 from collections.abc import Callable, Mapping
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,23 +37,36 @@ def read_paths(spark: SparkSession, paths: list[str], schema: StructType) -> Dat
     return configure(spark).read.schema(schema).parquet(*paths)
 
 
+def _overlap(uri: str, other_uri: str) -> bool:
+    one, other = (
+        part.netloc + unquote(part.path).rstrip("/") + "/" for part in map(urlsplit, (uri, other_uri))
+    )
+    return one.startswith(other) or other.startswith(one)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is the source, lies in it or holds it.
 
     Spark clears a target before it reads the source, so such a write would destroy its input.
     """
-    one, other = (files.qualified_uri(spark, path).rstrip("/") + "/" for path in (source, target))
-    if one.startswith(other) or other.startswith(one):
+    if _overlap(files.qualified_uri(spark, source), files.qualified_uri(spark, target)):
         raise ValueError(f"The target {target} overlaps the source {source}")
 
 
-def write_table(rows: DataFrame, path: str, *, file_format: str = "parquet") -> None:
+def write_table(
+    rows: DataFrame,
+    path: str,
+    *,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    rows_per_file: int | None = None,
+) -> None:
     """Replace the rows and the schema of the table at ``path``, which ``rows`` must not read."""
-    spark = configure(rows.sparkSession)
-    one_input_per_folder = {file.rsplit("/", 1)[0]: file for file in rows.inputFiles()}
-    for file in one_input_per_folder.values():
-        require_apart(spark, unquote(file), path)
-    rows.write.save(path, file_format, "overwrite", overwriteSchema=True)
+    target = files.qualified_uri(configure(rows.sparkSession), path)
+    if any(_overlap(file, target) for file in rows.inputFiles()):
+        raise ValueError(f"The target {path} overlaps the files that its new rows are read from")
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.save(path, file_format, "overwrite", partition_by, overwriteSchema=True)
 
 
 def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], str]) -> list[str]:

@@ -1,5 +1,7 @@
 """Finding the zones of older feed rows, which carry positions instead of zone ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ def zone_index(shapes: DataFrame) -> OutlineIndex:
     return OutlineIndex.build(with_outline(shapes), row_key="objectid", label="locationid")
 
 
-def with_located_zones(feed: DataFrame, zones: OutlineIndex) -> DataFrame:
-    """Add both curated zone ids: the row's own id if readable, else the zone at its position."""
-    for zone_id, (text_id, lon, lat) in _ENDS.items():
+def with_located_zones(
+    feed: DataFrame, zones: OutlineIndex, columns: Sequence[str] = tuple(_ENDS)
+) -> DataFrame:
+    """Add the curated zone ids: the row's own id if readable, else the zone at its position."""
+    for zone_id in columns:
+        text_id, lon, lat = _ENDS[zone_id]
         # A null longitude finds no cell, which spares rows with an id the geometric test.
         stated = feed.withColumn(zone_id, parse_number(text_id)).selectExpr(
             "*", f"IF({zone_id} IS NULL, {lon}, NULL) AS _lon"
@@ -35,6 +40,20 @@ def with_located_zones(feed: DataFrame, zones: OutlineIndex) -> DataFrame:
     return feed
 
 
+def zone_pickups_by_year(feed: DataFrame, zones: OutlineIndex) -> DataFrame:
+    """Each zone's pickups and share per year, across the feed's change from positions to ids.
+
+    Pickups that cannot be placed have a null zone, so every year's shares add up to 100.
+    """
+    dated = feed.selectExpr("*", "year(tpeppickupdatetime) AS year").where("year IS NOT NULL")
+    return (
+        with_located_zones(dated, zones, ["pickup_location_id"])
+        .groupBy("year", "pickup_location_id")
+        .agg(F.expr("count(*) AS pickups"))
+        .selectExpr("*", "100 * pickups / sum(pickups) OVER (PARTITION BY year) AS share_pct")
+    )
+
+
 def stray_pickups(feed: DataFrame, zones: OutlineIndex, within: float = 0.01) -> DataFrame:
     """Each usable pickup position outside all zones, with the nearest zone ``within`` reach."""
     position = ("startlon", "startlat")

@@ -1,6 +1,7 @@
 """An idempotent Parquet sink for micro-batches."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from meterline.session import configure
 from meterline.sources import files
 
+ALL_PARTITIONS = ("*",)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -40,35 +44,37 @@ class BatchTable:
         )
         files.make_folder(self.spark, f"{self.path}/_done/{batch_id}")
 
-    def all_rows(self, before: int | None = None, values: Iterable[object] = "*") -> DataFrame:
-        """The rows that all batches ``before`` an id added to the partitions with ``values``."""
-        return self._read([path for paths in self._folders(before, values) for path in paths])
+    def all_rows(self, before: int | None = None, only: Sequence[str] = ALL_PARTITIONS) -> DataFrame:
+        """The rows that the batches ``before`` an id added, in all or ``only`` some partitions."""
+        return self._read([path for paths in self._folders(before, only) for path in paths])
 
-    def latest_rows(self, before: int | None = None, values: Iterable[object] = "*") -> DataFrame:
-        """The last version, ``before`` a batch id, of each of the partitions with ``values``."""
-        return self._read([paths[-1] for paths in self._folders(before, values)])
+    def latest_rows(
+        self, before: int | None = None, only: Sequence[str] = ALL_PARTITIONS
+    ) -> DataFrame:
+        """The last version ``before`` a batch id, of all or ``only`` some partitions."""
+        return self._read([paths[-1] for paths in self._folders(before, only)])
 
     def superseded_folders(self) -> list[str]:
         """The versions that :meth:`latest_rows` no longer reads, for a retention job to expire."""
-        return [path for paths in self._folders(None, "*") for path in paths[:-1]]
+        return [path for paths in self._folders(None, ALL_PARTITIONS) for path in paths[:-1]]
 
-    def values_in(self, rows: DataFrame) -> list[object]:
-        """The partitions that ``rows`` fall in. There is at most one per calendar period."""
-        values = rows.select(F.col(self.partition).cast("string")).distinct()
-        return [value for (value,) in values.collect()]
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """The few partitions that a batch's ``rows`` fall in, and how many fall in each."""
+        counts = rows.groupBy(self.partition).count().collect()
+        return {_NULL_PARTITION if value is None else str(value): n for value, n in counts}
 
-    def _folders(self, before: int | None, values: Iterable[object]) -> list[list[str]]:
+    def _folders(self, before: int | None, partitions: Sequence[str]) -> list[list[str]]:
         """Each partition's folders, oldest batch first."""
         if before is None:
             done = files.glob(self.spark, f"{self.path}/_done/*")
             before = max((int(path.rsplit("/", 1)[1]) + 1 for path in done), default=0)
-        pattern = f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}/batch=*"
-        batches: dict[str, list[int]] = {}
-        for path in files.glob(self.spark, pattern):
-            partition, batch_id = path.rsplit("/batch=", 1)
+        any_of = "{" + ",".join(partitions) + "}"
+        batches = defaultdict(list)
+        for path in files.glob(self.spark, f"{self.path}/{self.partition}={any_of}/batch=*"):
+            folder, batch_id = path.rsplit("/batch=", 1)
             if int(batch_id) < before:
-                batches.setdefault(partition, []).append(int(batch_id))
-        return [[f"{path}/batch={n}" for n in sorted(ids)] for path, ids in batches.items()]
+                batches[folder].append(int(batch_id))
+        return [[f"{folder}/batch={n}" for n in sorted(ids)] for folder, ids in batches.items()]
 
     def _read(self, folders: list[str]) -> DataFrame:
         reader = configure(self.spark).read.schema(self.columns)

@@ -1,6 +1,6 @@
 """Streaming jobs that store the arriving rows themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from meterline.sources import files
 from meterline.sources.tables import read_paths
 from meterline.streaming.batch_table import BatchTable
 from meterline.streaming.job import StreamJob
+from meterline.workspace import MAX_BROADCAST_ROWS
 
 
 class FeedIngest(StreamJob):
@@ -38,8 +39,9 @@ class DistinctTrips(StreamJob):
     """Appends the first copy of every meter record, however much later another copy arrives.
 
     The table is the memory of what has been seen; a state store would hold every record a second
-    time. Copies share their pickup time, so a batch is checked only against the pickup periods
-    that it touches. A large feed should make the ``period`` a ``day``.
+    time. Copies share their pickup time, so a batch reads only the pickup periods that it
+    touches, and a live batch shuffles only the stored rows with one of its pickup times. A large
+    feed should make the ``period`` a ``day``.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: str = "month") -> None:
@@ -58,7 +60,11 @@ class DistinctTrips(StreamJob):
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        seen = self.table.all_rows(batch_id, self.table.values_in(batch))
+        periods = self.table.rows_per_partition(batch)
+        seen = self.table.all_rows(batch_id, list(periods))
+        if sum(periods.values()) <= MAX_BROADCAST_ROWS:
+            arrived = F.broadcast(batch.selectExpr("pickup_datetime AS arrived"))
+            seen = seen.join(arrived, F.expr("pickup_datetime <=> arrived"), "left_semi")
         # One aggregation finds copies both within the batch and in the table, and collapses a
         # flood of copies before the shuffle.
         first_copies = (
@@ -110,19 +116,14 @@ class LateTripSorter(StreamJob):
                 F.expr("year(delivered_at) AS year"),
             ),
         )
-        earlier = "ORDER BY unix_micros(delivered_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        cutoffs = (
-            self.marks.all_rows(before=batch_id + 1)
-            .selectExpr(
-                "delivered_at",
-                f"max(latest_pickup) OVER ({earlier}) - INTERVAL {self.grace_days:d} DAYS AS cutoff",
-            )
-            .distinct()
-        )
-        status = "CASE WHEN pickup IS NULL THEN 'unusable' WHEN pickup < cutoff THEN 'late' ELSE 'timely' END"
-        self.rows.write(
-            batch_id,
-            batch.join(cutoffs, "delivered_at").selectExpr(
-                *schema.DELIVERIES.fieldNames(), "cutoff", f"{status} AS status"
-            ),
-        )
+        status = "IF(pickup IS NULL, 'unusable', IF(pickup < cutoff, 'late', 'timely')) AS status"
+        with_cutoff = batch.join(self._cutoffs(batch_id), "delivered_at")
+        self.rows.write(batch_id, with_cutoff.selectExpr(*schema.DELIVERIES.names, "cutoff", status))
+
+    def _cutoffs(self, batch_id: int) -> DataFrame:
+        """The cutoff of every delivery time so far, from the stored marks: one row per delivery."""
+        in_order = Window.orderBy(F.unix_micros("delivered_at"))
+        latest = F.max("latest_pickup").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+        cutoff = latest - F.expr(f"INTERVAL {self.grace_days:d} DAYS")
+        marks = self.marks.all_rows(before=batch_id + 1)
+        return marks.select("delivered_at", cutoff.alias("cutoff")).distinct()

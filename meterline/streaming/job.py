@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from meterline.session import configure
 from meterline.streaming.batch_table import BatchTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie under ``root``. Started again there, it resumes."""
@@ -30,7 +32,14 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval or, without one, stop after all that has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+        # A stream fixes its number of state stores when it first starts, and commits each one in
+        # every batch. The state here is small, so more stores than cores would only add commits.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, arrivals: Iterable[DataFrame]) -> DataFrame:
         """Resume, work off the backlog and stop again after each arrival; return the result."""
@@ -72,7 +81,7 @@ class MergingJob(StreamJob):
         if self.USES_STATE_STORE:
             batch.persist()
         try:
-            periods = self.table.values_in(batch)
+            periods = list(self.table.rows_per_partition(batch))
             if not self.table.has(batch_id):
                 stored = self.table.latest_rows(batch_id, periods)
                 mixed = stored.unionByName(batch, allowMissingColumns=True)

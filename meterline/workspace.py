@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +18,8 @@ from meterline.sources import files
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+T = TypeVar("T")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -69,7 +71,7 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)
 
 
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
