@@ -65,7 +65,9 @@ def payment_share_by_date(trips: DataFrame) -> DataFrame:
     )
 
 
-def price_rise_effect(trips: DataFrame, lookup: DataFrame, since: str = SURCHARGE_START) -> DataFrame:
+def price_rise_effect(
+    trips: DataFrame, lookup: DataFrame, since: str = SURCHARGE_START
+) -> DataFrame:
     """The mean amount charged before and ``since`` a price change, per pair of boroughs."""
     per_route = (
         trips.where(charged("total_amount").isNotNull())

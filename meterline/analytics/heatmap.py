@@ -1,7 +1,8 @@
 """The origin-destination matrix of the busiest routes, by zone name."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class RouteMatrix:
     @classmethod
     def of(
         cls, routes: DataFrame, lookup: DataFrame, limit: int = 100, min_trips: int = 1000
-    ) -> Self:
+    ) -> RouteMatrix:
         """The matrix of the ``limit`` busiest ``routes``, so with at most that many columns.
 
         Routes with an unnamed end are left out. Routes whose zones share both names are

@@ -18,7 +18,10 @@ def _flows(trips: DataFrame) -> DataFrame:
 def flow_rank(trips: DataFrame) -> DataFrame:
     """The share of its time that a cab which keeps following passengers spends in each zone."""
     return pagerank(_flows(trips)).selectExpr(
-        "node AS location_id", "weight_out AS trips_out", "weight_in AS trips_in", "rank AS flow_rank"
+        "node AS location_id",
+        "weight_out AS trips_out",
+        "weight_in AS trips_in",
+        "rank AS flow_rank",
     )
 
 

@@ -90,6 +90,9 @@ def net_flow_by_hour(trips: DataFrame) -> DataFrame:
         trip_ends("pickup")
         .union(trip_ends("dropoff"))
         .groupBy("location_id", "day_number", "hour")
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+        .agg(
+            F.expr("count_if(is_pickup) AS pickups"),
+            F.expr("count_if(NOT is_pickup) AS dropoffs"),
+        )
         .selectExpr("*", "dropoffs - pickups AS net_inflow")
     )

@@ -78,8 +78,8 @@ def heavy_route_hours(trips: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy(*ROUTE, F.expr("hour(pickup_datetime) AS pickup_hour"))
         .agg(F.expr("count(*) AS estimated_trips"))
     )
-    all_trips = items.selectExpr("sum(estimated_trips)").scalar()
-    return items.withColumn("all_trips", all_trips).where(f"estimated_trips * {one_in:d} >= all_trips")
+    with_total = items.withColumn("all_trips", items.selectExpr("sum(estimated_trips)").scalar())
+    return with_total.where(f"estimated_trips * {one_in:d} >= all_trips")
 
 
 def sample_by_zone(stored_trips: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

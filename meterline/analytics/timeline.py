@@ -25,10 +25,11 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
         .agg(F.expr("sum(change) AS change"))
         .withColumn("day", F.to_date("instant"))
     )
-    since_midnight = Window.partitionBy("day").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    whole_day = Window.partitionBy("day")
+    since_midnight = whole_day.orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
     days = (
         changes.withColumn("rise", F.sum("change").over(since_midnight))
-        .withColumn("top_rise", F.max("rise").over(Window.partitionBy("day")))
+        .withColumn("top_rise", F.max("rise").over(whole_day))
         .groupBy("day", "top_rise")
         .agg(
             F.expr("min(instant) FILTER (WHERE rise = top_rise) AS top_at"),

@@ -14,10 +14,13 @@ BOTH_ENDS = ("pickup", "dropoff")
 
 def trip_zone_id() -> Column:
     """A dimension's ``locationid`` as trips hold it: the equal double, null if there is none."""
-    return F.expr("IF(try_cast(double(locationid) AS BIGINT) = locationid, double(locationid), NULL)")
+    as_double = "double(locationid)"
+    return F.expr(f"IF(try_cast({as_double} AS BIGINT) = locationid, {as_double}, NULL)")
 
 
-def with_zone_names(rows: DataFrame, lookup: DataFrame, ends: Sequence[str] = BOTH_ENDS) -> DataFrame:
+def with_zone_names(
+    rows: DataFrame, lookup: DataFrame, ends: Sequence[str] = BOTH_ENDS
+) -> DataFrame:
     """Add ``{end}_zone`` and ``{end}_borough`` for each ``{end}_location_id``; null on a miss."""
     for end in ends:
         names = lookup.select(trip_zone_id(), "zone", "borough").toDF(

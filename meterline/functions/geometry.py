@@ -14,6 +14,7 @@ WGS84_SRID = 4326
 KM_PER_DEGREE = 111.32
 
 _POLYGONS_TYPE = "array<array<array<array<double>>>>"
+_OUTLINE_TYPE = f"struct<type: string, srid: int, polygons: {_POLYGONS_TYPE}>"
 
 
 def _wkt_list(item: str) -> str:
@@ -31,7 +32,7 @@ def _outline(kind: str, polygons: str, is_valid: str, srid: int) -> Column:
     return F.expr(f"""
         transform(array({polygons}), polygons -> IF(
             {is_valid}, named_struct('type', {kind}, 'srid', {srid:d}, 'polygons', polygons), NULL
-        ))[0]""")
+        ))[0]::{_OUTLINE_TYPE}""")
 
 
 def outline_from_wkt(column: str, srid: int = WGS84_SRID) -> Column:

@@ -42,17 +42,8 @@ class DeliveryTable:
         outdated = F.expr("file_month = applied_month AND delivered_at <= applied_at")
         due = snapshot(newest_deliveries(deliveries).join(applied, outdated, "left_anti"))
         if due.rows:
-            rows = deliveries.join(due.as_lookup(), list(schema.DELIVERY), "left_semi")
-            # Text that is no month may not be a safe folder name either.
-            month = F.col("file_month")
-            folder = F.when(names_a_month(), month).otherwise(F.sha2(month, 256))
-            (
-                with_curated_types(rows)
-                .withColumn("month_folder", folder)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(f"{self.root}/trips", "overwrite", partitionBy="month_folder")
-            )
-            due.frame.write.parquet(f"{self.root}/ledger", "append")
+            self._replace(deliveries.join(due.as_lookup(), list(schema.DELIVERY), "left_semi"))
+            self._record(due.frame)
         return due.rows
 
     def month_totals(self) -> DataFrame:
@@ -67,6 +58,20 @@ class DeliveryTable:
             )
         )
 
+    def _replace(self, rows: DataFrame) -> None:
+        # Text that is no month may not be a safe folder name either.
+        month = F.col("file_month")
+        folder = F.when(names_a_month(), month).otherwise(F.sha2(month, 256))
+        (
+            with_curated_types(rows)
+            .withColumn("month_folder", folder)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(f"{self.root}/trips", "overwrite", partitionBy="month_folder")
+        )
+
+    def _record(self, applied: DataFrame) -> None:
+        applied.write.parquet(f"{self.root}/ledger", "append")
+
     def _read(self, name: str, columns: StructType) -> DataFrame:
         path = f"{self.root}/{name}"
         paths = [path] if files.exists(self.spark, path) else []

@@ -74,7 +74,8 @@ class ValidatedDeliveries:
 
     def verdict_counts(self) -> DataFrame:
         """The stored ``row_count`` of each delivery and verdict."""
-        return self._read().groupBy(*schema.DELIVERY, "verdict").agg(F.expr("count(*) AS row_count"))
+        groups = self._read().groupBy(*schema.DELIVERY, "verdict")
+        return groups.agg(F.expr("count(*) AS row_count"))
 
     def _read(self) -> DataFrame:
         return read_table(self.spark, self.path, _STORED)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import islice
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -46,19 +45,23 @@ def fit_additive(
     Rows with the same levels are first merged into one weighted row. That gives the same fit,
     and the solver's passes run over a table that does not grow with the rows. ``penalty`` is a
     ridge penalty on the summed loss, so it pulls rare levels to 0 and fades as rows add up.
+    Without any rows, the model always gives ``untrained_score``.
     """
     binary = isinstance(estimator, LogisticRegression)
     labelled = rows.withColumns({**factors, "label": label.cast("double")})
+    mean = "sum(label * weight) / sum(weight)"
+    log_odds = "ln((sum(label * weight) + 0.5) / (sum((1 - label) * weight) + 0.5))"
     cells = snapshot(
         labelled.groupBy(*factors, *([F.expr("label AS outcome")] if binary else [])).agg(
             F.expr("avg(label) AS label"), F.expr("double(count(*)) AS weight")
         ),
         examples=F.sum("weight"),
+        overall=F.expr(log_odds if binary else mean),
         **{name: F.array_sort(F.collect_set(name)) for name in factors},
     )
     levels = {name: cells.metrics[name] for name in factors if len(cells.metrics[name]) > 1}
     if not levels:
-        return AdditiveModel(untrained_score)
+        return AdditiveModel(cells.metrics["overall"] if cells.rows else untrained_score)
 
     # Levels are numbered without gaps, as a column of zeros would make the fit singular.
     numbered = [
@@ -75,7 +78,8 @@ def fit_additive(
             weightCol="weight", regParam=penalty / cells.metrics["examples"], standardization=False
         ),
     ]
-    fitted = Pipeline(stages=stages).fit(cells.frame.select(*numbered, "label", "weight")).stages[-1]
+    training = cells.frame.select(*numbered, "label", "weight")
+    fitted = Pipeline(stages=stages).fit(training).stages[-1]
     coefficients = iter(fitted.coefficients.toArray().tolist())
-    effects = {name: dict(zip(seen, islice(coefficients, len(seen)))) for name, seen in levels.items()}
+    effects = {name: {level: next(coefficients) for level in seen} for name, seen in levels.items()}
     return AdditiveModel(fitted.intercept, effects)

@@ -109,5 +109,7 @@ def _zone_shares(past: DataFrame, origin: str) -> DataFrame:
         .selectExpr(_ZONE, "size", "posexplode(pattern) AS (day_kind, own)")
         .selectExpr("*", f"try_divide(sum(own) {on_such_days}, sum(size) {on_such_days}) AS common")
         .selectExpr("*", f"size * (own + {prior} * common) / (size + {prior}) AS blended")
+        # A kind of day that the past doesn't show is shared out by the zones' sizes.
+        .withColumn("blended", F.expr("IF(common > 0, blended, size)"))
         .selectExpr(_ZONE, "day_kind", f"try_divide(blended, sum(blended) {on_such_days}) AS share")
     )

@@ -42,11 +42,12 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
     in_cluster = "OVER (PARTITION BY prediction)"
-    squares = " + ".join(f"pow(profile[{h}] - avg(profile[{h}]) {in_cluster}, 2)" for h in range(24))
-    return assigned.selectExpr(
-        "*", f"min({_ZONE}) {in_cluster} AS first_zone", f"{squares} AS squared_distance"
-    ).selectExpr(
-        _ZONE, "pickups", "dense_rank() OVER (ORDER BY first_zone) - 1 AS cluster", "squared_distance"
+    squares = (f"pow(profile[{hour}] - avg(profile[{hour}]) {in_cluster}, 2)" for hour in range(24))
+    return (
+        assigned.withColumn("squared_distance", F.expr(" + ".join(squares)))
+        .withColumn("first_zone", F.expr(f"min({_ZONE}) {in_cluster}"))
+        .withColumn("cluster", F.expr("dense_rank() OVER (ORDER BY first_zone) - 1"))
+        .select(_ZONE, "pickups", "cluster", "squared_distance")
     )
 
 

@@ -46,7 +46,8 @@ def cluster_into(rows: DataFrame, by: str, max_files: int) -> DataFrame:
     shares = ", ".join(f"{(step + 0.5) / steps}D" for step in range(steps))
     sketch = rows.selectExpr(f"percentile_approx({instant}, array({shares}), {2 * steps})")
     cuts = _even_cuts(sketch.first()[0] or [], max_files)
-    return rows.repartitionById(len(cuts) + 1, F.expr(_range_of(instant, cuts))).sortWithinPartitions(by)
+    ranges = rows.repartitionById(len(cuts) + 1, F.expr(_range_of(instant, cuts)))
+    return ranges.sortWithinPartitions(by)
 
 
 def _even_cuts(quantiles: Sequence[int], max_ranges: int) -> list[int]:

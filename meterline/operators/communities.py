@@ -88,7 +88,7 @@ def _assess(ties: Snapshot, members: DataFrame) -> Snapshot:
     sized = members.selectExpr(
         "node", "degree", "community", "sum(degree) OVER (PARTITION BY community) AS volume"
     )
-    targets = sized.selectExpr("node AS neighbour", "community AS target", "volume AS target_volume")
+    targets = sized.drop("degree").toDF("neighbour", "target", "target_volume")
     options = (
         ties.frame.join(targets, "neighbour")
         .groupBy("node", "target", "target_volume")

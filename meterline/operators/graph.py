@@ -71,20 +71,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Path lengths double with each pass. A best path of more than k hops starts with a best path
     of exactly k, so only those are extended, and the search ends when there are none.
     """
-    reach = 1
-    best = snapshot(
-        edges.where("src <> dst").selectExpr("src", "dst", "cost", "1 AS hops", "cost AS direct_cost"),
-        open_paths=F.count("*"),
-    )
+    single_hops = edges.selectExpr("src", "dst", "cost", "1 AS hops", "cost AS direct_cost")
+    best, reach = snapshot(single_hops.where("src <> dst"), open_paths=F.count("*")), 1
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     while best.metrics["open_paths"]:
         # Cost and hops are compared as one number, which keeps the aggregation a hash table.
         base = 2 * reach + 1
         rating = f"cost * {base} + hops"
-        heads = best.frame.where(f"hops = {reach}").selectExpr("src", "dst AS via", f"{rating} AS head")
         tails = best.as_lookup().selectExpr("src AS via", "dst", f"{rating} AS tail")
         extended = (
-            heads.repartition(tasks, "src")
+            best.frame.where(f"hops = {reach}")
+            .selectExpr("src", "dst AS via", f"{rating} AS head")
+            .repartition(tasks, "src")
             .join(tails, "via")
             .where("src <> dst")
             .selectExpr("src", "dst", "head + tail AS rating", "NULL AS direct_cost")

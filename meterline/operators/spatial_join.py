@@ -4,12 +4,13 @@ Degrees are taken as plane coordinates. The grid only narrows the search; every
 exact tests against the outlines' own edges.
 """
 
+from __future__ import annotations
+
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.text import quoted
@@ -19,13 +20,23 @@ _OUTSIDE, _INSIDE, _ON_BORDER = 0, 1, 2
 _CELLS_PER_EDGE = 0.5
 _DISTANCE_TIE = 1e-12
 
+# Every edge points north, so that two neighbours compute the same numbers for a shared border
+# and no point falls between them.
+_EDGES_OF_RING = """transform(sequence(1, size(ring) - 1), i -> IF(ring[i - 1][1] <= ring[i][1],
+    struct(ring[i - 1][0] AS x1, ring[i - 1][1] AS y1, ring[i][0] AS x2, ring[i][1] AS y2),
+    struct(ring[i][0] AS x1, ring[i][1] AS y1, ring[i - 1][0] AS x2, ring[i - 1][1] AS y2)))"""
+
 
 def _cell(coordinate: str, size: float) -> str:
     return f"floor(({coordinate}) / {size}D)"
 
 
-def _cells(low: str, high: str, size: float) -> str:
-    return f"explode(sequence({_cell(low, size)}, {_cell(high, size)}))"
+def _cells(low: str, high: str, size: float) -> Column:
+    return F.expr(f"explode(sequence({_cell(low, size)}, {_cell(high, size)}))")
+
+
+def _in_cell(x: str, y: str, size: float) -> Column:
+    return F.expr(f"_cell_x = {_cell(x, size)} AND _cell_y = {_cell(y, size)}")
 
 
 def _side_of_ring(edges: str, x: str, y: str) -> str:
@@ -44,58 +55,36 @@ class OutlineIndex:
     """The edges of a table of outlines, ready to be joined with any number of points."""
 
     edges: Snapshot
+    cell_size: float
 
     @classmethod
-    def build(cls, outlines: DataFrame, row_key: str, label: str) -> Self:
+    def build(cls, outlines: DataFrame, row_key: str, label: str) -> OutlineIndex:
         """Index the ``outline`` column. ``row_key`` is unique; ``label`` is what joins return."""
-        # Every edge is stored pointing north, so that two neighbours compute the same numbers
-        # for a shared border and no point falls between them.
-        edges = (
-            outlines.selectExpr(
+        edges = snapshot(
+            outlines.dropna(subset=[label])
+            .selectExpr(
                 f"{quoted(row_key)} AS shape",
                 f"{quoted(label)} AS label",
                 "posexplode_outer(outline.polygons) AS (polygon_no, polygon)",
             )
-            .where("label IS NOT NULL")
-            .selectExpr("shape", "label", "polygon_no", "posexplode(polygon) AS (ring_no, ring)")
+            .selectExpr("* EXCEPT (polygon)", "posexplode(polygon) AS (ring_no, ring)")
             .selectExpr("*", "transform(ring, point -> point[0]) AS lons")
             .selectExpr("* EXCEPT (lons)", "array_max(lons) - array_min(lons) AS ring_width")
-            .selectExpr(
-                "* EXCEPT (ring)",
-                """explode(transform(sequence(1, size(ring) - 1), i -> array_sort(array(
-                       named_struct('y', ring[i - 1][1], 'x', ring[i - 1][0]),
-                       named_struct('y', ring[i][1], 'x', ring[i][0]))))) AS ends""",
-            )
-            .selectExpr(
-                "* EXCEPT (ends)",
-                "ends[0].x AS x1",
-                "ends[0].y AS y1",
-                "ends[1].x AS x2",
-                "ends[1].y AS y2",
-            )
+            .selectExpr("* EXCEPT (ring)", f"inline({_EDGES_OF_RING})"),
+            box_area=F.expr("coalesce(sum((y2 - y1) * ring_width) / 2, 0)"),
+            edge_length=F.expr("coalesce(avg(y2 - y1 + abs(x2 - x1)), 0)"),
         )
-        return cls(
-            snapshot(
-                edges,
-                swept_area=F.expr("coalesce(sum((y2 - y1) * ring_width) / 2, 0)"),
-                mean_length=F.expr("coalesce(avg(y2 - y1 + abs(x2 - x1)), 0)"),
-            )
-        )
-
-    @cached_property
-    def _cell_size(self) -> float:
-        """A size at which the number of cells follows the number of edges, at any map scale."""
-        cells = max(self.edges.rows * _CELLS_PER_EDGE, 1)
-        measured = self.edges.metrics
-        return max(math.sqrt(measured["swept_area"] / cells), measured["mean_length"]) or 1.0
+        # At this size the number of cells follows the number of edges, whatever the map's scale.
+        cell_area = edges.metrics["box_area"] / max(edges.rows * _CELLS_PER_EDGE, 1)
+        return cls(edges, max(math.sqrt(cell_area), edges.metrics["edge_length"]) or 1.0)
 
     @cached_property
     def _candidates(self) -> DataFrame:
         """Per cell, the polygons that may cover it, with the edges a ray from there can meet."""
-        size = self._cell_size
+        size = self.cell_size
         reaches_cell = f"e -> {_cell('greatest(e.x1, e.x2)', size)} >= _cell_x"
         cells = snapshot(
-            self.edges.frame.selectExpr("*", f"{_cells('y1', 'y2', size)} AS _cell_y")
+            self.edges.frame.withColumn("_cell_y", _cells("y1", "y2", size))
             .repartition("_cell_y")
             .groupBy("_cell_y", "label", "shape", "polygon_no", "ring_no")
             .agg(
@@ -111,11 +100,11 @@ class OutlineIndex:
                 F.expr("min(west) AS west"),
                 F.expr("max(east) AS east"),
             )
-            .selectExpr("*", f"{_cells('west', 'east', size)} AS _cell_x")
+            .withColumn("_cell_x", _cells("west", "east", size))
             .withColumn("shell", F.expr(f"filter(shell, {reaches_cell})"))
             .groupBy("_cell_y", "_cell_x")
             .agg(
-                F.expr("collect_list(struct(label, shell, holes)) AS _polygons"),
+                F.expr("collect_list(struct(label, west, east, shell, holes)) AS _polygons"),
                 F.expr("sum(edge_count) AS edge_count"),
             ),
             edge_count=F.expr("coalesce(sum(edge_count), 0)"),
@@ -128,14 +117,14 @@ class OutlineIndex:
         Borders are covered and the insides of holes are not. Every point keeps exactly one row,
         and points are not shuffled while the index is small enough to broadcast.
         """
-        x, y, size = quoted(lon), quoted(lat), self._cell_size
-        same_cell = f"_cell_x = {_cell(x, size)} AND _cell_y = {_cell(y, size)}"
-        covers = f"""{_side_of_ring("polygon.shell", x, y)} <> {_OUTSIDE}
+        x, y = quoted(lon), quoted(lat)
+        covers = f"""{x} >= polygon.west AND {x} <= polygon.east
+            AND {_side_of_ring("polygon.shell", x, y)} <> {_OUTSIDE}
             AND forall(polygon.holes, hole -> {_side_of_ring("hole", x, y)} <> {_INSIDE})"""
         label = f"array_min(transform(_polygons, polygon -> IF({covers}, polygon.label, NULL)))"
         return (
-            points.join(self._candidates, F.expr(same_cell), "left")
-            .withColumn(name, F.expr(f"IF(isnan({x} + {y}), NULL, {label})"))
+            points.join(self._candidates, _in_cell(x, y, self.cell_size), "left")
+            .withColumn(name, F.expr(label))
             .drop("_cell_x", "_cell_y", "_polygons")
         )
 
@@ -145,34 +134,33 @@ class OutlineIndex:
         The rows of ``points`` must be distinct. Of equally near borders the least label wins.
         """
         x, y = quoted(lon), quoted(lat)
-        size, reach = max(self._cell_size, within), f"{within + 2 * _DISTANCE_TIE}D"
-        nearby = snapshot(
-            self.edges.frame.selectExpr(
-                "*", f"{_cells(f'y1 - {reach}', f'y2 + {reach}', size)} AS _cell_y"
-            ).selectExpr(
-                f"{_cells(f'least(x1, x2) - {reach}', f'greatest(x1, x2) + {reach}', size)} AS _cell_x",
-                "_cell_y",
-                "label",
-                "x1 AS _x",
-                "y1 AS _y",
-                "x2 - x1 AS _dx",
-                "y2 - y1 AS _dy",
-            )
-        )
-        same_cell = f"_cell_x = {_cell(x, size)} AND _cell_y = {_cell(y, size)}"
-        along = f"try_divide(({x} - _x) * _dx + ({y} - _y) * _dy, _dx * _dx + _dy * _dy)"
+        size = max(self.cell_size, within)
+        nearby = self._edges_by_cell(size, margin=within + 2 * _DISTANCE_TIE)
+        foot = f"try_divide(({x} - _x) * _dx + ({y} - _y) * _dy, _dx * _dx + _dy * _dy)"
+        is_nearest = f"_least <= {within}D AND distance <= _least + {_DISTANCE_TIE}D"
         columns = [quoted(column) for column in points.columns]
         return (
-            points.join(nearby.as_lookup(), F.expr(same_cell), "left")
-            .selectExpr("*", f"least(greatest({along}, 0), 1) AS _along")
-            .selectExpr("*", f"{x} - _x - _along * _dx AS _east", f"{y} - _y - _along * _dy AS _north")
+            points.join(nearby, _in_cell(x, y, size), "left")
+            .withColumn("_along", F.expr(f"least(greatest({foot}, 0), 1)"))
+            .withColumn("_east", F.expr(f"{x} - _x - _along * _dx"))
+            .withColumn("_north", F.expr(f"{y} - _y - _along * _dy"))
             .groupBy(*columns, "label")
             .agg(F.expr("sqrt(min(_east * _east + _north * _north)) AS distance"))
-            .selectExpr("*", f"min(distance) OVER (PARTITION BY {x}, {y}) AS _least")
-            .selectExpr("*", f"_least <= {within}D AND distance <= _least + {_DISTANCE_TIE} AS _wins")
+            .withColumn("_least", F.expr(f"min(distance) OVER (PARTITION BY {x}, {y})"))
             .groupBy(*columns)
             .agg(
-                F.expr("min(label) FILTER (WHERE _wins) AS label"),
-                F.expr("min(distance) FILTER (WHERE _wins) AS distance"),
+                F.expr(f"min(label) FILTER (WHERE {is_nearest}) AS label"),
+                F.expr(f"min(distance) FILTER (WHERE {is_nearest}) AS distance"),
             )
         )
+
+    def _edges_by_cell(self, size: float, margin: float) -> DataFrame:
+        """Each edge, as start and direction, in every cell that it comes within ``margin`` of."""
+        west, east = f"least(x1, x2) - {margin}D", f"greatest(x1, x2) + {margin}D"
+        south, north = f"y1 - {margin}D", f"y2 + {margin}D"
+        segment = ("x1 AS _x", "y1 AS _y", "x2 - x1 AS _dx", "y2 - y1 AS _dy")
+        return snapshot(
+            self.edges.frame.withColumn("_cell_x", _cells(west, east, size))
+            .withColumn("_cell_y", _cells(south, north, size))
+            .selectExpr("_cell_x", "_cell_y", "label", *segment)
+        ).as_lookup()

@@ -38,9 +38,8 @@ def read_paths(spark: SparkSession, paths: list[str], schema: StructType) -> Dat
 
 
 def _overlap(uri: str, other_uri: str) -> bool:
-    one, other = (
-        part.netloc + unquote(part.path).rstrip("/") + "/" for part in map(urlsplit, (uri, other_uri))
-    )
+    parsed = urlsplit(uri), urlsplit(other_uri)
+    one, other = (part.netloc + unquote(part.path).rstrip("/") + "/" for part in parsed)
     return one.startswith(other) or other.startswith(one)
 
 

@@ -14,7 +14,7 @@ def open_view(
 ) -> DataFrame:
     """Open the Parquet data at ``uri`` and name it for SQL. No rows are read yet."""
     rows = read_table(spark, uri, options=options)
-    rows.createOrReplaceTempView(view)
+    rows.createOrReplaceTempView(quoted(view))
     return rows
 
 

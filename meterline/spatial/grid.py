@@ -37,13 +37,20 @@ def grid_counts(feed: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> DataFra
     return (
         _pickups_in_cells(feed, finest)
         .groupBy("cell_x", "cell_y")
-        .agg(F.expr("count(*) AS pickups"), F.count(total).alias("paid"), F.sum(total).alias("sum"))
+        .agg(
+            F.expr("count(*) AS pickups"),
+            F.count(total).alias("paid"),
+            F.sum(total).alias("takings"),
+        )
         .selectExpr(
             "* EXCEPT (cell_x, cell_y)",
             f"stack({len(levels)}, {cells}) AS (cells_per_degree, cell_x, cell_y)",
         )
         .groupBy("cells_per_degree", "cell_x", "cell_y")
-        .agg(F.expr("sum(pickups) AS pickups"), F.expr("try_divide(sum(sum), sum(paid)) AS avg_total"))
+        .agg(
+            F.expr("sum(pickups) AS pickups"),
+            F.expr("try_divide(sum(takings), sum(paid)) AS avg_total"),
+        )
     )
 
 

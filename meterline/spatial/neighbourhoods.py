@@ -66,7 +66,8 @@ def neighbour_flows(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     return (
         zone_neighbours(shapes)
         .join(trips.groupBy(*ROUTE).count(), same_route, "left")
-        .selectExpr("locationid", "neighbour_id", "shared_points", "coalesce(count, 0) AS trip_count")
+        .withColumn("trip_count", F.expr("coalesce(count, 0)"))
+        .select("locationid", "neighbour_id", "shared_points", "trip_count")
     )
 
 

@@ -42,7 +42,9 @@ def replay(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
         yield stream
 
 
-def replay_in_stored_order(stored: DataFrame, arrivals: int = REPLAY_ARRIVALS) -> Iterator[DataFrame]:
+def replay_in_stored_order(
+    stored: DataFrame, arrivals: int = REPLAY_ARRIVALS
+) -> Iterator[DataFrame]:
     """Replay rows read from files, each file from its first row to its last."""
     longest_file = stored.selectExpr("max(_metadata.row_index) + 1").scalar()
     return replay(stored, F.floor(F.col("_metadata.row_index") * arrivals / longest_file))

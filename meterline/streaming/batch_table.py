@@ -44,7 +44,9 @@ class BatchTable:
         )
         files.make_folder(self.spark, f"{self.path}/_done/{batch_id}")
 
-    def all_rows(self, before: int | None = None, only: Sequence[str] = ALL_PARTITIONS) -> DataFrame:
+    def all_rows(
+        self, before: int | None = None, only: Sequence[str] = ALL_PARTITIONS
+    ) -> DataFrame:
         """The rows that the batches ``before`` an id added, in all or ``only`` some partitions."""
         return self._read([path for paths in self._folders(before, only) for path in paths])
 

@@ -117,8 +117,8 @@ class LateTripSorter(StreamJob):
             ),
         )
         status = "IF(pickup IS NULL, 'unusable', IF(pickup < cutoff, 'late', 'timely')) AS status"
-        with_cutoff = batch.join(self._cutoffs(batch_id), "delivered_at")
-        self.rows.write(batch_id, with_cutoff.selectExpr(*schema.DELIVERIES.names, "cutoff", status))
+        judged = batch.join(self._cutoffs(batch_id), "delivered_at")
+        self.rows.write(batch_id, judged.selectExpr(*schema.DELIVERIES.names, "cutoff", status))
 
     def _cutoffs(self, batch_id: int) -> DataFrame:
         """The cutoff of every delivery time so far, from the stored marks: one row per delivery."""

@@ -16,7 +16,8 @@ class BusySpells(MergingJob):
     on month by month. The result joins the pieces.
     """
 
-    COLUMNS = "pickup_location_id double, first_pickup timestamp, last_pickup timestamp, pickups bigint"
+    COLUMNS = """pickup_location_id double, first_pickup timestamp, last_pickup timestamp,
+                 pickups bigint"""
 
     def __init__(self, spark: SparkSession, root: str, max_gap_seconds: int = 900) -> None:
         super().__init__(spark, root)
@@ -85,9 +86,10 @@ class DropoffFollowups(MergingJob):
 
     def changes(self, trips: DataFrame) -> DataFrame:
         def events(end: str) -> DataFrame:
+            zone, time = f"{end}_location_id", f"{end}_datetime"
             return (
-                trips.where(is_known_zone(f"{end}_location_id"))
-                .selectExpr(f"{end}_location_id AS location_id", f"unix_micros({end}_datetime) AS at")
+                trips.where(is_known_zone(zone))
+                .selectExpr(f"{zone} AS location_id", f"unix_micros({time}) AS at")
                 .where("at IS NOT NULL")
                 .selectExpr("*", f"at - pmod(at, {self.wait}) AS slot")
             )
@@ -95,9 +97,9 @@ class DropoffFollowups(MergingJob):
         dropoffs = events("dropoff").selectExpr(
             "location_id", "slot", "at AS waiting_since", "1L AS waiting"
         )
+        to_own_and_previous_slot = f"stack(2, slot, at, NULL, slot - {self.wait}, NULL, at)"
         pickups = events("pickup").selectExpr(
-            "location_id",
-            f"stack(2, slot, at, NULL, slot - {self.wait}, NULL, at) AS (slot, last_pickup, next_pickup)",
+            "location_id", f"{to_own_and_previous_slot} AS (slot, last_pickup, next_pickup)"
         )
         both = dropoffs.unionByName(pickups, allowMissingColumns=True)
         return both.selectExpr("*", "trunc(timestamp_micros(slot), 'month') AS period")

@@ -1,4 +1,4 @@
-"""A small data folder full of odd values. Every row, name and file in it is made up for the tests."""
+"""A small data folder full of odd values. Everything in it is made up for the tests."""
 
 import json
 import random
@@ -12,6 +12,8 @@ from meterline.sources.dataset import TABLES, table_path
 from tests.support import arrow_table
 
 ODD_DOUBLES = (None, nan, inf, -inf, 0.0, -0.0, -7.5, 1e9)
+ODD_DEGREES = (*ODD_DOUBLES, 90.0, -90.0, 180.0, -180.0, 1e308)
+ODD_CLOCKS = (None, "1969-12-31 23:59:59.5", "2011-12-31 23:59:59.9", "2022-12-31 23:59:59.9")
 ODD_ZONES = (None, nan, inf, -inf, 0.0, -0.0, -3.0, 1.5, 263.0, 264.0, 265.0, 999.0)
 ODD_CODES = (None, "", " ", " 1", "1.0", "01", "2.9", "6", "CASH", "cash", "NaN", "é", "😀", "￮")
 ODD_NUMBER_TEXTS = (
@@ -113,7 +115,7 @@ class _Maker:
         zones = (1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 7.0, 8.0, 9.0)
         # Amounts that are not finite stay on a few dates, so that other dates have real means.
         odd_amounts = ODD_DOUBLES if pickup.day == 31 else (None, 0.0, -7.5, 90.0)
-        amounts = [name for name in schema.TRIP_COLUMNS if name.endswith(("amount", "extra", "tax"))]
+        amounts = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "total_amount")
         return {
             "vendor_id": self.mostly(pick("12"), ODD_CODES),
             "pickup_datetime": pickup,
@@ -136,13 +138,12 @@ class _Maker:
     def coordinate(self) -> float | None:
         on_a_grid_line = self.random.randint(-18, 30) / 32
         nudge = self.random.choice((0, 0, 0, 2**-9, -(2**-9), 2**-7, 2**-6))
-        return self.mostly(on_a_grid_line + nudge, (*ODD_DOUBLES, 90.0, -90.0, 180.0, -180.0, 1e308))
+        return self.mostly(on_a_grid_line + nudge, ODD_DEGREES)
 
     def feed_row(self) -> dict:
         row = {schema.FEED_NAMES[name]: value for name, value in self.trip().items()}
-        odd_clocks = (None, "1969-12-31 23:59:59.5", "2011-12-31 23:59:59.9", "2022-12-31 23:59:59.9")
         return row | {
-            "tpeppickupdatetime": self.mostly(row["tpeppickupdatetime"], odd_clocks),
+            "tpeppickupdatetime": self.mostly(row["tpeppickupdatetime"], ODD_CLOCKS),
             "pulocationid": self.mostly(None, ODD_NUMBER_TEXTS),
             "dolocationid": self.random.choice(ODD_NUMBER_TEXTS),
             "improvementsurcharge": self.mostly("0.25", ODD_NUMBER_TEXTS),
@@ -151,7 +152,8 @@ class _Maker:
         }
 
     def monthly_row(self, month: str) -> dict:
-        row = {name: self.mostly(self.random.choice("12"), ODD_NUMBER_TEXTS) for name in schema.MONTHLY_FIELDS}
+        pick = self.random.choice
+        row = {name: self.mostly(pick("12"), ODD_NUMBER_TEXTS) for name in schema.MONTHLY_FIELDS}
         moment = f"{month}-{self.random.randint(1, 28):02d} 10:00:00"
         return row | {
             "tpep_pickup_datetime": self.mostly(moment, ODD_TIME_TEXTS),

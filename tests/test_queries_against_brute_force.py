@@ -1,4 +1,4 @@
-"""Queries without SQL are held to brute-force versions, round trips and error bounds."""
+"""Queries without SQL are held to brute-force versions, error bounds and held-out accuracy."""
 
 import json
 from collections import Counter
@@ -36,13 +36,15 @@ def is_drawn_from(rows: list[tuple], table: list[tuple]) -> bool:
 
 
 def test_preview_shows_rows_of_the_feed(spark, data_dir):
-    shown, table = rows_of(feed.preview_trip_feed(spark, data_dir)), select(data_dir, "FROM raw_trips")
+    shown = rows_of(feed.preview_trip_feed(spark, data_dir))
+    table = select(data_dir, "FROM raw_trips")
     assert len(shown) == min(10, len(table))
     assert is_drawn_from(shown, table)
 
 
 def test_compacted_files_are_few_even_and_disjoint(spark, data_dir):
-    ranges, total = sorted(rows_of(storage.cluster_trip_table(spark, data_dir))), trip_count(data_dir)
+    ranges = sorted(rows_of(storage.cluster_trip_table(spark, data_dir)))
+    total = trip_count(data_dir)
     assert len(ranges) <= 8
     assert sum(rows for _, _, rows, _ in ranges) == total
     assert all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
@@ -54,7 +56,8 @@ def test_compacted_files_are_few_even_and_disjoint(spark, data_dir):
 def test_table_detail_is_true_of_the_stored_files(spark, data_dir):
     (detail,) = pandas_of(storage.trip_table_detail(spark, data_dir)).itertuples()
     stored = [file.stat() for file in Path(detail.location.removeprefix("file:")).glob("part-*")]
-    assert (detail.format, detail.row_count, detail.column_count) == ("parquet", trip_count(data_dir), 16)
+    assert (detail.format, detail.column_count) == ("parquet", 16)
+    assert detail.row_count == trip_count(data_dir)
     assert (detail.num_files, detail.size_bytes) == (len(stored), sum(s.st_size for s in stored))
     assert detail.last_modified.timestamp() == pytest.approx(max(s.st_mtime for s in stored), abs=1)
     assert detail.num_files > 1 or detail.row_count == 0
@@ -99,7 +102,8 @@ def test_daily_zone_layer_has_the_counts_and_every_point(spark, data_dir):
 
     layer = rows_of(maps.pickups_by_zone_date(spark, data_dir))
     assert [row[2] for row in layer] == sorted(row[2] for row in layer)
-    assert_same_rows([(*row[:3], row[3] and points_of(row[3]), *row[4:]) for row in layer], expected)
+    parsed = [(*row[:3], row[3] and points_of(row[3]), *row[4:]) for row in layer]
+    assert_same_rows(parsed, expected)
 
 
 def test_monthly_quantiles_are_near_their_rank(spark, data_dir):
@@ -135,7 +139,8 @@ def test_distinct_routes_are_within_five_percent(spark, data_dir):
 
 
 def test_sample_has_the_right_size_and_weight_in_every_zone(spark, data_dir):
-    sample, table = rows_of(summaries.sample_trips_by_zone(spark, data_dir)), select(data_dir, "FROM curated_trips")
+    sample = rows_of(summaries.sample_trips_by_zone(spark, data_dir))
+    table = select(data_dir, "FROM curated_trips")
     position = schema.TRIP_COLUMNS.index("pickup_location_id")
 
     def zone(row: tuple) -> str:
@@ -169,7 +174,8 @@ def test_travel_times_are_the_quickest_chains(spark, data_dir):
 def test_districts_beat_boroughs_and_cannot_be_improved(spark, data_dir):
     edges = [edge for edge in route_weights(data_dir) if edge[0] != edge[1]]
     boroughs = dict(select(data_dir, "SELECT locationid, borough FROM zone_lookup"))
-    brute_force.assert_good_communities(rows_of(routes.zone_communities(spark, data_dir)), edges, boroughs)
+    districts = rows_of(routes.zone_communities(spark, data_dir))
+    brute_force.assert_good_communities(districts, edges, boroughs)
 
 
 def test_hotspot_areas_match_a_flood_fill(spark, data_dir):
