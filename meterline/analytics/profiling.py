@@ -8,8 +8,8 @@ from pyspark.sql.types import NumericType, StringType, StructField, TimestampTyp
 
 from meterline.functions.text import parse_number, quoted
 
-# Spark compiles an aggregation only up to 100 buffer fields, and a column needs up to nine.
-_COLUMNS_PER_SCAN = 6
+# Spark compiles an aggregation only up to 100 buffer fields, and a column needs eight.
+_COLUMNS_PER_SCAN = 12
 
 
 def partition_row_counts(rows: DataFrame) -> DataFrame:
@@ -30,46 +30,78 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     ``min_number`` and ``max_number``; everything else fills ``min_text`` and ``max_text``.
     Columns are profiled a few at a time, so in a columnar table each is still read once.
     """
-    by_type = sorted(rows.schema, key=lambda field: field.dataType == StringType())
+    texts = [field.name for field in rows.schema if field.dataType == StringType()]
+    typed = [field for field in rows.schema if field.dataType != StringType()]
     scans = [
-        _describe(rows, by_type[start : start + _COLUMNS_PER_SCAN])
-        for start in range(0, len(by_type), _COLUMNS_PER_SCAN)
+        _describe_typed(rows, typed[start : start + _COLUMNS_PER_SCAN])
+        for start in range(0, len(typed), _COLUMNS_PER_SCAN)
     ]
-    return reduce(DataFrame.union, scans)
+    if texts:
+        scans.append(_describe_texts(rows, texts))
+    return reduce(DataFrame.unionByName, scans)
 
 
-def _describe(rows: DataFrame, fields: list[StructField]) -> DataFrame:
-    spelled = {
-        f"{field.name} as number": parse_number(field.name)
-        for field in fields
-        if field.dataType == StringType()
-    }
-    names = F.array(*(F.lit(field.name) for field in fields))
-    profiles = ", ".join(_profile(field) for field in fields)
+def _describe_typed(rows: DataFrame, fields: list[StructField]) -> DataFrame:
+    profiles = F.map_from_arrays(F.lit([field.name for field in fields]), "profiles")
     return (
-        rows.withColumns(spelled)
-        .selectExpr(f"array({profiles}) AS profiles")
-        .select(F.explode(F.map_from_arrays(names, "profiles")).alias("column_name", "profile"))
+        rows.selectExpr(f"array({', '.join(map(_profile, fields))}) AS profiles")
+        .select(F.explode(profiles).alias("column_name", "profile"))
         .select("column_name", "profile.*")
     )
 
 
 def _profile(field: StructField) -> str:
-    value = quoted(field.name)
-    number, as_number, as_text = "double(NULL)", "double(NULL)", "string({})"
     if isinstance(field.dataType, NumericType):
-        number, as_number, as_text = f"double({value})", "double({})", "string(NULL)"
-    elif field.dataType == StringType():
-        number = quoted(f"{field.name} as number")
+        as_number, as_text = "double({})", "string(NULL)"
     elif field.dataType == TimestampType():
-        as_text = "date_format({}, 'yyyy-MM-dd HH:mm:ss')"
-    least, greatest = f"min({value})", f"max({value})"
+        as_number, as_text = "double(NULL)", "date_format({}, 'yyyy-MM-dd HH:mm:ss')"
+    else:
+        as_number, as_text = "double(NULL)", "string({})"
+    value = quoted(field.name)
+    number, least, greatest = as_number.format(value), f"min({value})", f"max({value})"
     return f"""struct(
         count({value}) AS value_count, avg({number}) AS mean, stddev({number}) AS stddev,
         {as_number.format(least)} AS min_number, {as_number.format(greatest)} AS max_number,
         {as_text.format(least)} AS min_text, {as_text.format(greatest)} AS max_text)"""
 
 
+def _describe_texts(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Codes repeat, so each distinct text is counted first, and then parsed and compared once."""
+    numbered = ", ".join(f"{position}, {quoted(name)}" for position, name in enumerate(names))
+    counts = (
+        rows.selectExpr(f"stack({len(names)}, {numbered}) AS (position, text)")
+        .groupBy("position", "text")
+        .count()
+        .withColumn("number", parse_number("text"))
+    )
+    totals = counts.groupBy("position").agg(
+        F.expr("sum(count) FILTER (WHERE text IS NOT NULL) AS texts"),
+        F.expr("sum(count) FILTER (WHERE number IS NOT NULL) AS numbers"),
+        F.expr("sum(count * number) / sum(count) FILTER (WHERE number IS NOT NULL) AS mean"),
+    )
+    spreads = (
+        counts.join(F.broadcast(totals), "position")  # One row per column.
+        .groupBy(*totals.columns)
+        .agg(
+            F.expr("sum(count * pow(number - mean, 2)) AS squares"),
+            F.expr("min(text) AS min_text"),
+            F.expr("max(text) AS max_text"),
+        )
+    )
+    # Starting from the names keeps a row for each column of an empty table.
+    columns = rows.sparkSession.tvf.posexplode(F.lit(names)).toDF("position", "column_name")
+    return columns.join(spreads, "position", "left").selectExpr(
+        "column_name",
+        "coalesce(texts, 0) AS value_count",
+        "mean",
+        "sqrt(try_divide(squares, numbers - 1)) AS stddev",
+        "double(NULL) AS min_number",
+        "double(NULL) AS max_number",
+        "min_text",
+        "max_text",
+    )
+
+
 def column_value_counts(rows: DataFrame) -> DataFrame:
     """Each column's name, position from 1 and non-null values, beside the table's rows."""
     counts = ", ".join(f"count({quoted(column)})" for column in rows.columns)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.trips import duration_seconds, month_of, traffic_hour
+from meterline.functions.trips import duration_seconds, finite, month_of, traffic_hour
 from meterline.operators.quantiles import exact_percentiles
 from meterline.workspace import Snapshot, snapshot
 
@@ -23,52 +23,46 @@ class _Signal(NamedTuple):
 # asinh compares by ratio, as a logarithm does, but also takes zero and negative values.
 _SIGNALS = {
     "distance_for_route": _Signal(
-        "asinh(trip_distance)", "pickup_location_id, dropoff_location_id", 0.15
+        value="asinh(trip_distance)",
+        peers="pickup_location_id, pickup_location_id IS NULL, dropoff_location_id",
+        least_spread=0.15,
     ),
     "time_for_distance": _Signal(
-        "asinh(_seconds / 60) - asinh(4 * trip_distance)", "_traffic_hour", 0.15
+        value="asinh(_seconds / 60) - asinh(4 * trip_distance)",
+        peers="_hour",
+        least_spread=0.15,
     ),
     "fare_for_ride": _Signal(
-        "asinh(fare_amount) - asinh(3 + 2 * abs(trip_distance))", "rate_code_id", 0.1
+        value="asinh(4 * fare_amount / (3 + 2 * abs(trip_distance)))",
+        peers="rate_code_id",
+        least_spread=0.1,
+    ),
+    "tip_for_fare": _Signal(
+        value="asinh(5 * tip_amount / (1 + abs(fare_amount)))",
+        peers="payment_type",
+        least_spread=0.25,
     ),
-    "tip_for_fare": _Signal("asinh(5 * tip_amount / (1 + abs(fare_amount)))", "payment_type", 0.25),
     "unexplained_charge": _Signal(
-        "asinh(total_amount - fare_amount - extra - mta_tax - tip_amount - tolls_amount)",
-        "_month",
-        0.75,
+        value="asinh(total_amount - fare_amount - extra - mta_tax - tip_amount - tolls_amount)",
+        peers="_month",
+        least_spread=0.75,
     ),
 }
+_PEER_GROUPS = {
+    name: f"xxhash64({number}, {signal.peers})"
+    for number, (name, signal) in enumerate(_SIGNALS.items())
+}
 _STEPS_PER_UNIT = 50
 _MIN_PEERS = 8
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
-def _with_signals(trips: DataFrame) -> DataFrame:
-    context = {
-        "_seconds": duration_seconds(),
-        "_traffic_hour": traffic_hour(),
-        "_month": month_of("pickup_datetime"),
-    }
-    # xxhash64 skips nulls, so each peer column is hashed on its own to keep its position.
-    peers = {
-        f"{name}_peers": F.xxhash64(F.lit(name), *map(F.xxhash64, signal.peers.split(", ")))
-        for name, signal in _SIGNALS.items()
-    }
-    # The lambda also keeps this step out of the generated code of the scan and the joins. All
-    # in one method, it would be too long for the JVM to compile, and run ten times slower.
-    values = f"""transform(array({", ".join(signal.value for signal in _SIGNALS.values())}),
-                           value -> IF(abs(value) < double('infinity'), value, NULL))"""
-    return (
-        trips.withColumns(context)
-        .withColumns({"_values": F.expr(values), **peers})
-        .selectExpr("*", *(f"_values[{i}] AS {name}" for i, name in enumerate(_SIGNALS)))
-    )
-
-
-def _peer_baselines(measured: DataFrame) -> Snapshot:
+def _peer_baselines(trips: DataFrame) -> Snapshot:
     """The ``usual`` value and the ``spread`` of every signal in every large enough peer group."""
-    pairs = ", ".join(f"{name}_peers, int(rint({name} * {_STEPS_PER_UNIT}))" for name in _SIGNALS)
-    steps = measured.selectExpr(f"stack({len(_SIGNALS)}, {pairs}) AS (peers, step)")
+    pairs = ", ".join(f"{_PEER_GROUPS[name]}, {signal.value}" for name, signal in _SIGNALS.items())
+    steps = trips.selectExpr(f"stack({len(_SIGNALS)}, {pairs}) AS (peers, value)").select(
+        "peers", F.rint(finite("value") * _STEPS_PER_UNIT).cast("int").alias("step")
+    )
     quartiles = exact_percentiles(steps, ["peers"], "step", {"low": 25, "middle": 50, "high": 75})
     return snapshot(
         quartiles.where(f"count >= {_MIN_PEERS}").selectExpr(
@@ -87,21 +81,27 @@ def with_anomaly_scores(trips: DataFrame) -> DataFrame:
     about 2 for an ordinary trip, and worth a look from about 6. ``main_reason`` names the
     largest deviation.
     """
-    scored = _with_signals(trips)
-    baselines = _peer_baselines(scored).as_lookup()
-    for name, signal in _SIGNALS.items():
-        deviation = F.expr(f"({name} - usual) / greatest(spread, {signal.least_spread}D)")
-        scored = (
-            scored.join(baselines, F.expr(f"{name}_peers = peers"), "left")
-            .withColumn(name, deviation)
-            .drop(*baselines.columns)
-        )
+    rows = trips.withColumns({"_hour": traffic_hour(), "_month": month_of("pickup_datetime")})
+    baselines = _peer_baselines(rows.withColumn("_seconds", duration_seconds())).as_lookup()
+    for name, group in _PEER_GROUPS.items():
+        baseline = baselines.toDF(*(f"{name}_{column}" for column in baselines.columns))
+        rows = rows.join(baseline, F.expr(f"{name}_peers = {group}"), "left")
+    deviations = {
+        name: F.expr(f"({value} - {name}_usual) / greatest({name}_spread, {least_spread}D)")
+        for name, (value, _, least_spread) in _SIGNALS.items()
+    }
     squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in _SIGNALS)
-    largest = f"nullif(greatest({', '.join(f'abs({name})' for name in _SIGNALS)}), 0)"
+    sizes = ", ".join(f"abs({name})" for name in _SIGNALS)
     reasons = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in _SIGNALS)
-    return scored.selectExpr(
-        *trips.columns,
-        f"sqrt({squares}) AS anomaly_score",
-        f"CASE {largest} {reasons} END AS main_reason",
-        *_SIGNALS,
+    return (
+        rows.withColumn("_seconds", duration_seconds())
+        .withColumns(deviations)
+        .withColumns({name: finite(name) for name in _SIGNALS})
+        .selectExpr("*", f"nullif(greatest({sizes}), 0) AS _largest")
+        .selectExpr(
+            *trips.columns,
+            f"sqrt({squares}) AS anomaly_score",
+            f"CASE _largest {reasons} END AS main_reason",
+            *_SIGNALS,
+        )
     )

@@ -16,6 +16,7 @@ from meterline.workspace import snapshot
 _ZONE = "pickup_location_id"
 _LEVEL_DAYS = 28
 _SHARE_HALF_LIFE_DAYS = 180
+_SPIKE_FACTOR = 3
 # A zone needs about this many pickups before its own weekly pattern outweighs the city's.
 _PATTERN_PRIOR_PICKUPS = 200
 # Monday 0 to Sunday 6, and holidays as a kind of their own.
@@ -31,7 +32,7 @@ def daily_zone_pickups(trips: DataFrame) -> DataFrame:
 def forecast_pickups(history: DataFrame, holidays: DataFrame, start: date, days: int) -> DataFrame:
     """``forecast_pickups`` for ``days`` dates from ``start``, for each zone seen before then."""
     origin = f"DATE '{start.isoformat()}'"
-    past = history.where(f"date < {origin}")
+    past = _without_spikes(history.where(f"date < {origin}"))
     return (
         _zone_shares(with_holiday_flag(past, holidays), origin)
         .join(_city_forecast(past, holidays, origin, days), "day_kind")
@@ -50,6 +51,14 @@ def backtest(trips: DataFrame, holidays: DataFrame, days: int = 28) -> DataFrame
     )
 
 
+def _without_spikes(past: DataFrame) -> DataFrame:
+    """Level days far above a zone's other busy days, such as a meter's flood of repeats."""
+    busy_day = f"percentile_disc(0.95) WITHIN GROUP (ORDER BY pickups) OVER (PARTITION BY {_ZONE})"
+    return past.withColumn("busy_day", F.expr(busy_day)).selectExpr(
+        _ZONE, "date", f"IF(pickups > {_SPIKE_FACTOR} * busy_day, busy_day, pickups) AS pickups"
+    )
+
+
 def _city_forecast(past: DataFrame, holidays: DataFrame, origin: str, days: int) -> DataFrame:
     """The whole city's expected pickups. The windows here see one row per calendar day."""
     calendar = (

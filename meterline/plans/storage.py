@@ -38,7 +38,7 @@ def cluster_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a fragmented trip table into 8 files by pickup time, and give each file's range."""
     trips = load_trips(spark, data_dir)
     fragments = max(32, trips.count() // _ROWS_PER_FRAGMENT)
-    fragmented = _store(trips.repartition(fragments, "_metadata.row_index"))
+    fragmented = _store(trips.repartition(fragments, "pickup_datetime", "_metadata.row_index"))
     compacted = f"{fragmented}-compacted"
     feed.compact_table(spark, fragmented, compacted, max_files=8)
     return profiling.file_pickup_ranges(tables.read_table(spark, compacted, schema.TRIPS))

@@ -12,8 +12,12 @@ from tests.odd_data import odd_tables, write_tables
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Tests run thousands of tiny stages: keep their compiled code, and allocate in small pages.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

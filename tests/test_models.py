@@ -59,7 +59,7 @@ def test_without_a_signal_the_tip_model_gives_the_share_tipped(spark, tips, shar
     assert pandas_of(scored).tip_probability.to_numpy() == pytest.approx(share, abs=0.02)
 
 
-def test_the_forecast_learns_weekdays_and_holidays_and_ignores_the_future(spark):
+def test_the_forecast_learns_weekdays_and_holidays_but_not_floods_or_the_future(spark):
     start, holidays = date(2019, 3, 1), [date(2018, 6, 5), date(2018, 11, 8), date(2019, 3, 6)]
 
     def pickups(zone: float, day: date) -> int:
@@ -68,6 +68,7 @@ def test_the_forecast_learns_weekdays_and_holidays_and_ignores_the_future(spark)
 
     days = [start + timedelta(n) for n in range(-420, 14)]
     history = [(z, day, pickups(z, day) if day < start else 7) for z in (1.0, 2.0) for day in days]
+    history[410] = (1.0, days[410], 10**9)
     calendar = frame(spark, schema.HOLIDAYS, [(day, "Made-up Day") for day in holidays])
     found = rows_of(forecast_pickups(frame(spark, HISTORY, history), calendar, start, 14))
     assert len(found) == 28
