@@ -26,8 +26,9 @@ _WKT_POLYGON = _wkt_list(_wkt_list(rf"{NUMBER_PATTERN}\s++{NUMBER_PATTERN}"))
 _WKT = rf"(?i)\A\s*+(?:POLYGON\s*+{_WKT_POLYGON}|MULTIPOLYGON\s*+{_wkt_list(_WKT_POLYGON)})\s*+\z"
 
 
-def _outline(kind: str, polygons: str, is_valid: str, srid: int) -> Column:
+def _outline(is_multi: str, polygons: str, is_valid: str, srid: int) -> Column:
     """The outline struct, or null unless ``is_valid`` holds for the parsed ``polygons``."""
+    kind = f"IF({is_multi}, 'MULTIPOLYGON', 'POLYGON')"
     # The lambda binds the parsed value, so that checking and keeping it parse the text once.
     return F.expr(f"""
         transform(array({polygons}), polygons -> IF(
@@ -45,12 +46,12 @@ def outline_from_wkt(column: str, srid: int = WGS84_SRID) -> Column:
         transform(split({wkt}, r'\)\s*+\)\s*+,'), polygon ->
             transform(split(polygon, r'\)\s*+,'), ring ->
                 transform(split(ring, ','), point ->
-                    CAST(regexp_extract_all(point, r'{NUMBER_PATTERN}', 0) AS array<double>)))),
+                    CAST(regexp_extract_all(point, r'[\d.eE+-]++', 0) AS array<double>)))),
         NULL)"""
     is_valid = """forall(flatten(polygons), ring ->
         size(ring) >= 4 AND ring[0] = element_at(ring, -1)
         AND forall(flatten(ring), degrees -> abs(degrees) < double('infinity')))"""
-    return _outline(f"upper(regexp_substr({wkt}, '[A-Za-z]+'))", polygons, is_valid, srid)
+    return _outline(rf"{wkt} RLIKE r'(?i)\A\s*MULTI'", polygons, is_valid, srid)
 
 
 def outline_from_geojson(type_column: str, coordinates_column: str) -> Column:
@@ -65,7 +66,7 @@ def outline_from_geojson(type_column: str, coordinates_column: str) -> Column:
         transform(polygon, ring -> transform(ring, point -> slice(point, 1, 2))))"""
     is_valid = """size(flatten(flatten(polygons))) > 0 AND forall(flatten(flatten(polygons)),
         point -> get(point, 0) IS NOT NULL AND get(point, 1) IS NOT NULL)"""
-    return _outline(f"upper({kind})", polygons, is_valid, WGS84_SRID)
+    return _outline(f"{kind} = 'MultiPolygon'", polygons, is_valid, WGS84_SRID)
 
 
 def outline_as_geojson(column: str) -> Column:

@@ -4,17 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meterline import schema
+from meterline.functions.text import parse_number
 from meterline.ingest.monthly import with_curated_types
 from meterline.operators.conform import find_columns
 from meterline.sources.tables import read_table, write_table
 
-_HAS_BAD_NUMBER = " OR ".join(
-    f"{column.name} IS NULL AND trim(original.{schema.MONTHLY_NAMES[column.name]}) <> ''"
+# Each number field with its parsed value. A passenger count too large for an int is still a number.
+_NUMBERS = {
+    schema.MONTHLY_NAMES[column.name]: column.name
     for column in schema.TRIPS
-    if isinstance(column.dataType, NumericType)
+    if column.dataType == DoubleType()
+} | {"passenger_count": "passengers"}
+_HAS_BAD_NUMBER = " OR ".join(
+    f"{parsed} IS NULL AND trim(original.{field}) <> ''" for field, parsed in _NUMBERS.items()
 )
 
 # The first check that a row fails, judged from its converted values and their original text.
@@ -51,12 +56,15 @@ class ValidatedDeliveries:
         Raises ``MissingColumnsError`` if the rows lack a column of the dictionary.
         """
         find_columns(deliveries, schema.DELIVERIES.fieldNames())
-        with_original = deliveries.withColumn("original", F.struct(*schema.MONTHLY_FIELDS))
+        evidence = {
+            "original": F.struct(*schema.MONTHLY_FIELDS),
+            "passengers": parse_number("passenger_count"),
+        }
         checked = (
-            with_curated_types(with_original, keep=[*schema.DELIVERY, "original"])
+            with_curated_types(deliveries.withColumns(evidence), keep=[*schema.DELIVERY, *evidence])
             .withColumn("verdict", F.expr(_VERDICT))
             .selectExpr(
-                "* EXCEPT (original)",
+                "* EXCEPT (original, passengers)",
                 "IF(verdict = 'accepted', NULL, original) AS original",
                 "IF(verdict = 'accepted', 'accepted', 'quarantine') AS outcome",
             )

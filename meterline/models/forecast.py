@@ -14,7 +14,7 @@ from meterline.functions.trips import is_known_zone, pickup_date
 from meterline.workspace import snapshot
 
 _ZONE = "pickup_location_id"
-_LEVEL_DAYS = 28
+_LEVEL_DAYS = 42
 _SHARE_HALF_LIFE_DAYS = 180
 _SPIKE_FACTOR = 3
 # A zone needs about this many pickups before its own weekly pattern outweighs the city's.
@@ -33,9 +33,10 @@ def forecast_pickups(history: DataFrame, holidays: DataFrame, start: date, days:
     """``forecast_pickups`` for ``days`` dates from ``start``, for each zone seen before then."""
     origin = f"DATE '{start.isoformat()}'"
     past = _without_spikes(history.where(f"date < {origin}"))
+    calendar = with_holiday_flag(_city_calendar(past, origin, days), holidays)
     return (
         _zone_shares(with_holiday_flag(past, holidays), origin)
-        .join(_city_forecast(past, holidays, origin, days), "day_kind")
+        .join(_city_forecast(calendar, origin), "day_kind")
         .selectExpr(_ZONE, "date", "coalesce(share * city_pickups, 0) AS forecast_pickups")
     )
 
@@ -59,49 +60,59 @@ def _without_spikes(past: DataFrame) -> DataFrame:
     )
 
 
-def _city_forecast(past: DataFrame, holidays: DataFrame, origin: str, days: int) -> DataFrame:
-    """The whole city's expected pickups. The windows here see one row per calendar day."""
-    calendar = (
+def _city_calendar(past: DataFrame, origin: str, days: int) -> DataFrame:
+    """One row per day with the city's ``actual`` pickups, which are null on the days to come."""
+    return (
         past.groupBy(F.expr("date AS counted"))
         .agg(F.expr("sum(pickups) AS total"))
         .selectExpr("*", f"lead(counted, 1, {origin} + {days:d}) OVER (ORDER BY counted) AS next")
         .selectExpr("*", "explode(sequence(counted, next - 1)) AS date")
         .selectExpr("date", f"IF(date < {origin}, IF(date = counted, total, 0), NULL) AS actual")
     )
+
+
+def _with_usual_pickups(calendar: DataFrame) -> DataFrame:
+    """Add ``usual``: the mean of that weekday, times what holidays have done to such means."""
+    weekday_mean = "avg(IF(is_holiday, NULL, actual)) OVER (PARTITION BY weekday(date))"
+    holiday_factor = "avg(IF(is_holiday, try_divide(actual, ordinary), NULL)) OVER ()"
+    return (
+        calendar.selectExpr("*", f"coalesce({weekday_mean}, avg(actual) OVER ()) AS ordinary")
+        .selectExpr("*", f"coalesce({holiday_factor}, 1) AS holiday_factor")
+        .selectExpr("*", "ordinary * IF(is_holiday, holiday_factor, 1) AS usual")
+    )
+
+
+def _city_forecast(calendar: DataFrame, origin: str) -> DataFrame:
+    """``city_pickups`` on the days to come: the usual number at today's level and season.
+
+    The level is actual over usual pickups in the preceding weeks. The season is how the level
+    moved a year ago, from the start of the forecast to the weeks around each date.
+    """
     recent = f"OVER (ORDER BY date ROWS BETWEEN {_LEVEL_DAYS} PRECEDING AND 1 PRECEDING)"
-    year = SAME_WEEKDAY_LAST_YEAR
+    year, half_window = SAME_WEEKDAY_LAST_YEAR, _LEVEL_DAYS // 2
 
     def at_origin(column: str) -> str:
         return f"max(IF(date = {origin}, {column}, NULL)) OVER ()"
 
     return (
-        with_holiday_flag(calendar, holidays)
-        .selectExpr(
-            "*", "avg(IF(is_holiday, NULL, actual)) OVER (PARTITION BY weekday(date)) AS ordinary"
-        )
-        .selectExpr(
-            "*",
-            """coalesce(ordinary, avg(actual) OVER ()) * IF(is_holiday, coalesce(try_divide(
-                   sum(IF(is_holiday AND ordinary >= 0, actual, NULL)) OVER (),
-                   sum(IF(is_holiday AND actual >= 0, ordinary, NULL)) OVER ()), 1), 1) AS usual""",
-        )
+        _with_usual_pickups(calendar)
         .selectExpr("*", f"try_divide(sum(actual) {recent}, sum(usual) {recent}) AS level")
         .selectExpr(
             "*",
-            f"lag(level, {year}) OVER (ORDER BY date) AS level_a_year_ago",
-            f"lag(level, {year - _LEVEL_DAYS // 2}) OVER (ORDER BY date) AS centred_a_year_ago",
+            f"lag(level, {year}) OVER (ORDER BY date) AS before_a_year_ago",
+            f"lag(level, {year - half_window}) OVER (ORDER BY date) AS around_a_year_ago",
         )
         .selectExpr(
             "*",
             f"coalesce({at_origin('level')}, 1) AS level_now",
-            f"try_divide(centred_a_year_ago, {at_origin('level_a_year_ago')}) AS season",
+            f"try_divide(around_a_year_ago, {at_origin('before_a_year_ago')}) AS season",
         )
         .where(f"date >= {origin}")
-        # One earlier year is thin evidence for a season, so only half of its swing is used.
+        # One earlier year is thin evidence for a season, so it may at most halve or double.
         .selectExpr(
             "date",
             f"{_DAY_KIND} AS day_kind",
-            "usual * level_now * sqrt(coalesce(season, 1)) AS city_pickups",
+            "usual * level_now * least(greatest(coalesce(season, 1), 0.5), 2) AS city_pickups",
         )
     )
 

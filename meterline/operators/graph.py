@@ -22,43 +22,57 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = snapshot(edges).frame
-    dead_end_rank = F.expr("sum(IF(weight_out = 0, rank, 0))")
+    # The walk is tracked by its arrivals. Each lasts ``stay`` steps on average, which takes loops
+    # out of the iteration, and ends in a jump with probability ``leak``.
+    totals = {"time": F.expr("sum(arrivals * stay)"), "jumps": F.expr("sum(arrivals * leak)")}
+    stay = f"weight_out / (weight_out - {damping}D * loops)"
     nodes = snapshot(
-        edges.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, leaves, enters)")
-        .groupBy("node")
-        .agg(F.expr("sum(leaves) AS weight_out"), F.expr("sum(enters) AS weight_in"))
-        .withColumn("rank", F.lit(1.0)),
-        total=F.sum("rank"),
-        at_dead_ends=dead_end_rank,
+        _node_weights(edges)
+        .selectExpr("*", f"IF(weight_out = 0, 1, {stay}) AS stay")
+        .selectExpr("*", f"IF(weight_out = 0, 1, {1 - damping}D * stay) AS leak", "1D AS arrivals"),
+        **totals,
     )
-    degrees = nodes.as_lookup().drop("rank")
+    constants = nodes.as_lookup().drop("arrivals")
     # A weightless loop at every node keeps those that no edge enters in the result of a step.
     links = snapshot(
-        edges.join(degrees, F.expr("src = node"))
-        .selectExpr("src", "dst", f"{damping}D * weight / weight_out AS share")
+        edges.join(constants, F.expr("src = node AND dst <> node"))
+        .selectExpr("src", "dst", f"{damping}D * stay * weight / weight_out AS share")
         .union(nodes.frame.selectExpr("node", "node", "0D"))
     ).as_lookup()
 
-    # Ranks are proportional to the solution of x = 1 + damping * P'x, which needs no sum over
-    # all nodes within a step. Between passes x is scaled to the mass that the solution has,
-    # which removes the slowest part of the error.
-    leaves_node, target = F.expr("node = src"), F.expr("dst AS node")
-    step = [F.expr("1 + sum(share * rank) AS rank"), F.expr("max(IF(src = dst, rank, 0)) AS last")]
     state, settled = nodes, nodes.rows == 0
     while not settled:
-        jumping = (1 - damping) * state.metrics["total"] + damping * state.metrics["at_dead_ends"]
-        ranks = state.frame.selectExpr("node", f"rank * {nodes.rows / jumping}D AS rank")
-        for _ in range(_WALK_STEPS_PER_PASS):
-            ranks = ranks.join(links, leaves_node).groupBy(target).agg(*step)
-        state = snapshot(
-            ranks.join(degrees, "node"),
-            total=F.sum("rank"),
-            at_dead_ends=dead_end_rank,
-            change=F.expr("sum(abs(rank - last)) / sum(rank)"),
+        # In the limit there is one jump per node. Scaling to that removes the slowest error.
+        scale = nodes.rows / state.metrics["jumps"]
+        walked = _walk(state.frame.selectExpr("node", f"arrivals * {scale}D AS arrivals"), links)
+        change = F.expr("sum(abs(arrivals - before))")
+        state = snapshot(walked.join(constants, "node"), change=change, **totals)
+        error = 2 * state.metrics["change"] * damping / (1 - damping)
+        settled = error <= tolerance * state.metrics["time"]
+    rank = F.expr("arrivals * stay") / state.metrics["time"]
+    return state.frame.select("node", "weight_out", "weight_in", rank.alias("rank"))
+
+
+def _node_weights(edges: DataFrame) -> DataFrame:
+    return (
+        edges.selectExpr("*", "explode(array_distinct(array(src, dst))) AS node")
+        .groupBy("node")
+        .agg(
+            F.expr("sum(IF(node = src, weight, 0)) AS weight_out"),
+            F.expr("sum(IF(node = dst, weight, 0)) AS weight_in"),
+            F.expr("sum(IF(src = dst, weight, 0)) AS loops"),
         )
-        settled = 2 * state.metrics["change"] * damping / (1 - damping) <= tolerance
-    share = F.col("rank") / state.metrics["total"]
-    return state.frame.select("node", "weight_out", "weight_in", share.alias("rank"))
+    )
+
+
+def _walk(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``arrivals`` some steps later, and ``before`` the last of those steps."""
+    leaves_node, target = F.expr("node = src"), F.expr("dst AS node")
+    arrivals = F.expr("1 + sum(share * arrivals) AS arrivals")
+    before = F.expr("max(IF(src = dst, arrivals, 0)) AS before")
+    for _ in range(_WALK_STEPS_PER_PASS):
+        nodes = nodes.join(links, leaves_node).groupBy(target).agg(arrivals, before)
+    return nodes
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

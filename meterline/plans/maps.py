@@ -11,6 +11,36 @@ from meterline.spatial import maps, neighbourhoods
 from meterline.workspace import scratch_folder
 
 
+def _trips_by_zone(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
+    counts = maps.zone_counts(load_trips(spark, data_dir), end)
+    return maps.counts_on_shapes(counts, load(spark, data_dir, "zone_shapes"), end)
+
+
+def _trips_by_zone_sql(zone_id: str) -> str:
+    return f"""
+    SELECT objectid, zone, {zone_id}, the_geom AS geometry, trip_count
+    FROM (SELECT {zone_id}, count(*) AS trip_count FROM curated_trips GROUP BY ALL)
+    JOIN zone_shapes ON locationid = {zone_id}
+    ORDER BY {zone_id}
+    """
+
+
+def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count pickups per zone, with the zone's name and outline."""
+    return _trips_by_zone(spark, data_dir, "pickup")
+
+
+PICKUPS_BY_ZONE_SQL = _trips_by_zone_sql("pickup_location_id")
+
+
+def dropoffs_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count dropoffs per zone, with the zone's name and outline."""
+    return _trips_by_zone(spark, data_dir, "dropoff")
+
+
+DROPOFFS_BY_ZONE_SQL = _trips_by_zone_sql("dropoff_location_id")
+
+
 def _publish_zone_map(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
     shapes = read_zone_shapes(spark, staged_csv(spark, data_dir, "zone_shapes"))
     layer = maps.zone_layer(maps.zone_counts(load_trips(spark, data_dir), end), shapes, end)
@@ -22,11 +52,7 @@ def _publish_zone_map(spark: SparkSession, data_dir: str, end: str) -> DataFrame
 
 def _zone_map_sql(zone_id: str) -> str:
     return f"""
-    WITH layer AS (
-        SELECT objectid, zone, {zone_id}, the_geom AS geometry, trip_count
-        FROM (SELECT {zone_id}, count(*) AS trip_count FROM curated_trips GROUP BY ALL)
-        JOIN zone_shapes ON locationid = {zone_id}
-    ),
+    WITH layer AS ({_trips_by_zone_sql(zone_id)}),
     positions AS (
         SELECT list(trip_count ORDER BY trip_count) AS sorted,
                unnest([1, 2, 3, 4, 5]) * (count(*) - 1) AS fifths

@@ -19,18 +19,24 @@ def zone_counts(trips: DataFrame, end: str) -> DataFrame:
     return trips.groupBy(f"{end}_location_id").agg(F.expr("count(*) AS trip_count"))
 
 
-def zone_layer(counts: DataFrame, shapes: DataFrame, end: str, classes: int = 5) -> DataFrame:
-    """A choropleth of :func:`zone_counts`: each shape with its count and quantile colour class.
+def counts_on_shapes(counts: DataFrame, shapes: DataFrame, end: str) -> DataFrame:
+    """Each shape with its WKT ``geometry`` and its count from :func:`zone_counts`, by zone id.
 
-    ``geometry`` is the WKT as published and ``outline`` its parsed form. Zones without a shape
-    or without trips have no row, and a zone with several shapes shows its full count on each.
+    Zones without a shape or without trips have no row, and a zone with several shapes shows its
+    full count on each.
     """
     zone_id = f"{end}_location_id"
-    layer = counts.join(shapes, F.col(zone_id) == trip_zone_id()).selectExpr(
-        "objectid", "zone", zone_id, "the_geom AS geometry", "trip_count"
+    return (
+        counts.join(shapes, F.col(zone_id) == trip_zone_id())
+        .selectExpr("objectid", "zone", zone_id, "the_geom AS geometry", "trip_count")
+        .orderBy(zone_id, "objectid")
     )
-    classed = with_quantile_classes(layer, "trip_count", classes)
-    return with_outline(classed.orderBy(zone_id, "objectid"), "geometry")
+
+
+def zone_layer(counts: DataFrame, shapes: DataFrame, end: str, classes: int = 5) -> DataFrame:
+    """A choropleth: :func:`counts_on_shapes` with quantile colour classes and parsed outlines."""
+    classed = with_quantile_classes(counts_on_shapes(counts, shapes, end), "trip_count", classes)
+    return with_outline(classed.orderBy(f"{end}_location_id", "objectid"), "geometry")
 
 
 def daily_zone_layer(

@@ -77,8 +77,9 @@ def demand_hotspots(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     ``HH`` and ``LL`` are busy and quiet zones among their like; ``HL`` and ``LH`` stand out
     from their neighbours. Both are null for a zone without neighbours, or if all zones are equal.
     """
+    mapped = _zone_outlines(shapes).where("outline IS NOT NULL").select("locationid").distinct()
     zones = snapshot(
-        _with_pickups(zone_areas(shapes).select("locationid"), trips),
+        _with_pickups(mapped, trips),
         total=F.expr("coalesce(sum(pickups), 0)"),
         variance=F.expr("IF(min(pickups) < max(pickups), var_pop(pickups), 0)"),
     )

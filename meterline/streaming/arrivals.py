@@ -16,11 +16,14 @@ REPLAY_ARRIVALS = 3
 def watch_folder(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int = 2**40
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream. A backlog is taken in slices."""
+    """The Parquet files that arrive in a folder, as a stream. A backlog is taken in slices.
+
+    By default Spark ignores a file that is a week older than the newest. Here every file counts.
+    """
     return (
         configure(spark)
         .readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
         .parquet(inbox)
     )
 

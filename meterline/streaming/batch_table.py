@@ -62,8 +62,8 @@ class BatchTable:
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """The few partitions that a batch's ``rows`` fall in, and how many fall in each."""
-        counts = rows.groupBy(self.partition).count().collect()
-        return {_NULL_PARTITION if value is None else str(value): n for value, n in counts}
+        folder = f"coalesce(string({self.partition}), '{_NULL_PARTITION}')"
+        return dict(rows.groupBy(self.partition).count().selectExpr(folder, "count").collect())
 
     def _folders(self, before: int | None, partitions: Sequence[str]) -> list[list[str]]:
         """Each partition's folders, oldest batch first."""

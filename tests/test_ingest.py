@@ -157,6 +157,7 @@ def test_a_stop_before_the_ledger_is_written_heals_on_the_next_run(spark, tmp_pa
 def test_validation_types_good_rows_and_quarantines_the_rest_unchanged(spark, tmp_path):
     (good,) = delivery("2018-01", "2018-03-01", " 7.5 ")
     good |= dict.fromkeys(["tpep_pickup_datetime", "tpep_dropoff_datetime"], "2018-01-05 10:00:00")
+    good |= {"passenger_count": "3000000000", "tip_amount": ""}
     # Made up for the test: each row is damaged so that it fails one check first.
     damage = {
         "bad_pickup_time": {"tpep_pickup_datetime": None, "fare_amount": "?"},
@@ -169,8 +170,8 @@ def test_validation_types_good_rows_and_quarantines_the_rest_unchanged(spark, tm
     checked.write(frame(spark, schema.DELIVERIES, [good, *bad.values()]))
 
     assert checked.accepted().schema == schema.DELIVERED_TRIPS
-    accepted = checked.accepted().select("pickup_datetime", "total_amount")
-    assert rows_of(accepted) == [(at("2018-01-05 10:00:00"), 7.5)]
+    accepted = checked.accepted().select("pickup_datetime", "passenger_count", "total_amount")
+    assert rows_of(accepted) == [(at("2018-01-05 10:00:00"), None, 7.5)]
     originals = rows_of(arrow_table(bad.values(), schema.DELIVERIES))
     assert_same_rows(checked.quarantine(), [(*row, why) for row, why in zip(originals, bad)])
 

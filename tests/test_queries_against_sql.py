@@ -22,6 +22,8 @@ SORT_COLUMNS = {
     "tip_percentage_by_date": "date",
     "avg_distance_by_date": "date",
     "top_routes": "route_rank",
+    "pickups_by_zone": "pickup_location_id",
+    "dropoffs_by_zone": "dropoff_location_id",
     "pickup_zone_map": "pickup_location_id",
     "dropoff_zone_map": "dropoff_location_id",
 }

@@ -1,5 +1,8 @@
 """Streaming jobs give the same result however rows are batched and wherever the job stops."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,12 +11,27 @@ from meterline import schema
 from meterline.plans import streams
 from meterline.sources import files
 from meterline.sources.dataset import load
-from meterline.streaming.arrivals import replay, replay_in_stored_order, replay_in_time_order
+from meterline.streaming.arrivals import (
+    replay,
+    replay_in_stored_order,
+    replay_in_time_order,
+    watch_folder,
+)
 from meterline.streaming.batch_table import BatchTable
 from meterline.streaming.ingestion import DistinctTrips, FeedIngest, LateTripSorter
 from meterline.streaming.sequences import BusySpells, DropoffFollowups
 from meterline.streaming.summaries import DailySummary, RouteLeaderboard, ZoneDemandWindows
-from tests.support import assert_same_rows, assert_same_table, at, frame, rows_of, run_sql, trips
+from tests.support import (
+    ORDINARY_TRIP,
+    arrow_table,
+    assert_same_rows,
+    assert_same_table,
+    at,
+    frame,
+    rows_of,
+    run_sql,
+    trips,
+)
 
 
 def arriving(spark, *batches: list[dict]):
@@ -78,6 +96,17 @@ def test_a_half_stored_batch_is_hidden_and_redone(
     assert_same_table(kind(spark, str(tmp_path)).catch_up([second]), run_sql(odd_dir, sql))
 
 
+def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", DistinctTrips(spark, f"{tmp_path}/job")
+    inbox.mkdir()
+    for vendor, written_at in (("1", 1_600_000_000), ("2", 1_000_000_000)):
+        file = inbox / f"{vendor}.parquet"
+        pq.write_table(arrow_table([ORDINARY_TRIP | {"vendor_id": vendor}], schema.TRIPS), file)
+        os.utime(file, (written_at, written_at))
+        job.catch_up([watch_folder(spark, str(inbox), schema.TRIPS)])
+    assert job.result().count() == 2
+
+
 def test_a_late_pickup_joins_two_spells_across_the_end_of_a_month(spark, tmp_path):
     first = pickups("2018-01-31 23:30", "2018-01-31 23:45", "2018-02-01 00:15")
     late = pickups("2018-02-01 00:00", "2018-02-01 00:30:00.000001")
