@@ -127,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in positional:
             command.add_argument(argument)
         command.add_argument("--output", help="store the result here instead of showing it")
+        command.add_argument("--format", default="parquet", help="of the output, such as json")
         return command
 
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
@@ -171,6 +172,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("meterline").setLevel(logging.INFO)
     result = args.run(configure(SparkSession.getActiveSession() or build_session()), args)
     if args.output:
-        write_table(result, args.output)
+        write_table(result, args.output, file_format=args.format)
     else:
         result.show(truncate=60)

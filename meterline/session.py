@@ -1,6 +1,8 @@
 """Spark settings that the jobs depend on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to a session that someone else made."""
@@ -27,6 +31,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a short block. Threads take turns, so it is always restored."""
+    with _changing_settings:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+
 def build_session(
     app_name: str = "meterline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -7,11 +7,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.session import configure
+from meterline.session import configure, temporary_setting
 from meterline.streaming.batch_table import BatchTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie under ``root``. Started again there, it resumes."""
@@ -34,12 +32,9 @@ class StreamJob(ABC):
         writer = self.writer(stream).trigger(**trigger)
         # A stream fixes its number of state stores when it first starts, and commits each one in
         # every batch. The state here is small, so more stores than cores would only add commits.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
-        try:
+        cores = self.spark.sparkContext.defaultParallelism
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", str(cores)):
             return writer.start(checkpointLocation=f"{self.root}/checkpoint")
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, arrivals: Iterable[DataFrame]) -> DataFrame:
         """Resume, work off the backlog and stop again after each arrival; return the result."""

@@ -41,7 +41,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("empty")), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
     """Each kind of data folder in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return request.getfixturevalue(request.param)

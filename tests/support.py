@@ -95,7 +95,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def _sort_key(row: tuple) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return [exact, [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]]
+    return [exact, [f"{value + 0.0:.11g}" if isinstance(value, float) else "" for value in row]]
 
 
 def _same_value(one: object, other: object) -> bool:

@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from meterline import workspace
 from meterline.ingest import feed
 from meterline.plans.catalog import QUERIES
+from meterline.session import temporary_setting
 from meterline.sources.dataset import load
 from meterline.sources.tables import read_table, write_table
 
+SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+
 
 @pytest.fixture
 def executed(spark, sample_dir, capsys):
@@ -81,6 +85,20 @@ def test_per_trip_results_need_no_shuffle_and_no_python(executed, name):
     assert not re.search("Exchange (hash|range|Single)|NestedLoop|Cartesian|Python|Arrow", plan)
 
 
+def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 99)
+    lookup = workspace.snapshot(spark.range(100).toDF("zone")).as_lookup()
+    rows = spark.range(0, 80_000, numPartitions=8).selectExpr("id", "IF(id % 9 = 0, id % 100, 7)")
+    with (
+        temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        temporary_setting(spark, SKEW_THRESHOLD, "1k"),
+    ):
+        joined = rows.toDF("id", "zone").join(lookup, "zone", "left")
+        assert len(joined.collect()) == 80_000
+    joined.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name", ["normalize_trips", "describe_trip_columns", "trip_anomaly_scores"]
 )

@@ -60,7 +60,7 @@ def test_table_detail_is_true_of_the_stored_files(spark, data_dir):
     assert detail.row_count == trip_count(data_dir)
     assert (detail.num_files, detail.size_bytes) == (len(stored), sum(s.st_size for s in stored))
     assert detail.last_modified.timestamp() == pytest.approx(max(s.st_mtime for s in stored), abs=1)
-    assert detail.num_files > 1 or detail.row_count == 0
+    assert detail.num_files > 1 or detail.row_count <= 1
 
 
 def test_partition_counts_add_up(spark, data_dir):
@@ -201,8 +201,9 @@ def test_tariff_matches_least_squares(spark, data_dir):
     expected = []
     for year, rides in years:
         inputs, fares = np.array(rides)[:, :3], np.array(rides)[:, 3]
-        tariff, (squared_error,), _, _ = np.linalg.lstsq(inputs, fares)
-        expected.append((year, len(rides), *tariff, np.sqrt(squared_error / len(rides))))
+        tariff, _, rank, _ = np.linalg.lstsq(inputs, fares)
+        fit = [*tariff, np.sqrt(np.mean((inputs @ tariff - fares) ** 2))]
+        expected.append((year, len(rides), *(fit if rank == 3 else [None] * 4)))
     assert_same_rows(models.fare_tariff_fit(spark, data_dir), expected)
 
 

@@ -1,5 +1,7 @@
 """Every query that has SQL returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterline.plans.catalog import QUERIES
@@ -29,9 +31,23 @@ SORT_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected test. Small queries leave cores idle, so they overlap."""
+
+    def run(name: str, data_dir: str):
+        return collected(QUERIES[name].run(spark, data_dir))
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    cases = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    actual = collected(QUERIES[name].run(spark, data_dir))
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    actual = results[name, data_dir].result()
     expected = run_sql(data_dir, QUERIES[name].sql)
     assert_same_table(actual, expected)
     if column := SORT_COLUMNS.get(name):
