@@ -44,14 +44,21 @@ def _climb(ties: Snapshot, current: Snapshot, min_gain: float) -> Snapshot:
 
     Each pass takes all promising moves, or all promising mergers, at once. Steps taken together
     can undo each other. If they do, the pass takes only the best one, whose gain is exact. So
-    modularity rises with every pass, and the search ends.
+    modularity rises with every pass, and the search ends. In a large graph every single step is
+    tiny, so the search also goes on while the steps together promise much.
     """
-    while max(current.metrics["best_move"], current.metrics["best_merger"]) > min_gain:
+    while True:
+        found = current.metrics
+        has_good_step = max(found["best_move"], found["best_merger"]) > min_gain
+        if not has_good_step and max(found["all_moves"], found["all_mergers"]) <= 10 * min_gain:
+            return current
         attempt = _assess(ties, current.frame.withColumn("community", _all_steps(current)))
-        if attempt.metrics["modularity"] < current.metrics["modularity"] + min_gain:
-            attempt = _assess(ties, current.frame.withColumn("community", _best_step(current)))
-        current = attempt
-    return current
+        if attempt.metrics["modularity"] > found["modularity"] + min_gain:
+            current = attempt
+        elif has_good_step:
+            current = _assess(ties, current.frame.withColumn("community", _best_step(current)))
+        else:
+            return current
 
 
 def _all_steps(grouping: Snapshot) -> Column:
@@ -94,7 +101,6 @@ def _assess(ties: Snapshot, members: DataFrame) -> Snapshot:
         .groupBy("node", "target", "target_volume")
         .agg(F.expr("sum(weight) AS weight"))
         .join(sized, "node")
-        .repartition("community")
         .selectExpr(
             "*",
             "sum(weight) OVER (PARTITION BY community, target) AS community_weight",
@@ -112,13 +118,16 @@ def _assess(ties: Snapshot, members: DataFrame) -> Snapshot:
             "max(merger) OVER (PARTITION BY community) AS merger",
         )
     )
+    gains = {
+        "modularity": f"sum({gain('inside', 'degree', 'volume')}) / 2",
+        "all_moves": "sum(greatest(move_gain, 0))",
+        "all_mergers": "sum(IF(merger.uphill, greatest(merger.gain, 0), 0) * degree / volume)",
+        "best_move": "max(move_gain)",
+        "best_merger": "max(merger.gain)",
+    }
     return snapshot(
         options,
-        modularity=F.expr(f"coalesce(sum({gain('inside', 'degree', 'volume')}) / 2, 0)"),
-        all_moves=F.expr("sum(greatest(move_gain, 0))"),
-        all_mergers=F.expr("sum(IF(merger.uphill, greatest(merger.gain, 0), 0) * degree / volume)"),
-        best_move=F.expr("coalesce(max(move_gain), 0)"),
-        best_merger=F.expr("coalesce(max(merger.gain), 0)"),
+        **{name: F.expr(f"coalesce({aggregate}, 0)") for name, aggregate in gains.items()},
         moving_node=F.expr("max_by(node, (move_gain, node))"),
         merging_community=F.expr("max_by(community, (merger.gain, community))"),
     )

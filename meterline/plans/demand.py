@@ -8,7 +8,7 @@ from meterline.sources.dataset import load, load_trips
 
 
 def total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips in the stored table."""
+    """The number of meter records, against which all other counts can be checked."""
     return demand.total_trips(load_trips(spark, data_dir))
 
 
@@ -16,7 +16,7 @@ TOTAL_TRIPS_SQL = "SELECT count(*) AS trip_count FROM curated_trips"
 
 
 def trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per pickup date."""
+    """Daily demand: the number of pickups on each date that has any."""
     return demand.trips_by_date(load_trips(spark, data_dir))
 
 
@@ -26,7 +26,7 @@ SELECT count(*) AS trip_count, {PICKUP_DATE} AS date FROM curated_trips GROUP BY
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per day of the week."""
+    """The weekly cycle of demand, from Sunday to Saturday."""
     return demand.trips_by_weekday(load_trips(spark, data_dir))
 
 
@@ -38,7 +38,7 @@ FROM curated_trips GROUP BY ALL ORDER BY day_number
 
 
 def pickups_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count pickups per hour of the day."""
+    """The daily cycle of demand, by the hour in which trips start."""
     return demand.trips_by_hour(load_trips(spark, data_dir), "pickup")
 
 
@@ -49,7 +49,7 @@ FROM curated_trips GROUP BY ALL ORDER BY hour
 
 
 def dropoffs_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count dropoffs per hour of the day."""
+    """The daily cycle of arrivals, by the hour in which trips end."""
     return demand.trips_by_hour(load_trips(spark, data_dir), "dropoff")
 
 
@@ -60,7 +60,7 @@ FROM curated_trips GROUP BY ALL ORDER BY hour NULLS FIRST
 
 
 def trips_by_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per number of passengers."""
+    """How often each party size was keyed in, typing errors included."""
     return demand.trips_by_passenger_count(load_trips(spark, data_dir))
 
 
@@ -71,7 +71,7 @@ FROM curated_trips GROUP BY ALL ORDER BY passenger_count NULLS FIRST
 
 
 def tag_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark holidays in the daily trip series."""
+    """Daily demand beside the names of that day's holidays, which explain many of its dips."""
     return demand.tag_holidays(load_trips(spark, data_dir), load(spark, data_dir, "holidays"))
 
 
@@ -93,7 +93,10 @@ LEFT JOIN ({TRIPS_BY_DATE_SQL}) USING (date)
 
 
 def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a gap-free daily trip series with its weekly mean and its change on the year."""
+    """Daily demand without gaps, smoothed over a week and compared with a year before.
+
+    Both measures cancel the weekly cycle, so that growth or decline shows.
+    """
     return demand.daily_trend(load_trips(spark, data_dir))
 
 
@@ -107,7 +110,10 @@ FROM days d LEFT JOIN days y ON y.date = d.date - 364
 
 
 def holiday_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each holiday changes demand against ordinary days of the same weekday."""
+    """Each holiday's demand as a multiple of the same weekday in the weeks around it.
+
+    Planners use it to size the fleet for the next such holiday.
+    """
     return demand.holiday_effect(load_trips(spark, data_dir), load(spark, data_dir, "holidays"))
 
 
@@ -126,7 +132,10 @@ GROUP BY h.date, h.trip_count
 
 
 def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each day the most trips under way at once, and when."""
+    """Each day's highest number of occupied cabs, and the moment it was first reached.
+
+    That number is the least fleet that could have served the day.
+    """
     return timeline.peak_trips_in_progress(load_trips(spark, data_dir))
 
 
@@ -149,7 +158,10 @@ QUALIFY row_number() OVER (PARTITION BY instant::DATE ORDER BY under_way DESC, i
 
 
 def zone_pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the waits between successive pickups in each zone."""
+    """The typical and the longest lull between pickups, per zone.
+
+    It says how long a cab may have to wait there for a fare.
+    """
     return timeline.pickup_gaps(load_trips(spark, data_dir))
 
 

@@ -8,7 +8,7 @@ from meterline.sources.dataset import load_trips
 
 
 def duration_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean trip duration per pickup hour."""
+    """Average trip length in seconds, by the hour of departure: when traffic is slow."""
     return durations.duration_by_hour(load_trips(spark, data_dir), "pickup")
 
 
@@ -19,7 +19,7 @@ FROM curated_trips GROUP BY ALL ORDER BY pickup_hour
 
 
 def duration_by_dropoff_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean trip duration per dropoff hour."""
+    """Average trip length in seconds, by the hour of arrival."""
     return durations.duration_by_hour(load_trips(spark, data_dir), "dropoff")
 
 
@@ -30,7 +30,7 @@ FROM curated_trips GROUP BY ALL ORDER BY dropoff_hour NULLS FIRST
 
 
 def duration_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean trip duration per day of the week."""
+    """Average trip length in seconds, from Sunday to Saturday."""
     return durations.duration_by_weekday(load_trips(spark, data_dir))
 
 
@@ -42,7 +42,7 @@ FROM curated_trips GROUP BY ALL ORDER BY day_number
 
 
 def duration_by_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean trip duration per number of passengers below 15."""
+    """Average trip length in seconds, for each party size up to 14."""
     return durations.duration_by_passenger_count(load_trips(spark, data_dir))
 
 
@@ -53,7 +53,10 @@ FROM curated_trips WHERE passenger_count < 15 GROUP BY ALL ORDER BY passenger_co
 
 
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact typical and slow travel times for every route."""
+    """The exact median and 90th percentile of every route's travel time.
+
+    Meters left running for days ruin a mean; these are times that one can promise a passenger.
+    """
     return durations.route_duration_percentiles(load_trips(spark, data_dir))
 
 

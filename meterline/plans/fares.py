@@ -8,7 +8,10 @@ from meterline.sources.dataset import load, load_trips
 
 
 def payment_mix_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per date and raw payment code, shown by label."""
+    """Daily trips for each payment code as the meters wrote it, under its label.
+
+    Differently written codes stay apart. ``payment_share_by_date`` merges them.
+    """
     return fares.payment_mix_by_date(load_trips(spark, data_dir))
 
 
@@ -19,7 +22,7 @@ FROM curated_trips GROUP BY date, curated_trips.payment_type ORDER BY date
 
 
 def payment_share_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each payment type's percentage of every day's trips."""
+    """How each day's trips divide among card, cash and the other ways to pay, in percent."""
     return fares.payment_share_by_date(load_trips(spark, data_dir))
 
 
@@ -32,7 +35,7 @@ GROUP BY date, payment_type ORDER BY date
 
 
 def avg_total_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean amount charged per trip for each date."""
+    """What the average passenger paid on each date, which makes price changes visible."""
     return fares.avg_total_by_date(load_trips(spark, data_dir))
 
 
@@ -43,7 +46,7 @@ FROM curated_trips WHERE total_amount >= 0 GROUP BY ALL ORDER BY date
 
 
 def avg_tip_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean tip per trip for each date."""
+    """The average recorded tip on each date, trips without a tip included."""
     return fares.avg_tip_by_date(load_trips(spark, data_dir))
 
 
@@ -54,7 +57,10 @@ FROM curated_trips WHERE tip_amount >= 0 GROUP BY ALL ORDER BY date
 
 
 def tip_percentage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give tips as a percentage of the bill before tip for each date."""
+    """Each date's tips relative to what was owed before tipping, in percent.
+
+    Unlike the average tip, it does not move with prices.
+    """
     return fares.tip_percentage_by_date(load_trips(spark, data_dir))
 
 
@@ -67,7 +73,7 @@ FROM curated_trips WHERE tip_amount >= 0 AND total_amount >= 0 GROUP BY ALL ORDE
 
 
 def avg_distance_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean trip distance for each date."""
+    """How many miles the average trip covered on each date."""
     return fares.avg_distance_by_date(load_trips(spark, data_dir))
 
 
@@ -78,7 +84,10 @@ FROM curated_trips GROUP BY ALL ORDER BY date
 
 
 def price_rise_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean amount charged before and after the 2019 surcharge, per borough pair."""
+    """What the February 2019 surcharge did to the average bill between any two boroughs.
+
+    A citywide mean would hide who bears it.
+    """
     lookup = load(spark, data_dir, "zone_lookup")
     return fares.price_rise_effect(load_trips(spark, data_dir), lookup)
 
@@ -97,7 +106,7 @@ GROUP BY pickup_borough, dropoff_borough
 
 
 def unitemised_charges_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the charges that totals include but no column shows, and the months they apply in."""
+    """The charges that totals commonly include but no column shows, month by month."""
     return fares.unitemised_charges(load_trips(spark, data_dir))
 
 

@@ -12,13 +12,19 @@ from meterline.workspace import scratch_folder
 
 
 def preview_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the raw feed as the view ``trip_feed`` and show any ten rows."""
+    """Ten untouched feed rows, read through the SQL view ``trip_feed``.
+
+    The quickest check that a source is reachable and has the expected columns.
+    """
     views.open_view(spark, table_path(data_dir, "raw_trips"), "trip_feed")
     return views.preview(spark, "trip_feed")
 
 
 def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the whole raw feed to the 16 curated columns, without losing a row."""
+    """Every feed row, of any year, under the curated names and types.
+
+    Nothing is filtered, so the result can be reconciled with the feed row for row.
+    """
     return feed.normalize(read_table(spark, table_path(data_dir, "raw_trips")))
 
 
@@ -44,7 +50,10 @@ FROM raw_trips
 
 
 def feed_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per year and column, the feed values that are missing or cannot be converted."""
+    """Missing and unconvertible feed values, by year and column.
+
+    A jump from one year to the next usually means that a supplier changed its format.
+    """
     return feed.conversion_losses(load(spark, data_dir, "raw_trips"))
 
 
@@ -64,7 +73,7 @@ FEED_CONVERSION_LOSSES_SQL = " UNION ALL ".join(
 
 
 def filter_pickup_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the curated trips that an ingest of 2018 and 2019 would store, without writing."""
+    """A dry run of the standard ingest: the rows that it would store."""
     return feed.curate(load(spark, data_dir, "raw_trips"))
 
 
@@ -75,7 +84,10 @@ WHERE pickup_datetime >= '2018-01-01' AND pickup_datetime < '2019-12-31'
 
 
 def ingest_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed's trips of 2018 and 2019 into a time-clustered table, and read it back."""
+    """The standard ingest of 2018 and 2019, with the stored table as its result.
+
+    The table is laid out by pickup time, so later period filters skip most of its files.
+    """
     target = f"{scratch_folder(spark, 'ingest')}/trips"
     feed.ingest_feed(spark, table_path(data_dir, "raw_trips"), target)
     return read_table(spark, target, schema.TRIPS)
@@ -85,7 +97,10 @@ INGEST_TRIP_FEED_SQL = FILTER_PICKUP_RANGE_SQL
 
 
 def build_year_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a curated table for each year from 2012 to 2022, and give each one's control totals."""
+    """Control totals of the yearly tables 2012 to 2022, freshly built from the feed.
+
+    Separate tables let a team work on one year, or rebuild it, without touching the others.
+    """
     root = scratch_folder(spark, "years")
     years.build_years(spark, table_path(data_dir, "raw_trips"), root, years.PUBLISHED_YEARS)
     return years.year_totals(years.read_years(spark, root, years.PUBLISHED_YEARS))

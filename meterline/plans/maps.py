@@ -26,7 +26,7 @@ def _trips_by_zone_sql(zone_id: str) -> str:
 
 
 def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count pickups per zone, with the zone's name and outline."""
+    """Where trips start: a count for each zone, with its name and WKT outline."""
     return _trips_by_zone(spark, data_dir, "pickup")
 
 
@@ -34,7 +34,7 @@ PICKUPS_BY_ZONE_SQL = _trips_by_zone_sql("pickup_location_id")
 
 
 def dropoffs_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count dropoffs per zone, with the zone's name and outline."""
+    """Where trips end: a count for each zone, with its name and WKT outline."""
     return _trips_by_zone(spark, data_dir, "dropoff")
 
 
@@ -71,7 +71,10 @@ def _zone_map_sql(zone_id: str) -> str:
 
 
 def pickup_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the map layer of pickups per zone: outline, trip count and quantile colour class."""
+    """A stored choropleth of where trips start, in five colour classes of equal size.
+
+    The stored layer also has the parsed outlines.
+    """
     return _publish_zone_map(spark, data_dir, "pickup")
 
 
@@ -79,7 +82,10 @@ PICKUP_ZONE_MAP_SQL = _zone_map_sql("pickup_location_id")
 
 
 def dropoff_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the map layer of dropoffs per zone: outline, trip count and quantile colour class."""
+    """A stored choropleth of where trips end, in five colour classes of equal size.
+
+    The stored layer also has the parsed outlines.
+    """
     return _publish_zone_map(spark, data_dir, "dropoff")
 
 
@@ -87,7 +93,7 @@ DROPOFF_ZONE_MAP_SQL = _zone_map_sql("dropoff_location_id")
 
 
 def pickups_by_zone_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily pickups per zone in January 2018, with GeoJSON outlines for a map over time."""
+    """The frames of an animated pickup map: January 2018 by zone and day, with GeoJSON."""
     return maps.daily_zone_layer(load_trips(spark, data_dir), load(spark, data_dir, "zone_shapes"))
 
 
@@ -95,7 +101,10 @@ _ZONE_PICKUPS = "(SELECT count(*) FROM curated_trips WHERE pickup_location_id =
 
 
 def zone_pickup_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give pickups per square kilometre, so that large and small zones can be compared."""
+    """Each zone's area and its pickups per square kilometre.
+
+    On a map of plain counts, large zones look busier than they are.
+    """
     shapes = load(spark, data_dir, "zone_shapes")
     return neighbourhoods.pickup_density(load_trips(spark, data_dir), shapes)
 
@@ -126,7 +135,10 @@ FROM points a JOIN points b USING (x, y) WHERE a.locationid <> b.locationid GROU
 
 
 def neighbour_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which zones adjoin, and count the short hops between them."""
+    """The trips between zones that share a border or a corner, in both directions.
+
+    These short hops are the rides that walking or cycling could replace.
+    """
     shapes = load(spark, data_dir, "zone_shapes")
     return neighbourhoods.neighbour_flows(load_trips(spark, data_dir), shapes)
 
@@ -141,7 +153,10 @@ FROM ({_NEIGHBOURS})
 
 
 def zone_demand_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find busy and quiet districts, and zones unlike their surroundings, by local Moran's I."""
+    """Spatial clusters and outliers of demand, by each zone's local Moran's I.
+
+    It tells a busy district from a lone busy zone, such as an airport.
+    """
     shapes = load(spark, data_dir, "zone_shapes")
     return neighbourhoods.demand_hotspots(load_trips(spark, data_dir), shapes)
 

@@ -10,12 +10,18 @@ FIRST_HELD_OUT_DATE = "2019-07-01"
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the meter tariff per year by regressing fare on distance and time."""
+    """Each year's base fare and rates per mile and per minute, as the charged fares imply them.
+
+    They can be held against the official tariff.
+    """
     return tariff.fit_tariff(load_trips(spark, data_dir))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how long trips take, and predict those from July 2019 on."""
+    """Predicted beside actual durations from July 2019 on, by a model of the earlier trips.
+
+    It is the basis for quoting an arrival time.
+    """
     rides = trip_outcomes.timed_rides(load_trips(spark, data_dir))
     earlier, later = trip_outcomes.split_at(rides, FIRST_HELD_OUT_DATE)
     model = trip_outcomes.fit_duration_model(earlier)
@@ -25,7 +31,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which card-paid trips get a tip, and predict those from July 2019 on."""
+    """The chance of a tip on each card payment from July 2019 on, learnt from earlier ones."""
     payments = trip_outcomes.card_payments(load_trips(spark, data_dir))
     earlier, later = trip_outcomes.split_at(payments, FIRST_HELD_OUT_DATE)
     model = trip_outcomes.fit_tip_model(earlier)
@@ -35,15 +41,21 @@ def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast daily pickups per zone for the last four weeks, beside what happened."""
+    """A backtest of the four-week forecast of daily pickups per zone, on the last 28 days."""
     return forecast.backtest(load_trips(spark, data_dir), load(spark, data_dir, "holidays"))
 
 
 def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group zones by their daily rhythm of pickups, such as commuter or nightlife areas."""
+    """Four types of zone, told apart by the hours at which their pickups happen.
+
+    Zones of one type can share a shift plan, wherever they lie.
+    """
     return rhythms.rhythm_clusters(load_trips(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trip by how unusual its route, time, distance and amounts are together."""
+    """Every trip with a score for how unlike comparable trips it is, and the main reason.
+
+    Auditors start with the meters behind the highest scores.
+    """
     return anomalies.with_anomaly_scores(load_trips(spark, data_dir))

@@ -14,7 +14,10 @@ QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY file_month)
 
 
 def load_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the latest monthly files of 2018 and 2019 as one feed with the curated types."""
+    """The 24 monthly files of 2018 and 2019, in their newest version, as one typed table.
+
+    Every row is kept, even a stray header line; what cannot be read is null.
+    """
     folder = scratch_folder(spark, "monthly")
     monthly.stage_monthly_files(load(spark, data_dir, "monthly_trips"), folder)
     return monthly.read_monthly_files(spark, folder, years=(2018, 2019))
@@ -44,10 +47,10 @@ WHERE regexp_full_match(file_month, '201[89]-(0[1-9]|1[0-2])')
 
 
 def upsert_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring an empty table up to date with all deliveries, and give each month's control totals.
+    """Control totals per month, after all deliveries were applied to an empty table.
 
-    The load stops after the earlier deliveries, resumes with the later ones and is then offered
-    the earlier ones again, as happens when a scheduler retries an old run.
+    The load stops after the earlier deliveries, resumes with the later ones and is then offered the
+    earlier ones again, as happens when a scheduler retries an old run.
     """
     root = scratch_folder(spark, "deliveries")
     rows = load(spark, data_dir, "monthly_trips")
@@ -69,7 +72,10 @@ GROUP BY ALL
 
 
 def validate_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the delivered rows that fit the data dictionary, quarantine the rest and count both."""
+    """How many rows of each delivery were accepted, and why the others went to quarantine.
+
+    It tells whether a file is good enough to load or should be asked for again.
+    """
     checked = validation.ValidatedDeliveries(spark, f"{scratch_folder(spark, 'validation')}/trips")
     checked.write(load(spark, data_dir, "monthly_trips"))
     return checked.verdict_counts()
@@ -93,7 +99,11 @@ GROUP BY ALL
 
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the records that each re-sent file added or withdrew against the delivery before it."""
+    """The difference between each re-sent monthly file and its previous version.
+
+    The publisher doesn't say what it corrected. A correction shows as one record withdrawn and one
+    added.
+    """
     return deliveries.changes_between_deliveries(load(spark, data_dir, "monthly_trips"))
 
 

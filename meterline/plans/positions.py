@@ -36,7 +36,10 @@ covering AS (
 
 
 def locate_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give zone ids to trips that carry only positions, so that zone analyses cover all years."""
+    """Every feed row with both zone ids, taken from its positions where it states none.
+
+    Before mid-2016 the feed has positions only, and would drop out of every zone analysis.
+    """
     zones = positions.zone_index(load(spark, data_dir, "zone_shapes"))
     located = positions.with_located_zones(load(spark, data_dir, "raw_trips"), zones)
     return located.select("tpeppickupdatetime", "startlon", "startlat", "endlon", "endlat", *ROUTE)
@@ -54,7 +57,7 @@ LEFT JOIN covering destination ON destination.lon = endlon AND destination.lat =
 
 
 def zone_pickups_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each zone's share of pickups over all years, whether rows carry ids or positions."""
+    """Each zone's share of pickups in every year of the feed, positions and ids alike."""
     zones = positions.zone_index(load(spark, data_dir, "zone_shapes"))
     return positions.zone_pickups_by_year(load(spark, data_dir, "raw_trips"), zones)
 
@@ -68,7 +71,10 @@ WHERE tpeppickupdatetime IS NOT NULL GROUP BY year, pickup_location_id
 
 
 def snap_stray_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nearest zone for pickup positions that fall in water or outside every outline."""
+    """Pickup positions that no zone covers, with the closest zone within 0.01 degrees.
+
+    A poor satellite fix puts a cab in the river; this says where it most likely stood.
+    """
     zones = positions.zone_index(load(spark, data_dir, "zone_shapes"))
     return positions.stray_pickups(load(spark, data_dir, "raw_trips"), zones)
 
@@ -103,7 +109,7 @@ SELECT * FROM strays LEFT JOIN nearest USING (startlon, startlat)
 
 
 def pickup_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count pickup positions on a grid at three zoom levels, for a heat map finer than zones."""
+    """Heat map tiles of pickups and their average bill, at 32, 128 and 512 cells per degree."""
     return grid.grid_counts(load(spark, data_dir, "raw_trips"))
 
 
@@ -120,5 +126,8 @@ GROUP BY ALL
 
 
 def pickup_hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge dense grid cells of pickup positions into hotspots, regardless of zone borders."""
+    """Contiguous patches of grid cells with at least twice the average number of pickups.
+
+    Busy places often straddle zone borders, and zone counts cut them in pieces.
+    """
     return grid.hotspot_areas(load(spark, data_dir, "raw_trips"))

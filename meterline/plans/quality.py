@@ -9,7 +9,10 @@ from meterline.sources.dataset import load, load_trips
 
 
 def trip_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per month and vendor, the faults that the analyses drop or silently include."""
+    """A monthly scorecard per meter vendor: repeats, gaps and implausible values.
+
+    The other queries don't clean their input, so this says how far to trust them.
+    """
     shapes = load(spark, data_dir, "zone_shapes")
     return quality.faults_by_month(load_trips(spark, data_dir), shapes)
 
@@ -32,7 +35,10 @@ FROM curated_trips GROUP BY month, vendor_id
 
 
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair refunds with the charges that they reverse, and find those that reverse nothing."""
+    """Every refund, set against the charge of the same trip and amount.
+
+    Refunds without such a charge, or paid twice, are money to look into.
+    """
     return quality.match_refunds(load_trips(spark, data_dir))
 
 
@@ -50,7 +56,7 @@ WHERE refunds > 0
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List trips whose fare is more than three times the usual fare of their route."""
+    """Likely overcharges: trips at more than three times their route's median fare."""
     return quality.route_fare_outliers(load_trips(spark, data_dir))
 
 

@@ -13,7 +13,10 @@ from meterline.workspace import scratch_folder
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole exploration of the trip table, and return its chart series in long form."""
+    """All standard charts as series, bucket and value, from one run of the full exploration.
+
+    The run also writes the map layers, route tables and profiles that go with them.
+    """
     sections = explore(
         spark,
         table=table_path(data_dir, "curated_trips"),
@@ -62,7 +65,10 @@ EXPLORATION_REPORT_SQL = " UNION ALL ".join(
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide trip table for dashboards, and read it back."""
+    """The stored dashboard table: each trip with names and labels in place of codes.
+
+    Dashboard tools can then filter by borough, payment or holiday without a join.
+    """
     lookup, holidays = load(spark, data_dir, "zone_lookup"), load(spark, data_dir, "holidays")
     wide = enrich(load_trips(spark, data_dir), lookup, holidays)
     path = f"{scratch_folder(spark, 'dashboard')}/trips"

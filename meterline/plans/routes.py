@@ -18,7 +18,7 @@ FROM curated_trips WHERE {ON_ROUTE} GROUP BY ALL
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 100 busiest routes between known zones, with zone names."""
+    """The city's 100 most travelled routes, ranked and named."""
     counts = routes.route_counts(load_trips(spark, data_dir))
     return routes.top_routes(counts, load(spark, data_dir, "zone_lookup"))
 
@@ -35,7 +35,10 @@ QUALIFY route_rank <= 100 ORDER BY route_rank
 
 
 def route_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the origin-destination matrix of the 100 busiest routes, and return its cells."""
+    """The cells of a heat map of the 100 most travelled routes, origins against destinations.
+
+    Cells of under 1,000 trips are left blank. The matrix is also written in wide form.
+    """
     lookup = read_zone_lookup(spark, staged_csv(spark, data_dir, "zone_lookup"))
     matrix = RouteMatrix.of(routes.route_counts(load_trips(spark, data_dir)), lookup)
     write_table(matrix.wide(), f"{scratch_folder(spark, 'heatmap')}/matrix")
@@ -60,7 +63,7 @@ GROUP BY ALL
 
 
 def top_destinations_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three most frequent destinations of every pickup zone."""
+    """Where each zone's passengers mostly go: its top three destinations and their shares."""
     counts = routes.route_counts(load_trips(spark, data_dir))
     return routes.top_destinations(counts, load(spark, data_dir, "zone_lookup"))
 
@@ -78,7 +81,7 @@ QUALIFY destination_rank <= 3
 
 
 def borough_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give trips and takings between boroughs, with totals per origin, destination and overall."""
+    """Trips and revenue from borough to borough, with both subtotals and the grand total."""
     lookup = load(spark, data_dir, "zone_lookup")
     return routes.borough_flow_totals(load_trips(spark, data_dir), lookup)
 
@@ -96,7 +99,10 @@ GROUP BY ALL
 
 
 def zone_net_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where cabs pile up or run short: dropoffs minus pickups per zone, weekday and hour."""
+    """Each zone's balance of arriving and departing cabs in every hour of the week.
+
+    Dispatchers send empty cabs from the surpluses to the deficits.
+    """
     return routes.net_flow_by_hour(load_trips(spark, data_dir))
 
 
@@ -115,15 +121,24 @@ GROUP BY ALL
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank zones by where a cab that keeps following passengers ends up: weighted PageRank."""
+    """Each zone's PageRank in the network of trips.
+
+    Unlike a count of dropoffs, it also rewards being fed by zones that are themselves well fed.
+    """
     return network.flow_rank(load_trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the zone-to-zone travel times with the quickest chain of observed routes."""
+    """The shortest travel time between any two zones, chaining routes where that is quicker.
+
+    Most pairs of zones see few direct trips or none, and would otherwise have no estimate.
+    """
     return network.travel_times(load_trips(spark, data_dir))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the city into districts that keep most of their trips inside."""
+    """Service districts as the traffic draws them, found by maximising modularity.
+
+    A fleet assigned to such a district seldom has to leave it.
+    """
     return network.districts(load_trips(spark, data_dir), load(spark, data_dir, "zone_lookup"))

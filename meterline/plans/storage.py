@@ -21,7 +21,10 @@ def _store(rows: DataFrame) -> str:
 
 
 def replace_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a stored raw feed by the curated trips, and count the values of the new columns."""
+    """The columns of a table that held the raw feed and was overwritten with curated trips.
+
+    An overwrite may change the schema; the counts show that nothing of the old table is left.
+    """
     path = _store(load(spark, data_dir, "raw_trips"))
     tables.write_table(load_trips(spark, data_dir), path)
     return profiling.column_value_counts(tables.read_table(spark, path))
@@ -35,7 +38,10 @@ REPLACE_TRIP_TABLE_SQL = " UNION ALL ".join(
 
 
 def cluster_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a fragmented trip table into 8 files by pickup time, and give each file's range."""
+    """The time range of each file, after scattered trips were compacted into at most 8 files.
+
+    The ranges don't overlap, which is what lets a period filter leave files unopened.
+    """
     trips = load_trips(spark, data_dir)
     fragments = max(32, trips.count() // _ROWS_PER_FRAGMENT)
     fragmented = _store(trips.repartition(fragments, "pickup_datetime", "_metadata.row_index"))
@@ -45,7 +51,7 @@ def cluster_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips as several files and describe what is stored.
+    """Files, bytes, last change and rows of a freshly stored copy of the trips.
 
     The result names the table's location, so unlike a scratch table it outlasts the application.
     """
@@ -56,7 +62,10 @@ def trip_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_year_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips as yearly tables, and open those of 2019 to 2021 as one."""
+    """The trips of 2019 to 2021, gathered from one stored table per year.
+
+    Years that have no table yet are skipped, so a report can ask for them in advance.
+    """
     root = scratch_folder(spark, "years")
     years.write_years(load_trips(spark, data_dir), root)
     return years.read_years(spark, root, (2019, 2020, 2021))
@@ -81,7 +90,10 @@ GROUP BY borough
 
 
 def sql_over_stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count pickups per borough in SQL, over a table path and a named view."""
+    """Pickups per borough, from plain SQL on a table path and a view.
+
+    This is how an analyst queries a stored table that no catalog knows.
+    """
     return views.run_sql(
         spark,
         _PICKUPS_BY_BOROUGH,
@@ -99,12 +111,15 @@ GROUP BY borough
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how evenly the trips are spread over the partitions of the loaded table."""
+    """Rows per partition of the loaded trips, which reveals uneven files before they slow a job."""
     return profiling.partition_row_counts(load_trips(spark, data_dir))
 
 
 def describe_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every trip column: count, mean, standard deviation, minimum and maximum."""
+    """Summary statistics of all 16 trip columns, one row each.
+
+    The extremes and the counts of values are the first place where dirt shows.
+    """
     return profiling.describe_columns(load_trips(spark, data_dir))
 
 

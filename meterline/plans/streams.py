@@ -25,7 +25,7 @@ from meterline.workspace import scratch_folder
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append arriving feed files to the curated table, each row exactly once."""
+    """The curated table as the streaming ingest builds it, equal to that of the batch ingest."""
     job = FeedIngest(spark, scratch_folder(spark, "feed-ingest"))
     return job.catch_up(replay_in_stored_order(load(spark, data_dir, "raw_trips")))
 
@@ -34,7 +34,10 @@ STREAM_INGEST_FEED_SQL = INGEST_TRIP_FEED_SQL
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop re-sent meter records from the trip stream, even when the copy arrives much later."""
+    """The stored first copies of all meter records.
+
+    A cab that lost its connection sends records again, sometimes weeks later.
+    """
     job = DistinctTrips(spark, scratch_folder(spark, "distinct-trips"))
     return job.catch_up(replay_in_stored_order(load_trips(spark, data_dir)))
 
@@ -43,7 +46,10 @@ STREAM_DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM curated_trips"
 
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate late trips from timely ones as monthly deliveries arrive, and count each kind."""
+    """Per delivery, the rows that were stored as timely, as late and as unusable.
+
+    Late rows are the ones that change figures which were already reported.
+    """
     job = LateTripSorter(spark, scratch_folder(spark, "late-trips"))
     deliveries = load(spark, data_dir, "monthly_trips")
     return job.catch_up(replay_in_time_order(deliveries, "delivered_at"))
@@ -69,7 +75,7 @@ FROM timed JOIN cutoffs USING (delivered_at) GROUP BY ALL
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored table of daily trip, fare, tip and distance figures current."""
+    """The live table of each date's trips and average total, tip and distance."""
     job = DailySummary(spark, scratch_folder(spark, "daily-summary"))
     needed = ("pickup_datetime", "total_amount", "tip_amount", "trip_distance")
     return job.catch_up(replay_in_stored_order(load_trips(spark, data_dir).select(*needed)))
@@ -85,7 +91,7 @@ FROM curated_trips GROUP BY ALL
 
 
 def stream_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a monthly leaderboard of the ten busiest routes, with zone names."""
+    """The live top ten routes of every month, with zone names."""
     lookup = load(spark, data_dir, "zone_lookup")
     job = RouteLeaderboard(spark, scratch_folder(spark, "leaderboard"), lookup)
     trips = load_trips(spark, data_dir).select("pickup_datetime", *ROUTE)
@@ -108,7 +114,7 @@ QUALIFY route_rank <= 10
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track pickups per zone over one-hour windows that start every half hour."""
+    """Live pickups and passengers per zone, in one-hour windows that start every half hour."""
     job = ZoneDemandWindows(spark, scratch_folder(spark, "demand-windows"))
     needed = ("pickup_datetime", "pickup_location_id", "passenger_count")
     return job.catch_up(replay_in_stored_order(load_trips(spark, data_dir).select(*needed)))
@@ -127,7 +133,10 @@ GROUP BY pickup_location_id, window_start
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect spells in each zone during which pickups are at most 15 minutes apart."""
+    """The stretches in which a zone never went more than 15 minutes without a pickup.
+
+    They show when a taxi rank there would stay in use.
+    """
     job = BusySpells(spark, scratch_folder(spark, "busy-spells"))
     trips = load_trips(spark, data_dir).select("pickup_datetime", "pickup_location_id")
     return job.catch_up(replay_in_stored_order(trips))
@@ -152,7 +161,10 @@ FROM numbered GROUP BY pickup_location_id, spell HAVING count(*) >= 2
 
 
 def stream_dropoff_followups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match dropoffs with pickups to show where a cab finds another fare within ten minutes."""
+    """Per zone and hour, how many dropoffs had a pickup there within ten minutes.
+
+    It tells a cab whether to wait where it is or to drive on.
+    """
     job = DropoffFollowups(spark, scratch_folder(spark, "followups"))
     trips = load_trips(spark, data_dir).select("pickup_datetime", "dropoff_datetime", *ROUTE)
     return job.catch_up(replay_in_stored_order(trips))

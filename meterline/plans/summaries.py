@@ -10,12 +10,18 @@ from meterline.workspace import scratch_folder
 
 
 def approx_monthly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of duration, distance and total per month."""
+    """Sketched 50th, 90th and 99th percentiles of duration, distance and total, per month.
+
+    They track both the ordinary trip and the extreme ones, which a mean mixes up.
+    """
     return summaries.monthly_quantiles(load_trips(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different routes per day, month and overall, from stored daily sketches."""
+    """The variety of routes per day, per month and overall, from stored daily sketches.
+
+    Distinct counts can't be added up, but sketches can, so a new period needs no new scan.
+    """
     path = f"{scratch_folder(spark, 'sketches')}/daily_routes"
     sketches = summaries.daily_route_sketches(load_trips(spark, data_dir))
     write_table(sketches, path)
@@ -23,7 +29,10 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the combinations of route and hour that carry at least 0.1% of all trips."""
+    """The routes that, in one hour of the day, carry at least a thousandth of all trips.
+
+    They are the candidates for a shuttle or a shared ride.
+    """
     return summaries.heavy_route_hours(load_trips(spark, data_dir))
 
 
@@ -39,5 +48,8 @@ QUALIFY 1000 * estimated_trips >= all_trips
 
 
 def sample_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 100 weighted trips per pickup zone, so that quiet zones show in a plot."""
+    """A hundred random trips from every pickup zone, each with its weight.
+
+    A plain sample of this size would be mostly city centre and miss the quiet zones.
+    """
     return summaries.sample_by_zone(load_trips(spark, data_dir))

@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def load_zone_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV files of zone names and outlines as views, and line them up by zone id."""
+    """The zone names and the zone outlines, read from CSV and set side by side.
+
+    The two lists are kept separately, and this shows the zones that only one of them knows.
+    """
     zones = open_zone_views(
         spark,
         lookup_csv=staged_csv(spark, data_dir, "zone_lookup"),
@@ -36,7 +39,10 @@ FROM zone_shapes s FULL JOIN zone_lookup l USING (locationid)
 
 
 def parse_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the WKT zone outlines, and give each one's type, size and bounding box."""
+    """Type, number of parts and bounding box of every WKT outline; null where it is malformed.
+
+    Zones with nulls here are missing from all analyses that need geometry.
+    """
     return with_outline(load(spark, data_dir, "zone_shapes")).select(
         "objectid",
         "locationid",
@@ -62,12 +68,18 @@ FROM zone_shapes LEFT JOIN measures USING (objectid)
 
 
 def stage_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the downloaded GeoJSON zone files in a working folder, and list that folder."""
+    """The listing of a working folder into which the GeoJSON downloads were saved.
+
+    Downloads are saved byte for byte, failed ones too, so that they can be inspected.
+    """
     return files.list_files(spark, staged_geojson(spark, data_dir))
 
 
 def load_geojson_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged GeoJSON files as a zone table, and log the downloads that failed."""
+    """The features of all readable GeoJSON downloads, with the size and bounds of each outline.
+
+    A cut-off file or an error page is logged and does not hold up the others.
+    """
     folder = staged_geojson(spark, data_dir)
     for failed in geojson.unreadable_files(spark, folder).toLocalIterator():
         log.warning("Skipped %s: it is no complete GeoJSON FeatureCollection", failed.file_name)

@@ -98,11 +98,12 @@ def test_components_of_a_long_scrambled_chain_and_a_star(spark):
     assert_same_rows(found, expected)
 
 
-def test_planted_communities_are_found(spark):
-    cliques = [(a, b, 5) for a in range(15) for b in range(a) if a // 5 == b // 5]
+@pytest.mark.parametrize("nodes", [15, 1000])
+def test_planted_communities_are_found(spark, nodes):
+    cliques = [(a, b, 5) for a in range(nodes) for b in range(a - a % 5, a)]
     edges = [*cliques, (0, 5, 1), (5, 10, 1), (10, 0, 1)]
     found = rows_of(find_communities(frame(spark, WEIGHTED, edges)))
-    assert {node: community for node, _, community, _ in found} == {n: n - n % 5 for n in range(15)}
+    assert {row[0]: row[2] for row in found} == {n: n - n % 5 for n in range(nodes)}
 
 
 def test_communities_are_at_least_as_good_as_a_strong_baseline(spark):
