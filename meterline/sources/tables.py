@@ -64,8 +64,10 @@ def write_table(
     target = files.qualified_uri(configure(rows.sparkSession), path)
     if any(_overlap(file, target) for file in rows.inputFiles()):
         raise ValueError(f"The target {path} overlaps the files that its new rows are read from")
-    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-    writer.save(path, file_format, "overwrite", partition_by, overwriteSchema=True)
+    writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.save(path, file_format, "overwrite", partition_by)
 
 
 def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], str]) -> list[str]:
