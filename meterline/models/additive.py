@@ -3,14 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.workspace import snapshot
+from meterline.workspace import Snapshot, snapshot
 
 
 @dataclass(frozen=True)
@@ -47,39 +46,46 @@ def fit_additive(
     ridge penalty on the summed loss, so it pulls rare levels to 0 and fades as rows add up.
     Without any rows, the model always gives ``untrained_score``.
     """
-    binary = isinstance(estimator, LogisticRegression)
     labelled = rows.withColumns({**factors, "label": label.cast("double")})
+    cells = _merge_equal_rows(labelled, list(factors), isinstance(estimator, LogisticRegression))
+    if not cells.rows:
+        return AdditiveModel(untrained_score)
+    levels = {name: cells.metrics[name] for name in factors if len(cells.metrics[name]) > 1}
+    if not levels:
+        return AdditiveModel(cells.metrics["overall_score"])
+
+    solver = estimator.copy().setParams(
+        weightCol="weight", regParam=penalty / cells.metrics["examples"], standardization=False
+    )
+    fitted = solver.fit(_with_indicator_features(cells.frame, levels))
+    coefficients = iter(fitted.coefficients.toArray().tolist())
+    effects = {name: {level: next(coefficients) for level in seen} for name, seen in levels.items()}
+    return AdditiveModel(fitted.intercept, effects)
+
+
+def _merge_equal_rows(rows: DataFrame, factors: list[str], is_binary: bool) -> Snapshot:
+    """A ``label`` and ``weight`` per combination of levels; for a binary label, per outcome too."""
     mean = "sum(label * weight) / sum(weight)"
     log_odds = "ln((sum(label * weight) + 0.5) / (sum((1 - label) * weight) + 0.5))"
-    cells = snapshot(
-        labelled.groupBy(*factors, *([F.expr("label AS outcome")] if binary else [])).agg(
-            F.expr("avg(label) AS label"), F.expr("double(count(*)) AS weight")
-        ),
+    keys = [*factors, F.expr("label AS outcome")] if is_binary else factors
+    return snapshot(
+        rows.groupBy(keys).agg(F.expr("avg(label) AS label"), F.expr("double(count(*)) AS weight")),
         examples=F.sum("weight"),
-        overall=F.expr(log_odds if binary else mean),
+        overall_score=F.expr(log_odds if is_binary else mean),
         **{name: F.array_sort(F.collect_set(name)) for name in factors},
     )
-    levels = {name: cells.metrics[name] for name in factors if len(cells.metrics[name]) > 1}
-    if not levels:
-        return AdditiveModel(cells.metrics["overall"] if cells.rows else untrained_score)
 
-    # Levels are numbered without gaps, as a column of zeros would make the fit singular.
+
+def _with_indicator_features(cells: DataFrame, levels: Mapping[str, list[int]]) -> DataFrame:
+    """Add ``features``, one per level that occurs. An unused level would make the fit singular."""
     numbered = [
         _look_up({level: index for index, level in enumerate(seen)}, F.col(name)).alias(
             name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(seen)}}
         )
         for name, seen in levels.items()
     ]
+    table = cells.select(*numbered, "label", "weight")
     indicators = [f"{name}_indicators" for name in levels]
-    stages = [
-        OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=indicators, outputCol="features"),
-        estimator.copy().setParams(
-            weightCol="weight", regParam=penalty / cells.metrics["examples"], standardization=False
-        ),
-    ]
-    training = cells.frame.select(*numbered, "label", "weight")
-    fitted = Pipeline(stages=stages).fit(training).stages[-1]
-    coefficients = iter(fitted.coefficients.toArray().tolist())
-    effects = {name: {level: next(coefficients) for level in seen} for name, seen in levels.items()}
-    return AdditiveModel(fitted.intercept, effects)
+    encoder = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False)
+    assembler = VectorAssembler(inputCols=indicators, outputCol="features")
+    return assembler.transform(encoder.fit(table).transform(table))

@@ -19,18 +19,14 @@ _QUANTILES_PER_FILE = 128
 def cluster_by_size(rows: DataFrame, by: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Sorted ranges of ``by``, as many as it takes to keep each near ``rows_per_file``.
 
-    Equal values are told apart by their input partition, so a stuck clock that stamps a third
-    of the rows alike still spreads over many files. Ranges touch at most at their ends.
+    The rows must be read from Parquet. Equal values are told apart by their place in their file,
+    so a stuck clock that stamps a third of the rows alike still spreads over many ranges. Ranges
+    touch at most at their ends.
     """
     total = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = max(1, math.ceil(total / rows_per_file), min(cores, total // _FEWEST_ROWS_PER_FILE))
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(ranges, by, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(by)
-    )
+    return rows.repartitionByRange(ranges, by, "_metadata.row_index").sortWithinPartitions(by)
 
 
 def cluster_into(rows: DataFrame, by: str, max_files: int) -> DataFrame:

@@ -30,6 +30,7 @@ SECONDS = """date_diff(
     'second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime))"""
 ON_ROUTE = "pickup_location_id < 264 AND dropoff_location_id < 264"
 
+# The labels of the meter's payment codes.
 PAYMENT_LABEL = f"""CASE trunc({number("payment_type")})
     WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
     WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' ELSE 'Voided trip' END"""

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the busiest zone's share of a shuffle join even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Observed metrics arrive as a listener event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "100000",
+    # Recording a call site for every Column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

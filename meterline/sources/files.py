@@ -1,8 +1,8 @@
-"""Folder operations on whatever file system the cluster is set up for. No file is read here."""
+"""File and folder operations on whatever file system the cluster is set up for."""
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -37,6 +37,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file, replacing one of the same name."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken."""
     system, location = _locate(spark, source)

@@ -1,16 +1,21 @@
 """Downloaded GeoJSON zone files: staging them in a folder, and loading that folder."""
 
-import re
 import uuid
+from collections.abc import Iterable
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.geometry import outline_from_geojson
 from meterline.functions.text import parse_whole_number
 from meterline.sources import files
 
+# Hadoop's URI schemes that PyArrow can write to, with PyArrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+_PLAIN_FILE_NAME = """IF(file_name IN ('', '.', '..') OR contains(file_name, '/'),
+    raise_error(file_name || ' is not a plain file name'), file_name)"""
+
 # A JSON value that is read as a string keeps its JSON text. So one odd feature cannot spoil its
 # file, and coordinates can nest to the depth that their geometry type asks for.
 _ENVELOPE = "file struct<type: string, features: array<string>>, complete boolean, error string"
@@ -22,25 +27,33 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "erro
 def stage_downloads(downloads: DataFrame, folder: str) -> None:
     """Save each ``body`` unchanged, as UTF-8, under its ``file_name`` in ``folder``.
 
-    Spark's writers choose their own file names and add a line end, so the executors write the
-    files themselves. Each file is put in place by a rename, replacing any of the same name, so
-    a lost or repeated task leaves no half-written file.
+    A file of the same name is replaced. Spark's writers choose their own file names and add a
+    line end, so the executors write the files themselves. On a file system that only Hadoop can
+    reach, the application writes them instead, fetching one partition at a time.
     """
-    files.make_folder(downloads.sparkSession, folder)
-    folder_uri = re.sub("^s3a:", "s3:", files.qualified_uri(downloads.sparkSession, folder))
-
-    # This function travels to the executors by value; they need not have the library.
-    def save(rows):
+    spark = downloads.sparkSession
+    checked = downloads.selectExpr(_PLAIN_FILE_NAME, "binary(body)")
+    files.make_folder(spark, folder)
+    scheme, location = files.qualified_uri(spark, folder).split(":", 1)
+    if scheme in _ARROW_SCHEMES:
+        _save_from_executors(checked, f"{_ARROW_SCHEMES[scheme]}:{location}")
+    else:
+        for name, content in checked.toLocalIterator():
+            files.write_file(spark, f"{folder}/{name}", content)
+
+
+def _save_from_executors(named_contents: DataFrame, folder_uri: str) -> None:
+    # A nested function travels to the executors by value, so they need not have the library.
+    # Each file is put in place by a rename, so a lost or repeated task leaves none half-written.
+    def save(rows: Iterable[Row]) -> None:
         system, root = FileSystem.from_uri(folder_uri)
-        for name, body in rows:
-            if name in ("", ".", "..") or "/" in name:
-                raise ValueError(f"{name!r} is not a plain file name")
+        for name, content in rows:
             unfinished = f"{root}/.{uuid.uuid4().hex}.part"
             with system.open_output_stream(unfinished) as stream:
-                stream.write(body.encode("utf-8"))
+                stream.write(content)
             system.move(unfinished, f"{root}/{name}")
 
-    downloads.select("file_name", "body").foreachPartition(save)
+    named_contents.foreachPartition(save)
 
 
 def _read_collections(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,9 +67,11 @@ def test_ingested_files_are_sorted_and_carry_time_statistics(spark, odd_dir, tmp
     assert (statistics.min, statistics.max) == (pickups[0], pickups[-1])
 
 
-def test_a_stuck_clock_is_spread_over_several_files(spark):
-    stuck = spark.range(0, 12_000, numPartitions=12).selectExpr("IF(id % 2 = 0, 5000, id) AS time")
-    ranges = cluster_by_size(stuck, "time", rows_per_file=1000)
+@pytest.mark.parametrize(("is_stuck", "parts"), [("id % 2 = 0", 12), ("id < 6000", 1)])
+def test_a_stuck_clock_is_spread_over_several_files(spark, tmp_path, is_stuck, parts):
+    numbers = spark.range(0, 12_000, numPartitions=parts)
+    write_table(numbers.selectExpr(f"IF({is_stuck}, 5000, id) AS time"), str(tmp_path))
+    ranges = cluster_by_size(read_table(spark, str(tmp_path)), "time", rows_per_file=1000)
     sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 12_000 and max(sizes) <= 2000
 

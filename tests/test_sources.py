@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from meterline import schema, workspace
@@ -73,17 +73,19 @@ def test_csv_columns_bind_by_header_name(spark, tmp_path):
         zone_csv.read_zone_shapes(spark, str(lookup))
 
 
-def test_staging_replaces_files_of_the_same_name_only(spark, tmp_path):
+@pytest.mark.parametrize("reachable", [{"file": "file"}, {}], ids=["PyArrow", "Hadoop only"])
+def test_staging_replaces_files_of_the_same_name_only(spark, tmp_path, monkeypatch, reachable):
+    monkeypatch.setattr(geojson, "_ARROW_SCHEMES", reachable)
     folder = tmp_path / "new folder"
     for downloads in ([("a.json", "old and long"), ("b.json", "kept")], [("a.json", "é\r\n")]):
         geojson.stage_downloads(frame(spark, schema.DOWNLOADS, downloads), str(folder))
-    stored = {file.name: file.read_bytes() for file in folder.iterdir()}
+    stored = {file.name: file.read_bytes() for file in folder.iterdir() if file.suffix != ".crc"}
     assert stored == {"a.json": "é\r\n".encode(), "b.json": b"kept"}
 
 
 def test_a_download_cannot_escape_its_folder(spark, tmp_path):
     downloads = frame(spark, schema.DOWNLOADS, [("../outside.json", "{}")])
-    with pytest.raises(Py4JJavaError, match="not a plain file name"):
+    with pytest.raises(SparkRuntimeException, match="not a plain file name"):
         geojson.stage_downloads(downloads, f"{tmp_path}/inside")
     assert not (tmp_path / "outside.json").exists()
 
@@ -125,3 +127,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
     assert workspace.shared_root(configured) == "/shared"
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert workspace.shared_root(session) == workspace.shared_root(session)
+    assert [str(folder) for folder in tmp_path.iterdir()] == chosen[1:]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline import schema
 from meterline.plans import streams
+from meterline.session import temporary_setting
 from meterline.sources import files
 from meterline.sources.dataset import load
 from meterline.streaming.arrivals import (
@@ -107,6 +108,21 @@ def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_
     assert job.result().count() == 2
 
 
+def test_a_running_job_follows_its_inbox_and_leaves_the_session_as_it_was(spark, tmp_path):
+    job = DailySummary(spark, str(tmp_path))
+    arrivals = arriving(spark, pickups("2018-01-10"), pickups("2018-01-10", "2017-12-31"))
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "1234"):
+        query = job.start(next(arrivals), every="100 milliseconds")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1234"
+    try:
+        query.processAllAvailable()
+        next(arrivals)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result().orderBy("date").select("trip_count")) == [(1,), (2,)]
+
+
 def test_a_late_pickup_joins_two_spells_across_the_end_of_a_month(spark, tmp_path):
     first = pickups("2018-01-31 23:30", "2018-01-31 23:45", "2018-02-01 00:15")
     late = pickups("2018-02-01 00:00", "2018-02-01 00:30:00.000001")
