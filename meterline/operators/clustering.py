@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.text import quoted
+from meterline.workspace import snapshot
 
 ROWS_PER_FILE = 8_000_000
 _FEWEST_ROWS_PER_FILE = 100_000
@@ -17,16 +18,31 @@ _QUANTILES_PER_FILE = 128
 
 
 def cluster_by_size(rows: DataFrame, by: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Sorted ranges of ``by``, as many as it takes to keep each near ``rows_per_file``.
+    """Sorted ranges of the time ``by``, as many as it takes to keep each near ``rows_per_file``.
 
-    The rows must be read from Parquet. Equal values are told apart by their place in their file,
-    so a stuck clock that stamps a third of the rows alike still spreads over many ranges. Ranges
-    touch at most at their ends.
+    Ranges are cut between hours, from a count per hour. That reads one column, where Spark's
+    range partitioning would read all of them to draw its sample. An hour too large for one range,
+    as when a stuck clock stamps a third of the rows alike, is dealt out over several by the rows'
+    places in their files. So the rows must be read from Parquet.
     """
-    total = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = max(1, math.ceil(total / rows_per_file), min(cores, total // _FEWEST_ROWS_PER_FILE))
-    return rows.repartitionByRange(ranges, by, "_metadata.row_index").sortWithinPartitions(by)
+    hour = F.expr(f"floor(coalesce(unix_seconds({quoted(by)}), 0) / 3600)")
+    hours = snapshot(
+        rows.groupBy(hour.alias("_hour"))
+        .agg(F.expr("count(*) AS _rows"))
+        .selectExpr("*", "sum(_rows) OVER (ORDER BY _hour) - _rows AS _rows_before"),
+        total=F.expr("coalesce(sum(_rows), 1)"),
+    )
+    total, cores = hours.metrics["total"], rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(total / rows_per_file), min(cores, total // _FEWEST_ROWS_PER_FILE))
+    size = math.ceil(total / ranges)
+    place = f"_rows_before + IF(_rows > {size}, pmod(_lot, _rows), 0)"
+    return (
+        rows.withColumn("_lot", F.xxhash64("_metadata.file_size", "_metadata.row_index"))
+        .join(hours.as_lookup(), hour == F.col("_hour"))
+        .repartitionById(ranges, F.expr(f"int(({place}) DIV {size})"))
+        .drop("_lot", *hours.frame.columns)
+        .sortWithinPartitions(by)
+    )
 
 
 def cluster_into(rows: DataFrame, by: str, max_files: int) -> DataFrame:

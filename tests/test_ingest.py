@@ -70,12 +70,23 @@ def test_ingested_files_are_sorted_and_carry_time_statistics(spark, odd_dir, tmp
 @pytest.mark.parametrize(("is_stuck", "parts"), [("id % 2 = 0", 12), ("id < 6000", 1)])
 def test_a_stuck_clock_is_spread_over_several_files(spark, tmp_path, is_stuck, parts):
     numbers = spark.range(0, 12_000, numPartitions=parts)
-    write_table(numbers.selectExpr(f"IF({is_stuck}, 5000, id) AS time"), str(tmp_path))
+    times = numbers.selectExpr(f"timestamp_seconds(60 * IF({is_stuck}, 5000, id)) AS time")
+    write_table(times, str(tmp_path))
     ranges = cluster_by_size(read_table(spark, str(tmp_path)), "time", rows_per_file=1000)
     sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 12_000 and max(sizes) <= 2000
 
 
+def test_ordinary_times_fall_into_even_disjoint_ranges_and_nulls_are_kept(spark, tmp_path):
+    scrambled = "timestamp_seconds(IF(id < 5, NULL, 60 * (id * 7919 % 12000 - 6000))) AS time"
+    write_table(spark.range(12_000).selectExpr(scrambled), str(tmp_path))
+    ranges = cluster_by_size(read_table(spark, str(tmp_path)), "time", rows_per_file=1000)
+    spans = ranges.groupBy(F.spark_partition_id()).agg(F.min("time"), F.max("time"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(rows_of(spans)))
+    assert sum(sizes) == 12_000 and sizes == pytest.approx([1000] * 12, abs=70)
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
 @pytest.mark.parametrize("copies", [0, 230, 600])
 def test_compaction_keeps_the_rows_and_isolates_a_much_repeated_time(spark, tmp_path, copies):
     minutes = [*range(800), *[90] * copies]
