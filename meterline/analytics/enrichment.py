@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from meterline.analytics.demand import with_holiday_flag
 from meterline.analytics.zones import with_zone_names
 from meterline.functions.trips import duration_seconds, payment_label
+from meterline.workspace import as_lookup
 
 
 def enrich(trips: DataFrame, lookup: DataFrame, holidays: DataFrame) -> DataFrame:
     """Every trip with its zone and borough names, payment label, duration and holiday flag."""
-    described = with_zone_names(trips, lookup).withColumns(
+    described = with_zone_names(trips, as_lookup(lookup)).withColumns(
         {"payment_label": payment_label(), "duration_seconds": duration_seconds()}
     )
-    return with_holiday_flag(described, holidays, "pickup_datetime")
+    return with_holiday_flag(described, as_lookup(holidays), "pickup_datetime")

@@ -8,7 +8,7 @@ from meterline.analytics.zones import BOTH_ENDS, trip_zone_id
 from meterline.functions.trips import is_finite, month_of, on_route
 from meterline.operators.quantiles import lower_medians
 from meterline.schema import ROUTE, TRIP_COLUMNS
-from meterline.workspace import MAX_BROADCAST_ROWS, snapshot
+from meterline.workspace import MAX_BROADCAST_ROWS, as_lookup, snapshot
 
 _FAULTS = {
     "missing_values": " OR ".join(f"{column} IS NULL" for column in TRIP_COLUMNS),
@@ -32,7 +32,7 @@ def faults_by_month(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     every task before the shuffle.
     """
     records = trips.groupBy(*TRIP_COLUMNS).agg(F.expr("count(*) AS copies"))
-    mapped = shapes.select(trip_zone_id()).distinct()
+    mapped = as_lookup(shapes).select(trip_zone_id()).distinct()
     for end in BOTH_ENDS:
         has_shape = F.expr(f"{end}_location_id = {end}_shape")
         records = records.join(mapped.toDF(f"{end}_shape"), has_shape, "left")

@@ -1,8 +1,4 @@
-"""Joining the zone dimensions to trips and to their aggregates.
-
-These joins carry no broadcast hint. Spark broadcasts a stored dimension after checking the size
-of its files, and otherwise shuffles and splits the hot zone.
-"""
+"""Joining the zone dimensions to trips and to their aggregates."""
 
 from collections.abc import Sequence
 

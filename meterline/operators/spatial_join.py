@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.text import quoted
-from meterline.workspace import Snapshot, snapshot
+from meterline.workspace import Snapshot, as_lookup, snapshot
 
 _OUTSIDE, _INSIDE, _ON_BORDER = 0, 1, 2
 _CELLS_PER_EDGE = 0.5
@@ -109,7 +109,7 @@ class OutlineIndex:
             ),
             edge_count=F.expr("coalesce(sum(edge_count), 0)"),
         )
-        return cells.as_lookup(cells.metrics["edge_count"]).drop("edge_count")
+        return as_lookup(cells.frame.drop("edge_count"), rows=cells.metrics["edge_count"])
 
     def with_covering(self, points: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
         """Add column ``name``: the least label among the outlines that cover each point.

@@ -11,7 +11,7 @@ from meterline.sources import files
 from meterline.sources.tables import read_paths
 from meterline.streaming.batch_table import BatchTable
 from meterline.streaming.job import StreamJob
-from meterline.workspace import MAX_BROADCAST_ROWS
+from meterline.workspace import MAX_BROADCAST_ROWS, as_lookup
 
 
 class FeedIngest(StreamJob):
@@ -126,4 +126,5 @@ class LateTripSorter(StreamJob):
         latest = F.max("latest_pickup").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
         cutoff = latest - F.expr(f"INTERVAL {self.grace_days:d} DAYS")
         marks = self.marks.all_rows(before=batch_id + 1)
-        return marks.select("delivered_at", cutoff.alias("cutoff")).distinct()
+        cutoffs = marks.select("delivered_at", cutoff.alias("cutoff")).distinct()
+        return as_lookup(cutoffs, rows=marks.count())

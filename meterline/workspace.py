@@ -38,6 +38,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.application_folder(spark, shared_root(spark), f"meterline-{label}")
 
 
+def as_lookup(frame: DataFrame, rows: int | None = None) -> DataFrame:
+    """``frame`` as the small side of a join: broadcast only if its number of ``rows`` allows.
+
+    The rows are counted unless they are given. Beyond the bound the frame is joined by shuffle,
+    where adaptive execution splits hot keys.
+    """
+    size = frame.count() if rows is None else rows
+    return F.broadcast(frame) if size <= MAX_BROADCAST_ROWS else frame.hint("merge")
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A stored intermediate result, with what was measured while it was written."""
@@ -46,14 +56,9 @@ class Snapshot:
     rows: int
     metrics: Mapping[str, Any]
 
-    def as_lookup(self, rows: int | None = None) -> DataFrame:
-        """The frame as the small side of a join: broadcast only if its counted size allows.
-
-        Beyond the bound it is joined by shuffle, where adaptive execution splits hot keys.
-        A frame of nested rows passes the number of nested ``rows`` as its size.
-        """
-        size = self.rows if rows is None else rows
-        return F.broadcast(self.frame) if size <= MAX_BROADCAST_ROWS else self.frame.hint("merge")
+    def as_lookup(self) -> DataFrame:
+        """The frame as the small side of a join, by the size that was counted in writing it."""
+        return as_lookup(self.frame, self.rows)
 
 
 def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:

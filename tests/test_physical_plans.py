@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterline import workspace
+from meterline.analytics.enrichment import enrich
 from meterline.ingest import feed
 from meterline.plans.catalog import QUERIES
 from meterline.session import temporary_setting
@@ -85,6 +86,13 @@ def test_per_trip_results_need_no_shuffle_and_no_python(executed, name):
     assert not re.search("Exchange (hash|range|Single)|NestedLoop|Cartesian|Python|Arrow", plan)
 
 
+def test_trips_are_enriched_without_a_shuffle_whatever_the_threshold(spark, sample_dir, capsys):
+    names = ("curated_trips", "zone_lookup", "holidays")
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        enrich(*(load(spark, sample_dir, name) for name in names)).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"] * 3
+
+
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, monkeypatch, capsys):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 99)
     lookup = workspace.snapshot(spark.range(100).toDF("zone")).as_lookup()
