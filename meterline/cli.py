@@ -127,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in positional:
             command.add_argument(argument)
         command.add_argument("--output", help="store the result here instead of showing it")
-        command.add_argument("--format", default="parquet", help="of the output, such as json")
+        command.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
         return command
 
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}

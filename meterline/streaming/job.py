@@ -47,6 +47,8 @@ class MergingJob(StreamJob):
     """A job that upserts each batch into a table partitioned by calendar ``period``.
 
     A batch rewrites only the periods that it touches, so its cost does not grow with history.
+    ``COLUMNS`` is the table's schema as DDL, without the period. ``USES_STATE_STORE`` says whether
+    :meth:`changes` is a streaming aggregation.
     """
 
     COLUMNS: ClassVar[str]

@@ -72,7 +72,7 @@ class DropoffFollowups(MergingJob):
     time is cut into slots of ``wait_seconds``. A dropoff is followed exactly if the last pickup
     of its slot comes after it, or the first pickup of the next slot comes soon enough. So a slot
     stores those two times and a count of followed dropoffs, and only dropoffs that still wait
-    keep a row of their own.
+    keep a row of their own. Stored times are microseconds since 1970.
     """
 
     COLUMNS = """location_id double, slot bigint, waiting_since bigint, waiting bigint,
@@ -113,7 +113,9 @@ class DropoffFollowups(MergingJob):
             "waiting": F.expr("IF(is_followed, NULL, waiting)"),
             "followed": F.expr("IF(is_followed, waiting, followed)"),
         }
-        checked = _tally(rows).withColumn("is_followed", F.expr(is_followed))
+        # The first tally leaves a slot at most a row per zone and second. One more shuffle, by
+        # slot, then serves both the window and the second tally.
+        checked = _tally(rows).repartition("slot").withColumn("is_followed", F.expr(is_followed))
         return _tally(checked.withColumns(settled))
 
     def result(self) -> DataFrame:
