@@ -124,7 +124,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
-        least = links.groupBy(F.expr(f"high AS {of}")).agg(F.expr("min(low) AS least"))
+        # Taken from an aggregate, the key is shuffled anew. Only then can Spark split the join
+        # around the centre of a large star.
+        by_node = links.groupBy(F.expr("high AS node"))
+        least = by_node.agg(F.min("high").alias(of), F.min("low").alias("least")).drop("node")
         return links.join(least, of, "left")
 
     state = snapshot(
