@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from meterline.llm.columns import WHITE_SPACE, text_or_empty
 
-_STEP_BYTES = 1 << 18
 _ROW_BYTES = 1 << 10
 _LONGEST_GRAM = 5
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
@@ -22,9 +21,9 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text"
+    function: Callable[[pa.Array], pa.Array], returns: str, step_bytes: int = 1 << 18
 ) -> Column:
-    """Apply ``function`` to a column of texts, a few hundred kB at a time. Null counts as empty.
+    """Apply ``function`` to the ``text`` column, about ``step_bytes`` at a time. Null is empty.
 
     The working memory of ``function`` thus follows the longest text, not Spark's batch size.
     """
@@ -32,11 +31,11 @@ def map_texts(
     def in_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-            starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _STEP_BYTES, prepend=-1))
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes) // step_bytes, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(texts)]):
                 yield function(texts[start:end].cast(pa.string()))
 
-    return F.arrow_udf(in_steps, returns)(text_or_empty(text))
+    return F.arrow_udf(in_steps, returns)(text_or_empty())
 
 
 def mix(values: np.ndarray) -> np.ndarray:

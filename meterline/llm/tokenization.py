@@ -20,7 +20,7 @@ from meterline.llm.viterbi import Memo, StreamingViterbi
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
-_LONGEST_REMEMBERED = 64
+_STEP_BYTES = 1 << 21
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -39,10 +39,14 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     empty. A null or empty text has no ids. Of equally likely paths, the one with the longer last
     piece wins. Columns that are named like a result are replaced.
     """
-    codec = Codec(model)
-    fields = {"ids": "array<int>", "n_tokens": "long"} | ({"round_trip": "boolean"} if verify else {})
+    fields = {"ids": "array<int>", "n_tokens": "long"}
+    if verify:
+        fields["round_trip"] = "boolean"
+    # A broadcast value lasts as long as a Python worker, whose tasks thus share one codec.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encoded(texts: pa.Array) -> pa.Array:
+        codec = per_worker.value.setdefault("codec", Codec(model))
         ids = codec.encode(texts)
         results = [ids, ids.value_lengths().cast(pa.int64())]
         if verify:
@@ -50,7 +54,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
         return pa.StructArray.from_arrays(results, list(fields))
 
     returns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return with_fields(docs, map_texts(encoded, returns))
+    return with_fields(docs, map_texts(encoded, returns, _STEP_BYTES))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -88,19 +92,16 @@ class Codec:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = _binary_array(data, cuts).dictionary_encode()
-        known, search = self._remembered, self._search
-        packed = [
-            known[stretch] if len(stretch) <= _LONGEST_REMEMBERED else search(stretch)
-            for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        known = self._remembered
+        packed = [known[text] for text in stretches.dictionary.to_numpy(zero_copy_only=False)]
         id_bytes, ends = bytes_of(pa.array(packed, pa.binary()).take(stretches.indices))
         ids, offsets = id_bytes.view(np.int32), ends[np.searchsorted(cuts, bounds)] // 4
 
         # A run of unknown characters is one unknown piece.
-        is_kept = np.ones(len(ids) + 1, bool)
-        is_kept[1:-1] = (ids[1:] != self._unknown_id) | (ids[:-1] != self._unknown_id)
-        is_kept[offsets] = True
-        return pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], ids[is_kept[:-1]])
+        unknown = np.flatnonzero(ids == self._unknown_id)
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        offsets -= np.searchsorted(surplus, offsets)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, surplus))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

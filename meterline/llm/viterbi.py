@@ -9,23 +9,27 @@ ranks, whose sum means nothing. Its encoding is the one path on which every two
 are what merging makes of their joint text, so the same search finds it by allowing only such steps.
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sized
 
 _UNKNOWN_PENALTY = 10.0
 _NO_MERGE = float("-inf")
+_MEMO_BYTES = 100_000_000
+_ENTRY_BYTES = 112
 
 Step = tuple[str, float]
 
 
 class Memo(dict):
-    """The results of a function, all forgotten whenever there are ``limit`` of them."""
+    """The results of a function, all forgotten whenever they take about 100 MB."""
 
-    def __init__(self, function: Callable, limit: int = 1 << 19) -> None:
-        self._function, self._limit = function, limit
+    def __init__(self, function: Callable) -> None:
+        self._function, self._bytes = function, 0
 
-    def __missing__(self, key: Hashable) -> object:
-        if len(self) >= self._limit:
+    def __missing__(self, key: Sized) -> object:
+        if self._bytes > _MEMO_BYTES:
             self.clear()
+            self._bytes = 0
+        self._bytes += _ENTRY_BYTES + 3 * len(key)
         value = self[key] = self._function(key)
         return value
 
