@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import text_or_empty
-from meterline.llm.frames import store
+from meterline.llm.frames import by_shuffle, store
 
 TURNS_PER_PART = 1024
 _HALVES = ("high", "low")
@@ -72,7 +72,7 @@ def format_chats(
     parts = messages.groupBy("conv_id", "part").agg(ordered.alias("messages"))
     pieces = F.transform("messages", lambda message: _render(message, template, trained_role))
     return (
-        parts.join(kept, ["conv_id", "part"])
+        parts.join(by_shuffle(kept), ["conv_id", "part"])
         .withColumn("pieces", pieces)
         .select(
             "conv_id",

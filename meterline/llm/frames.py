@@ -21,6 +21,11 @@ def store(frame: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(frame, **metrics)
 
 
+def by_shuffle(frame: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus. It is never broadcast, so trials run the real plan."""
+    return frame.hint("merge")
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}
@@ -45,4 +50,4 @@ def attach(frame: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFram
     name, key_name = unused_name(frame, "found"), unused_name(frame, "found_key")
     first, *others = findings.columns
     packed = findings.select(F.col(first).alias(key_name), F.struct(*others).alias(name))
-    return frame.join(packed, key == F.col(key_name), "left").drop(key_name), name
+    return frame.join(by_shuffle(packed), key == F.col(key_name), "left").drop(key_name), name
