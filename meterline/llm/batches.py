@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import WHITE_SPACE, text_or_empty
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 1 << 10
 _LONGEST_GRAM = 5
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
@@ -25,8 +26,11 @@ def map_texts(
 ) -> Column:
     """Apply ``function`` to the ``text`` column, about ``step_bytes`` at a time. Null is empty.
 
-    The working memory of ``function`` thus follows the longest text, not Spark's batch size.
+    The working memory of ``function`` thus follows the longest text. The session's Arrow batches,
+    which lie outside the executors' heap, are limited to 4 MB unless a size has been set.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SIZE_SETTING, settings.get(_BATCH_SIZE_SETTING, "4m"))
 
     def in_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -20,7 +20,7 @@ from meterline.llm.viterbi import Memo, StreamingViterbi
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
-_STEP_BYTES = 1 << 21
+_STEP_BYTES = 1 << 20
 
 
 def load_model(path: str | None = None) -> PieceModel:
