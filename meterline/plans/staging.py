@@ -1,6 +1,6 @@
 """Laying out a data folder's zone tables as the files in which the city publishes them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterline.sources.dataset import load
 from meterline.sources.geojson import stage_downloads
@@ -15,8 +15,8 @@ def staged_csv(spark: SparkSession, data_dir: str, table: str) -> str:
     return path
 
 
-def staged_geojson(spark: SparkSession, data_dir: str) -> str:
-    """Save the downloaded GeoJSON bodies as files, and return their folder."""
-    folder = f"{scratch_folder(spark, 'geojson')}/zones"
-    stage_downloads(load(spark, data_dir, "zone_geojson"), folder)
+def staged_geojson(downloads: DataFrame) -> str:
+    """Save downloaded GeoJSON bodies as files, and return their folder."""
+    folder = f"{scratch_folder(downloads.sparkSession, 'geojson')}/zones"
+    stage_downloads(downloads, folder)
     return folder

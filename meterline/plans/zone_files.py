@@ -72,7 +72,7 @@ def stage_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Downloads are saved byte for byte, failed ones too, so that they can be inspected.
     """
-    return files.list_files(spark, staged_geojson(spark, data_dir))
+    return files.list_files(spark, staged_geojson(load(spark, data_dir, "zone_geojson")))
 
 
 def load_geojson_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def load_geojson_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cut-off file or an error page is logged and does not hold up the others.
     """
-    folder = staged_geojson(spark, data_dir)
+    folder = staged_geojson(geojson.with_loadable_names(load(spark, data_dir, "zone_geojson")))
     for failed in geojson.unreadable_files(spark, folder).toLocalIterator():
         log.warning("Skipped %s: it is no complete GeoJSON FeatureCollection", failed.file_name)
     zones = geojson.read_geojson_zones(spark, folder)

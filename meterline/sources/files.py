@@ -1,8 +1,10 @@
 """File and folder operations on whatever file system the cluster is set up for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -12,6 +14,13 @@ _LISTING = pa.schema(
     {"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")}
 )
 
+# What writers leave beside data: commit markers, summaries, checksums and unfinished parts.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..+\.crc|\.[0-9a-f]{32}\.part"
+    r"|.+\._COPYING_",
+    re.DOTALL,
+)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,6 +33,23 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString()
+
+
+def name_of(spark: SparkSession, path: str) -> str:
+    """The last part of ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getName()
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches this path only."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -58,6 +84,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read at or anywhere under ``path``, sorted."""
+    listing = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)
+    return sorted(map(unquote, listing.inputFiles()))
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The columns that a Parquet file declares, as text. Only its footer is read."""
+    package, (_, location) = spark._jvm.org.apache.parquet.hadoop, _locate(spark, path)
+    file = package.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(package.ParquetFileReader.open(file)) as reader:
+        return reader.getFileMetaData().getSchema().toString()
+
+
 def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder under ``parent`` whose name no other job has used."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -80,15 +120,20 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run, and never any other."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name, length and modification time of the files in a folder, empty ones included.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are markers and checksums, and
-    are left out.
+    Markers, checksums and unfinished parts are left out. Other names count, whatever they start
+    with.
     """
     system, location = _locate(spark, folder)
     entries = [
@@ -100,5 +145,5 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in system.listStatus(location)
         if entry.isFile()
     ]
-    visible = [entry for entry in entries if not entry["file_name"].startswith(("_", "."))]
+    visible = [entry for entry in entries if not _BOOKKEEPING.fullmatch(entry["file_name"])]
     return spark.createDataFrame(pa.Table.from_pylist(visible, _LISTING))

@@ -16,6 +16,10 @@ _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs":
 _PLAIN_FILE_NAME = """IF(file_name IN ('', '.', '..') OR contains(file_name, '/'),
     raise_error(file_name || ' is not a plain file name'), file_name)"""
 
+# Spark's readers skip names that start with _ or . or end in ._COPYING_, and fail on a colon.
+_ESCAPES = {"%": "%25", ":": "%3A", "_": "%5F", ".": "%2E"}
+_NEEDS_ESCAPE = {"%": "%", ":": ":", "_": r"\A_|_\z", ".": r"\A\."}
+
 # A JSON value that is read as a string keeps its JSON text. So one odd feature cannot spoil its
 # file, and coordinates can nest to the depth that their geometry type asks for.
 _ENVELOPE = "file struct<type: string, features: array<string>>, complete boolean, error string"
@@ -42,6 +46,21 @@ def stage_downloads(downloads: DataFrame, folder: str) -> None:
             files.write_file(spark, f"{folder}/{name}", content)
 
 
+def with_loadable_names(downloads: DataFrame) -> DataFrame:
+    """Escape what would keep Spark from reading a ``file_name``. The readers here restore it."""
+    name = F.col("file_name")
+    for character, pattern in _NEEDS_ESCAPE.items():
+        name = F.regexp_replace(name, pattern, _ESCAPES[character])
+    return downloads.withColumn("file_name", name)
+
+
+def _with_original_names(staged: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    for character, escape in reversed(_ESCAPES.items()):
+        name = F.replace(name, F.lit(escape), F.lit(character))
+    return staged.withColumn("file_name", name)
+
+
 def _save_from_executors(named_contents: DataFrame, folder_uri: str) -> None:
     # A nested function travels to the executors by value, so they need not have the library.
     # Each file is put in place by a rename, so a lost or repeated task leaves none half-written.
@@ -66,6 +85,7 @@ def _read_collections(spark: SparkSession, folder: str) -> DataFrame:
         .where("complete AND error IS NULL AND file.type = 'FeatureCollection'")
         .selectExpr("substring_index(path, '/', -1) AS file_name", "file.features")
         .where("features IS NOT NULL")
+        .transform(_with_original_names)
     )
 
 
@@ -93,6 +113,7 @@ def read_geojson_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder that are no complete FeatureCollection, and need downloading again."""
+    """The files in a folder that gave no FeatureCollection, for their content or for their name."""
     readable = _read_collections(spark, folder).select("file_name")
-    return files.list_files(spark, folder).join(readable, "file_name", "left_anti")
+    listed = _with_original_names(files.list_files(spark, folder))
+    return listed.join(readable, "file_name", "left_anti")

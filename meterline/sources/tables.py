@@ -1,6 +1,8 @@
 """Tables that are addressed by path, with no catalog entry."""
 
+import logging
 from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,13 @@ from meterline.functions.text import quoted
 from meterline.session import configure
 from meterline.sources import files
 
+log = logging.getLogger(__name__)
+
+REPLACED_FOLDER = "_replaced"
+
+# Formats whose own overwrite is a single commit.
+_TRANSACTIONAL_FORMATS = ("delta", "iceberg")
+
 
 def read_table(
     spark: SparkSession,
@@ -44,10 +53,7 @@ def _overlap(uri: str, other_uri: str) -> bool:
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is the source, lies in it or holds it.
-
-    Spark clears a target before it reads the source, so such a write would destroy its input.
-    """
+    """Refuse a target that is the source, lies in it or holds it, and would so displace it."""
     if _overlap(files.qualified_uri(spark, source), files.qualified_uri(spark, target)):
         raise ValueError(f"The target {target} overlaps the source {source}")
 
@@ -60,21 +66,49 @@ def write_table(
     partition_by: str | None = None,
     rows_per_file: int | None = None,
 ) -> None:
-    """Replace the rows and the schema of the table at ``path``, which ``rows`` must not read."""
-    target = files.qualified_uri(configure(rows.sparkSession), path)
-    if any(_overlap(file, target) for file in rows.inputFiles()):
-        raise ValueError(f"The target {path} overlaps the files that its new rows are read from")
-    writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static")
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.save(path, file_format, "overwrite", partition_by)
+    """Replace the rows and the schema of the table at ``path``.
+
+    The rows are staged beside the table and only then :func:`put_in_place`. A write that fails
+    leaves the old table as it was and no file of its own, and ``rows`` may read the old table.
+    """
+    spark = configure(rows.sparkSession)
+    writer = rows.write.options(overwriteSchema=True, maxRecordsPerFile=rows_per_file or 0)
+    if file_format in _TRANSACTIONAL_FORMATS:
+        writer.save(path, file_format, "overwrite", partition_by)
+        return
+    with files.staging_folder(spark, files.parent_of(spark, path)) as staging:
+        writer.save(f"{staging}/table", file_format, partitionBy=partition_by)
+        put_in_place(spark, f"{staging}/table", path)
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Make the finished table at ``staged`` the table at ``path``, by renaming.
+
+    What lay at ``path`` is not deleted. It moves to the folder ``_replaced`` beside it, from where
+    it can be restored, or expired by the storage's own retention rules.
+    """
+    parent = files.parent_of(spark, path)
+    if not files.exists(spark, path):
+        files.make_folder(spark, parent)
+        files.move(spark, staged, path)
+        return
+    name = files.name_of(spark, path)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+    replaced = f"{files.new_folder(spark, f'{parent}/{REPLACED_FOLDER}', stamp)}/{name}"
+    files.move(spark, path, replaced)
+    try:
+        files.move(spark, staged, path)
+    except BaseException:
+        files.move(spark, replaced, path)
+        raise
+    log.info("The earlier table at %s is now at %s", path, replaced)
 
 
 def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], str]) -> list[str]:
     """Store the rows of each ``key`` value as a table of its own, at ``{root}/{name_of(value)}``.
 
-    The input is read once, however many values there are, and is not shuffled, so a large
-    value is written by many tasks. Tables of other values stay as they are, and no table is
+    The input is read and written once, however many values there are, and is not shuffled, so a
+    large value is written by many tasks. Tables of other values stay as they are, and no table is
     touched before all rows are staged. Returns the values written, as text.
     """
     spark = configure(rows.sparkSession)
@@ -82,11 +116,7 @@ def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], s
         rows.write.parquet(staging, "append", partitionBy=key)
         staged = {path.rsplit("=", 1)[1]: path for path in files.glob(spark, f"{staging}/{key}=*")}
         for value, path in staged.items():
-            target = f"{root}/{name_of(value)}"
-            if files.exists(spark, target):
-                write_table(read_table(spark, path, rows.drop(key).schema), target)
-            else:
-                files.move(spark, path, target)
+            put_in_place(spark, path, f"{root}/{name_of(value)}")
     return list(staged)
 
 

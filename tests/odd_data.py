@@ -84,6 +84,7 @@ def _downloads() -> dict[str, str]:
         "zones.geojson": json.dumps(whole),
         "Zones 100% é+[1].JSON": json.dumps(whole, indent=2, ensure_ascii=False) + "\r\n",
         "not_packed.geojson.gz": json.dumps(whole),
+        **dict.fromkeys(["_old.json", ".b.json", "at 10:30.json", "%5F.json"], json.dumps(whole)),
         "cut_off.geojson": json.dumps(whole)[:-1],
         "twice.geojson": json.dumps(whole) * 2,
         "in_a_list.geojson": json.dumps([whole]),

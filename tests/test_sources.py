@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -29,13 +30,36 @@ def test_tables_can_have_another_format(spark, tmp_path):
 
 
 @pytest.mark.parametrize("target", ["my table", "my table/", "other/../my table", "."])
-def test_a_table_cannot_be_overwritten_from_itself(spark, tmp_path, target):
-    source = f"{tmp_path}/my table"
-    tables.write_table(spark.range(3), source)
+def test_a_target_that_overlaps_its_source_is_recognised(spark, tmp_path, target):
     with pytest.raises(ValueError, match="overlaps"):
-        tables.write_table(tables.read_table(spark, source), f"file:{tmp_path}/{target}")
-    tables.write_table(tables.read_table(spark, source), f"{source}2")
-    assert tables.read_table(spark, f"{source}2").count() == 3
+        tables.require_apart(spark, f"{tmp_path}/my table", f"file:{tmp_path}/{target}")
+    tables.require_apart(spark, f"{tmp_path}/my table", f"{tmp_path}/my table2")
+
+
+def test_a_table_can_be_rewritten_from_itself_and_its_earlier_state_is_kept(spark, tmp_path):
+    path = f"{tmp_path}/my table"
+    tables.write_table(spark.range(3), path)
+    tables.write_table(tables.read_table(spark, path).where("id > 0"), path)
+    (earlier,) = tmp_path.glob(f"{tables.REPLACED_FOLDER}/*/my table")
+    assert [tables.read_table(spark, str(at)).count() for at in (path, earlier)] == [2, 3]
+
+
+def test_a_write_that_fails_midway_leaves_the_old_table_and_nothing_else(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    tables.write_table(spark.range(3), path)
+    before = set(tmp_path.rglob("*"))
+    failing = spark.range(0, 100, numPartitions=1).where("assert_true(id < 99) IS NULL")
+    with pytest.raises(SparkRuntimeException):
+        tables.write_table(failing, path, rows_per_file=10)
+    assert set(tmp_path.rglob("*")) == before
+    assert tables.read_table(spark, path).count() == 3
+
+
+def test_a_swap_that_fails_puts_the_old_table_back(spark, tmp_path):
+    tables.write_table(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises((OSError, Py4JJavaError)):
+        tables.put_in_place(spark, f"{tmp_path}/never staged", f"{tmp_path}/table")
+    assert tables.read_table(spark, f"{tmp_path}/table").count() == 3
 
 
 def test_sql_reads_paths_and_views_and_keeps_other_braces(spark, tmp_path):
@@ -91,17 +115,20 @@ def test_a_download_cannot_escape_its_folder(spark, tmp_path):
 
 
 def test_listings_leave_out_markers_checksums_and_folders(spark, tmp_path):
-    for name in ("data.json", "_SUCCESS", ".data.json.crc"):
+    for name in ("_data.json", "_SUCCESS", ".data.json.crc", f".{'0' * 32}.part"):
         (tmp_path / name).touch()
     (tmp_path / "folder").mkdir()
     listing = files.list_files(spark, str(tmp_path))
-    assert rows_of(listing.select("file_name", "size_bytes")) == [("data.json", 0)]
+    assert rows_of(listing.select("file_name", "size_bytes")) == [("_data.json", 0)]
 
 
 def test_failed_downloads_are_reported(spark, odd_dir, tmp_path):
-    geojson.stage_downloads(load(spark, odd_dir, "zone_geojson"), str(tmp_path))
+    downloads = geojson.with_loadable_names(load(spark, odd_dir, "zone_geojson"))
+    geojson.stage_downloads(downloads, str(tmp_path))
+    (tmp_path / "_unescaped.json").write_text('{"type": "FeatureCollection", "features": []}')
     failed = {Path(row[0]).stem for row in rows_of(geojson.unreadable_files(spark, str(tmp_path)))}
-    assert failed == {"cut_off", "twice", "in_a_list", "one_feature", "error", "empty"}
+    damaged = {"cut_off", "twice", "in_a_list", "one_feature", "error", "empty"}
+    assert failed == damaged | {"_unescaped"}
 
 
 def test_moving_never_replaces_anything(spark, tmp_path):
