@@ -1,8 +1,9 @@
 """A first look at any table: how its rows are spread, and what its columns hold."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampType
 
@@ -14,13 +15,14 @@ _COLUMNS_PER_SCAN = 12
 
 def partition_row_counts(rows: DataFrame) -> DataFrame:
     """The rows in each non-empty partition, smallest first, beside the table's total."""
-    return (
-        rows.selectExpr("spark_partition_id() AS partition_id")
-        .groupBy("partition_id")
-        .agg(F.expr("count(*) AS row_count"))
-        .selectExpr("*", "sum(row_count) OVER () AS table_rows")
-        .orderBy("row_count", "partition_id")
-    )
+    by_partition = rows.selectExpr("spark_partition_id() AS partition_id").groupBy("partition_id")
+    return partition_balance(by_partition.agg(F.expr("count(*) AS row_count")))
+
+
+def partition_balance(counts: DataFrame) -> DataFrame:
+    """:func:`partition_row_counts` from a ``row_count`` per ``partition_id``."""
+    totalled = counts.selectExpr("*", "sum(row_count) OVER () AS table_rows")
+    return totalled.orderBy("row_count", "partition_id")
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -117,14 +119,18 @@ def column_value_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def file_pickup_ranges(stored_trips: DataFrame) -> DataFrame:
-    """The time range and rows of each file of a trip table, which show how well it is clustered."""
+def file_ranges(stored: DataFrame, ranges: Mapping[tuple[str, str], Column | str]) -> DataFrame:
+    """The rows of each file of a table and its ``ranges``, which show how well it is clustered.
+
+    Each range is a column, listed under the names for its least and its greatest value.
+    """
+    ends = [
+        extreme(column).alias(name)
+        for names, column in ranges.items()
+        for name, extreme in zip(names, (F.min, F.max))
+    ]
     return (
-        stored_trips.groupBy("_metadata.file_path")
-        .agg(
-            F.expr("min(pickup_datetime) AS first_pickup"),
-            F.expr("max(pickup_datetime) AS last_pickup"),
-            F.expr("count(*) AS row_count"),
-        )
+        stored.groupBy("_metadata.file_path")
+        .agg(*ends, F.expr("count(*) AS row_count"))
         .selectExpr("* EXCEPT (file_path)", "sum(row_count) OVER () AS table_rows")
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, TimestampType
 from meterline import schema
 from meterline.functions.text import parse_iso_time
 from meterline.functions.trips import in_period
-from meterline.operators.clustering import cluster_by_size, cluster_into
+from meterline.operators.clustering import ROWS_PER_FILE, cluster, files_for
 from meterline.operators.conform import conform, find_columns
 from meterline.sources.tables import read_table, require_apart, table_detail, write_table
 
@@ -67,6 +67,18 @@ def conversion_losses(feed: DataFrame) -> DataFrame:
     )
 
 
+def narrowed_to_period(feed: DataFrame, start: str, end: str) -> tuple[DataFrame, int]:
+    """The curated trips of a period, read only from the files that hold any, and their number.
+
+    Spark cannot skip files by times that are text or have no zone. So the pickup column alone is
+    read first, to find the files that are worth reading in full.
+    """
+    trips, file = curate(feed, start, end), "xxhash64(_metadata.file_path)"
+    counts = dict(trips.groupBy(F.expr(file)).count().collect())
+    wanted = ", ".join(["NULL", *(f"{digest}L" for digest in counts)])
+    return trips.where(f"{file} IN ({wanted})"), sum(counts.values())
+
+
 def ingest_feed(
     spark: SparkSession,
     source: str,
@@ -74,15 +86,17 @@ def ingest_feed(
     start: str = PERIOD_START,
     end: str = PERIOD_END,
     options: Mapping[str, str] | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> Row:
     """Replace the table at ``target`` with the feed's trips of a period, and describe it.
 
     The rows are written once, already compacted and clustered by pickup time. The result holds
     the stored table's format, location, files, bytes and rows.
     """
-    trips = curate(read_table(spark, source, options=options), start, end)
+    feed = read_table(spark, source, options=options)
     require_apart(spark, source, target)
-    write_table(cluster_by_size(trips, "pickup_datetime"), target)
+    trips, count = narrowed_to_period(feed, start, end)
+    write_table(cluster(trips, ["pickup_datetime"], files_for(count, rows_per_file), count), target)
     (detail,) = table_detail(spark, target).collect()
     log.info("Ingested the trips from %s up to %s: %s", start, end, detail.asDict())
     return detail
@@ -92,15 +106,19 @@ def compact_table(
     spark: SparkSession,
     source: str,
     target: str,
-    by: str = "pickup_datetime",
+    by: str | Sequence[str] = "pickup_datetime",
+    rows_per_file: int = ROWS_PER_FILE,
     max_files: int | None = None,
+    split_ties: bool = True,
 ) -> None:
     """Rewrite a table of many small files as few large ones, each a sorted range of ``by``.
 
-    Without ``max_files`` the number of files follows the table's size. Plain Parquet cannot be
-    swapped atomically, so the result goes to another path and a stop leaves the source whole.
+    The number of files follows ``rows_per_file``, unless ``max_files`` sets it. See
+    :func:`~meterline.operators.clustering.cluster` for several columns and for ``split_ties``.
+    The source stays whole.
     """
     require_apart(spark, source, target)
     rows = read_table(spark, source)
-    clustered = cluster_into(rows, by, max_files) if max_files else cluster_by_size(rows, by)
-    write_table(clustered, target)
+    count, columns = rows.count(), [by] if isinstance(by, str) else by
+    files = max_files or files_for(count, rows_per_file)
+    write_table(cluster(rows, columns, files, count, split_ties), target)

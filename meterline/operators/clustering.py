@@ -1,89 +1,91 @@
-"""Laying rows out in time order, so that a period filter can skip whole files."""
+"""Laying rows out in order, so that a filter on a clustering column can skip whole files."""
 
 import math
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.text import quoted
-from meterline.workspace import snapshot
 
 ROWS_PER_FILE = 8_000_000
-_FEWEST_ROWS_PER_FILE = 100_000
-_MOST_EXACT_FILES = 256
-_QUANTILES_PER_FILE = 128
+_SAMPLES_PER_FILE = 128
+_FURTHER_SAMPLES = 30_000
 
 
-def cluster_by_size(rows: DataFrame, by: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Sorted ranges of the time ``by``, as many as it takes to keep each near ``rows_per_file``.
+def files_for(row_count: int, rows_per_file: int) -> int:
+    """How many files it takes to hold the rows, at least one."""
+    return max(1, math.ceil(row_count / rows_per_file))
 
-    Ranges are cut between hours, from a count per hour. That reads one column, where Spark's
-    range partitioning would read all of them to draw its sample. An hour too large for one range,
-    as when a stuck clock stamps a third of the rows alike, is dealt out over several by the rows'
-    places in their files. So the rows must be read from Parquet.
+
+def cluster(
+    rows: DataFrame, by: Sequence[str], files: int, row_count: int, split_ties: bool = True
+) -> DataFrame:
+    """At most ``files`` sorted partitions of about equal size, each a range of the columns ``by``.
+
+    The columns may have any orderable type. With several, each range of the first is cut into
+    ranges of the next, so that a filter on any one of them skips most files.
+
+    The cuts come from a sample of those columns alone, where Spark's range partitioning would
+    read all columns. Equal values stay together, so ranges are disjoint. The exception is a value
+    with more rows than a range holds, such as the time of a stuck clock. With ``split_ties`` it
+    is dealt out by the rows' places in their files, so the ``row_count`` rows must be read from
+    Parquet. Without, it gets a range to itself once it would fill two.
     """
-    hour = F.expr(f"floor(coalesce(unix_seconds({quoted(by)}), 0) / 3600)")
-    hours = snapshot(
-        rows.groupBy(hour.alias("_hour"))
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr("*", "sum(_rows) OVER (ORDER BY _hour) - _rows AS _rows_before"),
-        total=F.expr("coalesce(sum(_rows), 1)"),
+    placed = rows.withColumns(
+        {"_row": F.xxhash64("_metadata.file_path", "_metadata.row_index"), "_range": F.lit(0)}
     )
-    total, cores = hours.metrics["total"], rows.sparkSession.sparkContext.defaultParallelism
-    ranges = max(math.ceil(total / rows_per_file), min(cores, total // _FEWEST_ROWS_PER_FILE))
-    size = math.ceil(total / ranges)
-    place = f"_rows_before + IF(_rows > {size}, pmod(_lot, _rows), 0)"
+    rate = (_SAMPLES_PER_FILE * files + _FURTHER_SAMPLES) / max(row_count, 1)
+    ranges = 1
+    for level, name in enumerate(by, start=1):
+        parts = int((files // ranges + 0.5) ** (1 / (len(by) - level + 1)))
+        if parts > 1:
+            cuts = _cuts(placed.where(f"{_lot(0)} < {rate}D"), name, parts, split_ties)
+            ranges *= parts
+            placed = _assign_ranges(placed, _key(quoted(name), _lot(level)), cuts, ranges)
+    partitioned = placed.repartitionById(ranges, F.col("_range"))
+    return partitioned.drop("_row", "_range").sortWithinPartitions(*map(quoted, by))
+
+
+def _lot(draw: int) -> str:
+    """SQL for a number from 0 up to 1 that is fixed for a row, and independent between draws."""
+    return f"pmod(xxhash64(_row, {draw}), {2**52}) / {2**52}"
+
+
+def _key(value: str, lot: str) -> str:
+    """SQL for a place in the order. Lot 0 lies before all rows of a value, and lot 1 after."""
+    return f"struct(_range AS parent, {value} AS value, double({lot}) AS lot)"
+
+
+def _cuts(sample: DataFrame, name: str, parts: int, split_ties: bool) -> DataFrame:
+    """One row with the ascending keys at which each range of the sample has its ``parts`` start."""
+    in_range = "PARTITION BY _range"
+    depth = f"(part * total / {parts} - before) / count"
+    lot = f"IF({split_ties} AND count * {parts} > total, {depth}, round({depth}))"
     return (
-        rows.withColumn("_lot", F.xxhash64("_metadata.file_size", "_metadata.row_index"))
-        .join(hours.as_lookup(), hour == F.col("_hour"))
-        .repartitionById(ranges, F.expr(f"int(({place}) DIV {size})"))
-        .drop("_lot", *hours.frame.columns)
-        .sortWithinPartitions(by)
+        sample.groupBy("_range", F.col(quoted(name)).alias("value"))
+        .count()
+        .selectExpr(
+            "*",
+            f"sum(count) OVER ({in_range} ORDER BY value) - count AS before",
+            f"sum(count) OVER ({in_range}) AS total",
+        )
+        .selectExpr(
+            "*",
+            f"ceil(before * {parts} / total) AS first_part",
+            f"ceil((before + count) * {parts} / total) - 1 AS last_part",
+        )
+        .where("first_part <= last_part")
+        .selectExpr("*", "explode(sequence(first_part, last_part)) AS part")
+        .selectExpr(f"sort_array(collect_list({_key('value', lot)}))")
     )
 
 
-def cluster_into(rows: DataFrame, by: str, max_files: int) -> DataFrame:
-    """At most ``max_files`` sorted, disjoint ranges of the time ``by``, as even as ties allow.
-
-    Spark's range partitioning adds a much-repeated value to a range that is nearly full. Here
-    the cuts come from a quantile sketch, and such a value gets a range to itself. That matters
-    only where files are few; many are left to Spark.
-    """
-    if max_files > _MOST_EXACT_FILES:
-        return rows.repartitionByRange(max_files, by).sortWithinPartitions(by)
-    instant, steps = f"unix_micros({quoted(by)})", max_files * _QUANTILES_PER_FILE
-    shares = ", ".join(f"{(step + 0.5) / steps}D" for step in range(steps))
-    sketch = rows.selectExpr(f"percentile_approx({instant}, array({shares}), {2 * steps})")
-    cuts = _even_cuts(sketch.first()[0] or [], max_files)
-    ranges = rows.repartitionById(len(cuts) + 1, F.expr(_range_of(instant, cuts)))
-    return ranges.sortWithinPartitions(by)
-
-
-def _even_cuts(quantiles: Sequence[int], max_ranges: int) -> list[int]:
-    """The starts of all ranges but the first, for the least range size that needs no more."""
-    weights = sorted(Counter(quantiles).items())
-
-    def cuts_for(capacity: int) -> list[int]:
-        cuts, load, previous = [], 0, (0, 0)
-        for value, weight in weights:
-            if load and load + weight > capacity:
-                # Rows between two quantiles go with the lighter one.
-                cuts.append(previous[0] + 1 if previous[1] > weight else value)
-                load = 0
-            load, previous = load + weight, (value, weight)
-        return cuts
-
-    capacities = range(len(quantiles) + 1)
-    return cuts_for(bisect_left(capacities, True, key=lambda c: len(cuts_for(c)) < max_ranges))
-
-
-def _range_of(value: str, cuts: Sequence[int], first: int = 0) -> str:
-    """SQL that finds the range of ``value`` by binary search. Nulls go to the first."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    upper = _range_of(value, cuts[middle + 1 :], first + middle + 1)
-    return f"IF({value} >= {cuts[middle]}, {upper}, {_range_of(value, cuts[:middle], first)})"
+def _assign_ranges(rows: DataFrame, key: str, cuts: DataFrame, ranges: int) -> DataFrame:
+    """Set ``_range`` to the number of the last cut at or before ``key``, by binary search."""
+    rows = rows.withColumns({"_key": F.expr(key), "_cuts": cuts.scalar(), "_range": F.lit(0)})
+    for power in reversed(range((ranges - 1).bit_length())):
+        ahead = f"_range + {2**power}"
+        advanced = F.expr(f"IF(get(_cuts, {ahead}) <= _key, {ahead}, _range)")
+        rows = rows.withColumn("_range", advanced)
+    return rows.drop("_key", "_cuts")

@@ -5,13 +5,16 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from meterline import schema
 from meterline.analytics import profiling
+from meterline.analytics.zones import BOTH_ENDS
+from meterline.functions.trips import finite
 from meterline.ingest import feed, years
+from meterline.operators.clustering import files_for
 from meterline.plans.sql_terms import number
 from meterline.sources import files, tables, views
-from meterline.sources.dataset import load, load_trips
+from meterline.sources.dataset import load, load_trips, table_path
 from meterline.workspace import scratch_folder, shared_root
 
-_ROWS_PER_FRAGMENT = 1_000_000
+_ROWS_PER_LARGE_FILE = 5_000_000
 
 
 def _store(rows: DataFrame) -> str:
@@ -38,16 +41,30 @@ REPLACE_TRIP_TABLE_SQL = " UNION ALL ".join(
 
 
 def cluster_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time range of each file, after scattered trips were compacted into at most 8 files.
+    """The time range of each file, after scattered trips were compacted to a quarter of the files.
 
     The ranges don't overlap, which is what lets a period filter leave files unopened.
     """
     trips = load_trips(spark, data_dir)
-    fragments = max(32, trips.count() // _ROWS_PER_FRAGMENT)
-    fragmented = _store(trips.repartition(fragments, "pickup_datetime", "_metadata.row_index"))
+    file_count = 2 * max(4, files_for(trips.count(), _ROWS_PER_LARGE_FILE))
+    fragmented = _store(trips.repartition(4 * file_count))
     compacted = f"{fragmented}-compacted"
-    feed.compact_table(spark, fragmented, compacted, max_files=8)
-    return profiling.file_pickup_ranges(tables.read_table(spark, compacted, schema.TRIPS))
+    feed.compact_table(spark, fragmented, compacted, max_files=file_count, split_ties=False)
+    stored = tables.read_table(spark, compacted, schema.TRIPS)
+    return profiling.file_ranges(stored, {("first_pickup", "last_pickup"): "pickup_datetime"})
+
+
+def cluster_trips_by_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone ranges of each file, after the trips were laid out by both their zones at once.
+
+    A filter on either the pickup or the dropoff zone can then leave most files unopened.
+    """
+    file_count = max(64, files_for(load_trips(spark, data_dir).count(), _ROWS_PER_LARGE_FILE))
+    source = table_path(data_dir, "curated_trips")
+    target = f"{scratch_folder(spark, 'zones')}/trips"
+    feed.compact_table(spark, source, target, by=schema.ROUTE, max_files=file_count)
+    ends = {(f"min_{end}_id", f"max_{end}_id"): finite(f"{end}_location_id") for end in BOTH_ENDS}
+    return profiling.file_ranges(tables.read_table(spark, target, schema.TRIPS), ends)
 
 
 def trip_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
