@@ -1,4 +1,4 @@
-"""The publisher's monthly files, in which every trip field is text."""
+"""The publisher's monthly files, in which every trip field is usually text."""
 
 import logging
 from collections.abc import Iterable, Sequence
@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import schema
+from meterline.ingest.layouts import LAYOUTS, Layouts, read_trip_files
 from meterline.operators.conform import conform
 from meterline.sources import files
-from meterline.sources.tables import read_paths, write_split
+from meterline.sources.tables import write_split
 from meterline.workspace import snapshot
 
 log = logging.getLogger(__name__)
@@ -52,17 +53,19 @@ def read_monthly_files(
     years: Iterable[int],
     months: Iterable[int] = ALL_MONTHS,
     prefix: str = FILE_PREFIX,
+    layouts: Layouts = LAYOUTS,
 ) -> DataFrame:
     """The monthly files of a period as one table of ``file_month`` and the curated columns.
 
-    Only those files are opened. Each may be a single file or a folder of parts. A month that
-    has not been published is logged and skipped.
+    Only those files are opened. Each may be a single file or a folder of parts, typed or text, in
+    any of the ``layouts``; one that lacks a column is an error. A month that has not been
+    published is logged and skipped.
     """
     names = {f"{prefix}{year:04d}-{month:02d}.parquet" for year, month in product(years, months)}
     published = {name for name in names if files.exists(spark, f"{folder}/{name}")}
     if missing := sorted(names - published):
         log.warning("Missing from %s: %s", folder, ", ".join(missing))
     paths = [f"{folder}/{name}" for name in sorted(published)]
-    month = r"regexp_extract(_metadata.file_path, r'(\d{4}-\d\d)\.parquet(?:/[^/]*)?\z')"
-    rows = read_paths(spark, paths, schema.MONTHLY_FILE).selectExpr(f"{month} AS file_month", "*")
-    return with_curated_types(rows, keep=["file_month"])
+    month = r"regexp_extract(file_path, r'(\d{4}-\d\d)\.parquet(?:/[^/]*)?\z')"
+    rows = read_trip_files(spark, paths, layouts)
+    return rows.selectExpr(f"{month} AS file_month", *schema.TRIP_COLUMNS)

@@ -23,8 +23,7 @@ def load_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.read_monthly_files(spark, folder, years=(2018, 2019))
 
 
-LOAD_MONTHLY_FILES_SQL = f"""
-SELECT file_month,
+CURATED_COLUMNS = f"""
        vendor_name AS vendor_id,
        {time("tpep_pickup_datetime")} AS pickup_datetime,
        {time("tpep_dropoff_datetime")} AS dropoff_datetime,
@@ -40,7 +39,10 @@ SELECT file_month,
        {number("tip_amount")} AS tip_amount,
        {number("tolls_amount")} AS tolls_amount,
        {number("total_amount")} AS total_amount,
-       payment_type
+       payment_type"""
+
+LOAD_MONTHLY_FILES_SQL = f"""
+SELECT file_month, {CURATED_COLUMNS}
 FROM ({_LATEST_DELIVERIES})
 WHERE regexp_full_match(file_month, '201[89]-(0[1-9]|1[0-2])')
 """
