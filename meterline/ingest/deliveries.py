@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,9 @@ class DeliveryTable:
     """A trip table under ``root`` that holds the latest delivery of every month.
 
     Trips lie in one partition per month. A delivery enters the ledger only after its month has
-    been replaced, so after a stop at any point it is enough to offer the same deliveries again.
-    One job at a time may write.
+    been replaced. A stop in between leaves the ledger behind the trips, so a month's own rows have
+    the last word before it is replaced, and the ledger is brought up to date from them. One job
+    at a time may write.
     """
 
     spark: SparkSession
@@ -38,12 +39,14 @@ class DeliveryTable:
 
         Deliveries that are stored already, or older than the stored one, change nothing.
         """
-        applied = self.ledger().toDF("applied_month", "applied_at")
-        outdated = F.expr("file_month = applied_month AND delivered_at <= applied_at")
-        due = snapshot(newest_deliveries(deliveries).join(applied, outdated, "left_anti"))
+        unrecorded = snapshot(_newer_than(newest_deliveries(deliveries), self.ledger()))
+        if not unrecorded.rows:
+            return 0
+        stored = snapshot(self._stored_deliveries(unrecorded.frame)).frame
+        due = snapshot(_newer_than(unrecorded.frame, stored))
         if due.rows:
             self._replace(deliveries.join(due.as_lookup(), list(schema.DELIVERY), "left_semi"))
-            self._record(due.frame)
+        self._record(_newer_than(stored, self.ledger()).union(due.frame))
         return due.rows
 
     def month_totals(self) -> DataFrame:
@@ -58,13 +61,17 @@ class DeliveryTable:
             )
         )
 
+    def _stored_deliveries(self, months: DataFrame) -> DataFrame:
+        """The delivery that each of a few ``months`` holds. Only their partitions are opened."""
+        folders = [name for (name,) in months.select(_month_folder()).collect()]
+        paths = (f"{self.root}/trips/month_folder={name}" for name in folders)
+        present = [path for path in paths if files.exists(self.spark, path)]
+        return newest_deliveries(read_paths(self.spark, present, schema.DELIVERY_LEDGER))
+
     def _replace(self, rows: DataFrame) -> None:
-        # Text that is no month may not be a safe folder name either.
-        month = F.col("file_month")
-        folder = F.when(names_a_month(), month).otherwise(F.sha2(month, 256))
         (
             with_curated_types(rows)
-            .withColumn("month_folder", folder)
+            .withColumn("month_folder", _month_folder())
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self.root}/trips", "overwrite", partitionBy="month_folder")
         )
@@ -78,6 +85,16 @@ class DeliveryTable:
         return read_paths(self.spark, paths, columns).select(*columns.fieldNames())
 
 
+def _month_folder() -> Column:
+    """Text that is no month may not be a safe folder name either, and is hashed."""
+    return F.when(names_a_month(), F.col("file_month")).otherwise(F.sha2("file_month", 256))
+
+
+def _newer_than(deliveries: DataFrame, known: DataFrame) -> DataFrame:
+    outdated = F.expr("file_month = known_month AND delivered_at <= known_at")
+    return deliveries.join(known.toDF("known_month", "known_at"), outdated, "left_anti")
+
+
 def changes_between_deliveries(deliveries: DataFrame) -> DataFrame:
     """The records that a re-sent file has more or fewer copies of than the delivery before it.
 

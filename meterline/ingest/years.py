@@ -46,13 +46,17 @@ def _stored_tables(spark: SparkSession, root: str, years: set[int]) -> dict[int,
 
 
 def read_years(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
-    """The tables of ``years`` as one, led by ``table_year``. Other years are not even listed."""
+    """The tables of ``years`` as one. Other years are not even listed.
+
+    The leading ``table_year`` comes from the folder, so it shows where a row was misfiled.
+    """
     wanted = set(years)
     stored = _stored_tables(spark, root, wanted)
     if missing := sorted(wanted - stored.keys()):
         log.info("No table under %s for the years %s", root, missing)
     trips = read_paths(spark, list(stored.values()), schema.TRIPS)
-    return trips.selectExpr("year(pickup_datetime) AS table_year", "*")
+    folder = "element_at(split(_metadata.file_path, '/'), -2)"
+    return trips.selectExpr(f"int({folder}) AS table_year", "*")
 
 
 def year_totals(yearly_trips: DataFrame) -> DataFrame:
