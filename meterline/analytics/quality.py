@@ -8,7 +8,7 @@ from meterline.analytics.zones import BOTH_ENDS, trip_zone_id
 from meterline.functions.trips import is_finite, month_of, on_route
 from meterline.operators.quantiles import lower_medians
 from meterline.schema import ROUTE, TRIP_COLUMNS
-from meterline.workspace import MAX_BROADCAST_ROWS, as_lookup, snapshot
+from meterline.workspace import as_lookup
 
 _FAULTS = {
     "missing_values": " OR ".join(f"{column} IS NULL" for column in TRIP_COLUMNS),
@@ -47,12 +47,8 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """Set refunds against the charges with the same vendor, times, zones and amount.
 
     A charge can be reversed only once, so counting both kinds per key is all the pairing needed.
-    While refunds are few, only the trips that share a pickup time with one are shuffled.
+    That is one scan and one aggregation, in which a much-repeated key collapses in every task.
     """
-    refunded = trips.where("total_amount < 0").selectExpr("pickup_datetime AS refunded")
-    times = snapshot(refunded.distinct())
-    if times.rows <= MAX_BROADCAST_ROWS:
-        trips = trips.join(times.as_lookup(), F.expr("pickup_datetime <=> refunded"), "left_semi")
     return (
         trips.where(is_finite("total_amount"))
         .where("total_amount <> 0")
