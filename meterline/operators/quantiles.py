@@ -75,7 +75,6 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Snapshot:
     ones, until it holds one value. Amounts in cents are usually settled by the first count.
     """
     number = quoted(value)
-    first_band = f"floor(signum({number}) * log1p(abs({number})) * {_BANDS})"
     finer_band = f"floor(({number} - median) / (_high - median) * {_BANDS})"
     in_order = Window.partitionBy(*keys).orderBy("_band")
     unsettled = F.expr("count_if(median < _high)")
@@ -93,7 +92,7 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Snapshot:
         return in_band.where("_rank >= 0 AND _rank < _rows").drop("_band", "_rows")
 
     bands = (
-        count_bands(rows, first_band)
+        count_bands(rows, _band_of(number))
         .withColumn("count", F.sum("_rows").over(Window.partitionBy(*keys)))
         .withColumn("_rank", F.expr("(count - 1) DIV 2"))
     )
@@ -108,6 +107,26 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Snapshot:
     return Snapshot(state.frame.select(*keys, "count", "median"), state.rows, {})
 
 
+def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``rank``, from 1, of each distinct finite ``value`` per non-null ``keys``.
+
+    Equal values share the mean of their ranks. Values are ranked within narrow bands, and the
+    bands by their totals, so a group is never sorted in one task.
+    """
+    counts = rows.groupBy(*keys, value).count().withColumn("_band", F.expr(_band_of(quoted(value))))
+    below = F.sum("count").over(Window.partitionBy(*keys).orderBy("_band")) - F.col("count")
+    bands = counts.groupBy(*keys, "_band").agg(F.sum("count").alias("count"))
+    in_band = F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    rank = F.col("_below") + in_band - (F.col("count") - 1) / 2
+    ranked = counts.join(bands.select(*keys, "_band", below.alias("_below")), [*keys, "_band"])
+    return ranked.select(*keys, value, rank.alias("rank"))
+
+
+def _band_of(number: str) -> str:
+    """SQL for a narrow band that grows with a finite number, and is wider further from 0."""
+    return f"floor(signum({number}) * log1p(abs({number})) * {_BANDS})"
+
+
 def with_quantile_classes(rows: DataFrame, count: str, classes: int = 5) -> DataFrame:
     """Add the colour class of a map legend that gives each class about as many rows.
 

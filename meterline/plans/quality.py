@@ -1,11 +1,15 @@
 """Queries that audit the trip table."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.analytics import quality
-from meterline.plans.sql_terms import ON_ROUTE, PICKUP_MONTH
+from meterline.analytics import correlations, quality
+from meterline.ingest import cleaning
+from meterline.plans.sql_terms import ON_ROUTE, PICKUP_MONTH, SECONDS
 from meterline.schema import TRIP_COLUMNS
-from meterline.sources.dataset import load, load_trips
+from meterline.sources.dataset import load, load_trips, table_path
+from meterline.workspace import scratch_folder
 
 
 def trip_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,76 @@ FROM curated_trips WHERE {ON_ROUTE} AND isfinite(fare_amount) AND fare_amount >
 WINDOW route AS (PARTITION BY pickup_location_id, dropoff_location_id)
 QUALIFY route_trips >= 20 AND fare_amount > 3 * route_median_fare
 """
+
+
+def build_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the trips that a cleaned table keeps and those set aside, by reason.
+
+    The counts add up to the rows of the source, so nothing is lost without a trace.
+    """
+    folder = scratch_folder(spark, "cleaning")
+    outputs = f"{folder}/trips", f"{folder}/quarantine"
+    cleaning.clean_table(spark, table_path(data_dir, "curated_trips"), *outputs)
+    return cleaning.verdict_totals(spark, *outputs)
+
+
+BUILD_CLEAN_TRIPS_SQL = f"""
+WITH faulted AS (
+    SELECT *, CASE
+        WHEN row_number() OVER (PARTITION BY {", ".join(TRIP_COLUMNS)}) > 1 THEN 'repeat'
+        WHEN isfinite(total_amount) AND total_amount < 0 THEN 'refund'
+        WHEN (isfinite(tip_amount) AND tip_amount >= 0 AND isfinite(total_amount)) IS NOT TRUE
+            THEN 'bad_amount'
+        WHEN dropoff_datetime IS NULL OR dropoff_datetime <= pickup_datetime THEN 'bad_duration'
+        WHEN passenger_count IS NULL OR passenger_count >= 15 THEN 'bad_passengers'
+        WHEN ({ON_ROUTE}) IS NOT TRUE THEN 'unknown_zone' END AS fault,
+        (vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+         abs(total_amount)) AS bill
+    FROM curated_trips
+),
+judged AS (
+    SELECT *, coalesce(fault, IF(
+        row_number() OVER (PARTITION BY bill, fault)
+            <= count(*) FILTER (fault = 'refund') OVER (PARTITION BY bill),
+        'reversed', 'kept')) AS verdict
+    FROM faulted
+)
+SELECT {PICKUP_MONTH} AS month, verdict, count(*) AS row_count,
+       sum(total_amount) FILTER (isfinite(total_amount)) AS total_sum
+FROM judged GROUP BY ALL
+"""
+
+
+def trip_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How duration, distance, passengers and amounts move together, by value and by rank.
+
+    A few meter faults can swamp the linear correlation; the rank correlation shows what they hide.
+    """
+    return correlations.trip_correlations(load_trips(spark, data_dir))
+
+
+def _correlation_sql(one: str, other: str) -> str:
+    def unless_constant(suffix: str) -> str:
+        varies = f"min({one}) < max({one}) AND min({other}) < max({other})"
+        return f"IF({varies}, corr({one}_{suffix}, {other}_{suffix}), NULL)"
+
+    return f"""
+    SELECT '{one}' AS measure_a, '{other}' AS measure_b, count(*) AS trip_count,
+           {unless_constant("scaled")} AS pearson, {unless_constant("rank")} AS spearman
+    FROM ranked"""
+
+
+_SCALED_AND_RANKED = ", ".join(
+    f"""{name}, {name} / greatest(max(abs({name})) OVER (), 1) AS {name}_scaled,
+        rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2
+        AS {name}_rank"""
+    for name in correlations.MEASURES
+)
+
+TRIP_CORRELATIONS_SQL = f"""
+WITH ranked AS MATERIALIZED (
+    SELECT {_SCALED_AND_RANKED} FROM (SELECT *, {SECONDS} AS duration FROM curated_trips)
+    WHERE {" AND ".join(f"isfinite({name}::DOUBLE)" for name in correlations.MEASURES)}
+)
+{" UNION ALL ".join(_correlation_sql(*pair) for pair in combinations(correlations.MEASURES, 2))}
+"""

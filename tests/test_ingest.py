@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline import schema
-from meterline.analytics.profiling import file_pickup_ranges
-from meterline.ingest import feed, monthly, years
+from meterline.analytics.profiling import file_ranges
+from meterline.ingest import cleaning, feed, layouts, monthly, years
 from meterline.ingest.deliveries import DeliveryTable
 from meterline.ingest.validation import ValidatedDeliveries
-from meterline.operators.clustering import cluster_by_size
+from meterline.operators.clustering import cluster
 from meterline.operators.conform import MissingColumnsError
 from meterline.sources.dataset import load, table_path
 from meterline.sources.tables import read_table, write_table
-from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, trips
+from tests.support import ORDINARY_TRIP, arrow_table, assert_same_rows, at, frame, rows_of, trips
 
 
 def feed_at(spark, *pickups):
@@ -72,18 +72,23 @@ def test_a_stuck_clock_is_spread_over_several_files(spark, tmp_path, is_stuck, p
     numbers = spark.range(0, 12_000, numPartitions=parts)
     times = numbers.selectExpr(f"timestamp_seconds(60 * IF({is_stuck}, 5000, id)) AS time")
     write_table(times, str(tmp_path))
-    ranges = cluster_by_size(read_table(spark, str(tmp_path)), "time", rows_per_file=1000)
+    ranges = cluster(read_table(spark, str(tmp_path)), ["time"], files=12, row_count=12_000)
     sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 12_000 and max(sizes) <= 2000
 
 
-def test_ordinary_times_fall_into_even_disjoint_ranges_and_nulls_are_kept(spark, tmp_path):
-    scrambled = "timestamp_seconds(IF(id < 5, NULL, 60 * (id * 7919 % 12000 - 6000))) AS time"
-    write_table(spark.range(12_000).selectExpr(scrambled), str(tmp_path))
-    ranges = cluster_by_size(read_table(spark, str(tmp_path)), "time", rows_per_file=1000)
-    spans = ranges.groupBy(F.spark_partition_id()).agg(F.min("time"), F.max("time"), F.count("*"))
+@pytest.mark.parametrize(
+    ("key", "files"),
+    [("timestamp_seconds(60 * n)", 12), ("timestamp_seconds(n DIV 2)", 12), ("string(n)", 300)],
+    ids=["hours within a file", "every hour exceeds a file", "text in many files"],
+)
+def test_values_fall_into_even_disjoint_ranges_and_nulls_are_kept(spark, tmp_path, key, files):
+    scrambled = spark.range(12_000).selectExpr("IF(id < 5, NULL, id * 7919 % 12000 - 6000) AS n")
+    write_table(scrambled.selectExpr(f"{key} AS key"), str(tmp_path))
+    ranges = cluster(read_table(spark, str(tmp_path)), ["key"], files, row_count=12_000)
+    spans = ranges.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"), F.count("*"))
     _, firsts, lasts, sizes = zip(*sorted(rows_of(spans)))
-    assert sum(sizes) == 12_000 and sizes == pytest.approx([1000] * 12, abs=70)
+    assert sum(sizes) == 12_000 and sizes == pytest.approx([12_000 / files] * files, abs=5)
     assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
@@ -94,9 +99,9 @@ def test_compaction_keeps_the_rows_and_isolates_a_much_repeated_time(spark, tmp_
     rows = trips(spark, *({"pickup_datetime": time} for time in times))
     source, target = f"{tmp_path}/source", f"{tmp_path}/target"
     write_table(rows, source)
-    feed.compact_table(spark, source, target, max_files=8)
+    feed.compact_table(spark, source, target, max_files=8, split_ties=False)
     assert_same_rows(read_table(spark, target), rows_of(read_table(spark, source)))
-    ranges = rows_of(file_pickup_ranges(read_table(spark, target)))
+    ranges = rows_of(file_ranges(read_table(spark, target), {("from", "to"): "pickup_datetime"}))
     assert len(ranges) <= 8
     assert max(row[2] for row in ranges) <= max(len(minutes) / 4, minutes.count(90))
     with pytest.raises(ValueError, match="overlaps"):
@@ -112,7 +117,7 @@ def test_rebuilding_a_year_leaves_the_others_untouched(spark, tmp_path):
     write_table(feed_at(spark, "2012-02-02", "2012-02-02", "2013-03-03"), source)
     years.build_years(spark, source, str(root), [2012, 2014])
 
-    assert sorted(folder.name for folder in root.iterdir()) == ["2012", "2013", "2014"]
+    assert sorted(folder.name for folder in root.iterdir()) == ["2012", "2013", "2014", "_replaced"]
     assert file_states(root / "2013") == untouched
     stored = years.read_years(spark, str(root), range(2011, 2016))
     assert_same_rows(
@@ -121,6 +126,66 @@ def test_rebuilding_a_year_leaves_the_others_untouched(spark, tmp_path):
     )
 
 
+def test_a_misfiled_trip_shows_under_the_year_of_its_table(spark, tmp_path):
+    write_table(trips(spark, {"pickup_datetime": "2018-01-10"}), f"{tmp_path}/2015")
+    assert rows_of(years.read_years(spark, str(tmp_path), [2015]).select("table_year")) == [(2015,)]
+
+
+def test_files_of_a_zoneless_feed_outside_the_period_are_not_read_in_full(spark, tmp_path):
+    for year in (2017, 2018, 2020):
+        one_row = arrow_table([{"tpeppickupdatetime": f"{year}-06-01"}], schema.FEED)
+        pq.write_table(one_row, tmp_path / f"{year} 100% é+.parquet")
+    narrowed, count = feed.narrowed_to_period(read_table(spark, str(tmp_path)), "2018", "2019")
+    # Made up for the test: the other files are damaged now, and would fail if they were opened.
+    for year in (2017, 2020):
+        (tmp_path / f"{year} 100% é+.parquet").write_text("no parquet")
+    assert ([trip[1] for trip in rows_of(narrowed)], count) == ([at("2018-06-01")], 1)
+
+
+def test_monthly_files_may_be_typed_and_renamed_but_must_be_complete(spark, tmp_path):
+    typed = arrow_table([ORDINARY_TRIP], schema.TRIPS)
+    renamed = typed.select(typed.column_names[::-1]).rename_columns(layouts.LAYOUTS["typed"])
+    text = arrow_table([{"trip_distance": " 2.0"}], schema.MONTHLY_FILE)
+    partly_typed = text.drop_columns("trip_distance").append_column("TRIP_DISTANCE", [[2]])
+    tables = (typed, renamed, text, partly_typed, renamed.drop_columns("PULocationID"))
+    for month, table in enumerate(tables, start=1):
+        pq.write_table(table, tmp_path / f"trips [a]_2018-0{month}.parquet")
+
+    def read(*months: int):
+        return monthly.read_monthly_files(spark, str(tmp_path), [2018], months, "trips [a]_")
+
+    assert_same_rows(read(1, 2), [(month, *rows_of(typed)[0]) for month in ("2018-01", "2018-02")])
+    assert rows_of(read(3, 4).select("trip_distance")) == [(2.0,), (2.0,)]
+    with pytest.raises(MissingColumnsError, match="2018-05.parquet .* lacks: PULocationID"):
+        read(4, 5)
+
+
+def test_cleaning_accounts_for_every_row_and_a_second_pass_removes_none(spark, tmp_path):
+    verdicts = [
+        ("kept", {"vendor_id": "2"}),
+        ("repeat", {"vendor_id": "2"}),
+        ("reversed", {}),
+        ("kept", {"trip_distance": 3.0}),
+        ("refund", {"total_amount": -10.75}),
+        ("repeat", {"total_amount": -10.75}),
+        ("bad_amount", {"tip_amount": float("nan"), "passenger_count": 99}),
+        ("bad_duration", {"dropoff_datetime": ORDINARY_TRIP["pickup_datetime"]}),
+        ("bad_passengers", {"passenger_count": 15}),
+        ("unknown_zone", {"dropoff_location_id": None}),
+    ]
+    rows = trips(spark, *(changes for _, changes in verdicts))
+    source, clean, again, aside = (f"{tmp_path}/{name}" for name in "abcd")
+    write_table(rows, source)
+    cleaning.clean_table(spark, source, clean, aside)
+    stored = read_table(spark, clean).selectExpr("*", "'kept'").union(read_table(spark, aside))
+    assert_same_rows(stored, [(*row, why) for row, (why, _) in zip(rows_of(rows), verdicts)])
+
+    cleaning.clean_table(spark, clean, again, aside)
+    assert [row[1:] for row in rows_of(cleaning.verdict_totals(spark, again, aside))] == [
+        ("kept", 2, 21.5)
+    ]
+
+
 def test_only_the_monthly_files_of_the_period_are_opened(spark, tmp_path):
     one_row = arrow_table([{"passenger_count": "2.5"}], schema.MONTHLY_FILE)
     pq.write_table(one_row, tmp_path / "cabs_2018-02.parquet")
@@ -153,7 +218,8 @@ def test_a_delivery_replaces_only_its_month_and_only_if_it_is_newer(spark, tmp_p
     assert_same_rows(table.month_totals(), FINAL_TOTALS)
 
 
-def test_a_stop_before_the_ledger_is_written_heals_on_the_next_run(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("january", [JANUARY_AGAIN, JANUARY], ids=["same file", "older file"])
+def test_a_stop_before_the_ledger_is_written_is_healed(spark, tmp_path, monkeypatch, january):
     table = DeliveryTable(spark, str(tmp_path))
     offered = frame(spark, schema.DELIVERIES, JANUARY + JANUARY_AGAIN + FEBRUARY)
 
@@ -163,8 +229,9 @@ def test_a_stop_before_the_ledger_is_written_heals_on_the_next_run(spark, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DeliveryTable, "_record", stop)
         table.apply(offered)
-    assert table.apply(offered) == 2
+    assert table.apply(frame(spark, schema.DELIVERIES, january + FEBRUARY)) == 0
     assert_same_rows(table.month_totals(), FINAL_TOTALS)
+    assert_same_rows(table.ledger(), [totals[:2] for totals in FINAL_TOTALS])
 
 
 def test_validation_types_good_rows_and_quarantines_the_rest_unchanged(spark, tmp_path):
