@@ -1,98 +1,147 @@
 """Scoring trips by how unlike their peers they are, to tell auditors where to look first.
 
 Each signal is compared with the median and interquartile range of comparable trips. Unlike a
-mean and deviation, those are not dragged along by the very trips that the audit is after.
+mean and deviation, those are not dragged along by the very trips that the audit is after. A small
+group of peers borrows from a wider one, so a rare route or rate code is no place to hide.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from meterline.functions.trips import duration_seconds, finite, month_of, traffic_hour
-from meterline.operators.quantiles import exact_percentiles
+from meterline.operators.quantiles import histogram_percentiles
+from meterline.schema import ROUTE, TRIPS
 from meterline.workspace import Snapshot, snapshot
 
 
 class _Signal(NamedTuple):
     value: str
-    peers: str
+    peers: tuple[str, ...]
     least_spread: float
 
 
+# Each further column of ``peers`` narrows the group, starting from the whole city.
 # asinh compares by ratio, as a logarithm does, but also takes zero and negative values.
 _SIGNALS = {
     "distance_for_route": _Signal(
         value="asinh(trip_distance)",
-        peers="pickup_location_id, pickup_location_id IS NULL, dropoff_location_id",
+        peers=ROUTE,
         least_spread=0.15,
     ),
     "time_for_distance": _Signal(
         value="asinh(_seconds / 60) - asinh(4 * trip_distance)",
-        peers="_hour",
+        peers=("_hour",),
         least_spread=0.15,
     ),
     "fare_for_ride": _Signal(
         value="asinh(4 * fare_amount / (3 + 2 * abs(trip_distance)))",
-        peers="rate_code_id",
+        peers=("rate_code_id",),
         least_spread=0.1,
     ),
     "tip_for_fare": _Signal(
         value="asinh(5 * tip_amount / (1 + abs(fare_amount)))",
-        peers="payment_type",
+        peers=("payment_type",),
         least_spread=0.25,
     ),
     "unexplained_charge": _Signal(
         value="asinh(total_amount - fare_amount - extra - mta_tax - tip_amount - tolls_amount)",
-        peers="_month",
+        peers=("_month",),
         least_spread=0.75,
     ),
 }
-_PEER_GROUPS = {
-    name: f"xxhash64({number}, {signal.peers})"
-    for number, (name, signal) in enumerate(_SIGNALS.items())
-}
+_NUMBERS = [field.name for field in TRIPS if field.dataType == DoubleType()]
 _STEPS_PER_UNIT = 50
-_MIN_PEERS = 8
 _QUARTILE_RANGE_OF_NORMAL = 1.349
+# A group of this many trips relies as much on itself as on the next wider group.
+_SELF_RELIANT_PEERS = 8
+# The deviation of a number that no meter can have measured.
+_FAULT = 100
 
 
-def _peer_baselines(trips: DataFrame) -> Snapshot:
-    """The ``usual`` value and the ``spread`` of every signal in every large enough peer group."""
-    pairs = ", ".join(f"{_PEER_GROUPS[name]}, {signal.value}" for name, signal in _SIGNALS.items())
-    steps = trips.selectExpr(f"stack({len(_SIGNALS)}, {pairs}) AS (peers, value)").select(
-        "peers", F.rint(finite("value") * _STEPS_PER_UNIT).cast("int").alias("step")
+def _peer_groups(name: str) -> list[str]:
+    """SQL for the keys of a trip's groups of peers, from the whole city to the narrowest."""
+    keys = [f"{column}, {column} IS NULL" for column in _SIGNALS[name].peers]
+    number = str(list(_SIGNALS).index(name))
+    return [f"xxhash64({', '.join([number, *keys[:depth]])})" for depth in range(len(keys) + 1)]
+
+
+def _peer_quartiles(trips: DataFrame) -> DataFrame:
+    """The quartiles of every group of ``peers``, with its ``depth`` and next ``wider`` group.
+
+    Trips are counted in their narrowest groups only. The wider ones are rolled up from those.
+    """
+    groups = {name: _peer_groups(name) for name in _SIGNALS}
+    levels = [f"level_{depth}" for depth in range(max(map(len, groups.values())))]
+    stacked = ", ".join(
+        ", ".join([_SIGNALS[name].value, *keys, *["NULL"] * (len(levels) - len(keys))])
+        for name, keys in groups.items()
     )
-    quartiles = exact_percentiles(steps, ["peers"], "step", {"low": 25, "middle": 50, "high": 75})
-    return snapshot(
-        quartiles.where(f"count >= {_MIN_PEERS}").selectExpr(
+    histogram = (
+        trips.selectExpr(f"stack({len(groups)}, {stacked}) AS (value, {', '.join(levels)})")
+        .select(*levels, F.rint(finite("value") * _STEPS_PER_UNIT).cast("int").alias("step"))
+        .where("step IS NOT NULL")
+        .groupBy(*levels, "step")
+        .count()
+        .select("step", "count", F.array_compact(F.array(*levels)).alias("chain"))
+        .selectExpr("*", "posexplode(chain) AS (depth, peers)")
+        .groupBy("peers", "depth", F.expr("get(chain, depth - 1) AS wider"), "step")
+        .agg(F.expr("sum(count) AS count"))
+    )
+    quartiles = {"low": 25, "middle": 50, "high": 75}
+    return histogram_percentiles(histogram, ["peers", "depth", "wider"], "step", quartiles)
+
+
+def _peer_baselines(trips: DataFrame) -> Snapshot:
+    """The ``usual`` value and the ``spread`` of every group, drawn toward those of wider groups."""
+    own = snapshot(
+        _peer_quartiles(trips).selectExpr(
             "peers",
+            "depth",
+            "wider",
+            f"1 / (1 + pow({_SELF_RELIANT_PEERS} / count, 2)) AS reliance",
             f"middle / {_STEPS_PER_UNIT} AS usual",
-            f"(high - low) / {_STEPS_PER_UNIT * _QUARTILE_RANGE_OF_NORMAL}D AS spread",
+            f"greatest(high - low, 1) / {_STEPS_PER_UNIT * _QUARTILE_RANGE_OF_NORMAL}D AS spread",
         )
-    )
+    ).frame
+    levels = [own.where("depth = 0").select("peers", "usual", "spread")]
+    for _ in range(max(len(signal.peers) for signal in _SIGNALS.values())):
+        levels.append(
+            own.join(levels[-1].toDF("wider", "wider_usual", "wider_spread"), "wider").selectExpr(
+                "peers",
+                "reliance * usual + (1 - reliance) * wider_usual AS usual",
+                "pow(spread, reliance) * pow(wider_spread, 1 - reliance) AS spread",
+            )
+        )
+    return snapshot(reduce(DataFrame.union, levels))
 
 
 def with_anomaly_scores(trips: DataFrame) -> DataFrame:
     """Every trip with a signed deviation per signal, its ``anomaly_score`` and ``main_reason``.
 
-    A deviation counts robust standard deviations from the trip's peers. It is null if the trip
-    lacks a value or has too few peers. The score is the length of the vector of deviations:
-    about 2 for an ordinary trip, and worth a look from about 6. ``main_reason`` names the
-    largest deviation.
+    A deviation counts robust standard deviations from the trip's peers, and is null if the trip
+    lacks a value. ``impossible_number`` is 100 if a number is NaN, infinite or too large to
+    compute with, else 0. The score is the length of the vector of deviations: about 2 for an
+    ordinary trip, and worth a look from about 6. ``main_reason`` names the largest deviation.
     """
     rows = trips.withColumns({"_hour": traffic_hour(), "_month": month_of("pickup_datetime")})
     baselines = _peer_baselines(rows.withColumn("_seconds", duration_seconds())).as_lookup()
-    for name, group in _PEER_GROUPS.items():
+    for name in _SIGNALS:
         baseline = baselines.toDF(*(f"{name}_{column}" for column in baselines.columns))
-        rows = rows.join(baseline, F.expr(f"{name}_peers = {group}"), "left")
+        rows = rows.join(baseline, F.expr(f"{name}_peers = {_peer_groups(name)[-1]}"), "left")
     deviations = {
         name: F.expr(f"({value} - {name}_usual) / greatest({name}_spread, {least_spread}D)")
         for name, (value, _, least_spread) in _SIGNALS.items()
     }
-    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in _SIGNALS)
-    sizes = ", ".join(f"abs({name})" for name in _SIGNALS)
-    reasons = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in _SIGNALS)
+    # NaN sorts above all other numbers, and from 1e150 on, squares overflow.
+    largest_number = f"greatest({', '.join(f'abs({name})' for name in _NUMBERS)})"
+    deviations["impossible_number"] = F.expr(f"IF({largest_number} > 1e150, {_FAULT}D, 0D)")
+    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in deviations)
+    sizes = ", ".join(f"abs({name})" for name in deviations)
+    reasons = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in deviations)
     return (
         rows.withColumn("_seconds", duration_seconds())
         .withColumns(deviations)
@@ -102,6 +151,6 @@ def with_anomaly_scores(trips: DataFrame) -> DataFrame:
             *trips.columns,
             f"sqrt({squares}) AS anomaly_score",
             f"CASE _largest {reasons} END AS main_reason",
-            *_SIGNALS,
+            *deviations,
         )
     )

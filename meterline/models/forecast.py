@@ -1,7 +1,7 @@
-"""Daily pickups per zone, some weeks ahead.
+"""Daily pickups per zone, some weeks ahead: the zone's level x its weekly pattern x the season.
 
-Most zones are too quiet to show a trend of their own, so the forecast is made for the city and
-then shared out: city level x weekday x holiday x season, times the zone's share on such a day.
+No day is ever clipped or replaced. A flood of repeats on one day cannot move the forecast because
+weeks are combined by trimmed means, while a change that lasts for most of three weeks is followed.
 """
 
 from datetime import date, timedelta
@@ -9,18 +9,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.analytics.demand import SAME_WEEKDAY_LAST_YEAR, with_holiday_flag
+from meterline.analytics.demand import with_holiday_flag
 from meterline.functions.trips import is_known_zone, pickup_date
 from meterline.workspace import snapshot
 
 _ZONE = "pickup_location_id"
-_LEVEL_DAYS = 42
-_SHARE_HALF_LIFE_DAYS = 180
-_SPIKE_FACTOR = 3
-# A zone needs about this many pickups before its own weekly pattern outweighs the city's.
-_PATTERN_PRIOR_PICKUPS = 200
+# The whole city is modelled as one more zone, under an id that no known zone has.
+_CITY = "double('infinity')"
+_YEAR_WEEKS = 52
+_HISTORY_WEEKS = 2 * _YEAR_WEEKS
+_LEVEL_WEEKS = (3, 6, 13, 26, 52)
+_NOISE_DEVIATIONS = 3
+# A zone needs about this many pickups on a kind of day before its own pattern outweighs the city's.
+_PATTERN_PRIOR_PICKUPS = 30
 # Monday 0 to Sunday 6, and holidays as a kind of their own.
-_DAY_KIND, _DAY_KINDS = "IF(is_holiday, 7, weekday(date))", range(8)
+_DAY_KIND = "IF(is_holiday, 7, weekday(date))"
 
 
 def daily_zone_pickups(trips: DataFrame) -> DataFrame:
@@ -31,13 +34,22 @@ def daily_zone_pickups(trips: DataFrame) -> DataFrame:
 
 def forecast_pickups(history: DataFrame, holidays: DataFrame, start: date, days: int) -> DataFrame:
     """``forecast_pickups`` for ``days`` dates from ``start``, for each zone seen before then."""
-    origin = f"DATE '{start.isoformat()}'"
-    past = _without_spikes(history.where(f"date < {origin}"))
-    calendar = with_holiday_flag(_city_calendar(past, origin, days), holidays)
+    grid = snapshot(_zone_days(history, holidays, start, days)).frame
+    # A holiday lowers its own week's mean, which the second pass corrects for.
+    rough = grid.join(_patterns(grid.withColumn("pattern", F.lit(1))), ["zone", "kind"])
+    patterned = grid.join(snapshot(_patterns(rough)).frame, ["zone", "kind"])
+    weeks = (
+        patterned.where("weeks_ago >= 0")
+        .groupBy("zone", "weeks_ago")
+        .agg(F.expr("coalesce(try_divide(sum(pickups), sum(pattern)), 0) AS level"))
+    )
     return (
-        _zone_shares(with_holiday_flag(past, holidays), origin)
-        .join(_city_forecast(calendar, origin), "day_kind")
-        .selectExpr(_ZONE, "date", "coalesce(share * city_pickups, 0) AS forecast_pickups")
+        patterned.where(f"weeks_ago < 0 AND zone < {_CITY}")
+        .join(_levels(weeks), "zone")
+        .join(_seasons(weeks), "weeks_ago", "left")
+        .selectExpr(
+            f"zone AS {_ZONE}", "date", "level * pattern * coalesce(season, 1) AS forecast_pickups"
+        )
     )
 
 
@@ -52,84 +64,102 @@ def backtest(trips: DataFrame, holidays: DataFrame, days: int = 28) -> DataFrame
     )
 
 
-def _without_spikes(past: DataFrame) -> DataFrame:
-    """Level days far above a zone's other busy days, such as a meter's flood of repeats."""
-    busy_day = f"percentile_disc(0.95) WITHIN GROUP (ORDER BY pickups) OVER (PARTITION BY {_ZONE})"
-    return past.withColumn("busy_day", F.expr(busy_day)).selectExpr(
-        _ZONE, "date", f"IF(pickups > {_SPIKE_FACTOR} * busy_day, busy_day, pickups) AS pickups"
-    )
+def _trimmed_mean(values: str, one_in: int) -> str:
+    """SQL for the mean of an array without ``one_in`` so many values at each end. 0 if empty.
 
+    From three values on, at least the least and the greatest are left out.
+    """
+    cut = f"int((size({values}) + {one_in - 3}) DIV {one_in})"
+    kept = f"size({values}) - 2 * {cut}"
+    middle = f"slice(sort_array({values}), {cut} + 1, {kept})"
+    return f"aggregate({middle}, 0D, (total, value) -> total + value) / greatest({kept}, 1)"
 
-def _city_calendar(past: DataFrame, origin: str, days: int) -> DataFrame:
-    """One row per day with the city's ``actual`` pickups, which are null on the days to come."""
-    return (
-        past.groupBy(F.expr("date AS counted"))
-        .agg(F.expr("sum(pickups) AS total"))
-        .selectExpr("*", f"lead(counted, 1, {origin} + {days:d}) OVER (ORDER BY counted) AS next")
-        .selectExpr("*", "explode(sequence(counted, next - 1)) AS date")
-        .selectExpr("date", f"IF(date < {origin}, IF(date = counted, total, 0), NULL) AS actual")
+
+def _zone_days(history: DataFrame, holidays: DataFrame, start: date, days: int) -> DataFrame:
+    """A row for each zone and day, past and to come. ``weeks_ago`` is 0 just before ``start``."""
+    origin = f"DATE '{start.isoformat()}'"
+    counts = (
+        history.where(f"date < {origin}")
+        .selectExpr(f"explode(array({_ZONE}, {_CITY})) AS zone", "date", "pickups")
+        .groupBy("zone", "date")
+        .agg(F.expr("sum(pickups) AS pickups"))
+    )
+    first = f"greatest(min(first) OVER (), {origin} - {7 * _HISTORY_WEEKS})"
+    every_day = (
+        counts.groupBy("zone")
+        .agg(F.expr("min(date) AS first"))
+        .selectExpr("zone", f"{first} AS first")
+        .selectExpr("zone", f"explode(sequence(first, {origin} + {days - 1:d})) AS date")
+    )
+    return with_holiday_flag(every_day.join(counts, ["zone", "date"], "left"), holidays).selectExpr(
+        "zone",
+        "date",
+        f"floor((datediff({origin}, date) - 1) / 7) AS weeks_ago",
+        f"{_DAY_KIND} AS kind",
+        "coalesce(pickups, 0) AS pickups",
     )
 
 
-def _with_usual_pickups(calendar: DataFrame) -> DataFrame:
-    """Add ``usual``: the mean of that weekday, times what holidays have done to such means."""
-    weekday_mean = "avg(IF(is_holiday, NULL, actual)) OVER (PARTITION BY weekday(date))"
-    holiday_factor = "avg(IF(is_holiday, try_divide(actual, ordinary), NULL)) OVER ()"
+def _patterns(grid: DataFrame) -> DataFrame:
+    """Each zone's ``pattern``: its pickups on a ``kind`` of day over the level of that week."""
+    own, prior = _trimmed_mean("ratios", one_in=50), _PATTERN_PRIOR_PICKUPS
+    common = f"max(IF(zone = {_CITY} AND evidence > 0, own, NULL)) OVER (PARTITION BY kind)"
+    in_week = "OVER (PARTITION BY zone, weeks_ago)"
     return (
-        calendar.selectExpr("*", f"coalesce({weekday_mean}, avg(actual) OVER ()) AS ordinary")
-        .selectExpr("*", f"coalesce({holiday_factor}, 1) AS holiday_factor")
-        .selectExpr("*", "ordinary * IF(is_holiday, holiday_factor, 1) AS usual")
+        grid.selectExpr("*", f"try_divide(sum(pickups) {in_week}, sum(pattern) {in_week}) AS level")
+        .groupBy("zone", "kind")
+        .agg(
+            F.expr("collect_list(try_divide(pickups, level)) AS ratios"),
+            F.expr("coalesce(sum(level), 0) AS evidence"),
+        )
+        .selectExpr("zone", "kind", "evidence", f"{own} AS own")
+        .selectExpr("*", f"coalesce({common}, 1) AS common")
+        .selectExpr(
+            "zone", "kind", f"(evidence * own + {prior} * common) / (evidence + {prior}) AS pattern"
+        )
     )
 
 
-def _city_forecast(calendar: DataFrame, origin: str) -> DataFrame:
-    """``city_pickups`` on the days to come: the usual number at today's level and season.
+def _levels(weeks: DataFrame) -> DataFrame:
+    """Each zone's ``level``, from as many recent weeks as it has been steady for.
 
-    The level is actual over usual pickups in the preceding weeks. The season is how the level
-    moved a year ago, from the start of the forecast to the weeks around each date.
+    A longer span replaces a shorter one while the two differ by no more than the shorter one's
+    counting noise. So quiet zones are averaged over a year, and a real change is followed at once.
     """
-    recent = f"OVER (ORDER BY date ROWS BETWEEN {_LEVEL_DAYS} PRECEDING AND 1 PRECEDING)"
-    year, half_window = SAME_WEEKDAY_LAST_YEAR, _LEVEL_DAYS // 2
-
-    def at_origin(column: str) -> str:
-        return f"max(IF(date = {origin}, {column}, NULL)) OVER ()"
-
-    return (
-        _with_usual_pickups(calendar)
-        .selectExpr("*", f"try_divide(sum(actual) {recent}, sum(usual) {recent}) AS level")
-        .selectExpr(
-            "*",
-            f"lag(level, {year}) OVER (ORDER BY date) AS before_a_year_ago",
-            f"lag(level, {year - half_window}) OVER (ORDER BY date) AS around_a_year_ago",
-        )
-        .selectExpr(
-            "*",
-            f"coalesce({at_origin('level')}, 1) AS level_now",
-            f"try_divide(around_a_year_ago, {at_origin('before_a_year_ago')}) AS season",
-        )
-        .where(f"date >= {origin}")
-        # One earlier year is thin evidence for a season, so it may at most halve or double.
-        .selectExpr(
-            "date",
-            f"{_DAY_KIND} AS day_kind",
-            "usual * level_now * least(greatest(coalesce(season, 1), 0.5), 2) AS city_pickups",
-        )
+    spans = (
+        F.expr(f"collect_list(IF(weeks_ago < {span}, level, NULL)) AS over_{span}")
+        for span in _LEVEL_WEEKS
     )
+    means = (f"{_trimmed_mean(f'over_{span}', one_in=10)} AS over_{span}" for span in _LEVEL_WEEKS)
+    changes = " ".join(
+        f"""WHEN abs(over_{short} - over_{long})
+                 > {_NOISE_DEVIATIONS} * sqrt(greatest(over_{short}, over_{long}) / {7 * short})
+            THEN over_{before}"""
+        for before, long in zip(_LEVEL_WEEKS, _LEVEL_WEEKS[1:])
+        for short in _LEVEL_WEEKS
+        if short < long
+    )
+    level = f"CASE {changes} ELSE over_{_LEVEL_WEEKS[-1]} END AS level"
+    return weeks.groupBy("zone").agg(*spans).selectExpr("zone", *means).selectExpr("zone", level)
+
 
+def _seasons(weeks: DataFrame) -> DataFrame:
+    """The ``season`` of each week to come: how the city's level moved a year before.
 
-def _zone_shares(past: DataFrame, origin: str) -> DataFrame:
-    """Each zone's ``share`` of the city's pickups on every kind of day; recent days count more."""
-    weight = f"pickups * pow(0.5, datediff({origin}, date) / {_SHARE_HALF_LIFE_DAYS})"
-    per_kind = ", ".join(f"sum(IF(day_kind = {kind}, weight, 0))" for kind in _DAY_KINDS)
-    prior, on_such_days = _PATTERN_PRIOR_PICKUPS, "OVER (PARTITION BY day_kind)"
+    That move is trusted as far as the monthly moves of the past year repeated those a year before
+    them, so a change that happened once is not taken for a season.
+    """
+    in_time = "OVER (ORDER BY weeks_ago DESC)"
+    nearby = "OVER (ORDER BY weeks_ago DESC ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)"
+    squares = "sum(move * move + earlier_move * earlier_move) OVER ()"
+    agreement = f"try_divide(2 * sum(move * earlier_move) OVER (), {squares})"
+    at_start = f"max(IF(weeks_ago = {_YEAR_WEEKS + 1}, height, NULL)) OVER ()"
     return (
-        past.selectExpr(_ZONE, f"{_DAY_KIND} AS day_kind", f"{weight} AS weight")
-        .groupBy(_ZONE)
-        .agg(F.expr(f"array({per_kind}) AS pattern"), F.expr("sum(weight) AS size"))
-        .selectExpr(_ZONE, "size", "posexplode(pattern) AS (day_kind, own)")
-        .selectExpr("*", f"try_divide(sum(own) {on_such_days}, sum(size) {on_such_days}) AS common")
-        .selectExpr("*", f"size * (own + {prior} * common) / (size + {prior}) AS blended")
-        # A kind of day that the past doesn't show is shared out by the zones' sizes.
-        .withColumn("blended", F.expr("IF(common > 0, blended, size)"))
-        .selectExpr(_ZONE, "day_kind", f"try_divide(blended, sum(blended) {on_such_days}) AS share")
+        weeks.where(f"zone = {_CITY}")
+        .selectExpr("weeks_ago", f"collect_list(level) {nearby} AS levels")
+        .selectExpr("weeks_ago", f"log1p({_trimmed_mean('levels', one_in=10)}) AS height")
+        .selectExpr("*", f"height - lag(height, 4) {in_time} AS move")
+        .selectExpr("*", f"lag(move, {_YEAR_WEEKS}) {in_time} AS earlier_move")
+        .selectExpr("*", f"exp(greatest({agreement}, 0) * (height - {at_start})) AS season")
+        .selectExpr(f"weeks_ago - {_YEAR_WEEKS} AS weeks_ago", "season")
     )

@@ -13,6 +13,7 @@ from meterline.workspace import run_together, snapshot
 
 _ZONE = "pickup_location_id"
 _STARTS = 3
+_ITERATIONS = 1000
 
 
 def hourly_profiles(trips: DataFrame, min_pickups: int = 50) -> DataFrame:
@@ -52,14 +53,19 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
 
 
 def _best_kmeans(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """The tightest of several converged runs. A run that leaves a cluster empty doesn't count."""
-    seeds, complete, init_steps = count(seed), [], 2
+    """The tightest of several converged runs. One that leaves a cluster empty doesn't count."""
+    seeds, complete, init_steps, iterations = count(seed), [], 2, _ITERATIONS
     while not complete:
         runs = [
-            KMeans(k=k, seed=next(seeds), initSteps=init_steps, tol=1e-12, maxIter=1000)
+            KMeans(k=k, seed=next(seeds), initSteps=init_steps, tol=1e-12, maxIter=iterations)
             for _ in range(_STARTS)
         ]
         models = run_together(points.sparkSession, [partial(run.fit, points) for run in runs])
-        complete = [model for model in models if sum(map(bool, model.summary.clusterSizes)) == k]
-        init_steps += k
+        complete = [
+            model
+            for model in models
+            if model.summary.numIter < iterations
+            and sum(map(bool, model.summary.clusterSizes)) == k
+        ]
+        init_steps, iterations = init_steps + k, 2 * iterations
     return min(complete, key=lambda model: model.summary.trainingCost)

@@ -1,5 +1,6 @@
 """Models recover what was planted in made-up trips, and never see what they must predict."""
 
+import math
 import random
 from datetime import date, timedelta
 
@@ -76,6 +77,36 @@ def test_the_forecast_learns_weekdays_and_holidays_but_not_floods_or_the_future(
         assert forecast == pytest.approx(pickups(zone, day), rel=0.02)
 
 
+def four_weeks_without_holidays(spark, history: list[tuple], start: date) -> list[tuple]:
+    no_holidays = frame(spark, schema.HOLIDAYS, [])
+    found = rows_of(forecast_pickups(frame(spark, HISTORY, history), no_holidays, start, 28))
+    assert len(found) == 28 * len({zone for zone, _, _ in history})
+    return found
+
+
+def test_the_forecast_follows_a_lasting_change_but_does_not_repeat_an_old_one(spark):
+    start = date(2019, 9, 1)
+    demand = {
+        1.0: lambda ago: 400 if ago <= 21 else 100,
+        2.0: lambda ago: 3000 if ago <= 355 else 500,
+        3.0: lambda ago: 0 if ago <= 14 else 50,
+    }
+    days = [(zone, ago) for zone in demand for ago in range(1, 601) if demand[zone](ago)]
+    history = [(zone, start - timedelta(ago), demand[zone](ago)) for zone, ago in days]
+    for zone, _, forecast in four_weeks_without_holidays(spark, history, start):
+        assert forecast == pytest.approx(demand[zone](0), rel=0.03)
+
+
+def test_the_forecast_expects_a_season_that_came_twice(spark):
+    def pickups(day: int) -> float:
+        return 1000 * math.exp(math.sin(2 * math.pi * day / 364))
+
+    start = date(2019, 9, 1)
+    history = [(1.0, start + timedelta(day), round(pickups(day))) for day in range(-728, 0)]
+    for _, day, forecast in four_weeks_without_holidays(spark, history, start):
+        assert forecast == pytest.approx(pickups((day - start).days), rel=0.1)
+
+
 def test_a_single_day_of_history_is_carried_forward(spark):
     history = frame(spark, HISTORY, [(1.0, "2018-01-01", 6)])
     found = forecast_pickups(history, frame(spark, schema.HOLIDAYS, []), date(2018, 1, 2), 7)
@@ -108,3 +139,19 @@ def test_planted_meter_faults_get_the_highest_scores_and_the_right_reasons(spark
     suspects = scores[scores.anomaly_score > 6]
     assert sorted(suspects.vendor_id) == sorted(faults)
     assert list(suspects.main_reason) == list(suspects.vendor_id)
+
+
+def test_faults_cannot_hide_in_rare_groups_or_behind_infinity(spark):
+    draw, start = random.Random(4), "2018-01-10 08:00"
+    ordinary = [ride(start, draw.uniform(1.5, 2.5), draw.uniform(8, 12)) for _ in range(300)]
+    rare_but_sound = ride(start, 2, 10, rate_code_id="x", pickup_location_id=7.0)
+    faults = {
+        "fare_for_ride": ride(start, 2, 10, rate_code_id="x", fare_amount=5e3, total_amount=5002),
+        "distance_for_route": ride(start, 60, 300, pickup_location_id=8.0),
+        "impossible_number": ride(start, 2, 10, fare_amount=math.inf),
+    }
+    planted = [fault | {"vendor_id": reason} for reason, fault in faults.items()]
+    scores = pandas_of(with_anomaly_scores(trips(spark, *ordinary, rare_but_sound, *planted)))
+    suspects = scores[scores.anomaly_score > 6]
+    assert sorted(suspects.vendor_id) == sorted(faults) and suspects.anomaly_score.min() > 15
+    assert list(suspects.main_reason) == list(suspects.vendor_id)

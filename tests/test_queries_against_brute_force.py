@@ -53,6 +53,16 @@ def test_compacted_files_are_few_even_and_disjoint(spark, data_dir):
         assert rows <= total / 4 or first == last
 
 
+def test_a_filter_on_either_zone_skips_most_of_a_zone_clustered_table(spark, data_dir, sample_dir):
+    ranges, total = rows_of(storage.cluster_trips_by_zones(spark, data_dir)), trip_count(data_dir)
+    assert len(ranges) <= 64 and sum(row[4] for row in ranges) == total
+    assert all(row[4] <= -(-4 * total // 64) and row[5] == total for row in ranges)
+    for column, low in zip(schema.ROUTE, (0, 2)) if data_dir == sample_dir else ():
+        zones = select(data_dir, f"SELECT DISTINCT {column} FROM curated_trips WHERE {column} >= 0")
+        read = [sum(r[4] for r in ranges if r[low] <= zone <= r[low + 1]) for (zone,) in zones]
+        assert np.mean(read) < 0.2 * total
+
+
 def test_table_detail_is_true_of_the_stored_files(spark, data_dir):
     (detail,) = pandas_of(storage.trip_table_detail(spark, data_dir)).itertuples()
     stored = [file.stat() for file in Path(detail.location.removeprefix("file:")).glob("part-*")]
@@ -287,3 +297,6 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     width = len(schema.TRIP_COLUMNS)
     assert_same_rows([row[:width] for row in found], select(data_dir, "FROM curated_trips"))
     assert all(0 <= row[width] < np.inf for row in found)
+    distance = schema.TRIP_COLUMNS.index("trip_distance")
+    measured = [row for row in found if row[distance] is not None and abs(row[distance]) < 1e6]
+    assert all(row[width + 2] is not None for row in measured)
