@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from meterline.session import configure
 from meterline.sources import files
 
 ALL_PARTITIONS = ("*",)
+_VERSIONS_KEPT = 2
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -30,6 +31,7 @@ class BatchTable:
     path: str
     columns: str
     partition: str
+    _own_versions: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch has been written in full."""
@@ -44,6 +46,22 @@ class BatchTable:
         )
         files.make_folder(self.spark, f"{self.path}/_done/{batch_id}")
 
+    def write_versions(self, batch_id: int, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Store new versions of ``partitions``, and expire the older ones that this run wrote.
+
+        The version before the newest stays, for a reader that has already listed it. What an
+        earlier run wrote is never removed; see :meth:`superseded_folders`.
+        """
+        self.write(batch_id, rows)
+        for value in partitions:
+            folder = f"{self.path}/{self.partition}={value}/batch={batch_id}"
+            versions = self._own_versions.setdefault(value, [])
+            if len(versions) < _VERSIONS_KEPT:
+                versions.append(folder)
+            elif files.exists(self.spark, folder):
+                versions.append(folder)
+                files.remove_own_folder(self.spark, versions.pop(0))
+
     def all_rows(
         self, before: int | None = None, only: Sequence[str] = ALL_PARTITIONS
     ) -> DataFrame:

@@ -1,17 +1,26 @@
 """Streaming jobs that store the arriving rows themselves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterline import schema
 from meterline.functions.text import parse_time
+from meterline.functions.trips import pickup_date
 from meterline.ingest.feed import PERIOD_END, PERIOD_START, curate
 from meterline.sources import files
 from meterline.sources.tables import read_paths
 from meterline.streaming.batch_table import BatchTable
 from meterline.streaming.job import StreamJob
-from meterline.workspace import MAX_BROADCAST_ROWS, as_lookup
+from meterline.workspace import as_lookup
+
+_MINUTES_PER_DAY = 24 * 60
+
+
+class OutOfOrderError(ValueError):
+    """A delivery arrived after the rows of a later one had been judged without it."""
 
 
 class FeedIngest(StreamJob):
@@ -39,19 +48,17 @@ class DistinctTrips(StreamJob):
     """Appends the first copy of every meter record, however much later another copy arrives.
 
     The table is the memory of what has been seen; a state store would hold every record a second
-    time. Copies share their pickup time, so a batch reads only the pickup periods that it
-    touches, and a live batch shuffles only the stored rows with one of its pickup times. A large
-    feed should make the ``period`` a ``day``.
+    time. Copies share their pickup time, so a batch reads only the pickup days that it touches,
+    and shuffles only the stored rows of the minutes that it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "month") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.period = period
         columns = f"{schema.TRIPS.toDDL()}, period date"
         self.table = BatchTable(spark, f"{root}/table", columns, "period")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        period = F.to_date(F.date_trunc(self.period, "pickup_datetime")).alias("period")
+        period = pickup_date().alias("period")
         return stream.select(*schema.TRIP_COLUMNS, period).writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
@@ -60,11 +67,14 @@ class DistinctTrips(StreamJob):
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        periods = self.table.rows_per_partition(batch)
-        seen = self.table.all_rows(batch_id, list(periods))
-        if sum(periods.values()) <= MAX_BROADCAST_ROWS:
-            arrived = F.broadcast(batch.selectExpr("pickup_datetime AS arrived"))
-            seen = seen.join(arrived, F.expr("pickup_datetime <=> arrived"), "left_semi")
+        days = list(self.table.rows_per_partition(batch))
+        minute = "unix_seconds(pickup_datetime) DIV 60"
+        minutes = batch.selectExpr(f"{minute} AS arrived").distinct()
+        seen = self.table.all_rows(batch_id, days).join(
+            as_lookup(minutes, rows=_MINUTES_PER_DAY * len(days)),
+            F.expr(f"{minute} <=> arrived"),
+            "left_semi",
+        )
         # One aggregation finds copies both within the batch and in the table, and collapses a
         # flood of copies before the shuffle.
         first_copies = (
@@ -75,7 +85,7 @@ class DistinctTrips(StreamJob):
             .where("is_new")
             .drop("is_new")
         )
-        self.table.write(batch_id, first_copies)
+        self.table.write(batch_id, first_copies.hint("rebalance", "period"))
 
 
 class LateTripSorter(StreamJob):
@@ -84,7 +94,11 @@ class LateTripSorter(StreamJob):
     A delivery's cutoff lies ``grace_days`` before the latest pickup of all earlier deliveries.
     Spark's watermark can't serve here: one clock that runs years ahead would move it for good.
     Instead, a pickup counts towards the cutoff only if it is not after its file's month.
-    Deliveries must arrive in the order of ``delivered_at``.
+
+    A backlog may be cut into batches anywhere, even through a delivery. So before a batch is
+    judged, a second, light stream over the same source marks the latest pickups of all that has
+    arrived. A delivery that arrives only after a later one was marked stops the job with an
+    :class:`OutOfOrderError`, since the verdicts already stored may be wrong.
     """
 
     STATUSES = ("timely", "late", "unusable")
@@ -93,38 +107,54 @@ class LateTripSorter(StreamJob):
         super().__init__(spark, root)
         self.grace_days = grace_days
         row = f"{schema.DELIVERIES.toDDL()}, cutoff timestamp, status string"
-        mark = "delivered_at timestamp, latest_pickup timestamp, year int"
+        mark = "delivered_at timestamp, latest_pickup timestamp, marked_for bigint, year int"
         self.rows = BatchTable(spark, f"{root}/rows", row, "status")
         self.marks = BatchTable(spark, f"{root}/marks", mark, "year")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         timed = stream.withColumn("pickup", parse_time("tpep_pickup_datetime"))
-        return timed.writeStream.foreachBatch(self._sort)
+        return timed.writeStream.foreachBatch(partial(self._sort, timed))
 
     def result(self) -> DataFrame:
         counts = (F.expr(f"count_if(status = '{name}') AS {name}_rows") for name in self.STATUSES)
         return self.rows.all_rows().groupBy(*schema.DELIVERY, "cutoff").agg(*counts)
 
-    def _sort(self, batch: DataFrame, batch_id: int) -> None:
+    def _sort(self, stream: DataFrame, batch: DataFrame, batch_id: int) -> None:
         if self.rows.has(batch_id):
             return
         credible = "left(trim(tpep_pickup_datetime), 7) <= file_month"
-        self.marks.write(
-            batch_id,
-            batch.groupBy("delivered_at").agg(
-                F.expr(f"max(pickup) FILTER (WHERE {credible}) AS latest_pickup"),
-                F.expr("year(delivered_at) AS year"),
-            ),
-        )
+        pickups = stream.selectExpr("delivered_at", f"IF({credible}, pickup, NULL) credible_pickup")
+        marking = pickups.writeStream.foreachBatch(partial(self._mark, batch_id))
+        checkpoint = f"{self.root}/marks-checkpoint"
+        marking.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
         status = "IF(pickup IS NULL, 'unusable', IF(pickup < cutoff, 'late', 'timely')) AS status"
-        judged = batch.join(self._cutoffs(batch_id), "delivered_at")
+        judged = batch.join(self._cutoffs(), "delivered_at")
         self.rows.write(batch_id, judged.selectExpr(*schema.DELIVERIES.names, "cutoff", status))
 
-    def _cutoffs(self, batch_id: int) -> DataFrame:
+    def _mark(self, waiting_batch_id: int, batch: DataFrame, batch_id: int) -> None:
+        if self.marks.has(batch_id):
+            return
+        marks = batch.groupBy("delivered_at").agg(
+            F.expr("max(credible_pickup) AS latest_pickup"),
+            F.expr(f"{waiting_batch_id}L AS marked_for"),
+            F.expr("year(delivered_at) AS year"),
+        )
+        self.marks.write(batch_id, marks)
+
+    def _cutoffs(self) -> DataFrame:
         """The cutoff of every delivery time so far, from the stored marks: one row per delivery."""
+        marks = self.marks.all_rows()
+        marked_before = Window.orderBy("marked_for").rangeBetween(Window.unboundedPreceding, -1)
+        count, overtaken = (
+            marks.withColumn("newest", F.max("delivered_at").over(marked_before))
+            .selectExpr("count(*)", "string(min(IF(delivered_at < newest, delivered_at, NULL)))")
+            .first()
+        )
+        if overtaken:
+            raise OutOfOrderError(
+                f"The delivery of {overtaken} arrived after a later one. Rerun under a new root."
+            )
         in_order = Window.orderBy(F.unix_micros("delivered_at"))
         latest = F.max("latest_pickup").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
         cutoff = latest - F.expr(f"INTERVAL {self.grace_days:d} DAYS")
-        marks = self.marks.all_rows(before=batch_id + 1)
-        cutoffs = marks.select("delivered_at", cutoff.alias("cutoff")).distinct()
-        return as_lookup(cutoffs, rows=marks.count())
+        return as_lookup(marks.select("delivered_at", cutoff.alias("cutoff")).distinct(), count)

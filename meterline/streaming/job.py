@@ -26,14 +26,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval or, without one, stop after all that has arrived."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval or, without one, stop after all that has arrived.
+
+        A stream fixes its shuffle ``partitions`` for good when it first starts, and commits a
+        state store for each in every batch. The default is one per core, so name them where
+        executors are added on demand.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        # A stream fixes its number of state stores when it first starts, and commits each one in
-        # every batch. The state here is small, so more stores than cores would only add commits.
-        cores = self.spark.sparkContext.defaultParallelism
-        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", str(cores)):
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", str(partitions)):
             return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self, arrivals: Iterable[DataFrame]) -> DataFrame:
@@ -46,7 +51,8 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that upserts each batch into a table partitioned by calendar ``period``.
 
-    A batch rewrites only the periods that it touches, so its cost does not grow with history.
+    A batch rewrites only the periods that it touches and expires their older versions, so its
+    cost does not grow with history. The period is a day, unless a whole year has only a few rows.
     ``COLUMNS`` is the table's schema as DDL, without the period. ``USES_STATE_STORE`` says whether
     :meth:`changes` is a streaming aggregation.
     """
@@ -82,6 +88,7 @@ class MergingJob(StreamJob):
             if not self.table.has(batch_id):
                 stored = self.table.latest_rows(batch_id, periods)
                 mixed = stored.unionByName(batch, allowMissingColumns=True)
-                self.table.write(batch_id, self.merge(mixed))
+                merged = self.merge(mixed).hint("rebalance", "period")
+                self.table.write_versions(batch_id, merged, periods)
         finally:
             batch.unpersist()

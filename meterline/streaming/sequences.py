@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.trips import is_known_zone, month_of
+from meterline.functions.trips import is_known_zone, pickup_date
 from meterline.streaming.job import MergingJob
 
 _MICROS = 1_000_000
@@ -12,8 +12,8 @@ _MICROS = 1_000_000
 class BusySpells(MergingJob):
     """Unbroken spells of pickups per known zone. A late row may extend a spell or join two.
 
-    Spells are stored cut at the ends of months, so that a zone that never rests is still worked
-    on month by month. The result joins the pieces.
+    Spells are stored cut at midnight, so that a zone that never rests is still worked on day by
+    day. The result joins the pieces.
     """
 
     COLUMNS = """pickup_location_id double, first_pickup timestamp, last_pickup timestamp,
@@ -29,12 +29,12 @@ class BusySpells(MergingJob):
             F.expr("pickup_datetime AS first_pickup"),
             F.expr("pickup_datetime AS last_pickup"),
             F.expr("1L AS pickups"),
-            month_of("pickup_datetime").alias("period"),
+            pickup_date().alias("period"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
         # Pieces that start within one gap's length belong together. Joining those first leaves a
-        # zone a few thousand rows a month to sort, however busy it is.
+        # zone about a hundred rows a day to sort, however busy it is.
         keys = ("period", "pickup_location_id")
         slot = F.expr(f"floor(unix_micros(first_pickup) / {self.max_gap})")
         return self._link(_combine(rows.withColumn("spell", slot), keys), keys)
@@ -102,7 +102,7 @@ class DropoffFollowups(MergingJob):
             "location_id", f"{to_own_and_previous_slot} AS (slot, last_pickup, next_pickup)"
         )
         both = dropoffs.unionByName(pickups, allowMissingColumns=True)
-        return both.selectExpr("*", "trunc(timestamp_micros(slot), 'month') AS period")
+        return both.selectExpr("*", "to_date(timestamp_micros(slot)) AS period")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         in_slot = "OVER (PARTITION BY location_id, slot)"

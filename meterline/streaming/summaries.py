@@ -97,7 +97,7 @@ class ZoneDemandWindows(MergingJob):
                 "1L AS pickups",
                 "coalesce(passenger_count, 0L) AS passengers",
             )
-            .withColumn("period", month_of("window_start"))
+            .withColumn("period", F.to_date("window_start"))
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -152,17 +152,69 @@ def test_a_route_returns_to_the_leaderboard_with_its_full_count(spark, tmp_path)
     assert rows_of(board.select("route_rank", "dropoff_zone", "trip_count")) == [(1, "Quay", 4)]
 
 
-def test_a_batch_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
-    job = ZoneDemandWindows(spark, str(tmp_path))
-    two_months, nowhere = pickups("2018-01-10", "2018-02-10"), [{"pickup_location_id": None}]
-    job.catch_up(arriving(spark, two_months, nowhere, pickups("2018-02-10")))
+@pytest.mark.parametrize("kind", [ZoneDemandWindows, BusySpells, DropoffFollowups])
+def test_a_batch_rewrites_only_the_days_that_it_touches(spark, tmp_path, kind):
+    two_days = pickups("2018-01-10 12:00", "2018-01-11 12:00")
+    nowhere, one_trip = [dict.fromkeys(schema.ROUTE)], two_days[1:]
+    kind(spark, str(tmp_path)).catch_up(arriving(spark, two_days, nowhere, one_trip, one_trip))
     folders = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("table/period=*/batch=*")}
     assert folders == {
-        "table/period=2018-01-01/batch=0",
-        "table/period=2018-02-01/batch=0",
-        "table/period=2018-02-01/batch=2",
+        "table/period=2018-01-10/batch=0",
+        "table/period=2018-01-11/batch=2",
+        "table/period=2018-01-11/batch=3",
     }
-    assert sorted(row[3] for row in rows_of(job.result())) == [1, 1, 2, 2]
+
+
+def test_a_run_expires_its_own_versions_only(spark, tmp_path):
+    columns = "value int, part string"
+    for run in (range(1), range(1, 21)):
+        table = BatchTable(spark, str(tmp_path), columns, "part")
+        for batch_id in run:
+            table.write_versions(batch_id, frame(spark, columns, [(batch_id, "a")]), ["a"])
+    assert {path.name for path in tmp_path.glob("part=a/*")} == {"batch=0", "batch=19", "batch=20"}
+    assert rows_of(table.latest_rows()) == [(20, "a")]
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "sql"),
+    [
+        (FeedIngest, "raw_trips", streams.STREAM_INGEST_FEED_SQL),
+        (DistinctTrips, "curated_trips", streams.STREAM_DISTINCT_TRIPS_SQL),
+        (LateTripSorter, "monthly_trips", streams.STREAM_LATE_TRIPS_SQL),
+        (DailySummary, "curated_trips", streams.STREAM_DAILY_SUMMARY_SQL),
+        (RouteLeaderboard, "curated_trips", streams.STREAM_TOP_ROUTES_SQL),
+        (ZoneDemandWindows, "curated_trips", streams.STREAM_ZONE_DEMAND_WINDOWS_SQL),
+        (BusySpells, "curated_trips", streams.STREAM_ZONE_BUSY_SPELLS_SQL),
+        (DropoffFollowups, "curated_trips", streams.STREAM_DROPOFF_FOLLOWUPS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_one_file_per_batch_gives_the_same_rows(spark, odd_dir, tmp_path, kind, table, sql):
+    rows, inbox = load(spark, odd_dir, table), f"{tmp_path}/inbox"
+    rows.repartition(3).write.parquet(inbox)
+    lookup = [load(spark, odd_dir, "zone_lookup")] if kind is RouteLeaderboard else []
+    job = kind(spark, f"{tmp_path}/job", *lookup)
+    result = job.catch_up([watch_folder(spark, inbox, rows.schema, max_batch_bytes=1)])
+    assert (tmp_path / "job" / "checkpoint" / "commits" / "2").exists()
+    assert_same_table(result, run_sql(odd_dir, sql))
+
+
+def test_cutoffs_ignore_fast_clocks_and_an_overtaken_delivery_stops_the_job(spark, tmp_path):
+    deliveries = [
+        (0, "2018-01", "2018-03-01", ["2018-01-31 12:00:00", "2088-01-01 00:00:00", "soon"]),
+        (1, "2018-02", "2018-04-01", ["2018-01-24 11:59:59", " 2018-01-24 12:00:00"]),
+        (2, "2018-02", "2018-03-15", ["2018-02-28 00:00:00"]),
+    ]
+    rows = [(month, sent, str(n), time) for n, month, sent, times in deliveries for time in times]
+    arrivals = replay(frame(spark, schema.DELIVERIES, rows), F.col("vendor_name"))
+    job = LateTripSorter(spark, str(tmp_path))
+    expected = [
+        ("2018-01", at("2018-03-01"), None, 2, 0, 1),
+        ("2018-02", at("2018-04-01"), at("2018-01-24 12:00"), 1, 1, 0),
+    ]
+    with pytest.raises(StreamingQueryException, match="2018-03-15 .* arrived after a later one"):
+        job.catch_up(arrivals)
+    assert_same_rows(job.result(), expected)
 
 
 def test_versions_are_ordered_by_number_and_a_null_partition_is_found(spark, tmp_path):
