@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from meterline import schema
 from meterline.analytics.durations import IMPLAUSIBLE_PASSENGERS
-from meterline.analytics.fares import payment_mix_by_date
+from meterline.analytics.fares import label_payments
 from meterline.analytics.heatmap import RouteMatrix
-from meterline.analytics.profiling import describe_columns, partition_row_counts
+from meterline.analytics.profiling import describe_columns, partition_balance
 from meterline.analytics.routes import top_routes
-from meterline.functions.trips import duration_seconds, on_route, pickup_date
+from meterline.functions.trips import duration_seconds, in_period, on_route, pickup_date
 from meterline.sources.tables import read_table, require_apart, table_detail, write_table
 from meterline.sources.zone_csv import open_zone_views
-from meterline.spatial.maps import daily_zone_layer, zone_layer
+from meterline.spatial.maps import ANIMATED_PERIOD, daily_counts_on_shapes, zone_layer
 from meterline.workspace import run_together, snapshot
 
 _BILLED = "tip_amount >= 0 AND total_amount >= 0"
@@ -57,6 +57,14 @@ _SERIES = {
 }
 _AXES = ("everything", "date", "weekday", "pickup_hour", "dropoff_hour", "passengers")
 
+# The counts that sections share. The last key of each belongs to no other.
+_COUNTED_BY = {
+    "pairs": schema.ROUTE,
+    "zone_days": ("pickup_location_id", "trip_date"),
+    "payments": ("date", "payment_type"),
+    "splits": ("partition_id",),
+}
+
 
 def chart_series(trips: DataFrame) -> DataFrame:
     """All demand, duration and money charts as ``series``, ``bucket`` and ``value``.
@@ -85,18 +93,30 @@ def chart_series(trips: DataFrame) -> DataFrame:
     )
 
 
+def _shared_counts(trips: DataFrame) -> dict[str, DataFrame]:
+    """The ``trip_count`` along each of ``_COUNTED_BY``, all from one scan."""
+    animated = F.when(in_period("pickup_datetime", *ANIMATED_PERIOD), pickup_date())
+    derived = {"date": pickup_date(), "trip_date": animated, "partition_id": F.spark_partition_id()}
+    keys = sorted({key for grouping in _COUNTED_BY.values() for key in grouping})
+    flags = ((F.grouping(by[-1]) == 0).alias(name) for name, by in _COUNTED_BY.items())
+    grouped = trips.withColumns(derived).groupingSets(list(_COUNTED_BY.values()), *keys)
+    counts = snapshot(grouped.agg(F.expr("count(*) AS trip_count"), *flags)).frame
+    return {name: counts.where(name).select(*by, "trip_count") for name, by in _COUNTED_BY.items()}
+
+
 def explore(
     spark: SparkSession, table: str, shapes_csv: str, lookup_csv: str, report_folder: str
 ) -> dict[str, DataFrame]:
     """Write every section of the exploration to ``{report_folder}/{section}``.
 
-    Returns the written sections by name. They run side by side, and the four on zones and
-    routes share one count of trips per pair of zones.
+    Returns the written sections by name. They run side by side, and the seven that only count
+    trips share one scan.
     """
     require_apart(spark, table, report_folder)
     trips = read_table(spark, table, schema.TRIPS)
     zones = open_zone_views(spark, lookup_csv, shapes_csv)
-    pairs = snapshot(trips.groupBy(*schema.ROUTE).agg(F.expr("count(*) AS trip_count"))).frame
+    shared = _shared_counts(trips)
+    pairs, splits = shared["pairs"], shared["splits"].toDF("partition_id", "row_count")
     routes = pairs.where(on_route())
 
     def zone_map(end: str) -> DataFrame:
@@ -110,9 +130,9 @@ def explore(
         "top_routes": lambda: top_routes(routes, zones.lookup),
         "pickups_by_zone": lambda: zone_map("pickup"),
         "dropoffs_by_zone": lambda: zone_map("dropoff"),
-        "pickups_by_zone_date": lambda: daily_zone_layer(trips, zones.shapes),
-        "payment_mix": lambda: payment_mix_by_date(trips),
-        "partition_balance": lambda: partition_row_counts(trips),
+        "pickups_by_zone_date": lambda: daily_counts_on_shapes(shared["zone_days"], zones.shapes),
+        "payment_mix": lambda: label_payments(shared["payments"]).orderBy("date"),
+        "partition_balance": lambda: partition_balance(splits),
         "table_detail": lambda: table_detail(spark, table),
     }
 

@@ -40,13 +40,16 @@ def avg_distance_by_date(trips: DataFrame) -> DataFrame:
     return _daily(trips, "avg_trip_distance", "avg(trip_distance)")
 
 
+def label_payments(counts: DataFrame) -> DataFrame:
+    """Show the ``trip_count`` per ``date`` and payment code as ``trips`` under the code's label."""
+    label = payment_label().alias("payment_type")
+    return counts.select(F.expr("trip_count AS trips"), "date", label)
+
+
 def _labelled_payment_counts(trips: DataFrame) -> DataFrame:
     # Codes are parsed after counting: once per group, not once per trip.
-    return (
-        trips.groupBy(pickup_date().alias("date"), "payment_type")
-        .agg(F.expr("count(*) AS trips"))
-        .select("trips", "date", payment_label().alias("payment_type"))
-    )
+    by_code = trips.groupBy(pickup_date().alias("date"), "payment_type")
+    return label_payments(by_code.agg(F.expr("count(*) AS trip_count")))
 
 
 def payment_mix_by_date(trips: DataFrame) -> DataFrame:

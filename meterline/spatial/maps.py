@@ -8,6 +8,8 @@ from meterline.functions.geometry import outline_as_geojson, outline_from_wkt, p
 from meterline.functions.trips import in_period, pickup_date
 from meterline.operators.quantiles import with_quantile_classes
 
+ANIMATED_PERIOD = ("2018-01-01", "2018-02-01")
+
 
 def with_outline(shapes: DataFrame, wkt: str = "the_geom") -> DataFrame:
     """Add ``outline``: the WKT column parsed and tagged EPSG:4326, null if it is malformed."""
@@ -40,17 +42,22 @@ def zone_layer(counts: DataFrame, shapes: DataFrame, end: str, classes: int = 5)
 
 
 def daily_zone_layer(
-    trips: DataFrame, shapes: DataFrame, start: str = "2018-01-01", end: str = "2018-02-01"
+    trips: DataFrame, shapes: DataFrame, period: tuple[str, str] = ANIMATED_PERIOD
 ) -> DataFrame:
     """The frames of a map over time: pickups per shape and date, with GeoJSON ``geometry``.
 
-    The period runs from ``start`` up to, not including, ``end``.
+    The ``period`` runs from its start up to, not including, its end.
     """
     counts = (
-        trips.where(in_period("pickup_datetime", start, end))
+        trips.where(in_period("pickup_datetime", *period))
         .groupBy("pickup_location_id", pickup_date().alias("trip_date"))
         .agg(F.expr("count(*) AS trip_count"))
     )
+    return daily_counts_on_shapes(counts, shapes)
+
+
+def daily_counts_on_shapes(counts: DataFrame, shapes: DataFrame) -> DataFrame:
+    """:func:`daily_zone_layer` from a ``trip_count`` per pickup zone and ``trip_date``."""
     # Outlines are parsed ahead of the join: once per shape, not once per shape and date.
     drawn = with_outline(shapes).withColumns(
         {"geometry": outline_as_geojson("outline"), "point_count": point_count("outline")}
