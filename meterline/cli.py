@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schema
 from meterline.analytics.exploration import explore
-from meterline.ingest import feed, monthly, years
+from meterline.ingest import cleaning, feed, layouts, monthly, years
 from meterline.ingest.deliveries import DeliveryTable
 from meterline.ingest.validation import ValidatedDeliveries
+from meterline.operators.clustering import ROWS_PER_FILE
 from meterline.plans.catalog import QUERIES
 from meterline.session import build_session, configure
 from meterline.sources.tables import read_table, table_detail, write_table
@@ -60,6 +61,19 @@ def _monthly(spark: SparkSession, args: Arguments) -> DataFrame:
     return monthly.read_monthly_files(spark, args.folder, args.years, args.months, args.prefix)
 
 
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a folder of trip files whose columns differ in name, order and type as one table."""
+    own_layout = {"own": dict(args.column)} if args.column else {}
+    layouts.load_trip_files(spark, args.folder, args.target, {**own_layout, **layouts.LAYOUTS})
+    return read_table(spark, args.target).groupBy("layout").count()
+
+
+def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the trips that are fit for analysis, and quarantine the rest with a reason."""
+    cleaning.clean_table(spark, args.source, args.target, args.quarantine)
+    return cleaning.verdict_totals(spark, args.target, args.quarantine)
+
+
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the delivered rows that fit the data dictionary, and quarantine the rest."""
     checked = ValidatedDeliveries(spark, args.target)
@@ -75,8 +89,8 @@ def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rewrite a trip table as few files, clustered by pickup time."""
-    feed.compact_table(spark, args.source, args.target, max_files=args.max_files)
+    """Rewrite a table as few files, clustered by pickup time or by other columns."""
+    feed.compact_table(spark, args.source, args.target, args.by, args.rows_per_file, args.max_files)
     return table_detail(spark, args.target)
 
 
@@ -105,7 +119,8 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
         job = RouteLeaderboard(spark, args.root, read_zone_lookup(spark, args.lookup_csv))
     else:
         raise SystemExit("The job top-routes needs --lookup-csv")
-    job.start(watch_folder(spark, args.inbox, columns), args.every).awaitTermination()
+    stream = watch_folder(spark, args.inbox, columns)
+    job.start(stream, args.every, args.partitions).awaitTermination()
     return job.result()
 
 
@@ -148,7 +163,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--prefix", default=monthly.FILE_PREFIX, help="file name before YYYY-MM")
     add("validate", _validate, "deliveries", "target")
     add("upsert", _upsert, "deliveries", "root")
-    add("compact", _compact, "source", "target").add_argument("--max-files", type=int)
+    command = add("load", _load, "folder", "target")
+    command.add_argument("--column", **assignments, help="a curated column's name in your files")
+    add("clean", _clean, "source", "target", "quarantine")
+    command = add("compact", _compact, "source", "target")
+    command.add_argument("--by", nargs="+", default=["pickup_datetime"], help="clustering columns")
+    command.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command.add_argument("--max-files", type=int)
     add("detail", _detail, "table")
     add("sql", _sql, "statement").add_argument("--table", **assignments, help="a table's path")
     add("explore", _explore, "table", "shapes_csv", "lookup_csv", "report_folder")
@@ -157,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("inbox")
     command.add_argument("root", help="folder for the job's tables and checkpoint")
     command.add_argument("--every", help="keep running, with a batch every such interval")
+    command.add_argument("--partitions", type=int, help="shuffle partitions, fixed at first start")
     command.add_argument("--lookup-csv", help="zone names, for top-routes")
     return parser
 
