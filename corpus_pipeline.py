@@ -5,6 +5,8 @@ the last return the columns that they were given. The operators' docstrings say
 nulls, repeated rows and other odd input; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from meterline.llm.line_dedup import drop_common_lines
 from meterline.llm.mixing import mix_sources
 from meterline.llm.quality_rules import filter_quality
 from meterline.llm.tokenization import encode, load_model
+from meterline.session import build_session
+from meterline.sources.tables import write_table
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    *earlier, (_, last_stage) = STAGES
     docs = corpus.load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in earlier:
         docs = store(stage(spark, docs, sf_dir)).frame
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="where to store the token ids")
+    arguments = parser.parse_args()
+    write_table(run(build_session("corpus-pipeline"), arguments.data_dir), arguments.target)
