@@ -56,7 +56,7 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:
     """One Arrow list for each of at least one array."""
-    return pa.ListArray.from_arrays(offsets_of([len(part) for part in parts]), np.concatenate(parts))
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, parts))), np.concatenate(parts))
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

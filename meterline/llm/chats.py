@@ -140,7 +140,8 @@ def _render(message: Column, template: Template, trained_role: str) -> Column:
             text = F.replace(text, F.lit(token), F.lit(token[0] + _ZERO_WIDTH_SPACE + token[1:]))
         return text
 
-    header = F.concat(F.lit(template.before_role), defused(message.role), F.lit(template.after_role))
+    role = defused(message.role)
+    header = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
     return F.struct(
         F.concat(header, defused(message.text), F.lit(template.after_text)).alias("text"),
         F.when(message.role == trained_role, F.length(header)).alias("loss_from"),

@@ -22,7 +22,7 @@ def store(frame: DataFrame, **metrics: Column) -> Snapshot:
 
 
 def by_shuffle(frame: DataFrame) -> DataFrame:
-    """A join side that grows with the corpus. It is never broadcast, so trials run the real plan."""
+    """A join side that grows with the corpus. It is not broadcast even while it is small."""
     return frame.hint("merge")
 
 

@@ -44,6 +44,7 @@ _FEATURES = 1 << _FEATURE_BITS
 # The slope of the logistic curve on a margin. At 1, the edge of the margin, it gives 0.98.
 _SHARPNESS = 4.0
 
+Families = Mapping[str, Sequence[str]]
 Languages = tuple[str, ...]
 Contest = tuple[Languages, Languages]
 
@@ -95,7 +96,7 @@ class LanguageIdentifier:
 def train_language_identifier(
     examples: DataFrame,
     examples_per_side: int = 2000,
-    families: Mapping[str, Sequence[str]] = FAMILIES,
+    families: Families = FAMILIES,
     penalty: float = 10.0,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of ``examples``; ``doc_id`` only picks the sample.
@@ -153,7 +154,7 @@ def _singly(languages: Languages) -> list[Languages]:
     return [(language,) for language in languages]
 
 
-def _group_by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> list[Languages]:
+def _group_by_family(languages: list[str], families: Families) -> list[Languages]:
     relatives = {code: codes for codes in families.values() for code in codes}
     groups = (set(relatives.get(code, [code])).intersection(languages) for code in languages)
     return sorted({tuple(sorted(group)) for group in groups})

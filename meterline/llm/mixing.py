@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, epoch_column: str = "epoch") ->
 
     Null and empty texts have no tokens and are never taken; long ones are never cut. Rows that
     repeat both id and text each count, and are taken or left together. A budget beyond the supply
-    gives the whole supply, and an empty table stays empty. An existing ``epoch_column`` is replaced.
+    gives the whole supply, and an empty table stays empty. An old ``epoch_column`` is replaced.
     """
     sizes = store(_sizes(docs, recipe)).frame
     quotas = store(
@@ -81,7 +81,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, epoch_column: str = "epoch") ->
 
 
 def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """A dry run of ``mix_sources``: each leaf's ``path``, ``documents``, ``tokens`` and ``quota``."""
+    """A dry run of the mixing: each leaf's ``path``, ``documents``, ``tokens`` and ``quota``."""
     return _allocate(_sizes(docs, recipe), recipe)
 
 

@@ -31,7 +31,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as ascending 64-bit hashes."""

@@ -92,10 +92,12 @@ def propose(kind: Column, entity: Column, key: str, attempt: int, widening: int)
         )
         stem = F.left(entity, F.length(entity) - F.length(ending))
         account = scrambled(F.substr(entity, F.lit(3)), lambda _: F.lit(string.digits))
+        card = bind(F.concat(F.left(entity, F.lit(1)), account), with_check_digit)
+        stays_hexadecimal = kind.isin("ipv6", "secret") & is_hexadecimal(entity)
         return (
             F.when(kind == "ipv4", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
-            .when(kind == "card", bind(F.concat(F.left(entity, F.lit(1)), account), with_check_digit))
-            .when(kind.isin("ipv6", "secret") & is_hexadecimal(entity), scrambled(entity, _hex_digits))
+            .when(kind == "card", card)
+            .when(stays_hexadecimal, scrambled(entity, _hex_digits))
             .otherwise(F.concat(scrambled(stem), ending))
         )
 

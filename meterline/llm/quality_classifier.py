@@ -36,7 +36,7 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """One row of ``embeddings`` per hashed feature, and the ``output`` layer, one column per label."""
+    """A row of ``embeddings`` per hashed feature, and a column of ``output`` weights per label."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -74,7 +74,7 @@ def train_quality_classifier(
     """
     usable = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS quality")
     usable = usable.join(docs.select("doc_id"), "doc_id", "semi")
-    sample = store(sample_per_label(usable, "quality", F.col("doc_id"), training.examples_per_label))
+    sample = sample_per_label(usable, "quality", F.col("doc_id"), training.examples_per_label)
 
     def fit(rows: pa.Table) -> pa.Table:
         model = _descend(rows.sort_by([("quality", "ascending"), ("rank", "ascending")]), training)
@@ -83,7 +83,7 @@ def train_quality_classifier(
     bag = map_texts(_bags, "features array<int>, shares array<float>")
     fitted = (
         docs.select("doc_id", "text")
-        .join(sample.as_lookup(), "doc_id")
+        .join(store(sample).as_lookup(), "doc_id")
         .groupBy("quality", "rank", "population")
         .agg(F.min("text").alias("text"))
         .select("quality", "rank", "population", bag.alias("bag"))
@@ -130,7 +130,8 @@ def _descend(rows: pa.Table, training: Training) -> QualityClassifier:
     # Embeddings start at 0, so that a feature which training never saw says nothing.
     embeddings = np.zeros((_FEATURES, training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, 2), np.float32)
-    for step, row in enumerate(random.choice(len(labels), training.steps, p=weights / weights.sum())):
+    visits = random.choice(len(labels), training.steps, p=weights / weights.sum())
+    for step, row in enumerate(visits):
         vectors = embeddings.take(features[row], axis=0)
         hidden = shares[row] @ vectors
         logits = hidden @ output

@@ -141,7 +141,8 @@ class Codec:
         piece_ids, byte_ids = self._model.ids_of_type(NORMAL), self._model.ids_of_type(BYTE)
 
         def pack(piece: str) -> bytes:
-            fallback = [byte_ids.get(f"<0x{byte:02X}>", self._unknown_id) for byte in piece.encode()]
+            byte_pieces = (f"<0x{byte:02X}>" for byte in piece.encode())
+            fallback = (byte_ids.get(name, self._unknown_id) for name in byte_pieces)
             return array("i", [piece_ids[piece]] if piece in piece_ids else fallback).tobytes()
 
         return Memo(pack)

@@ -41,7 +41,7 @@ def test_a_shortage_goes_to_siblings_before_it_leaves_the_parent(spark, tokens,
 
 def test_each_leaf_gives_whole_epochs_and_then_fills_its_quota(spark):
     mixed = records(mix_sources(corpus(spark), Recipe(LEVELS, 800, max_epochs=2.5)))
-    taken = Counter((f"{row['domain']}/{row['lang']}/{row['source']}", row["epoch"]) for row in mixed)
+    taken = Counter(("{domain}/{lang}/{source}".format(**row), row["epoch"]) for row in mixed)
     assert [taken["web/en/a", epoch] for epoch in range(4)] == [5, 5, 3, 0]
     assert [taken[path, 0] for path in SUPPLY] == [5, 28, 20, 20, 0]
     assert len({(row["doc_id"], row["epoch"]) for row in mixed}) == len(mixed) == 81
@@ -73,7 +73,8 @@ def test_negative_weights_and_budgets_are_refused():
 
 def test_odd_rows_and_columns(spark):
     docs = odd_documents(spark).selectExpr("*", "string(NULL) AS source", "'old' AS epoch")
-    recipe = Recipe([Level("source", {"unknown": 1}, default_weight=0)], corpus_share=2, max_epochs=2)
+    only_unknown = Level("source", {"unknown": 1}, default_weight=0)
+    recipe = Recipe([only_unknown], corpus_share=2, max_epochs=2)
     rows = records(mix_sources(docs, recipe))
     assert_same_rows(
         [(row["doc_id"], row["text"], row["epoch"]) for row in rows],

@@ -36,9 +36,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
 
 
 def test_odd_rows_and_columns_pass_through(spark):
-    docs = odd_documents(spark).selectExpr(
-        "*", "string(NULL) lang", "string(NULL) source", "bigint(NULL) n_chars", "7 epoch", "8 n_lines"
-    )
+    nulls = "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    docs = odd_documents(spark).selectExpr("*", *nulls, "7 AS epoch", "8 AS n_lines")
     rows = records(through_the_stages(spark, docs)[-1])
     assert {(row["round_trip"], row["epoch"], row["n_lines"]) for row in rows} == {(True, 7, 8)}
     assert_extras_untouched(rows)

@@ -34,7 +34,7 @@ def test_held_out_texts_are_classified(spark, model):
 
 def test_a_score_depends_on_the_whole_text_and_not_on_its_neighbours(spark, model):
     texts = [prose(0, 2000), prose(0, 2000) + text_of(3) * 200, "the", "the", "the"]
-    clean, spoiled, *repeated = (row["score"] for row in records(model.score(documents(spark, texts))))
+    clean, spoiled, *repeated = (row[-1] for row in rows_of(model.score(documents(spark, texts))))
     assert spoiled < 0.3 and clean > 0.7 and len(set(repeated)) == 1
 
 
@@ -46,7 +46,8 @@ def test_one_label_or_none_gives_a_model(spark, labels, expected):
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
-    rows = spark.range(5000).selectExpr("id", "IF(id < 3, 'rare', IF(id > 9, 'common', NULL)) AS kind")
+    kind = F.expr("IF(id < 3, 'rare', IF(id > 9, 'common', NULL))")
+    rows = spark.range(5000).withColumn("kind", kind)
     one, other = (sample_per_label(of, "kind", F.col("id"), 20) for of in (rows, rows.union(rows)))
     assert_same_rows(one, rows_of(other))
     sizes = one.groupBy("kind", "population").count()
