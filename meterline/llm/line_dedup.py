@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import WHITE_SPACE, ascii_lower, bind, lines_of, row_key, text_or_empty
-from meterline.llm.frames import attach, store, with_fields
+from meterline.llm.frames import attach, by_shuffle, store, with_fields
 
 
 def drop_common_lines(
@@ -35,7 +35,7 @@ def drop_common_lines(
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("positions"))
     ).frame
-    marked, loss = attach(docs, row_key(), losses)
+    marked, loss = attach(docs, row_key(), by_shuffle(losses))
     dropped = F.coalesce(F.col(loss).positions, F.array())
     rebuilt = bind(lines_of(text_or_empty()), lambda lines: _reassemble(lines, dropped))
     if not with_counts:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import looked_up, row_key
-from meterline.llm.frames import attach, store
+from meterline.llm.frames import attach, by_shuffle, store
 from meterline.llm.pii_entities import GIVEN_NAMES, GivenNames, entity_of, kind_of, mention_pattern
 from meterline.llm.pii_surrogates import interleave, propose, swap_given_names, written_like
 
@@ -56,7 +56,7 @@ def replace_personal_data(
         .agg(F.sort_array(F.collect_set(edit.withField("kind", kind))).alias("edits"))
     ).frame
 
-    marked, name = attach(docs, row_key(), edits)
+    marked, name = attach(docs, row_key(), by_shuffle(edits))
     found = F.col(name).edits
     kinds = F.coalesce(F.array_compact(found.kind), F.array())
     rewritten = interleave(F.split(text, pattern), found.text)

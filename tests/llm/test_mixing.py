@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.columns import row_key
 from meterline.llm.mixing import Level, Recipe, mix_sources, plan_mixture
-from tests.llm.texts import ODD_ROWS, assert_extras_untouched, odd_documents, records
+from tests.llm.texts import ODD_ROWS, assert_extras_untouched, odd_documents, plan_of, records
 from tests.support import assert_same_rows, frame, rows_of
 
 COLUMNS = "doc_id long, text string, domain string, lang string, source string"
@@ -40,7 +40,9 @@ def test_a_shortage_goes_to_siblings_before_it_leaves_the_parent(spark, tokens,
 
 
 def test_each_leaf_gives_whole_epochs_and_then_fills_its_quota(spark):
-    mixed = records(mix_sources(corpus(spark), Recipe(LEVELS, 800, max_epochs=2.5)))
+    result = mix_sources(corpus(spark), Recipe(LEVELS, 800, max_epochs=2.5))
+    assert "Exchange hashpartitioning" not in plan_of(result)
+    mixed = records(result)
     taken = Counter(("{domain}/{lang}/{source}".format(**row), row["epoch"]) for row in mixed)
     assert [taken["web/en/a", epoch] for epoch in range(4)] == [5, 5, 3, 0]
     assert [taken[path, 0] for path in SUPPLY] == [5, 28, 20, 20, 0]
