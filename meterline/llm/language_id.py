@@ -20,7 +20,8 @@ from meterline.llm.frames import store, with_fields
 from meterline.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+# Each machine has 64 kB of weights, and all of them travel to every task.
+MAX_MACHINES = 2048
 
 # ISO 639-1 codes of closely related languages. Any other language is a family of its own.
 FAMILIES = {
@@ -103,7 +104,7 @@ def train_language_identifier(
 
     Each machine is fitted in a task of its own, on about ``examples_per_side`` whole texts per
     side at most, shared evenly among that side's languages. Rows without a language or a letter
-    are ignored, and repeated rows count once. More than ``MAX_LANGUAGES`` labels are an error.
+    are ignored, and repeated rows count once. Needing more than ``MAX_MACHINES`` is an error.
     """
     usable = examples.select("doc_id", "text", "lang")
     sample = store(
@@ -112,16 +113,15 @@ def train_language_identifier(
         .select("lang", "rank", map_texts(_sparse, "at array<int>, value array<float>").alias("x"))
         .select("lang", "rank", "x.*")
     ).frame
-    languages = [row.lang for row in sample.select("lang").distinct().take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The examples have more than {MAX_LANGUAGES} values of lang")
-
+    languages = [row.lang for row in sample.select("lang").distinct().take(MAX_MACHINES + 2)]
     learned = _group_by_family(languages, families)
     contests = [
         contest
         for rivals in (learned, *map(_singly, learned))
         for contest in combinations(rivals, 2)
     ]
+    if len(contests) > MAX_MACHINES:
+        raise ValueError("There are too many values of lang, or too few of them are in a family")
     seats = [
         (language, number, sign, -(-examples_per_side // len(side)))
         for number, contest in enumerate(contests)
