@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meterline.llm import parity
 from meterline.llm.batches import map_texts, offsets_of
 from meterline.llm.columns import row_key
-from meterline.llm.frames import store, unused_name
+from meterline.llm.frames import by_shuffle, store, unused_name
 from meterline.llm.parity import Similarity
 from meterline.operators.graph import connected_components
 
@@ -30,6 +30,8 @@ TILE_SHINGLES = 1 << 19
 
 # A node weighs its shingles and this much more, which bounds the nodes of a tile as well.
 _NODE_WEIGHT = 256
+# The first look at a pool only has to connect its crowds, which small tiles do more cheaply.
+_FIRST_TILE_NODES = 64
 _NO_ID = 2**63 - 1
 _SET = ["set_sum", "set_xor"]
 _NODE = "struct<first_id: long, set_sum: long, set_xor: long>"
@@ -74,7 +76,7 @@ def drop_near_duplicates(
         .select(name)
     ).frame
     distinct = docs.withColumn(name, row_key()).dropDuplicates([name])
-    return distinct.join(keepers, name, "semi").drop(name)
+    return distinct.join(by_shuffle(keepers), name, "semi").drop(name)
 
 
 def _node(doc_id: Column) -> Column:
@@ -83,7 +85,7 @@ def _node(doc_id: Column) -> Column:
 
 
 def _place_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Each row's ``row_key``, ``doc_id``, set, ``n_shingles`` and ``component``, which is a node."""
+    """Each row's ``row_key``, ``doc_id``, set, ``n_shingles`` and ``component``, a node."""
     docs = docs.select("doc_id", "text")
     described = docs.select(row_key().alias("row_key"), "doc_id", _sets(similarity).alias("set"))
     rows = store(described.select("row_key", "doc_id", "set.*")).frame
@@ -91,13 +93,16 @@ def _place_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
 
     seats = _pools(docs, similarity, tile_shingles)
     candidates = _fetch_sets(docs, nodes.join(seats, "set_sum", "semi"), similarity)
-    members = seats.join(candidates, "set_sum")
-    first = _components(_deal(members), similarity)
-    crowded = _follow(members.where("tiles > 1"), first)
-    second = _components(_pair_off_strays(crowded, tile_shingles), similarity)
+    members = seats.join(candidates.drop("shingles"), "set_sum")
+    first = _components(_deal(members), candidates, similarity)
+    nodes = _follow(nodes, first)
 
-    components = store(_follow(_follow(nodes, first), second)).frame
-    return rows.join(components, _SET).withColumnRenamed("node", "component")
+    crowded = store(_follow(members.where("tiles > 1"), first)).frame
+    cores = store(_cores(crowded, tile_shingles))
+    if cores.rows:
+        tiles = _pair_off_strays(crowded.join(cores.frame, "pool"))
+        nodes = _follow(nodes, _components(tiles, candidates, similarity))
+    return rows.join(by_shuffle(store(nodes).frame), _SET).withColumnRenamed("node", "component")
 
 
 def _sets(similarity: Similarity, *, blocks: bool = False, shingles: bool = False) -> Column:
@@ -163,7 +168,7 @@ def _pools(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataF
     commonest_first = Window.partitionBy("set_sum", "band").orderBy(F.desc("holders"), "block")
     spare = F.expr(f"{parity.SPARE_BLOCKS} + band DIV {parity.DISTANCE_PER_SPARE_BLOCK}")
     seats = store(
-        blocks.join(shared, "block")
+        blocks.join(by_shuffle(shared), "block")
         .distinct()
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") > spare)
@@ -174,7 +179,8 @@ def _pools(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataF
         seats.groupBy("pool")
         .agg(F.count("*").alias("sets"), F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
         .where("sets > 1")
-        .select("pool", F.least("tiles", F.col("sets") - 1).alias("tiles"))
+        .withColumn("tiles", F.greatest("tiles", F.ceil(F.col("sets") / _FIRST_TILE_NODES)))
+        .selectExpr("pool", "least(tiles, sets - 1) AS tiles")
     ).frame
     return store(seats.join(sizes, "pool")).frame
 
@@ -184,7 +190,7 @@ def _fetch_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     nodes = store(nodes).frame
     wanted = nodes.select(F.nullif(F.col("node.first_id"), F.lit(_NO_ID)).alias("wanted"))
     sets = (
-        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "semi")
+        docs.join(by_shuffle(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "semi")
         .select(_sets(similarity, shingles=True).alias("set"))
         .select("set.*")
     )
@@ -198,13 +204,9 @@ def _deal(members: DataFrame) -> DataFrame:
     return members.withColumn("deal", deal).withColumn("tile", F.array("pool", "deal", share))
 
 
-def _pair_off_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which any two members of a pool meet, unless both are in its heaviest component.
-
-    The strays are cut into chunks, and the members of that core into further ones. A tile is a
-    chunk of strays with any chunk. A pool without strays has no tiles.
-    """
-    cores = store(
+def _cores(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each pool of several components, the heaviest as ``core`` and both sides' chunks."""
+    return (
         members.groupBy("pool", "node")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("pool")
@@ -214,18 +216,24 @@ def _pair_off_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
             F.ceil(F.max("weight") / tile_shingles).alias("core_chunks"),
         )
         .where("stray_chunks > 0")
-    ).frame
+    )
+
+
+def _pair_off_strays(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a pool meet, unless both are in its core.
+
+    The strays are cut into chunks, and the core into further ones. A tile is a chunk of strays
+    with any chunk.
+    """
     draw = "xxhash64(pool, set_sum)"
     chunk = f"IF(node = core, stray_chunks + pmod({draw}, core_chunks), pmod({draw}, stray_chunks))"
     partners = "sequence(0, stray_chunks + IF(node = core, 0, core_chunks) - 1)"
-    return (
-        members.join(cores, "pool")
-        .selectExpr("*", f"{chunk} AS chunk", f"explode({partners}) AS partner")
-        .selectExpr("*", "array(pool, least(chunk, partner), greatest(chunk, partner)) AS tile")
-    )
+    paired = members.selectExpr("*", f"{chunk} AS chunk", f"explode({partners}) AS partner")
+    tile = F.array("pool", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    return paired.withColumn("tile", tile)
 
 
-def _components(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Search every ``tile`` for links between its nodes, and connect what all tiles found."""
 
     def links(tile: pa.Table) -> pa.Table:
@@ -235,9 +243,11 @@ def _components(members: DataFrame, similarity: Similarity) -> DataFrame:
         sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
         merged = similarity.merge_similar(sets, np.array([label_of[node] for node in nodes]))
         rows = np.array([row_of[node] for node in label_of])
-        return pa.table({"src": tile["node"].take(rows), "dst": tile["node"].take(rows[merged[rows]])})
+        ends = {"src": rows, "dst": rows[merged[rows]]}
+        return pa.table({name: tile["node"].take(at) for name, at in ends.items()})
 
-    tiles = members.select("tile", "node", "shingles").groupBy("tile")
+    loaded = members.join(by_shuffle(candidates.drop("node")), _SET)
+    tiles = loaded.select("tile", "node", "shingles").groupBy("tile")
     return connected_components(tiles.applyInArrow(links, f"src {_NODE}, dst {_NODE}"))
 
 
