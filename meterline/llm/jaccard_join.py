@@ -13,10 +13,11 @@
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterline.llm import parity
@@ -37,6 +38,22 @@ _SET = ["set_sum", "set_xor"]
 _NODE = "struct<first_id: long, set_sum: long, set_xor: long>"
 
 
+class SimilarPairs(NamedTuple):
+    """Each row's ``doc_id`` and ``class_id``, and the ``links`` between classes of equal sets."""
+
+    classes: DataFrame
+    links: DataFrame
+
+
+class _Candidates(NamedTuple):
+    """Each row's set, the distinct sets as nodes, the pools' members and their shingles."""
+
+    rows: DataFrame
+    nodes: DataFrame
+    members: DataFrame
+    shingles: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
@@ -53,10 +70,8 @@ def near_duplicate_groups(
     table stays empty.
     """
     similarity = Similarity(width, Fraction(threshold).limit_denominator())
-    least_id = F.nullif(F.col("component.first_id"), F.lit(_NO_ID))
-    component_id = F.when(F.col("n_shingles") > 0, least_id).otherwise(F.col("doc_id"))
     placed = _place_rows(docs, similarity, tile_shingles)
-    return placed.select("doc_id", "n_shingles", component_id.alias("component_id"))
+    return placed.select("doc_id", "n_shingles", _group_id("component").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -79,29 +94,75 @@ def drop_near_duplicates(
     return distinct.join(by_shuffle(keepers), name, "semi").drop(name)
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> SimilarPairs:
+    """Every link behind the ``near_duplicate_groups``, whose rules for odd rows apply here too.
+
+    Documents with equal sets form a class under their least id, and are not paired with each
+    other. A link has the lesser ``class_id``, the ``other_class_id`` and their ``jaccard``
+    similarity. A crowd of n different near copies has n * (n - 1) / 2 links, so ask for the groups
+    where they will do.
+    """
+    similarity = Similarity(width, Fraction(threshold).limit_denominator())
+
+    def links(tile: pa.Table) -> pa.Table:
+        found = similarity.links(_sets_of(tile), np.arange(len(tile)))
+        ones, others, jaccard = np.array(list(found)).reshape(-1, 3).T
+        ends = (tile["node"].take(places.astype(int)) for places in (ones, others))
+        return pa.table([*ends, jaccard], ["src", "dst", "jaccard"])
+
+    rows, nodes, members, shingles = _candidates(docs, similarity, tile_shingles)
+    tiles = _pair_off_strays(members.join(store(_cores(members, tile_shingles)).frame, "pool"))
+    pairs = (
+        _load_tiles(tiles, shingles)
+        .applyInArrow(links, f"src {_NODE}, dst {_NODE}, jaccard double")
+        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard")
+        .distinct()
+        .select(_first_id("src"), _first_id("dst"), "jaccard")
+        .toDF("class_id", "other_class_id", "jaccard")
+    )
+    classes = rows.join(by_shuffle(nodes), _SET).withColumn("class_id", _group_id("node"))
+    return SimilarPairs(classes.select("doc_id", "class_id"), pairs)
+
+
+def _first_id(node: str) -> Column:
+    return F.nullif(F.col(node).first_id, F.lit(_NO_ID))
+
+
+def _group_id(node: str) -> Column:
+    """The id under which a row is listed: the node's or, for a text without words, its own."""
+    return F.when(F.col("n_shingles") > 0, _first_id(node)).otherwise(F.col("doc_id"))
+
+
 def _node(doc_id: Column) -> Column:
     """A set under an id. Nodes sort by id, and stay apart where different texts share one."""
     return F.struct(F.coalesce(doc_id.cast("long"), F.lit(_NO_ID)).alias("first_id"), *_SET)
 
 
-def _place_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Each row's ``row_key``, ``doc_id``, set, ``n_shingles`` and ``component``, a node."""
+def _candidates(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> _Candidates:
     docs = docs.select("doc_id", "text")
     described = docs.select(row_key().alias("row_key"), "doc_id", _sets(similarity).alias("set"))
     rows = store(described.select("row_key", "doc_id", "set.*")).frame
     nodes = store(rows.groupBy(*_SET).agg(_node(F.min("doc_id")).alias("node"))).frame
 
     seats = _pools(docs, similarity, tile_shingles)
-    candidates = _fetch_sets(docs, nodes.join(seats, "set_sum", "semi"), similarity)
-    members = seats.join(candidates.drop("shingles"), "set_sum")
-    first = _components(_deal(members), candidates, similarity)
+    seated = _fetch_sets(docs, nodes.join(seats, "set_sum", "semi"), similarity)
+    members = seats.join(seated.drop("shingles"), "set_sum")
+    return _Candidates(rows, nodes, members, seated.select(*_SET, "shingles"))
+
+
+def _place_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Each row's ``row_key``, ``doc_id``, set, ``n_shingles`` and ``component``, a node."""
+    rows, nodes, members, shingles = _candidates(docs, similarity, tile_shingles)
+    first = _components(_deal(members), shingles, similarity)
     nodes = _follow(nodes, first)
 
     crowded = store(_follow(members.where("tiles > 1"), first)).frame
     cores = store(_cores(crowded, tile_shingles))
     if cores.rows:
         tiles = _pair_off_strays(crowded.join(cores.frame, "pool"))
-        nodes = _follow(nodes, _components(tiles, candidates, similarity))
+        nodes = _follow(nodes, _components(tiles, shingles, similarity))
     return rows.join(by_shuffle(store(nodes).frame), _SET).withColumnRenamed("node", "component")
 
 
@@ -188,7 +249,7 @@ def _pools(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataF
 def _fetch_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``nodes`` with their ``shingles``, taken from the text of each one's first document."""
     nodes = store(nodes).frame
-    wanted = nodes.select(F.nullif(F.col("node.first_id"), F.lit(_NO_ID)).alias("wanted"))
+    wanted = nodes.select(_first_id("node").alias("wanted"))
     sets = (
         docs.join(by_shuffle(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "semi")
         .select(_sets(similarity, shingles=True).alias("set"))
@@ -233,21 +294,29 @@ def _pair_off_strays(members: DataFrame) -> DataFrame:
     return paired.withColumn("tile", tile)
 
 
-def _components(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _load_tiles(members: DataFrame, shingles: DataFrame) -> GroupedData:
+    loaded = members.join(by_shuffle(shingles), _SET)
+    return loaded.select("tile", "node", "shingles").groupBy("tile")
+
+
+def _sets_of(tile: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+
+
+def _components(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """Search every ``tile`` for links between its nodes, and connect what all tiles found."""
 
     def links(tile: pa.Table) -> pa.Table:
         nodes = [tuple(node.values()) for node in tile["node"].to_pylist()]
         row_of = {node: row for row, node in enumerate(nodes)}
         label_of = {node: label for label, node in enumerate(sorted(row_of))}
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        merged = similarity.merge_similar(sets, np.array([label_of[node] for node in nodes]))
+        labels = np.array([label_of[node] for node in nodes])
+        merged = similarity.merge_similar(_sets_of(tile), labels)
         rows = np.array([row_of[node] for node in label_of])
         ends = {"src": rows, "dst": rows[merged[rows]]}
         return pa.table({name: tile["node"].take(at) for name, at in ends.items()})
 
-    loaded = members.join(by_shuffle(candidates.drop("node")), _SET)
-    tiles = loaded.select("tile", "node", "shingles").groupBy("tile")
+    tiles = _load_tiles(members, shingles)
     return connected_components(tiles.applyInArrow(links, f"src {_NODE}, dst {_NODE}"))
 
 

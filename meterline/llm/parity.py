@@ -6,6 +6,7 @@ symmetric difference. By the same token, sets that differ in k shingles differ i
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -65,25 +66,37 @@ class Similarity:
                 bands.append(band)
         return bands
 
-    def merge_similar(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """New ``labels``, such that sets which share a label or are similar have their least one.
+    def links(self, sets: list[np.ndarray], labels: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The places and the similarity of every two similar sets whose ``labels`` differ.
 
-        Only pairs that are not yet connected and whose sketches are close enough are verified, so
-        a crowd of near copies costs about one comparison each.
+        Only pairs whose sketches are close enough are verified. The caller may merge labels
+        between two results, which spares the comparisons within the merged group.
         """
         shared, whole = self.threshold.as_integer_ratio()
         sizes = np.array([len(shingles) for shingles in sets])
         blocks = block_count(self.reach(int(sizes.max())))
         sketches = np.stack([sketch(shingles, blocks) for shingles in sets])
-        labels = labels.copy()
         for one in range(len(sets) - 1):
             others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
             allowed = (sizes[one] + sizes[others]) * (whole - shared) // (whole + shared)
             close = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
             for other, limit in zip(others[close], allowed[close]):
-                least, most = sorted((labels[one], labels[other]))
-                if least != most and symmetric_difference(sets[one], sets[other]) <= limit:
-                    labels[labels == most] = least
+                if labels[one] == labels[other]:
+                    continue
+                difference = symmetric_difference(sets[one], sets[other])
+                if difference <= limit:
+                    together = sizes[one] + sizes[other]
+                    yield one, other, (together - difference) / (together + difference)
+
+    def merge_similar(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """New ``labels``, such that sets which share a label or are similar have their least one.
+
+        A crowd of near copies costs about one verification for each.
+        """
+        labels = labels.copy()
+        for one, other, _ in self.links(sets, labels):
+            least, most = sorted((labels[one], labels[other]))
+            labels[labels == most] = least
         return labels
 
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterline.llm import jaccard_join, parity
-from meterline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from meterline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.texts import (
     LONG_TEXT,
     ODD_ROWS,
@@ -67,6 +67,17 @@ def test_groups_agree_with_comparing_all_pairs(spark, width, percent, tile):
     assert_same_rows(found, groups_from_all_pairs(texts, width, percent))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts = [*drifting_texts(), None, ""]
+    sets = [frozenset(shingles_of(text, 3)) for text in texts]
+    firsts = [n for n, shingles in enumerate(sets) if shingles and sets.index(shingles) == n]
+    pairs = [(a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(firsts, 2)]
+    scored = [(a, b, len(both) / len(either)) for a, b, both, either in pairs]
+    classes, links = similar_pairs(documents(spark, texts), width=3, tile_shingles=1500)
+    assert_same_rows(classes, [(n, sets.index(each) if each else n) for n, each in enumerate(sets)])
+    assert_same_rows(links, [link for link in scored if link[2] >= 0.8])
+
+
 def test_a_similarity_on_the_threshold_links(spark):
     runs = [words(seed, count) for seed, count in [(1, 92), (1, 102), (2, 91), (2, 102)]]
     found = near_duplicate_groups(documents(spark, map(" ".join, runs)), width=3, threshold=0.9)
