@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.session import configure
+from meterline.session import configure, temporary_setting
 from meterline.sources import files
 
 ALL_PARTITIONS = ("*",)
 _VERSIONS_KEPT = 2
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,7 +35,7 @@ class BatchTable:
     _own_versions: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch has been written in full."""
+        """Whether this batch has been written in full. Spark repeats only the latest one."""
         return files.exists(self.spark, f"{self.path}/_done/{batch_id}")
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
@@ -45,6 +46,7 @@ class BatchTable:
             .parquet(self.path, "overwrite", partitionBy=[self.partition, "batch"])
         )
         files.make_folder(self.spark, f"{self.path}/_done/{batch_id}")
+        self._supersede(f"{self.path}/_done", str(batch_id))
 
     def write_versions(self, batch_id: int, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Store new versions of ``partitions``, and expire the older ones that this run wrote.
@@ -54,13 +56,7 @@ class BatchTable:
         """
         self.write(batch_id, rows)
         for value in partitions:
-            folder = f"{self.path}/{self.partition}={value}/batch={batch_id}"
-            versions = self._own_versions.setdefault(value, [])
-            if len(versions) < _VERSIONS_KEPT:
-                versions.append(folder)
-            elif files.exists(self.spark, folder):
-                versions.append(folder)
-                files.remove_own_folder(self.spark, versions.pop(0))
+            self._supersede(f"{self.path}/{self.partition}={value}", f"batch={batch_id}")
 
     def all_rows(
         self, before: int | None = None, only: Sequence[str] = ALL_PARTITIONS
@@ -83,6 +79,15 @@ class BatchTable:
         folder = f"coalesce(string({self.partition}), '{_NULL_PARTITION}')"
         return dict(rows.groupBy(self.partition).count().selectExpr(folder, "count").collect())
 
+    def _supersede(self, parent: str, name: str) -> None:
+        """Note a folder that this run has just written, and remove its oldest such sibling."""
+        versions = self._own_versions.setdefault(parent, [])
+        if len(versions) < _VERSIONS_KEPT:
+            versions.append(name)
+        elif files.exists(self.spark, f"{parent}/{name}"):
+            versions.append(name)
+            files.remove_own_folder(self.spark, f"{parent}/{versions.pop(0)}")
+
     def _folders(self, before: int | None, partitions: Sequence[str]) -> list[list[str]]:
         """Each partition's folders, oldest batch first."""
         if before is None:
@@ -100,4 +105,7 @@ class BatchTable:
         reader = configure(self.spark).read.schema(self.columns)
         if folders:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).drop("batch")
+        # Spark would otherwise start a task for every folder, just to list its few files.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_setting(self.spark, _LISTING_TASKS_SETTING, cores):
+            return reader.parquet(*folders).drop("batch")

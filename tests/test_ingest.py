@@ -17,6 +17,8 @@ from meterline.sources.dataset import load, table_path
 from meterline.sources.tables import read_table, write_table
 from tests.support import ORDINARY_TRIP, arrow_table, assert_same_rows, at, frame, rows_of, trips
 
+PICKUP_RANGE = {("first", "last"): "pickup_datetime"}
+
 
 def feed_at(spark, *pickups):
     return frame(spark, schema.FEED, [{"tpeppickupdatetime": pickup} for pickup in pickups])
@@ -67,6 +69,14 @@ def test_ingested_files_are_sorted_and_carry_time_statistics(spark, odd_dir, tmp
     assert (statistics.min, statistics.max) == (pickups[0], pickups[-1])
 
 
+def test_an_ingest_into_many_files_gives_them_disjoint_times(spark, sample_dir, tmp_path):
+    source, target = table_path(sample_dir, "raw_trips"), f"{tmp_path}/trips"
+    detail = feed.ingest_feed(spark, source, target, rows_per_file=500)
+    ranges = sorted(rows_of(file_ranges(read_table(spark, target), PICKUP_RANGE)))
+    assert len(ranges) == -(-detail.row_count // 500) > 1
+    assert all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
+
+
 @pytest.mark.parametrize(("is_stuck", "parts"), [("id % 2 = 0", 12), ("id < 6000", 1)])
 def test_a_stuck_clock_is_spread_over_several_files(spark, tmp_path, is_stuck, parts):
     numbers = spark.range(0, 12_000, numPartitions=parts)
@@ -101,7 +111,7 @@ def test_compaction_keeps_the_rows_and_isolates_a_much_repeated_time(spark, tmp_
     write_table(rows, source)
     feed.compact_table(spark, source, target, max_files=8, split_ties=False)
     assert_same_rows(read_table(spark, target), rows_of(read_table(spark, source)))
-    ranges = rows_of(file_ranges(read_table(spark, target), {("from", "to"): "pickup_datetime"}))
+    ranges = rows_of(file_ranges(read_table(spark, target), PICKUP_RANGE))
     assert len(ranges) <= 8
     assert max(row[2] for row in ranges) <= max(len(minutes) / 4, minutes.count(90))
     with pytest.raises(ValueError, match="overlaps"):

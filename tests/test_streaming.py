@@ -172,6 +172,7 @@ def test_a_run_expires_its_own_versions_only(spark, tmp_path):
         for batch_id in run:
             table.write_versions(batch_id, frame(spark, columns, [(batch_id, "a")]), ["a"])
     assert {path.name for path in tmp_path.glob("part=a/*")} == {"batch=0", "batch=19", "batch=20"}
+    assert {path.name for path in tmp_path.glob("_done/*")} == {"0", "19", "20"}
     assert rows_of(table.latest_rows()) == [(20, "a")]
 
 
