@@ -17,7 +17,7 @@ TABLES = {
 
 # The sources that the standard mixture treats as curated. All others belong to the domain "web".
 CURATED_SOURCES = {
-    "reference": ("src12", "src13", "src14", "src15", "src16"),
+    "articles": ("src12", "src13", "src14", "src15", "src16"),
     "books": ("src17", "src18", "src19"),
 }
 
@@ -32,7 +32,7 @@ def standard_recipe() -> Recipe:
     domains = {source: domain for domain, sources in CURATED_SOURCES.items() for source in sources}
     domain = F.coalesce(looked_up(F.col("source"), domains), F.lit("web"))
     levels = (
-        Level(domain, {"web": 50, "reference": 30, "books": 20}),
+        Level(domain, {"web": 50, "articles": 30, "books": 20}),
         Level("lang", {"en": 40, "de": 20, "fr": 20, "es": 20}),
         Level("source"),
     )

@@ -74,9 +74,9 @@ def assign_surrogates(
 ) -> DataFrame:
     """Give each distinct ``kind`` and ``entity`` a ``surrogate`` that is no other's nor an entity.
 
-    In each round, the entities that are still waiting propose a candidate. It goes to the least
+    In each attempt, the entities that are still waiting propose a candidate. It goes to the least
     of those that proposed it, unless it is taken or ``reserved``. The format widens after every
-    ``attempts_per_format`` rounds, so the search ends even where the corpus exhausts a format.
+    ``attempts_per_format``, so the search ends even where the corpus exhausts a format.
     """
     waiting = store(entities).frame
     taken = waiting.selectExpr("kind", "entity AS surrogate")
