@@ -63,6 +63,19 @@ def test_loading_commands_give_control_totals(run, odd_dir, tmp_path, command, t
     assert_same_table(totals, run_sql(odd_dir, QUERIES[query].sql))
 
 
+def test_files_with_other_names_are_loaded_cleaned_and_clustered(spark, run, odd_dir, tmp_path):
+    trips = load(spark, odd_dir, "curated_trips")
+    write_table(trips.withColumnRenamed("tip_amount", "Gratuity"), f"{tmp_path}/files")
+    loaded = run("load", tmp_path / "files", tmp_path / "table", "--column", "tip_amount=gratuity")
+    assert rows_of(loaded) == [("own", trips.count())]
+
+    totals = run("clean", tmp_path / "table", tmp_path / "clean", tmp_path / "quarantine")
+    kept = rows_of(totals.where("verdict = 'kept'").selectExpr("sum(row_count)"))
+    by = "--by", "payment_type", "fare_amount", "--rows-per-file", 50
+    detail = run("compact", tmp_path / "clean", tmp_path / "clustered", *by)
+    assert rows_of(detail.where("num_files > 1").select("row_count")) == kept
+
+
 def test_monthly_files_are_read_by_period(spark, run, odd_dir, tmp_path):
     stage_monthly_files(load(spark, odd_dir, "monthly_trips"), f"{tmp_path}/files")
     loaded = run("monthly", tmp_path / "files", "--years", 2017, 2019, "--months", 12)
