@@ -1,6 +1,7 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one Spark projection."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -127,19 +128,35 @@ def _counters(stop_words: list[str]) -> dict[str, Callable[[Column], Column]]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts with a repeat are sorted."""
+    """How many words lie in a window that occurs twice.
+
+    Most texts have none, which their windows' hashes prove. Only the others are spelled out as
+    windows and sorted.
+    """
 
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
+        run = F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(run.alias("run"), start.alias("at"))
+
+    count = F.size(words) - REPEAT_WINDOW + 1
+    windows = F.transform(F.sequence(F.lit(0), count - 1), window_at)
+    covered = bind(bind(F.sort_array(windows), _starts_of_repeats), _words_covered)
+    all_differ = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, count))) == count
+    return F.when(count < 2, 0).when(all_differ, 0).otherwise(covered)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word, made by joining windows of half the width."""
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
-        starts = bind(F.sort_array(placed), _starts_of_repeats)
-        has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, bind(starts, _words_covered)).otherwise(0)
+    def joined(shift: int, hashes: Column) -> Column:
+        later = F.slice(hashes, shift + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: F.xxhash64(first, second))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, covered)).otherwise(0)
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        shift = min(width, REPEAT_WINDOW - width)
+        hashes, width = bind(hashes, partial(joined, shift)), width + shift
+    return hashes
 
 
 def _starts_of_repeats(ordered: Column) -> Column:
