@@ -13,14 +13,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sized
 
 _UNKNOWN_PENALTY = 10.0
 _NO_MERGE = float("-inf")
-_MEMO_BYTES = 70_000_000
+_MEMO_BYTES = 160_000_000
 _ENTRY_BYTES = 112
 
 Step = tuple[str, float]
 
 
 class Memo(dict):
-    """The results of a function, all forgotten whenever they take about 70 MB."""
+    """The results of a function, all forgotten whenever they take about 160 MB."""
 
     def __init__(self, function: Callable) -> None:
         self._function, self._bytes = function, 0
