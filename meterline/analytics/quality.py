@@ -32,7 +32,7 @@ def faults_by_month(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     every task before the shuffle.
     """
     records = trips.groupBy(*TRIP_COLUMNS).agg(F.expr("count(*) AS copies"))
-    mapped = as_lookup(shapes).select(trip_zone_id()).distinct()
+    mapped = as_lookup(shapes.select(trip_zone_id())).distinct()
     for end in BOTH_ENDS:
         has_shape = F.expr(f"{end}_location_id = {end}_shape")
         records = records.join(mapped.toDF(f"{end}_shape"), has_shape, "left")

@@ -127,6 +127,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has itself made in this run, and never any other."""
     system, location = _locate(spark, path)
     system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

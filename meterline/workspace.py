@@ -3,23 +3,32 @@
 Nothing lives only on an executor, so losing one costs a retried task and not the job.
 """
 
+from __future__ import annotations
+
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.text import quoted
 from meterline.session import configure
 from meterline.sources import files
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 
 T = TypeVar("T")
 
+_pending_releases: ContextVar[list[Callable[[], None]]] = ContextVar("pending_releases")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -39,27 +48,42 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def as_lookup(frame: DataFrame, rows: int | None = None) -> DataFrame:
-    """``frame`` as the small side of a join: broadcast only if its number of ``rows`` allows.
+    """``frame`` as the small side of a join: broadcast only if its ``rows`` and its text are few.
 
-    The rows are counted unless they are given. Beyond the bound the frame is joined by shuffle,
-    where adaptive execution splits hot keys.
+    The frame is measured, unless its rows are given and it holds no text. Beyond either bound it
+    is joined by shuffle, where adaptive execution splits hot keys.
     """
-    size = frame.count() if rows is None else rows
-    return F.broadcast(frame) if size <= MAX_BROADCAST_ROWS else frame.hint("merge")
+    texts = [quoted(name) for name, kind in frame.dtypes if kind in ("string", "array<string>")]
+    text_bytes = 0
+    if rows is None or (texts and rows <= MAX_BROADCAST_ROWS):
+        total = F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts))), F.lit(0))
+        rows, text_bytes = frame.select(F.count("*"), total).first()
+    is_small = rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(frame) if is_small else frame.hint("merge")
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A stored intermediate result, with what was measured while it was written."""
+    """A stored intermediate result, with what was measured while it was written.
+
+    Its table lasts until the application ends, or until ``release()`` removes it.
+    """
 
     frame: DataFrame
     rows: int
     metrics: Mapping[str, Any]
+    release: Callable[[], None]
 
     def as_lookup(self) -> DataFrame:
         """The frame as the small side of a join, by the size that was counted in writing it."""
         return as_lookup(self.frame, self.rows)
 
+    def advance(self, frame: DataFrame, **metrics: Column) -> Snapshot:
+        """Store the next state of a loop, and then release this one."""
+        following = snapshot(frame, **metrics)
+        self.release()
+        return following
+
 
 def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Compute ``frame`` once into a shared table, and measure it in the same pass.
@@ -69,11 +93,35 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     """
     spark = configure(frame.sparkSession)
     path = scratch_folder(spark, "snapshot")
+    release = partial(files.remove_own_folder, spark, path)
+    _pending_releases.get([]).append(release)
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     frame.observe(observation, F.expr("count(*) AS rows"), *named).write.parquet(path, "append")
-    measured = dict(observation.get)
-    return Snapshot(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)
+    stored, measured = spark.read.schema(frame.schema).parquet(path), dict(observation.get)
+    return Snapshot(stored, measured.pop("rows"), measured, release)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[Snapshot], Snapshot]]:
+    """Release the snapshots that this thread takes in the block, however the block ends.
+
+    Yields a function that keeps a snapshot, which then belongs to the enclosing block, if any.
+    """
+    enclosing, pending = _pending_releases.get([]), []
+
+    def keep(result: Snapshot) -> Snapshot:
+        pending.remove(result.release)
+        enclosing.append(result.release)
+        return result
+
+    token = _pending_releases.set(pending)
+    try:
+        yield keep
+    finally:
+        _pending_releases.reset(token)
+        for release in pending:
+            release()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,10 +1,11 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 
-from meterline import build_session
+from meterline import build_session, workspace
 from tests.odd_data import odd_tables, write_tables
 
 
@@ -26,6 +27,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def new_tables(spark):
+    """Lists the snapshots that the test has left in the shared folder so far."""
+    root = Path(workspace.shared_root(spark).removeprefix("file:"))
+    earlier = set(root.glob("*-snapshot-*"))
+    return lambda: set(root.glob("*-snapshot-*")) - earlier
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

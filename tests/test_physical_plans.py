@@ -93,6 +93,15 @@ def test_trips_are_enriched_without_a_shuffle_whatever_the_threshold(spark, samp
     assert re.findall(r"\w+Join", capsys.readouterr().out) == ["BroadcastHashJoin"] * 3
 
 
+@pytest.mark.parametrize("name", ["repeat('é', 5)", "array('abcd', NULL, 'efghij')"])
+@pytest.mark.parametrize(("limit", "join"), [(30, "BroadcastHashJoin"), (29, "SortMergeJoin")])
+def test_a_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch, capsys, name, limit, join):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_TEXT_BYTES", limit)
+    lookup = workspace.as_lookup(spark.range(3).selectExpr("id", f"{name} AS `a.name`"), rows=3)
+    spark.range(10).join(lookup, "id").explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == [join]
+
+
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, monkeypatch, capsys):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 99)
     lookup = workspace.snapshot(spark.range(100).toDF("zone")).as_lookup()

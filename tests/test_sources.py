@@ -147,6 +147,16 @@ def test_snapshots_lie_in_the_shared_folder_and_are_measured(spark):
     assert all(root in file for file in stored.frame.inputFiles())
 
 
+def test_a_kept_table_lasts_until_the_enclosing_block_ends(spark, new_tables):
+    outside = workspace.snapshot(spark.range(3))
+    with pytest.raises(InterruptedError), workspace.working_tables():
+        with workspace.working_tables() as keep:
+            kept = keep(workspace.snapshot(workspace.snapshot(outside.frame).frame))
+        assert (len(new_tables()), kept.frame.count()) == (2, 3)
+        raise InterruptedError
+    assert (len(new_tables()), outside.frame.count()) == (1, 3)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
