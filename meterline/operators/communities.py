@@ -53,12 +53,13 @@ def _climb(ties: Snapshot, current: Snapshot, min_gain: float) -> Snapshot:
         if not has_good_step and max(found["all_moves"], found["all_mergers"]) <= 10 * min_gain:
             return current
         attempt = _assess(ties, current.frame.withColumn("community", _all_steps(current)))
-        if attempt.metrics["modularity"] > found["modularity"] + min_gain:
-            current = attempt
-        elif has_good_step:
-            current = _assess(ties, current.frame.withColumn("community", _best_step(current)))
-        else:
-            return current
+        if attempt.metrics["modularity"] <= found["modularity"] + min_gain:
+            attempt.release()
+            if not has_good_step:
+                return current
+            attempt = _assess(ties, current.frame.withColumn("community", _best_step(current)))
+        current.release()
+        current = attempt
 
 
 def _all_steps(grouping: Snapshot) -> Column:

@@ -1,7 +1,7 @@
 """Graph algorithms on edge tables, as loops of joins and aggregations.
 
-Every pass of a loop ends in a snapshot, whose metrics decide whether another is needed. None of
-the loops has a cap on passes: each runs until its answer is final.
+Every pass of a loop ends in a snapshot, which replaces that of the pass before and whose metrics
+decide whether another is needed. No loop has a cap on passes: each runs until its answer is final.
 """
 
 from pyspark.sql import DataFrame
@@ -46,7 +46,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         scale = nodes.rows / state.metrics["jumps"]
         walked = _walk(state.frame.selectExpr("node", f"arrivals * {scale}D AS arrivals"), links)
         change = F.expr("sum(abs(arrivals - before))")
-        state = snapshot(walked.join(constants, "node"), change=change, **totals)
+        store = snapshot if state is nodes else state.advance
+        state = store(walked.join(constants, "node"), change=change, **totals)
         error = 2 * state.metrics["change"] * damping / (1 - damping)
         settled = error <= tolerance * state.metrics["time"]
     rank = F.expr("arrivals * stay") / state.metrics["time"]
@@ -102,7 +103,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .selectExpr("src", "dst", "head + tail AS rating", "NULL AS direct_cost")
         )
         reach *= 2
-        best = snapshot(
+        best = best.advance(
             extended.union(best.frame.selectExpr("src", "dst", rating, "direct_cost"))
             .groupBy("src", "dst")
             .agg(
@@ -143,7 +144,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = with_least_neighbour(large_star, of="high").selectExpr(
             "IF(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
         )
-        state = snapshot(
+        state = state.advance(
             small_star.groupBy("high", "low").agg(F.expr("any(moved) AS moved")),
             moved=F.count_if("moved"),
         )

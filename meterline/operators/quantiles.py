@@ -1,6 +1,7 @@
 """Exact quantiles per group, from a histogram rather than from the group's rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,8 +104,8 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Snapshot:
         )
         narrowed = band_at_rank(count_bands(candidates, finer_band, "count", "_rank"))
         settled = state.frame.where("median = _high")
-        state = snapshot(settled.unionByName(narrowed), unsettled=unsettled)
-    return Snapshot(state.frame.select(*keys, "count", "median"), state.rows, {})
+        state = state.advance(settled.unionByName(narrowed), unsettled=unsettled)
+    return replace(state, frame=state.frame.select(*keys, "count", "median"), metrics={})
 
 
 def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
