@@ -19,6 +19,7 @@ from meterline.workspace import Snapshot, as_lookup, snapshot
 _OUTSIDE, _INSIDE, _ON_BORDER = 0, 1, 2
 _CELLS_PER_EDGE = 0.5
 _DISTANCE_TIE = 1e-12
+_HALVINGS = 2
 
 # Every edge points north, so that two neighbours compute the same numbers for a shared border
 # and no point falls between them.
@@ -50,6 +51,36 @@ def _side_of_ring(edges: str, x: str, y: str) -> str:
         ELSE side END)"""
 
 
+def _with_distance(edges: DataFrame, x: str, y: str) -> DataFrame:
+    """Add ``_distance``, from a point to the edge that runs from ``_x, _y`` by ``_dx, _dy``."""
+    foot = f"try_divide(({x} - _x) * _dx + ({y} - _y) * _dy, _dx * _dx + _dy * _dy)"
+    offsets = f"{x} - _x - _along * _dx AS _east", f"{y} - _y - _along * _dy AS _north"
+    return (
+        edges.selectExpr("*", f"least(greatest({foot}, 0), 1) AS _along")
+        .selectExpr("*", *offsets)
+        .selectExpr("*", "sqrt(_east * _east + _north * _north) AS _distance")
+        .drop("_along", "_east", "_north")
+    )
+
+
+def _split_cells(edges: DataFrame, size: float, margin: float) -> DataFrame:
+    """Cut each cell into four of ``size``, which keep the edges that can be nearest in them.
+
+    No point of a cell is further than ``radius`` from its centre, so its distance to an edge
+    differs from the centre's by at most that.
+    """
+    for axis in ("_cell_x", "_cell_y"):
+        edges = edges.withColumn(axis, F.expr(f"explode(array(2 * {axis}, 2 * {axis} + 1))"))
+    radius = size / math.sqrt(2) + _DISTANCE_TIE
+    nearest = "min(_distance) OVER (PARTITION BY _parent, _cell_x, _cell_y)"
+    return (
+        _with_distance(edges, f"(_cell_x + 0.5D) * {size}D", f"(_cell_y + 0.5D) * {size}D")
+        .selectExpr("*", f"least({nearest} + {radius}D, {margin}D) + {radius}D AS _reach")
+        .where("_distance <= _reach")
+        .drop("_distance", "_reach")
+    )
+
+
 @dataclass(frozen=True)
 class OutlineIndex:
     """The edges of a table of outlines, ready to be joined with any number of points."""
@@ -134,18 +165,14 @@ class OutlineIndex:
         The rows of ``points`` must be distinct. Of equally near borders the least label wins.
         """
         x, y = quoted(lon), quoted(lat)
-        size = max(self.cell_size, within)
+        size = max(self.cell_size, within) / 2**_HALVINGS
         nearby = self._edges_by_cell(size, margin=within + 2 * _DISTANCE_TIE)
-        foot = f"try_divide(({x} - _x) * _dx + ({y} - _y) * _dy, _dx * _dx + _dy * _dy)"
         is_nearest = f"_least <= {within}D AND distance <= _least + {_DISTANCE_TIE}D"
         columns = [quoted(column) for column in points.columns]
         return (
-            points.join(nearby, _in_cell(x, y, size), "left")
-            .withColumn("_along", F.expr(f"least(greatest({foot}, 0), 1)"))
-            .withColumn("_east", F.expr(f"{x} - _x - _along * _dx"))
-            .withColumn("_north", F.expr(f"{y} - _y - _along * _dy"))
+            _with_distance(points.join(nearby, _in_cell(x, y, size), "left"), x, y)
             .groupBy(*columns, "label")
-            .agg(F.expr("sqrt(min(_east * _east + _north * _north)) AS distance"))
+            .agg(F.expr("min(_distance) AS distance"))
             .withColumn("_least", F.expr(f"min(distance) OVER (PARTITION BY {x}, {y})"))
             .groupBy(*columns)
             .agg(
@@ -155,12 +182,22 @@ class OutlineIndex:
         )
 
     def _edges_by_cell(self, size: float, margin: float) -> DataFrame:
-        """Each edge, as start and direction, in every cell that it comes within ``margin`` of."""
+        """Each edge in the cells where it can be the nearest one and within ``margin``.
+
+        Edges are listed in coarse cells first, which are then halved down to ``size``.
+        """
+        coarse = size * 2**_HALVINGS
         west, east = f"least(x1, x2) - {margin}D", f"greatest(x1, x2) + {margin}D"
         south, north = f"y1 - {margin}D", f"y2 + {margin}D"
         segment = ("x1 AS _x", "y1 AS _y", "x2 - x1 AS _dx", "y2 - y1 AS _dy")
-        return snapshot(
-            self.edges.frame.withColumn("_cell_x", _cells(west, east, size))
-            .withColumn("_cell_y", _cells(south, north, size))
+        tasks = self.edges.frame.sparkSession.sparkContext.defaultParallelism
+        edges = (
+            self.edges.frame.withColumn("_cell_x", _cells(west, east, coarse))
+            .withColumn("_cell_y", _cells(south, north, coarse))
             .selectExpr("_cell_x", "_cell_y", "label", *segment)
-        ).as_lookup()
+            .withColumn("_parent", F.hash("_cell_x", "_cell_y"))
+            .repartition(tasks, "_parent")
+        )
+        for halvings in range(1, _HALVINGS + 1):
+            edges = _split_cells(edges, coarse / 2**halvings, margin)
+        return snapshot(edges.drop("_parent")).as_lookup()
