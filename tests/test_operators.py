@@ -84,18 +84,20 @@ def test_pagerank_handles_dead_ends_loops_and_unreached_nodes(spark):
     assert dict(found) == pytest.approx(brute_force.pagerank(edges), abs=1e-9)
 
 
-def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
+def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark, new_tables):
     edges = [(n, n + 1, 1) for n in range(40)] + [(0, 2, 2), (3, 30, 100), (40, 39, 5), (7, 7, 1)]
     found = shortest_paths(frame(spark, "src bigint, dst bigint, cost bigint", edges))
     assert_same_rows(found, brute_force.shortest_paths(edges))
+    assert len(new_tables()) == 1
 
 
-def test_components_of_a_long_scrambled_chain_and_a_star(spark):
+def test_components_of_a_long_scrambled_chain_and_a_star(spark, new_tables):
     chain = random.Random(3).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(900, 950)), (2000, 2000)]
     found = connected_components(frame(spark, "src bigint, dst bigint", edges))
     expected = [(n, 0) for n in range(1, 300)] + [(n, 900) for n in [*range(901, 950), 1000]]
     assert_same_rows(found, expected)
+    assert len(new_tables()) == 1
 
 
 @pytest.mark.parametrize("nodes", [15, 1000])
@@ -156,3 +158,17 @@ def test_the_nearest_border_within_reach_wins_and_ties_go_to_the_least_id(spark)
     points = frame(spark, "x double, y double", expected)
     found = zone_index(frame(spark, SHAPES, shapes)).with_nearest(points, "x", "y", within=5)
     assert_same_rows(found, expected)
+
+
+def test_pruned_cells_keep_the_nearest_edge_of_a_jagged_outline(spark):
+    draw = np.random.default_rng(4)
+    corners = draw.uniform(3, 5, 300) * np.exp(2j * np.pi * np.arange(300) / 300)
+    ring = ", ".join(f"{corner.real} {corner.imag}" for corner in [*corners, corners[0]])
+    index = zone_index(frame(spark, SHAPES, [(1, 1, f"POLYGON (({ring}))")]))
+    edges, expected = np.roll(corners, -1) - corners, []
+    for x, y in draw.uniform(-7, 7, (2000, 2)).tolist():
+        offsets = complex(x, y) - corners
+        least = float(abs(offsets - (offsets / edges).real.clip(0, 1) * edges).min())
+        expected.append((x, y, 1, least) if least <= 2 else (x, y, None, None))
+    points = frame(spark, "x double, y double", expected)
+    assert_same_rows(index.with_nearest(points, "x", "y", within=2), expected)
