@@ -28,17 +28,26 @@ def counts_on_shapes(counts: DataFrame, shapes: DataFrame, end: str) -> DataFram
     full count on each.
     """
     zone_id = f"{end}_location_id"
-    return (
-        counts.join(shapes, F.col(zone_id) == trip_zone_id())
-        .selectExpr("objectid", "zone", zone_id, "the_geom AS geometry", "trip_count")
-        .orderBy(zone_id, "objectid")
-    )
+    return _on_shapes(counts, shapes, zone_id).orderBy(zone_id, "objectid")
 
 
 def zone_layer(counts: DataFrame, shapes: DataFrame, end: str, classes: int = 5) -> DataFrame:
-    """A choropleth: :func:`counts_on_shapes` with quantile colour classes and parsed outlines."""
-    classed = with_quantile_classes(counts_on_shapes(counts, shapes, end), "trip_count", classes)
-    return with_outline(classed.orderBy(f"{end}_location_id", "objectid"), "geometry")
+    """A choropleth: the rows of :func:`counts_on_shapes` with colour classes and parsed outlines.
+
+    The classes are quantiles of the bare counts, one per shape, so the outlines never have to
+    meet in one task. The rows come in no set order.
+    """
+    zone_id = f"{end}_location_id"
+    bare = _on_shapes(counts, shapes, zone_id).select(zone_id, "trip_count")
+    classed = with_quantile_classes(bare, "trip_count", classes).distinct()
+    layer = _on_shapes(classed, shapes, zone_id, "class_index", "class_upper")
+    return with_outline(layer, "geometry")
+
+
+def _on_shapes(counts: DataFrame, shapes: DataFrame, zone_id: str, *more: str) -> DataFrame:
+    return counts.join(shapes, F.col(zone_id) == trip_zone_id()).selectExpr(
+        "objectid", "zone", zone_id, "the_geom AS geometry", "trip_count", *more
+    )
 
 
 def daily_zone_layer(
