@@ -39,7 +39,7 @@ _NODE = "struct<first_id: long, set_sum: long, set_xor: long>"
 
 
 class SimilarPairs(NamedTuple):
-    """Each row's ``doc_id`` and ``class_id``, and the ``links`` between classes of equal sets."""
+    """Each row's ``doc_id``, ``class_id`` and ``n_links``, and the ``links`` between classes."""
 
     classes: DataFrame
     links: DataFrame
@@ -102,7 +102,8 @@ def similar_pairs(
     Documents with equal sets form a class under their least id, and are not paired with each
     other. A link has the lesser ``class_id``, the ``other_class_id`` and their ``jaccard``
     similarity. A crowd of n different near copies has n * (n - 1) / 2 links, so ask for the groups
-    where they will do.
+    where they will do. A row's ``n_links`` counts the other rows that are similar to it, those of
+    its own class included.
     """
     similarity = Similarity(width, Fraction(threshold).limit_denominator())
 
@@ -114,16 +115,31 @@ def similar_pairs(
 
     rows, nodes, members, shingles = _candidates(docs, similarity, tile_shingles)
     tiles = _pair_off_strays(members.join(store(_cores(members, tile_shingles)).frame, "pool"))
-    pairs = (
+    pairs = store(
         _load_tiles(tiles, shingles)
         .applyInArrow(links, f"src {_NODE}, dst {_NODE}, jaccard double")
         .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard")
         .distinct()
-        .select(_first_id("src"), _first_id("dst"), "jaccard")
-        .toDF("class_id", "other_class_id", "jaccard")
+    ).frame
+    classes = rows.join(by_shuffle(_count_links(rows, nodes, pairs)), _SET).select(
+        "doc_id",
+        _group_id("node").alias("class_id"),
+        F.expr("IF(n_shingles > 0, n_links, 0) AS n_links"),
+    )
+    named = pairs.select(_first_id("src"), _first_id("dst"), "jaccard")
+    return SimilarPairs(classes, named.toDF("class_id", "other_class_id", "jaccard"))
+
+
+def _count_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``nodes`` with the ``n_links`` of each of their rows. Copies are counted, never paired."""
+    copies = rows.groupBy(*_SET).count()
+    neighbours = (
+        pairs.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+        .union(nodes.select("node", "node"))
+        .select("node", "other.*")
     )
-    classes = rows.join(by_shuffle(nodes), _SET).withColumn("class_id", _group_id("node"))
-    return SimilarPairs(classes.select("doc_id", "class_id"), pairs)
+    totals = neighbours.join(copies, _SET).groupBy("node").agg(F.expr("sum(count) - 1 AS n_links"))
+    return store(totals.select("*", "node.*")).frame
 
 
 def _first_id(node: str) -> Column:

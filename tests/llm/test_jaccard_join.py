@@ -74,7 +74,9 @@ def test_every_link_between_different_sets_is_listed(spark):
     pairs = [(a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(firsts, 2)]
     scored = [(a, b, len(both) / len(either)) for a, b, both, either in pairs]
     classes, links = similar_pairs(documents(spark, texts), width=3, tile_shingles=1500)
-    assert_same_rows(classes, [(n, sets.index(each) if each else n) for n, each in enumerate(sets)])
+    alike = [sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) for one in sets]
+    expected = [(n, sets.index(it), alike[n] - 1) if it else (n, n, 0) for n, it in enumerate(sets)]
+    assert_same_rows(classes, expected)
     assert_same_rows(links, [link for link in scored if link[2] >= 0.8])
 
 
