@@ -1,10 +1,16 @@
 """DataFrame helpers that the text operators share."""
 
+from collections.abc import Callable
+from functools import wraps
+from typing import ParamSpec
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.session import temporary_setting
-from meterline.workspace import Snapshot, snapshot
+from meterline.workspace import Snapshot, snapshot, working_tables
+
+P = ParamSpec("P")
 
 
 def store(frame: DataFrame, **metrics: Column) -> Snapshot:
@@ -21,6 +27,17 @@ def store(frame: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(frame, **metrics)
 
 
+def stored(step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step ``store`` its result, and then remove the tables that it wrote on the way."""
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with working_tables() as keep:
+            return keep(store(step(*args, **kwargs))).frame
+
+    return run
+
+
 def by_shuffle(frame: DataFrame) -> DataFrame:
     """A join side that grows with the corpus. It is not broadcast even while it is small."""
     return frame.hint("merge")

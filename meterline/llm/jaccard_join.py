@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterline.llm import parity
 from meterline.llm.batches import map_texts, offsets_of
 from meterline.llm.columns import row_key
-from meterline.llm.frames import by_shuffle, store, unused_name
+from meterline.llm.frames import by_shuffle, store, stored, unused_name
 from meterline.llm.parity import Similarity
 from meterline.operators.graph import connected_components
 
@@ -46,9 +46,8 @@ class SimilarPairs(NamedTuple):
 
 
 class _Candidates(NamedTuple):
-    """Each row's set, the distinct sets as nodes, the pools' members and their shingles."""
+    """The distinct sets as nodes, the pools' members and their shingles."""
 
-    rows: DataFrame
     nodes: DataFrame
     members: DataFrame
     shingles: DataFrame
@@ -83,13 +82,7 @@ def drop_near_duplicates(
     """
     similarity = Similarity(width, Fraction(threshold).limit_denominator())
     name = unused_name(docs, "row_key")
-    keepers = store(
-        _place_rows(docs, similarity, tile_shingles)
-        .where((F.col("n_shingles") == 0) | (_node(F.col("doc_id")) == F.col("component")))
-        .groupBy(*_SET, F.when(F.col("n_shingles") == 0, F.col("row_key")))
-        .agg(F.min("row_key").alias(name))
-        .select(name)
-    ).frame
+    keepers = _keepers(docs, similarity, tile_shingles).toDF(name)
     distinct = docs.withColumn(name, row_key()).dropDuplicates([name])
     return distinct.join(by_shuffle(keepers), name, "semi").drop(name)
 
@@ -113,7 +106,8 @@ def similar_pairs(
         ends = (tile["node"].take(places.astype(int)) for places in (ones, others))
         return pa.table([*ends, jaccard], ["src", "dst", "jaccard"])
 
-    rows, nodes, members, shingles = _candidates(docs, similarity, tile_shingles)
+    rows = _describe_rows(docs, similarity)
+    nodes, members, shingles = _candidates(docs, rows, similarity, tile_shingles)
     tiles = _pair_off_strays(members.join(store(_cores(members, tile_shingles)).frame, "pool"))
     pairs = store(
         _load_tiles(tiles, shingles)
@@ -130,6 +124,7 @@ def similar_pairs(
     return SimilarPairs(classes, named.toDF("class_id", "other_class_id", "jaccard"))
 
 
+@stored
 def _count_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``nodes`` with the ``n_links`` of each of their rows. Copies are counted, never paired."""
     copies = rows.groupBy(*_SET).count()
@@ -139,7 +134,19 @@ def _count_links(rows: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFra
         .select("node", "other.*")
     )
     totals = neighbours.join(copies, _SET).groupBy("node").agg(F.expr("sum(count) - 1 AS n_links"))
-    return store(totals.select("*", "node.*")).frame
+    return totals.select("*", "node.*")
+
+
+@stored
+def _keepers(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """The ``row_key`` of the row that stands for each group, and of each text without a word."""
+    return (
+        _place_rows(docs, similarity, tile_shingles)
+        .where((F.col("n_shingles") == 0) | (_node(F.col("doc_id")) == F.col("component")))
+        .groupBy(*_SET, F.when(F.col("n_shingles") == 0, F.col("row_key")))
+        .agg(F.min("row_key").alias("row_key"))
+        .select("row_key")
+    )
 
 
 def _first_id(node: str) -> Column:
@@ -156,21 +163,37 @@ def _node(doc_id: Column) -> Column:
     return F.struct(F.coalesce(doc_id.cast("long"), F.lit(_NO_ID)).alias("first_id"), *_SET)
 
 
-def _candidates(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> _Candidates:
-    docs = docs.select("doc_id", "text")
+@stored
+def _describe_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``row_key``, ``doc_id``, set and ``n_shingles``."""
     described = docs.select(row_key().alias("row_key"), "doc_id", _sets(similarity).alias("set"))
-    rows = store(described.select("row_key", "doc_id", "set.*")).frame
+    return described.select("row_key", "doc_id", "set.*")
+
+
+def _candidates(
+    docs: DataFrame, rows: DataFrame, similarity: Similarity, tile_shingles: int
+) -> _Candidates:
+    docs = docs.select("doc_id", "text")
     nodes = store(rows.groupBy(*_SET).agg(_node(F.min("doc_id")).alias("node"))).frame
 
     seats = _pools(docs, similarity, tile_shingles)
     seated = _fetch_sets(docs, nodes.join(seats, "set_sum", "semi"), similarity)
     members = seats.join(seated.drop("shingles"), "set_sum")
-    return _Candidates(rows, nodes, members, seated.select(*_SET, "shingles"))
+    return _Candidates(nodes, members, seated.select(*_SET, "shingles"))
 
 
 def _place_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Each row's ``row_key``, ``doc_id``, set, ``n_shingles`` and ``component``, a node."""
-    rows, nodes, members, shingles = _candidates(docs, similarity, tile_shingles)
+    rows = _describe_rows(docs, similarity)
+    return rows.join(by_shuffle(_place_sets(docs, rows, similarity, tile_shingles)), _SET)
+
+
+@stored
+def _place_sets(
+    docs: DataFrame, rows: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
+    """Each distinct set of the described ``rows``, with its ``component``."""
+    nodes, members, shingles = _candidates(docs, rows, similarity, tile_shingles)
     first = _components(_deal(members), shingles, similarity)
     nodes = _follow(nodes, first)
 
@@ -179,7 +202,7 @@ def _place_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
     if cores.rows:
         tiles = _pair_off_strays(crowded.join(cores.frame, "pool"))
         nodes = _follow(nodes, _components(tiles, shingles, similarity))
-    return rows.join(by_shuffle(store(nodes).frame), _SET).withColumnRenamed("node", "component")
+    return nodes.withColumnRenamed("node", "component")
 
 
 def _sets(similarity: Similarity, *, blocks: bool = False, shingles: bool = False) -> Column:
@@ -222,6 +245,7 @@ def _sketch_blocks(sets: list[np.ndarray], similarity: Similarity) -> pa.ListArr
     )
 
 
+@stored
 def _pools(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """``set_sum``, ``weight``, ``pool`` and its ``tiles``, such that similar sets share a pool.
 
@@ -259,9 +283,10 @@ def _pools(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataF
         .withColumn("tiles", F.greatest("tiles", F.ceil(F.col("sets") / _FIRST_TILE_NODES)))
         .selectExpr("pool", "least(tiles, sets - 1) AS tiles")
     ).frame
-    return store(seats.join(sizes, "pool")).frame
+    return seats.join(sizes, "pool")
 
 
+@stored
 def _fetch_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``nodes`` with their ``shingles``, taken from the text of each one's first document."""
     nodes = store(nodes).frame
@@ -271,7 +296,7 @@ def _fetch_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         .select(_sets(similarity, shingles=True).alias("set"))
         .select("set.*")
     )
-    return store(sets.dropDuplicates(_SET).join(nodes, _SET)).frame
+    return sets.dropDuplicates(_SET).join(nodes, _SET)
 
 
 def _deal(members: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import WHITE_SPACE, ascii_lower, bind, lines_of, row_key, text_or_empty
-from meterline.llm.frames import attach, by_shuffle, store, with_fields
+from meterline.llm.frames import attach, by_shuffle, store, stored, with_fields
 
 
 def drop_common_lines(
@@ -24,23 +24,29 @@ def drop_common_lines(
     stay repeated; a null id is an id like any other. An empty table stays empty. Columns that are
     named like a result are replaced.
     """
+    losses = _losses(docs, min_documents, min_chars)
+    marked, loss = attach(docs, row_key(), by_shuffle(losses))
+    dropped = F.coalesce(F.col(loss).positions, F.array())
+    rebuilt = bind(lines_of(text_or_empty()), lambda lines: _reassemble(lines, dropped))
+    if not with_counts:
+        return marked.withColumn("text", rebuilt.text).drop(loss)
+    return with_fields(marked, rebuilt).drop(loss)
+
+
+@stored
+def _losses(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
+    """The ``positions`` of the common lines, for each ``row_key`` that has any."""
     hashed = store(_line_hashes(docs, min_chars)).frame
     common = store(
         hashed.groupBy("high", "low")
         .agg(F.count_distinct("row_key").alias("documents"))
         .where(F.col("documents") >= min_documents)
     ).frame
-    losses = store(
+    return (
         hashed.join(common, ["high", "low"], "semi")
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("positions"))
-    ).frame
-    marked, loss = attach(docs, row_key(), by_shuffle(losses))
-    dropped = F.coalesce(F.col(loss).positions, F.array())
-    rebuilt = bind(lines_of(text_or_empty()), lambda lines: _reassemble(lines, dropped))
-    if not with_counts:
-        return marked.withColumn("text", rebuilt.text).drop(loss)
-    return with_fields(marked, rebuilt).drop(loss)
+    )
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -132,11 +132,12 @@ def test_sketches_bound_the_difference_and_similar_sets_share_blocks(both, left,
         assert differing.sum() <= band
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, new_tables):
     rows = [(9, prose(1)), (3, prose(1) + " more"), (3, prose(1).upper() + " more"), (5, prose(2))]
     rows += [(None, prose(2)), (None, prose(3)), (None, prose(3) + " more"), (7, ""), (8, "")]
     kept = drop_near_duplicates(documents(spark, rows * 2))
     assert_same_rows(kept.select("doc_id"), [(3,), (5,), (None,), (7,), (8,)])
+    assert len(new_tables()) == 1
 
 
 def test_odd_rows_and_columns(spark):
