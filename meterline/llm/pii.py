@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import looked_up, row_key
-from meterline.llm.frames import attach, by_shuffle, store
+from meterline.llm.frames import attach, by_shuffle, store, stored
 from meterline.llm.pii_entities import GIVEN_NAMES, GivenNames, entity_of, kind_of, mention_pattern
 from meterline.llm.pii_surrogates import interleave, propose, swap_given_names, written_like
 
@@ -23,13 +23,33 @@ def replace_personal_data(
     is ``given_names``, which are swapped among those of the same gender and script.
 
     Surrogates follow from ``key``. Whoever has it, or can read Spark's plans of this job, can
-    test a guess at an original.
+    test a guess at an original. The working tables that hold originals are removed at once.
 
     Every row is returned and texts are read whole. A text without personal data, be it null or
     empty, stays as it is, with a count of 0. Repeated rows stay repeated, ids may be null, and an
     empty table stays empty. Columns that are named like a result are replaced.
     """
     text = F.col("text")
+    edits = _edits(docs, key, given_names, attempts_per_format)
+    marked, name = attach(docs, row_key(), by_shuffle(edits))
+    found = F.col(name).edits
+    kinds = F.coalesce(F.array_compact(found.kind), F.array())
+    rewritten = interleave(F.split(text, mention_pattern(text, given_names)), found.text)
+    return marked.withColumns(
+        {
+            "text": F.when(found.isNull(), text).otherwise(rewritten),
+            "n_replaced": F.size(kinds).cast("long"),
+            "replaced_kinds": F.sort_array(F.array_distinct(kinds)),
+        }
+    ).drop(name)
+
+
+@stored
+def _edits(
+    docs: DataFrame, key: str, given_names: GivenNames, attempts_per_format: int
+) -> DataFrame:
+    """For each ``row_key`` with mentions, the ``edits``: what takes the place of each in turn."""
+    text = F.col("text")
     pattern = mention_pattern(text, given_names)
     mention, kind, entity = F.col("mention"), F.col("kind"), F.col("entity")
     mentions = store(
@@ -50,23 +70,11 @@ def replace_personal_data(
 
     surrogate = written_like(mention, kind, entity, F.coalesce("surrogate", swapped))
     edit = F.struct("position", F.when(kind.isNull(), mention).otherwise(surrogate).alias("text"))
-    edits = store(
+    return (
         mentions.join(surrogates, ["kind", "entity"], "left")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(edit.withField("kind", kind))).alias("edits"))
-    ).frame
-
-    marked, name = attach(docs, row_key(), by_shuffle(edits))
-    found = F.col(name).edits
-    kinds = F.coalesce(F.array_compact(found.kind), F.array())
-    rewritten = interleave(F.split(text, pattern), found.text)
-    return marked.withColumns(
-        {
-            "text": F.when(found.isNull(), text).otherwise(rewritten),
-            "n_replaced": F.size(kinds).cast("long"),
-            "replaced_kinds": F.sort_array(F.array_distinct(kinds)),
-        }
-    ).drop(name)
+    )
 
 
 def assign_surrogates(
