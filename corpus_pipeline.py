@@ -19,6 +19,7 @@ from meterline.llm.quality_rules import filter_quality
 from meterline.llm.tokenization import encode, load_model
 from meterline.session import build_session
 from meterline.sources.tables import write_table
+from meterline.workspace import working_tables
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    A stage's table is removed once the next one is stored, so at most two copies exist at a time.
+    """
     *earlier, (_, last_stage) = STAGES
-    docs = corpus.load(spark, sf_dir, "documents")
+    docs, previous = corpus.load(spark, sf_dir, "documents"), None
     for _, stage in earlier:
-        docs = store(stage(spark, docs, sf_dir)).frame
+        with working_tables() as keep:
+            result = keep(store(stage(spark, docs, sf_dir)))
+        if previous:
+            previous.release()
+        docs, previous = result.frame, result
     return last_stage(spark, docs, sf_dir)
 
 
