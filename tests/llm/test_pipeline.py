@@ -43,6 +43,7 @@ def test_odd_rows_and_columns_pass_through(spark):
     assert_extras_untouched(rows)
 
 
-def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_leaves_one_table(spark, tmp_path, new_tables):
     frame(spark, TABLES["documents"], []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids").collect() == []
+    assert len(new_tables()) == 1
