@@ -20,7 +20,8 @@ def replace_personal_data(
     Covered are names, e-mail and IP addresses, phone, card and social security numbers, and
     access tokens. Throughout the corpus, an entity gets one surrogate however it is written, no
     two entities get the same, and none gets a value that the corpus really holds. The exception
-    is ``given_names``, which are swapped among those of the same gender and script.
+    is ``given_names``, which are swapped among those of the same gender and script. E-mail
+    addresses at one domain stay at one domain; two short domains may get the same by chance.
 
     Surrogates follow from ``key``. Whoever has it, or can read Spark's plans of this job, can
     test a guess at an original. The working tables that hold originals are removed at once.

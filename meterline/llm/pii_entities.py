@@ -54,7 +54,11 @@ PATTERNS = {
     ),
 }
 NUMBER_KINDS = ("card", "social_security", "phone")
-_NATIONAL_PHONE_DIGITS = 10
+
+# The calling codes of one and of two digits; all others have three. A trunk prefix may follow.
+_COUNTRY_CODE = (
+    r"\A\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?"
+)
 
 
 def mention_pattern(text: Column, given_names: GivenNames) -> Column:
@@ -88,7 +92,7 @@ def kind_of(mention: Column) -> Column:
 def entity_of(mention: Column, kind: Column) -> Column:
     """What is left of a mention without its letter case, separators and country code."""
     return (
-        F.when(kind == "phone", F.right(digits_of(mention), F.lit(_NATIONAL_PHONE_DIGITS)))
+        F.when(kind == "phone", digits_of(F.regexp_replace(mention, _COUNTRY_CODE, "")))
         .when(kind.isin(*NUMBER_KINDS), digits_of(mention))
         .when((kind == "secret") & ~is_hexadecimal(mention), mention)
         .otherwise(F.lower(mention))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.llm.columns import bind
+from meterline.llm.columns import bind, looked_up
 from meterline.llm.pii_entities import (
     NUMBER_KINDS,
     GivenNames,
@@ -39,6 +39,17 @@ _ALPHABETS = {
 # Surname endings that show the bearer's gender.
 _GENDERED_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ová|ska|ski|dóttir|ος|ης|ας|ου"
 
+# Digits that keep a number valid, by its kind and their place from 0. Any digit fits elsewhere.
+_VALID_DIGITS = {
+    "phone:0": "23456789",
+    "phone:3": "23456789",
+    "social_security:0": "1234578",
+    "social_security:4": "123456789",
+    "social_security:8": "123456789",
+}
+
+_AlphabetOf = Callable[[Column, Column], Column]
+
 
 def swap_given_names(given_names: GivenNames, key: str) -> dict[str, str]:
     """A one-to-one map, in lower case, from each given name to another of its group."""
@@ -55,65 +66,88 @@ def swap_given_names(given_names: GivenNames, key: str) -> dict[str, str]:
 def propose(kind: Column, entity: Column, key: str, attempt: int, widening: int) -> Column:
     """The keyed candidate that an entity gets in this ``attempt``.
 
-    It has the entity's length and script. An address keeps its top-level domain, a name its
-    gendered ending, and a card its network and a valid checksum. With ``widening``, the candidate
-    has that many more characters, which makes room once a format is used up.
+    It has the entity's length and script. A name keeps its gendered ending, an access key its
+    prefix, and a card its network and a valid checksum. Other numbers are ones that could have
+    been issued. With ``widening``, the candidate has that many more characters, which makes room
+    once a format is used up.
     """
 
     def candidate(digest: Column) -> Column:
-        def draw(position: Column, choices: Column | int) -> Column:
-            return F.pmod(F.xxhash64(digest, position), F.lit(choices)).cast("int")
-
-        def scrambled(text: Column, alphabet_of: Callable[[Column], Column] = _alphabet) -> Column:
-            def replace(character: Column, position: Column) -> Column:
-                def pick(alphabet: Column) -> Column:
-                    return F.substr(alphabet, draw(position, F.length(alphabet)) + 1, F.lit(1))
-
-                return F.coalesce(bind(alphabet_of(character), pick), character)
-
+        def scrambled(text: Column, alphabet_of: _AlphabetOf = _alphabet) -> Column:
             widened = F.concat(F.repeat(F.left(text, F.lit(1)), widening), text)
-            return F.concat_ws("", F.transform(characters_of(widened), replace))
+            return _scrambled(widened, digest, alphabet_of)
 
         def octet(text: Column, position: Column) -> Column:
             if widening:
-                return draw(position, 256 * widening)
+                return _draw(digest, position, 256 * widening)
             limits = F.array(*map(F.lit, (0, 10, 100, 256)))
             low, high = limits[F.length(text) - 1], limits[F.length(text)]
-            return low + draw(position, high - low)
+            return low + _draw(digest, position, high - low)
+
+        def valid_digits(_: Column, position: Column) -> Column:
+            place = F.concat_ws(":", kind, position.cast("string"))
+            return F.coalesce(looked_up(place, _VALID_DIGITS), F.lit(string.digits))
 
         def with_check_digit(digits: Column) -> Column:
             missing = (10 - luhn_sum(F.concat(digits, F.lit("0")))) % 10
             return F.concat(digits, missing.cast("string"))
 
-        ending = (
-            F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+\z", 0))
-            .when(kind == "name", F.regexp_extract(entity, rf"(?<=..)(?:{_GENDERED_ENDINGS})\z", 0))
-            .otherwise("")
-        )
-        stem = F.left(entity, F.length(entity) - F.length(ending))
-        account = scrambled(F.substr(entity, F.lit(3)), lambda _: F.lit(string.digits))
+        def kept(of_kind: str, pattern: str) -> Column:
+            return F.when(kind == of_kind, F.regexp_extract(entity, pattern, 0)).otherwise("")
+
+        prefix = kept("secret", r"\AAKIA")
+        ending = kept("name", rf"(?<=..)(?:{_GENDERED_ENDINGS})\z")
+        stem = F.substr(F.left(entity, F.length(entity) - F.length(ending)), F.length(prefix) + 1)
+        mailbox, domain = (F.substring_index(entity, "@", side) for side in (1, -1))
+        account = scrambled(F.substr(entity, F.lit(3)), valid_digits)
         card = bind(F.concat(F.left(entity, F.lit(1)), account), with_check_digit)
         stays_hexadecimal = kind.isin("ipv6", "secret") & is_hexadecimal(entity)
         return (
             F.when(kind == "ipv4", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
+            .when(kind == "email", F.concat_ws("@", scrambled(mailbox), _domain_like(domain, key)))
             .when(kind == "card", card)
+            .when(kind.isin(*NUMBER_KINDS), scrambled(entity, valid_digits))
             .when(stays_hexadecimal, scrambled(entity, _hex_digits))
-            .otherwise(F.concat(scrambled(stem), ending))
+            .otherwise(F.concat(prefix, scrambled(stem), ending))
         )
 
     return bind(_keyed_digest(key, F.concat_ws(":", F.lit(str(attempt)), kind, entity)), candidate)
 
 
+def _domain_like(domain: Column, key: str) -> Column:
+    """A stand-in under the same top-level domain, which all addresses at this domain share."""
+    top_level = F.regexp_extract(domain, r"\.[^.]+\z", 0)
+    host = F.left(domain, F.length(domain) - F.length(top_level))
+    digest = _keyed_digest(key, F.concat(F.lit("domain:"), domain))
+    return F.concat(bind(digest, lambda bound: _scrambled(host, bound, _alphabet)), top_level)
+
+
+def _draw(digest: Column, position: Column, choices: Column | int) -> Column:
+    return F.pmod(F.xxhash64(digest, position), F.lit(choices)).cast("int")
+
+
+def _scrambled(text: Column, digest: Column, alphabet_of: _AlphabetOf) -> Column:
+    """The text with each character drawn anew from its alphabet. One that has none stays."""
+
+    def replace(character: Column, position: Column) -> Column:
+        def pick(alphabet: Column) -> Column:
+            return F.substr(alphabet, _draw(digest, position, F.length(alphabet)) + 1, F.lit(1))
+
+        return F.coalesce(bind(alphabet_of(character, position), pick), character)
+
+    return F.concat_ws("", F.transform(characters_of(text), replace))
+
+
 def _keyed_digest(key: str, message: Column) -> Column:
     inner, outer = (hmac.digest(key.encode(), use, "sha256").hex() for use in (b"inner", b"outer"))
     return F.sha2(F.concat(F.lit(outer), F.sha2(F.concat(F.lit(inner), message), 256)), 256)
 
 
-def _alphabet(character: Column) -> Column:
+def _alphabet(character: Column, _: Column) -> Column:
     return F.coalesce(*(F.when(character.rlike(of), letters) for of, letters in _ALPHABETS.items()))
 
 
-def _hex_digits(character: Column) -> Column:
+def _hex_digits(character: Column, _: Column) -> Column:
     return F.when(character != ":", "0123456789abcdef")
 
 
@@ -124,11 +158,20 @@ def written_like(mention: Column, kind: Column, entity: Column, surrogate: Colum
     return (
         F.when(kind.isin(*NUMBER_KINDS), interleave(F.split(mention, r"\d"), characters_of(number)))
         .when((mention == F.upper(mention)) & (mention != entity), F.upper(surrogate))
-        .when(kind == "name", F.initcap(surrogate))
+        .when(kind.isin("name", "email"), _cased_like(mention, surrogate))
         .otherwise(surrogate)
     )
 
 
+def _cased_like(model: Column, text: Column) -> Column:
+    """The text with a capital wherever ``model`` has one."""
+
+    def cased(example: Column, character: Column) -> Column:
+        return F.when(example.rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
+
+    return F.concat_ws("", F.zip_with(characters_of(model), characters_of(text), cased))
+
+
 def interleave(gaps: Column, fillings: Column) -> Column:
     """The text that has one of ``fillings`` after each of ``gaps``, as far as either lasts."""
     return F.concat_ws("", F.zip_with(gaps, fillings, lambda gap, fill: F.concat_ws("", gap, fill)))
