@@ -5,6 +5,8 @@ longer. Training on all those snapshots would repeat the early turns many times
 
 A log has one row per message: ``conv_id``, ``turn``, ``role`` and ``text``. It is handled in parts
 of ``turns_per_part`` turn numbers, so that no task holds the whole of an endless conversation.
+Where many sessions were logged under one id, a part may still hold any number of messages. It is
+therefore hashed turn by turn, and rendered on as many sheets as it needs.
 """
 
 from typing import NamedTuple
@@ -13,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.columns import text_or_empty
-from meterline.llm.frames import by_shuffle, store
+from meterline.llm.frames import by_shuffle, store, stored
 
 TURNS_PER_PART = 1024
+MESSAGES_PER_SHEET = 2048
 _HALVES = ("high", "low")
 _ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
@@ -41,14 +44,7 @@ def maximal_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART)
     rows count once. A null turn comes first, a null role is ``unknown`` and a null text is empty.
     Rows without a ``conv_id`` are left out, as are all further columns. An empty log gives no rows.
     """
-    prefixes = store(_prefix_hashes(_messages(log, turns_per_part))).frame
-    distinct = (
-        prefixes.where("is_whole")
-        .groupBy(*_HALVES)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    )
-    continued = prefixes.where("NOT is_whole").select(*_HALVES).distinct()
-    return distinct.join(continued, list(_HALVES), "anti").select("conv_id", "n_copies")
+    return _maximal(_turns(_messages(log, turns_per_part)))
 
 
 def format_chats(
@@ -56,6 +52,7 @@ def format_chats(
     template: Template = CHATML,
     trained_role: str = "assistant",
     turns_per_part: int = TURNS_PER_PART,
+    messages_per_sheet: int = MESSAGES_PER_SHEET,
 ) -> DataFrame:
     """Render the ``maximal_conversations`` of a log, whose rules for odd rows apply here too.
 
@@ -64,19 +61,23 @@ def format_chats(
     from 0, of what ``trained_role`` said, end marker included. Messages are rendered whole, and
     those of one turn by role and then text. A control token inside a message is broken by a
     zero-width space, so that it cannot forge a turn.
+
+    ``sheet`` is 0, unless a part has more than ``messages_per_sheet`` messages. It then comes in
+    rows of about that many, in the order of its turns, and loses none.
     """
+    key = ["conv_id", "part", "sheet"]
     messages = _messages(log, turns_per_part)
-    maximal = maximal_conversations(log, turns_per_part)
-    kept = store(messages.select("conv_id", "part").distinct().join(maximal, "conv_id")).frame
+    turns = _turns(messages)
+    messages = _deal_to_sheets(messages, turns, messages_per_sheet)
+    kept = store(messages.select(key).distinct().join(_maximal(turns), "conv_id")).frame
     ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
-    parts = messages.groupBy("conv_id", "part").agg(ordered.alias("messages"))
+    sheets = messages.groupBy(key).agg(ordered.alias("messages"))
     pieces = F.transform("messages", lambda message: _render(message, template, trained_role))
     return (
-        parts.join(by_shuffle(kept), ["conv_id", "part"])
+        sheets.join(by_shuffle(kept), key)
         .withColumn("pieces", pieces)
         .select(
-            "conv_id",
-            "part",
+            *key,
             F.size("pieces").alias("n_messages"),
             "n_copies",
             F.concat_ws("", "pieces.text").alias("text"),
@@ -95,31 +96,50 @@ def _messages(log: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
-    """A 128-bit hash of each conversation up to each turn, and whether that ``is_whole``.
+@stored
+def _turns(messages: DataFrame) -> DataFrame:
+    """Each turn's ``n_messages``, those ``before`` it in its part, and the part's hash so far.
 
-    The hash rolls by XOR over messages that were hashed with their place. Parts therefore roll on
-    their own, and each then takes in the total of the parts before it.
+    The hash has 128 bits, and rolls by XOR over turns that were hashed with their place.
     """
-    key = ["conv_id", "part"]
-    so_far = Window.partitionBy(*key).orderBy("turn")
+    so_far = Window.partitionBy("conv_id", "part").orderBy("turn")
     contents = (F.xxhash64(F.lit(half), "role", F.lit(0), "text").alias(half) for half in _HALVES)
-    rolled = store(
-        messages.select(*key, "turn", *contents)
+    rolled = {half: F.bit_xor(F.xxhash64(half, "part", "place")).over(so_far) for half in _HALVES}
+    return (
+        messages.select("conv_id", "part", "turn", *contents)
         .distinct()
-        .withColumn("place", F.dense_rank().over(so_far))
-        .select(
-            *key,
-            (F.col("place") == F.max("place").over(Window.partitionBy(*key))).alias("ends_part"),
-            *(
-                F.bit_xor(F.xxhash64(half, "part", "place")).over(so_far).alias(half)
-                for half in _HALVES
-            ),
+        .groupBy("conv_id", "part", "turn")
+        .agg(F.count("*").alias("n_messages"), *(F.bit_xor(half).alias(half) for half in _HALVES))
+        .withColumns(
+            {
+                "place": F.row_number().over(so_far),
+                "before": F.sum("n_messages").over(so_far) - F.col("n_messages"),
+                "ends_part": F.lead("n_messages").over(so_far).isNull(),
+            }
         )
-        .distinct()
-    ).frame
+        .withColumns(rolled)
+    )
+
+
+def _maximal(turns: DataFrame) -> DataFrame:
+    prefixes = store(_prefix_hashes(turns)).frame
+    distinct = (
+        prefixes.where("is_whole")
+        .groupBy(*_HALVES)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    )
+    continued = prefixes.where("NOT is_whole").select(*_HALVES).distinct()
+    return distinct.join(continued, list(_HALVES), "anti").select("conv_id", "n_copies")
+
+
+def _prefix_hashes(turns: DataFrame) -> DataFrame:
+    """The hash of each conversation up to each turn, and whether that ``is_whole``.
+
+    Parts have rolled on their own, and each now takes in the total of the parts before it.
+    """
+    key = ["conv_id", "part"]
     by_part = Window.partitionBy("conv_id").orderBy("part")
-    carries = rolled.where("ends_part").select(
+    carries = turns.where("ends_part").select(
         *key,
         F.lead("part").over(by_part).isNull().alias("is_last_part"),
         *(
@@ -127,13 +147,26 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
             for half in _HALVES
         ),
     )
-    return rolled.join(carries, key).selectExpr(
+    return turns.join(carries, key).selectExpr(
         "conv_id",
         "ends_part AND is_last_part AS is_whole",
         *(f"{half} ^ earlier_{half} AS {half}" for half in _HALVES),
     )
 
 
+def _deal_to_sheets(messages: DataFrame, turns: DataFrame, per_sheet: int) -> DataFrame:
+    """Add each message's ``sheet``. A turn that spans several is dealt out to them by hash."""
+    overflowing = store(
+        turns.where(F.col("before") + F.col("n_messages") > per_sheet).selectExpr(
+            "conv_id AS of_conv", "turn AS of_turn", "before", "n_messages"
+        )
+    )
+    place = "before + pmod(xxhash64(role, text), n_messages)"
+    return messages.join(
+        overflowing.as_lookup(), F.expr("conv_id = of_conv AND turn <=> of_turn"), "left"
+    ).selectExpr(*messages.columns, f"coalesce(({place}) DIV {per_sheet:d}, 0) AS sheet")
+
+
 def _render(message: Column, template: Template, trained_role: str) -> Column:
     def defused(text: Column) -> Column:
         for token in template.control_tokens:

@@ -51,6 +51,18 @@ def test_a_very_long_conversation_comes_in_parts(spark):
     assert_same_rows(parts.select("part", "text"), expected)
 
 
+def test_many_sessions_under_one_id_come_on_bounded_sheets(spark):
+    crowd = [(1, turn, "user", f"{turn}/{n}") for turn in (None, 0, 1) for n in range(1000)]
+    log = frame(spark, LOG, crowd * 2 + logged(2, "ab"))
+    sheets = format_chats(log, PLAIN, messages_per_sheet=100).orderBy("conv_id", "sheet")
+    *crowded, ordinary = records(sheets)
+    assert (ordinary["sheet"], ordinary["n_messages"]) == (0, 2)
+    assert max(sheet["n_messages"] for sheet in crowded) < 150
+    said = "".join(sheet["text"] for sheet in crowded).split()[1::2]
+    assert sorted(said) == sorted(text for *_, text in crowd)
+    assert [text.split("/")[0] for text in said] == [str(turn) for _, turn, *_ in crowd]
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     rows += [(None, 0, "user", "lost"), (2, -5, "user", LONG_TEXT), (3, 7, "unknown", "")]
