@@ -39,7 +39,8 @@ class Level:
 class Recipe:
     """A mixture of ``total_tokens`` or, without that, of ``corpus_share`` times the corpus's own.
 
-    No leaf is read more than ``max_epochs`` times. A token is a word.
+    No leaf is read more than ``max_epochs`` times. A token is a word, unless ``token_column``
+    holds each document's count, such as a tokenizer's. A null or negative count is 0.
     """
 
     levels: Sequence[Level]
@@ -47,6 +48,7 @@ class Recipe:
     corpus_share: float = 1.0
     max_epochs: float = 1.0
     seed: int = 0
+    token_column: str | None = None
 
     def __post_init__(self) -> None:
         if not self.levels or min(self.total_tokens or 0, self.corpus_share, self.max_epochs) < 0:
@@ -59,9 +61,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe, epoch_column: str = "epoch") ->
     A leaf is read as one epoch after another, each in its own seeded order, up to the first whole
     document with which it reaches its quota. The result doesn't depend on the partitioning.
 
-    Null and empty texts have no tokens and are never taken; long ones are never cut. Rows that
-    repeat both id and text each count, and are taken or left together. A budget beyond the supply
-    gives the whole supply, and an empty table stays empty. An old ``epoch_column`` is replaced.
+    Texts without tokens, such as null and empty ones, are never taken; long ones are never cut.
+    Rows that repeat both id and text each count, and are taken or left together. A budget beyond
+    the supply gives the whole supply, and an empty table stays empty. An old ``epoch_column`` is
+    replaced.
     """
     sizes = store(_sizes(docs, recipe)).frame
     quotas = store(
@@ -72,7 +75,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, epoch_column: str = "epoch") ->
     cutoffs = _cutoffs(sizes, quotas, recipe.seed)
     plan = store(quotas.frame.join(cutoffs, "path", "left").select("path", "epochs", "cutoff"))
 
-    planned, name = attach(docs.where(F.col("text").rlike(WORD)), _path(recipe), plan.as_lookup())
+    has_tokens = _tokens(recipe) > 0 if recipe.token_column else F.col("text").rlike(WORD)
+    planned, name = attach(docs.where(has_tokens), _path(recipe), plan.as_lookup())
     leaf = F.col(name)
     in_prefix = _draw(recipe.seed, leaf.epochs, row_key()) <= leaf.cutoff
     copies = (leaf.epochs + F.when(in_prefix, 1).otherwise(0)).cast("int")
@@ -90,12 +94,14 @@ def _path(recipe: Recipe) -> Column:
     return F.array(*(F.coalesce(column.cast("string"), F.lit(UNKNOWN)) for column in columns))
 
 
+def _tokens(recipe: Recipe) -> Column:
+    if recipe.token_column:
+        return F.greatest(F.col(recipe.token_column).cast("long"), F.lit(0))
+    return F.size(words_of(text_or_empty()))
+
+
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    return docs.select(
-        _path(recipe).alias("path"),
-        row_key().alias("row_key"),
-        F.size(words_of(text_or_empty())).alias("tokens"),
-    )
+    return docs.select(_path(recipe), row_key(), _tokens(recipe)).toDF("path", "row_key", "tokens")
 
 
 def _weight(level: Level, depth: int) -> Column:

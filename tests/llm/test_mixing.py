@@ -66,6 +66,14 @@ def test_the_last_epoch_is_the_shortest_prefix_of_its_seeded_order(spark):
     assert prefixes[0] != prefixes[1]
 
 
+def test_a_budget_can_be_spent_in_a_tokenizers_counts(spark):
+    counts = {"de": [30] * 20, "en": [10] * 40, "fr": [None, 0, -5]}
+    rows = [(n, "word", lang, count) for lang in counts for n, count in enumerate(counts[lang])]
+    docs = frame(spark, "doc_id long, text string, lang string, tokens int", rows)
+    mixed = mix_sources(docs, Recipe([Level("lang")], 600, token_column="tokens"))
+    assert_same_rows(mixed.groupBy("lang").count(), [("de", 10), ("en", 30)])
+
+
 def test_negative_weights_and_budgets_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Level("lang", {"en": -1})
