@@ -11,13 +11,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import PaddedTexts, list_array, map_texts
 from meterline.llm.columns import text_or_empty
 from meterline.llm.frames import store, with_fields
 from meterline.llm.sampling import sample_per_label
+from meterline.sources.tables import read_table, write_table
 
 UNDETERMINED = "und"
 # Each machine has 64 kB of weights, and all of them travel to every task.
@@ -44,6 +45,9 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 # The slope of the logistic curve on a margin. At 1, the edge of the margin, it gives 0.98.
 _SHARPNESS = 4.0
+_STORED_COLUMNS = pa.schema(
+    {"side": pa.list_(pa.string()), "rival": pa.list_(pa.string()), "weights": pa.binary()}
+)
 
 Families = Mapping[str, Sequence[str]]
 Languages = tuple[str, ...]
@@ -71,6 +75,14 @@ class LanguageIdentifier:
         predicted = map_texts(self._predict, "lang_pred string, score double")
         return with_fields(docs, F.when(_has_letter(), predicted).otherwise(unknown))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table: a row per machine, and one without a rival per family."""
+        rows = [{"side": family} for family in self.families] + [
+            {"side": side, "rival": rival, "weights": weights.tobytes()}
+            for (side, rival), weights in self.machines.items()
+        ]
+        write_table(spark.createDataFrame(pa.Table.from_pylist(rows, _STORED_COLUMNS)), path)
+
     def _predict(self, texts: pa.Array) -> pa.Array:
         features = _features(texts)
         family, scores = self._tournament(features, self.families)
@@ -146,6 +158,18 @@ def train_language_identifier(
     return LanguageIdentifier(learned, machines)
 
 
+def load_language_identifier(spark: SparkSession, path: str) -> LanguageIdentifier:
+    """The model that was saved at ``path``, to label further corpora without training again."""
+    rows = read_table(spark, path).select(*_STORED_COLUMNS.names).collect()
+    families = sorted(tuple(side) for side, rival, _ in rows if not rival)
+    machines = {
+        (tuple(side), tuple(rival)): np.frombuffer(weights, np.float32)
+        for side, rival, weights in rows
+        if rival
+    }
+    return LanguageIdentifier(families, machines)
+
+
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 

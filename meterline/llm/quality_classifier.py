@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import PaddedTexts, list_array, map_texts
 from meterline.llm.frames import store
 from meterline.llm.sampling import sample_per_label
+from meterline.sources.tables import read_table, write_table
 
 _GRAM_ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
@@ -61,6 +62,10 @@ class QualityClassifier:
 
         return docs.withColumn("score", map_texts(probabilities, "double"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table of one row."""
+        write_table(spark.createDataFrame(_pack(self)), path)
+
 
 def train_quality_classifier(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -77,8 +82,8 @@ def train_quality_classifier(
     sample = sample_per_label(usable, "quality", F.col("doc_id"), training.examples_per_label)
 
     def fit(rows: pa.Table) -> pa.Table:
-        model = _descend(rows.sort_by([("quality", "ascending"), ("rank", "ascending")]), training)
-        return pa.table({name: [layer.tobytes()] for name, layer in vars(model).items()})
+        ordered = rows.sort_by([("quality", "ascending"), ("rank", "ascending")])
+        return _pack(_descend(ordered, training))
 
     bag = map_texts(_bags, "features array<int>, shares array<float>")
     fitted = (
@@ -94,8 +99,23 @@ def train_quality_classifier(
     )
     if not fitted:
         return QualityClassifier(np.zeros((_FEATURES, 1), np.float32), np.zeros((1, 2), np.float32))
-    embeddings, output = (np.frombuffer(layer, np.float32) for layer in fitted[0])
-    return QualityClassifier(embeddings.reshape(_FEATURES, -1), output.reshape(-1, 2))
+    return _unpack(*fitted[0])
+
+
+def load_quality_classifier(spark: SparkSession, path: str) -> QualityClassifier:
+    """The model that was saved at ``path``, to score further corpora without training again."""
+    return _unpack(*read_table(spark, path).select("embeddings", "output").first())
+
+
+def _pack(model: QualityClassifier) -> pa.Table:
+    return pa.table({name: [layer.tobytes()] for name, layer in vars(model).items()})
+
+
+def _unpack(embeddings: bytes, output: bytes) -> QualityClassifier:
+    return QualityClassifier(
+        np.frombuffer(embeddings, np.float32).reshape(_FEATURES, -1),
+        np.frombuffer(output, np.float32).reshape(-1, 2),
+    )
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterline.llm.language_id import train_language_identifier
+from meterline.llm.language_id import load_language_identifier, train_language_identifier
 from tests.llm.texts import assert_extras_untouched, documents, odd_documents, records, words
 from tests.support import frame, rows_of
 
@@ -46,6 +46,13 @@ def test_the_whole_text_decides_and_an_ambiguous_one_scores_lower(spark, model):
     assert vague["score"] < 0.8 < clear["score"]
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = load_language_identifier(spark, f"{tmp_path}/model")
+    docs = frame(spark, COLUMNS, examples(1000, 30))
+    assert rows_of(loaded.identify(docs)) == rows_of(model.identify(docs))
+
+
 def test_training_does_not_depend_on_the_partitioning(spark):
     rows = frame(spark, COLUMNS, examples(0, 200, ["da", "sv"]))
     one, other = (train_language_identifier(rows.repartition(n), 20).machines for n in (1, 5))
@@ -53,9 +60,11 @@ def test_training_does_not_depend_on_the_partitioning(spark):
 
 
 @pytest.mark.parametrize(("count", "expected"), [(0, ("und", 0.0)), (3, ("da", 1.0))])
-def test_one_language_or_none_needs_no_machine(spark, count, expected):
+def test_one_language_or_none_needs_no_machine(spark, tmp_path, count, expected):
     model = train_language_identifier(frame(spark, COLUMNS, examples(0, count, ["da"])))
     assert rows_of(model.identify(documents(spark, ["ord"])))[0][2:] == expected
+    model.save(spark, f"{tmp_path}/model")
+    assert load_language_identifier(spark, f"{tmp_path}/model") == model
 
 
 def test_odd_rows_and_columns(spark, model):

@@ -3,7 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm.quality_classifier import Training, train_quality_classifier
+from meterline.llm.quality_classifier import (
+    Training,
+    load_quality_classifier,
+    train_quality_classifier,
+)
 from meterline.llm.sampling import sample_per_label
 from tests.llm.texts import assert_extras_untouched, documents, odd_documents, prose, records
 from tests.support import assert_same_rows, frame, rows_of
@@ -38,6 +42,13 @@ def test_a_score_depends_on_the_whole_text_and_not_on_its_neighbours(spark, mode
     assert spoiled < 0.3 and clean > 0.7 and len(set(repeated)) == 1
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = load_quality_classifier(spark, f"{tmp_path}/model")
+    docs = documents(spark, map(text_of, range(12)))
+    assert rows_of(loaded.score(docs)) == rows_of(model.score(docs))
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(0, 1)], 1), ([(0, 0)], 0)])
 def test_one_label_or_none_gives_a_model(spark, labels, expected):
     docs = documents(spark, [None])
