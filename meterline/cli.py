@@ -11,7 +11,6 @@ from meterline.analytics.exploration import explore
 from meterline.ingest import cleaning, feed, layouts, monthly, years
 from meterline.ingest.deliveries import DeliveryTable
 from meterline.ingest.validation import ValidatedDeliveries
-from meterline.operators.clustering import ROWS_PER_FILE
 from meterline.plans.catalog import QUERIES
 from meterline.session import build_session, configure
 from meterline.sources.tables import read_table, table_detail, write_table
@@ -168,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     add("clean", _clean, "source", "target", "quarantine")
     command = add("compact", _compact, "source", "target")
     command.add_argument("--by", nargs="+", default=["pickup_datetime"], help="clustering columns")
-    command.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command.add_argument("--rows-per-file", type=int, help="by default set by rows and cores")
     command.add_argument("--max-files", type=int)
     add("detail", _detail, "table")
     add("sql", _sql, "statement").add_argument("--table", **assignments, help="a table's path")

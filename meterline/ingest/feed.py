@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, TimestampType
 from meterline import schema
 from meterline.functions.text import parse_iso_time
 from meterline.functions.trips import in_period
-from meterline.operators.clustering import ROWS_PER_FILE, cluster, files_for
+from meterline.operators.clustering import cluster, files_to_sort
 from meterline.operators.conform import conform, find_columns
 from meterline.sources.tables import read_table, require_apart, table_detail, write_table
 
@@ -86,17 +86,19 @@ def ingest_feed(
     start: str = PERIOD_START,
     end: str = PERIOD_END,
     options: Mapping[str, str] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int | None = None,
 ) -> Row:
     """Replace the table at ``target`` with the feed's trips of a period, and describe it.
 
-    The rows are written once, already compacted and clustered by pickup time. The result holds
-    the stored table's format, location, files, bytes and rows.
+    The rows are written once, already compacted and clustered by pickup time, in as many files as
+    :func:`~meterline.operators.clustering.files_to_sort` gives. The result holds the stored
+    table's format, location, files, bytes and rows.
     """
     feed = read_table(spark, source, options=options)
     require_apart(spark, source, target)
     trips, count = narrowed_to_period(feed, start, end)
-    write_table(cluster(trips, ["pickup_datetime"], files_for(count, rows_per_file), count), target)
+    files = files_to_sort(spark, count, rows_per_file)
+    write_table(cluster(trips, ["pickup_datetime"], files, count), target)
     (detail,) = table_detail(spark, target).collect()
     log.info("Ingested the trips from %s up to %s: %s", start, end, detail.asDict())
     return detail
@@ -107,18 +109,18 @@ def compact_table(
     source: str,
     target: str,
     by: str | Sequence[str] = "pickup_datetime",
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int | None = None,
     max_files: int | None = None,
     split_ties: bool = True,
 ) -> None:
     """Rewrite a table of many small files as few large ones, each a sorted range of ``by``.
 
-    The number of files follows ``rows_per_file``, unless ``max_files`` sets it. See
-    :func:`~meterline.operators.clustering.cluster` for several columns and for ``split_ties``.
-    The source stays whole.
+    The number of files follows :func:`~meterline.operators.clustering.files_to_sort`, unless
+    ``max_files`` sets it. See :func:`~meterline.operators.clustering.cluster` for several columns
+    and for ``split_ties``. The source stays whole.
     """
     require_apart(spark, source, target)
     rows = read_table(spark, source)
     count, columns = rows.count(), [by] if isinstance(by, str) else by
-    files = max_files or files_for(count, rows_per_file)
+    files = max_files or files_to_sort(spark, count, rows_per_file)
     write_table(cluster(rows, columns, files, count, split_ties), target)

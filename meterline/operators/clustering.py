@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.text import quoted
 
 ROWS_PER_FILE = 8_000_000
+_ROWS_WORTH_A_CORE = 1_000_000
 _SAMPLES_PER_FILE = 128
 _FURTHER_SAMPLES = 30_000
 
@@ -18,6 +19,18 @@ def files_for(row_count: int, rows_per_file: int) -> int:
     return max(1, math.ceil(row_count / rows_per_file))
 
 
+def files_to_sort(spark: SparkSession, row_count: int, rows_per_file: int | None = None) -> int:
+    """How many files to cluster the rows into, given that one task sorts a whole file.
+
+    Unless ``rows_per_file`` fixes their size, files grow beyond a million rows only once every
+    core has one to sort, and then up to ``ROWS_PER_FILE``.
+    """
+    if rows_per_file is not None:
+        return files_for(row_count, rows_per_file)
+    cores = min(spark.sparkContext.defaultParallelism, files_for(row_count, _ROWS_WORTH_A_CORE))
+    return max(cores, files_for(row_count, ROWS_PER_FILE))
+
+
 def cluster(
     rows: DataFrame, by: Sequence[str], files: int, row_count: int, split_ties: bool = True
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from meterline.analytics.profiling import file_ranges
 from meterline.ingest import cleaning, feed, layouts, monthly, years
 from meterline.ingest.deliveries import DeliveryTable
 from meterline.ingest.validation import ValidatedDeliveries
-from meterline.operators.clustering import cluster
+from meterline.operators.clustering import cluster, files_to_sort
 from meterline.operators.conform import MissingColumnsError
 from meterline.sources.dataset import load, table_path
 from meterline.sources.tables import read_table, write_table
@@ -77,6 +77,32 @@ def test_an_ingest_into_many_files_gives_them_disjoint_times(spark, sample_dir,
     assert all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
 
 
+def test_a_large_ingest_is_not_sorted_by_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    source, target, count = f"{tmp_path}/feed", f"{tmp_path}/trips", 1_100_000
+    times = spark.range(count).selectExpr("timestamp_seconds(1520000000 + id) tpeppickupdatetime")
+    write_table(times.crossJoin(feed_at(spark, None).drop("tpeppickupdatetime")), source)
+    assert feed.ingest_feed(spark, source, target).row_count == count
+    earlier, later = sorted(rows_of(file_ranges(read_table(spark, target), PICKUP_RANGE)))
+    assert earlier[1] < later[0]
+    assert earlier[2] == pytest.approx(later[2], rel=0.1)
+
+
+@pytest.mark.parametrize(
+    ("rows", "rows_per_file", "files"),
+    [
+        (0, None, 1),
+        (4_400_000, None, 5),
+        (26_000_000, None, 12),
+        (800_000_000, None, 100),
+        (26_000_000, 20_000_000, 2),
+    ],
+)
+def test_files_grow_only_once_every_core_has_one(spark, monkeypatch, rows, rows_per_file, files):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert files_to_sort(spark, rows, rows_per_file) == files
+
+
 @pytest.mark.parametrize(("is_stuck", "parts"), [("id % 2 = 0", 12), ("id < 6000", 1)])
 def test_a_stuck_clock_is_spread_over_several_files(spark, tmp_path, is_stuck, parts):
     numbers = spark.range(0, 12_000, numPartitions=parts)
