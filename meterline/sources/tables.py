@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from meterline.functions.text import quoted
-from meterline.session import configure
+from meterline.session import configure, temporary_setting
 from meterline.sources import files
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,9 @@ REPLACED_FOLDER = "_replaced"
 # Formats whose own overwrite is a single commit.
 _TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
+# An open Parquet file has buffers that cannot spill, so a task may hold only so many.
+_MAX_OPEN_FILES = 32
+
 
 def read_table(
     spark: SparkSession,
@@ -104,6 +107,17 @@ def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
     log.info("The earlier table at %s is now at %s", path, replaced)
 
 
+def write_folders(rows: DataFrame, key: str, path: str) -> None:
+    """Add the rows to the Parquet folders ``{path}/{key}={value}``, for a ``key`` of few values.
+
+    By default each task would hold all its rows, uncompressed, to sort them by the key. Here it
+    passes them on to one open file per value, and sorts only if it meets too many values for that.
+    """
+    spark = configure(rows.sparkSession)
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
+        rows.write.parquet(path, "append", partitionBy=key)
+
+
 def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], str]) -> list[str]:
     """Store the rows of each ``key`` value as a table of its own, at ``{root}/{name_of(value)}``.
 
@@ -113,7 +127,7 @@ def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], s
     """
     spark = configure(rows.sparkSession)
     with files.staging_folder(spark, root) as staging:
-        rows.write.parquet(staging, "append", partitionBy=key)
+        write_folders(rows, key, staging)
         staged = {path.rsplit("=", 1)[1]: path for path in files.glob(spark, f"{staging}/{key}=*")}
         for value, path in staged.items():
             put_in_place(spark, path, f"{root}/{name_of(value)}")

@@ -13,6 +13,7 @@ from meterline.ingest.deliveries import DeliveryTable
 from meterline.ingest.validation import ValidatedDeliveries
 from meterline.operators.clustering import cluster, files_to_sort
 from meterline.operators.conform import MissingColumnsError
+from meterline.session import temporary_setting
 from meterline.sources.dataset import load, table_path
 from meterline.sources.tables import read_table, write_table
 from tests.support import ORDINARY_TRIP, arrow_table, assert_same_rows, at, frame, rows_of, trips
@@ -162,6 +163,25 @@ def test_rebuilding_a_year_leaves_the_others_untouched(spark, tmp_path):
     )
 
 
+def test_trips_reach_their_year_tables_without_being_held_for_a_sort(spark, tmp_path):
+    pickup = "timestamp(IF(id < 10, '2019-06-01', '2018-06-01')) AS pickup_datetime"
+    later_year_first = spark.range(20, numPartitions=1).selectExpr(pickup)
+    with temporary_setting(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+        assert years.write_years(later_year_first, str(tmp_path)) == {2018, 2019}
+    came_first, came_last = (file_states(tmp_path / year).values() for year in ("2019", "2018"))
+    assert len(came_first) == len(came_last) == 10
+    assert min(came_first) < max(came_last)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_more_years_than_a_task_can_keep_open_are_all_stored(spark, tmp_path):
+    span = range(1990, 2030)
+    rows = trips(spark, *({"pickup_datetime": f"{year}-06-01"} for year in [*span, *span]))
+    assert years.write_years(rows.coalesce(1), str(tmp_path)) == set(span)
+    expected = rows_of(rows.selectExpr("year(pickup_datetime)", "*"))
+    assert_same_rows(years.read_years(spark, str(tmp_path), span), expected)
+
+
 def test_a_misfiled_trip_shows_under_the_year_of_its_table(spark, tmp_path):
     write_table(trips(spark, {"pickup_datetime": "2018-01-10"}), f"{tmp_path}/2015")
     assert rows_of(years.read_years(spark, str(tmp_path), [2015]).select("table_year")) == [(2015,)]
