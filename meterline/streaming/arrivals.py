@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from meterline.session import configure
 from meterline.sources import files
+from meterline.sources.tables import write_folders
 from meterline.workspace import scratch_folder
 
 REPLAY_ARRIVALS = 3
@@ -36,7 +37,7 @@ def replay(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    rows.withColumn("arrival", arrival).write.parquet(f"{folder}/waiting", partitionBy="arrival")
+    write_folders(rows.withColumn("arrival", arrival), "arrival", f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/inbox")
     stream = watch_folder(spark, f"{folder}/inbox", rows.schema)
     waiting = files.glob(spark, f"{folder}/waiting/arrival=*")

@@ -75,11 +75,16 @@ class DistinctTrips(StreamJob):
             F.expr(f"{minute} <=> arrived"),
             "left_semi",
         )
+        # A task of the aggregation holds all its distinct rows, and a split of compressed files has
+        # millions. The minute is no grouping column, so Spark is free to cut up a crowded one.
+        portions = (
+            batch.withColumn("minute", F.expr(minute)).hint("rebalance", "minute").drop("minute")
+        )
         # One aggregation finds copies both within the batch and in the table, and collapses a
-        # flood of copies before the shuffle.
+        # flood of copies before they meet in one task.
         first_copies = (
             seen.selectExpr("*", "false AS is_new")
-            .unionByName(batch.selectExpr("*", "true AS is_new"))
+            .unionByName(portions.selectExpr("*", "true AS is_new"))
             .groupBy(*batch.columns)
             .agg(F.expr("every(is_new) AS is_new"))
             .where("is_new")

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however rows are batched and wherever the job stops."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +109,37 @@ def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_
     assert job.result().count() == 2
 
 
+def test_replayed_rows_are_staged_without_being_held_for_a_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterline.streaming.arrivals.scratch_folder", lambda *_: str(tmp_path))
+    with temporary_setting(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+        list(replay(spark.range(20, numPartitions=1), F.expr("IF(id < 10, 1, 0)")))
+    read_first, read_last = (
+        [file.stat().st_mtime_ns for file in tmp_path.glob(f"inbox/{n}/*.parquet")] for n in (1, 0)
+    )
+    assert len(read_first) == len(read_last) == 10
+    assert min(read_first) < max(read_last)
+
+
+def test_a_batch_is_cut_into_portions_before_copies_are_sought(
+    spark, tmp_path, monkeypatch, capsys
+):
+    write, plans = BatchTable.write, []
+
+    def explain_and_write(table, batch_id, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write(table, batch_id, rows)
+
+    monkeypatch.setattr(BatchTable, "write", explain_and_write)
+    records = [{}, {"vendor_id": None}, {"pickup_datetime": None}]
+    copies = trips(spark, *records * 4).coalesce(1)
+    arrivals = replay(copies, F.monotonically_increasing_id() % 2)
+    stored = DistinctTrips(spark, str(tmp_path)).catch_up(arrivals)
+    assert_same_rows(stored, rows_of(trips(spark, *records)))
+    portioned = re.compile(r"partial_.*hashpartitioning\(minute[^\n]*REBALANCE", re.DOTALL)
+    assert len(plans) == 2 and all(map(portioned.search, plans))
+
+
 def test_a_running_job_follows_its_inbox_and_leaves_the_session_as_it_was(spark, tmp_path):
     job = DailySummary(spark, str(tmp_path))
     arrivals = arriving(spark, pickups("2018-01-10"), pickups("2018-01-10", "2017-12-31"))
