@@ -1,10 +1,11 @@
 """Spark settings that the jobs depend on."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_SETTINGS = {
     # Meters record wall-clock times. Read as UTC they never shift or fall into a clock change.
@@ -46,6 +47,22 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, usual)
 
 
+@contextmanager
+def with_own_setting(rows: DataFrame, name: str, value: str) -> Iterator[DataFrame]:
+    """The rows in a copy of their session with one setting changed, which no other thread sees."""
+    spark, view = rows.sparkSession, f"meterline_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for setting, wanted in (spark.conf.getAll | {name: value}).items():
+        if inherited.get(setting) != wanted:
+            own.conf.set(setting, wanted)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def build_session(
     app_name: str = "meterline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from meterline.functions.text import quoted
-from meterline.session import configure, temporary_setting
+from meterline.session import configure, with_own_setting
 from meterline.sources import files
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ _TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 # An open Parquet file has buffers that cannot spill, so a task may hold only so many.
 _MAX_OPEN_FILES = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def read_table(
@@ -113,9 +114,10 @@ def write_folders(rows: DataFrame, key: str, path: str) -> None:
     By default each task would hold all its rows, uncompressed, to sort them by the key. Here it
     passes them on to one open file per value, and sorts only if it meets too many values for that.
     """
-    spark = configure(rows.sparkSession)
-    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
-        rows.write.parquet(path, "append", partitionBy=key)
+    configure(rows.sparkSession)
+    # Another thread's write fails if this setting changes between its planning and its run.
+    with with_own_setting(rows, _OPEN_FILES_SETTING, str(_MAX_OPEN_FILES)) as unsorted:
+        unsorted.write.parquet(path, "append", partitionBy=key)
 
 
 def write_split(rows: DataFrame, key: str, root: str, name_of: Callable[[str], str]) -> list[str]:

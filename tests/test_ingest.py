@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterline import schema
@@ -174,6 +175,18 @@ def test_trips_reach_their_year_tables_without_being_held_for_a_sort(spark, tmp_
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_storing_years_does_not_change_how_other_threads_write(spark, tmp_path, monkeypatch):
+    write, shared = DataFrameWriter.parquet, []
+
+    def note_and_write(*args, **options):
+        shared.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert years.write_years(trips(spark, {}), str(tmp_path)) == {2018}
+    assert shared == ["0"]
+
+
 def test_more_years_than_a_task_can_keep_open_are_all_stored(spark, tmp_path):
     span = range(1990, 2030)
     rows = trips(spark, *({"pickup_datetime": f"{year}-06-01"} for year in [*span, *span]))
