@@ -17,6 +17,7 @@ from meterline.streaming.job import StreamJob
 from meterline.workspace import as_lookup
 
 _MINUTES_PER_DAY = 24 * 60
+_MINUTE = "unix_seconds(pickup_datetime) DIV 60"
 
 
 class OutOfOrderError(ValueError):
@@ -67,18 +68,29 @@ class DistinctTrips(StreamJob):
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
-        days = list(self.table.rows_per_partition(batch))
-        minute = "unix_seconds(pickup_datetime) DIV 60"
-        minutes = batch.selectExpr(f"{minute} AS arrived").distinct()
-        seen = self.table.all_rows(batch_id, days).join(
-            as_lookup(minutes, rows=_MINUTES_PER_DAY * len(days)),
-            F.expr(f"{minute} <=> arrived"),
-            "left_semi",
-        )
+        if batch_id == 0:
+            # Nothing is stored yet, so the first backlog is not searched for days and minutes.
+            self._store_unseen(batch, batch_id, self.table.all_rows(batch_id))
+            return
+        # Every use of a batch reads all columns of its files again. So one pass finds both the
+        # days and the minutes, and keeps a row per minute, however many trips there are.
+        minutes = batch.selectExpr("period", f"{_MINUTE} AS arrived").distinct().persist()
+        try:
+            days = list(self.table.rows_per_partition(minutes))
+            seen = self.table.all_rows(batch_id, days).join(
+                as_lookup(minutes.select("arrived"), rows=_MINUTES_PER_DAY * len(days)),
+                F.expr(f"{_MINUTE} <=> arrived"),
+                "left_semi",
+            )
+            self._store_unseen(batch, batch_id, seen)
+        finally:
+            minutes.unpersist()
+
+    def _store_unseen(self, batch: DataFrame, batch_id: int, seen: DataFrame) -> None:
         # A task of the aggregation holds all its distinct rows, and a split of compressed files has
         # millions. The minute is no grouping column, so Spark is free to cut up a crowded one.
         portions = (
-            batch.withColumn("minute", F.expr(minute)).hint("rebalance", "minute").drop("minute")
+            batch.withColumn("minute", F.expr(_MINUTE)).hint("rebalance", "minute").drop("minute")
         )
         # One aggregation finds copies both within the batch and in the table, and collapses a
         # flood of copies before they meet in one task.

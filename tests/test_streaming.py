@@ -140,6 +140,45 @@ def test_a_batch_is_cut_into_portions_before_copies_are_sought(
     assert len(plans) == 2 and all(map(portioned.search, plans))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["broadcast", "shuffled"])
+def test_the_first_batch_is_read_once_and_a_later_one_twice(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("meterline.workspace.MAX_BROADCAST_ROWS", broadcast_rows)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    batch = pickups("2018-01-10 08:00", "2018-01-10 08:00:30", "2018-01-11 09:00")
+    job, rows_read = DistinctTrips(spark, str(tmp_path)), []
+    for stream in arriving(spark, batch, batch):
+        query = job.start(stream)
+        query.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+    assert rows_read == [len(batch), 2 * len(batch)]
+    assert job.result().count() == 2 * len(batch)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("empty_at", [0, 1], ids=["empty first batch", "empty later batch"])
+def test_odd_records_are_stored_once_across_restarts(spark, tmp_path, empty_at):
+    early = [
+        dict.fromkeys(schema.TRIP_COLUMNS),
+        {"pickup_datetime": None},
+        {"vendor_id": None, "total_amount": float("nan")},
+        {"pickup_datetime": "1969-12-31 23:59:30"},
+        {"pickup_datetime": "1970-01-01 00:00:30"},
+    ]
+    late = [{"pickup_datetime": None, "vendor_id": ""}, {"vendor_id": " 1"}, {}]
+    batches = [early * 2, (early + late) * 2]
+    batches.insert(empty_at, [])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, batch in enumerate(batches):
+        rows = arrow_table([ORDINARY_TRIP | changes for changes in batch], schema.TRIPS)
+        pq.write_table(rows, inbox / f"{number}.parquet")
+        job = DistinctTrips(spark, f"{tmp_path}/job")
+        stored = job.catch_up([watch_folder(spark, str(inbox), schema.TRIPS)])
+    assert_same_rows(stored, rows_of(trips(spark, *early, *late)))
+
+
 def test_a_running_job_follows_its_inbox_and_leaves_the_session_as_it_was(spark, tmp_path):
     job = DailySummary(spark, str(tmp_path))
     arrivals = arriving(spark, pickups("2018-01-10"), pickups("2018-01-10", "2017-12-31"))
