@@ -255,6 +255,40 @@ def test_cleaning_accounts_for_every_row_and_a_second_pass_removes_none(spark, t
     ]
 
 
+@pytest.mark.parametrize("flood", [0, 1500])
+def test_nulls_and_odd_numbers_match_their_like_in_cleaning(spark, flood):
+    nothing, nan = dict.fromkeys(schema.TRIP_COLUMNS), float("nan")
+    verdicts = [
+        ("bad_amount", nothing),
+        *[("repeat", nothing)] * (1 + flood),
+        ("bad_duration", {"pickup_datetime": None}),
+        ("bad_amount", {"total_amount": nan}),
+        ("repeat", {"total_amount": -nan}),
+        ("unknown_zone", {"pickup_location_id": nan}),
+        ("repeat", {"pickup_location_id": -nan}),
+        ("kept", {"pickup_location_id": 0.0, "extra": 0.0, "total_amount": 0.0}),
+        ("repeat", {"pickup_location_id": -0.0, "extra": -0.0, "total_amount": -0.0}),
+        ("kept", {"payment_type": "cash"}),
+        ("kept", {"payment_type": "CASH"}),
+        ("kept", {"payment_type": "cash "}),
+        ("kept", {"vendor_id": ""}),
+        # Two different refunds of one bill cancel its first two sound charges, repeats aside.
+        ("refund", {"vendor_id": None, "total_amount": -10.75}),
+        *[("repeat", {"vendor_id": None, "total_amount": -10.75})] * (1 + flood),
+        ("refund", {"vendor_id": None, "total_amount": -10.75, "tip_amount": None}),
+        ("bad_passengers", {"vendor_id": None, "passenger_count": None}),
+        ("reversed", {"vendor_id": None, "trip_distance": None}),
+        ("repeat", {"vendor_id": None, "trip_distance": None}),
+        ("reversed", {"vendor_id": None}),
+        ("kept", {"vendor_id": None, "trip_distance": nan}),
+        ("repeat", {"vendor_id": None, "trip_distance": nan}),
+    ]
+    rows = trips(spark, *(changes for _, changes in verdicts))
+    expected = [(*row, why) for row, (why, _) in zip(rows_of(rows), verdicts)]
+    assert_same_rows(cleaning.with_verdicts(rows), expected)
+    assert_same_rows(cleaning.with_verdicts(rows.limit(0)), [])
+
+
 def test_only_the_monthly_files_of_the_period_are_opened(spark, tmp_path):
     one_row = arrow_table([{"passenger_count": "2.5"}], schema.MONTHLY_FILE)
     pq.write_table(one_row, tmp_path / "cabs_2018-02.parquet")
